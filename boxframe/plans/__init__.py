@@ -7,3 +7,35 @@ does so in a new folder under the session's checkpoint folder. To choose outputs
 Where SQL can state a query's result, a file of that name beside it does, in DuckDB's dialect. The tests compare
 the two.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from boxframe.plans import (
+    arrivals,
+    curation,
+    evaluation,
+    ingest,
+    monitoring,
+    responses,
+    runs,
+    serving,
+    training,
+    training_sets,
+)
+
+AREAS = (ingest, curation, training_sets, training, serving, responses, evaluation, runs, monitoring, arrivals)
+
+
+def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of all areas, by name."""
+    return {
+        name: query
+        for area in AREAS
+        for name, query in vars(area).items()
+        if inspect.isfunction(query) and query.__module__ == area.__name__ and not name.startswith("_")
+    }

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from boxframe.operators import arrivals, retraining
 from boxframe.operators.labels import CORNERS
-from boxframe.plans.curation import annotations
+from boxframe.plans.inputs import curated_rows, notices_and_images, retrain_decisions
 from boxframe.session import scratch_folder
 from boxframe.sources.tables import load, load_stream, table_path
 from boxframe.streaming.labels import CuratedUpserts, LabelAcceptance, RetrainTrigger
@@ -29,22 +29,16 @@ def retrain_trigger_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_curated_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream uploaded label files into the curated table, and return the final table's main columns."""
     job = CuratedUpserts(scratch_folder(spark, "upserts"))
-    job.start(annotations(spark, data_dir), load_stream(spark, data_dir, "label_arrivals")).awaitTermination()
+    job.start(curated_rows(spark, data_dir), load_stream(spark, data_dir, "label_arrivals")).awaitTermination()
     table = job.curated.read(spark)
     return table.select("dataset", "file_name", "line_no", "image_id", "class_name", *CORNERS, "bbox_area", "event_id")
 
 
 def retrain_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each dataset's retraining cycles, rebuilt from the stored notices."""
-    accepted = arrivals.accept_label_arrivals(*_notices_and_images(spark, data_dir)).where("outcome = 'accepted'")
-    deliveries = accepted.select("dataset", "event_id", "received_at", "image_key")
-    return retraining.retrain_cycles(retraining.retrain_decisions(deliveries))
+    return retraining.retrain_cycles(retrain_decisions(spark, data_dir))
 
 
 def missed_label_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels that weren't counted because their image came later or never."""
-    return arrivals.missed_label_arrivals(*_notices_and_images(spark, data_dir))
-
-
-def _notices_and_images(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return load(spark, data_dir, "label_arrivals"), arrivals.raw_images(load(spark, data_dir, "store_objects"))
+    return arrivals.missed_label_arrivals(*notices_and_images(spark, data_dir))

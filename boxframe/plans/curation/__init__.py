@@ -6,22 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from boxframe.jobs import curation
 from boxframe.operators import labels, profiles
+from boxframe.plans.inputs import curated_folder, curated_rows
 from boxframe.session import scratch_folder
 from boxframe.sources.tables import load, table_path
 
 
-def annotations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The curated rows, parsed on the fly: a query that builds on them pays only for the fields it uses."""
-    return labels.curate(scan_label_lines(spark, data_dir))
-
-
-def curated_folder(spark: SparkSession, data_dir: str) -> str:
-    """Write the curated table for a job that reads it from a path, and return that path."""
-    folder = scratch_folder(spark, "curated")
-    curation.curate_labels(spark, table_path(data_dir, "label_files"), folder)
-    return folder
-
-
 def scan_label_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered lines of all label files."""
     return labels.scan_label_lines(load(spark, data_dir, "label_files"))
@@ -56,9 +45,9 @@ def curated_class_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def box_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated spread of each class's box widths, heights and areas."""
-    return profiles.box_size_quantiles(annotations(spark, data_dir))
+    return profiles.box_size_quantiles(curated_rows(spark, data_dir))
 
 
 def approx_class_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated number of curated images, overall and per class."""
-    return profiles.approx_class_coverage(annotations(spark, data_dir))
+    return profiles.approx_class_coverage(curated_rows(spark, data_dir))

@@ -8,7 +8,7 @@ from boxframe.jobs import evaluation as evaluation_jobs
 from boxframe.jobs import scoring as scoring_jobs
 from boxframe.operators import calibration, matching, suppression
 from boxframe.operators.evaluation import Evaluation
-from boxframe.plans.curation import annotations, curated_folder
+from boxframe.plans.inputs import curated_folder, curated_rows
 from boxframe.session import checkpoint, scratch_folder
 from boxframe.sources.tables import load, table_path
 
@@ -67,5 +67,5 @@ def calibrate_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _evaluation(spark: SparkSession, data_dir: str) -> Evaluation:
-    truth = checkpoint(matching.truth_boxes(annotations(spark, data_dir)))
+    truth = checkpoint(matching.truth_boxes(curated_rows(spark, data_dir)))
     return Evaluation(load(spark, data_dir, "candidate_boxes"), truth)

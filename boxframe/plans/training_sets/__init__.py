@@ -6,20 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from boxframe.jobs import export, preparation
 from boxframe.operators import profiles, splits, training_set
-from boxframe.plans.curation import annotations, curated_folder
+from boxframe.plans.inputs import curated_folder, curated_rows
 from boxframe.session import scratch_folder
 from boxframe.sources.tables import load, table_path
 
 
 def sample_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every annotated image, with exactly 100 of them marked as a repeatable sample."""
-    marked = splits.sample_images(splits.distinct_images(annotations(spark, data_dir)))
+    marked = splits.sample_images(splits.distinct_images(curated_rows(spark, data_dir)))
     return marked.select("dataset", "image_id", "sampled", "n_boxes", "n_sampled")
 
 
 def train_val_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each dataset's annotated images, split exactly 80/20."""
-    return splits.train_val_split(splits.distinct_images(annotations(spark, data_dir)).drop("n_boxes"))
+    return splits.train_val_split(splits.distinct_images(curated_rows(spark, data_dir)).drop("n_boxes"))
 
 
 def split_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +29,7 @@ def split_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Images and boxes on each side of the split, overall and per class."""
-    return splits.split_class_balance(annotations(spark, data_dir))
+    return splits.split_class_balance(curated_rows(spark, data_dir))
 
 
 def image_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +39,7 @@ def image_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each annotation's class id and its box in fractions of its image."""
-    return training_set.normalize_boxes(annotations(spark, data_dir), image_dimensions(spark, data_dir))
+    return training_set.normalize_boxes(curated_rows(spark, data_dir), image_dimensions(spark, data_dir))
 
 
 def label_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,4 +81,4 @@ def raw_to_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _rendered(spark: SparkSession, data_dir: str) -> DataFrame:
-    return training_set.render_labels(annotations(spark, data_dir), image_dimensions(spark, data_dir))
+    return training_set.render_labels(curated_rows(spark, data_dir), image_dimensions(spark, data_dir))
