@@ -10,7 +10,18 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boxframe.jobs import curation, evaluation, export, monitoring, preparation, publishing, retraining, scoring, sync, training
+from boxframe.jobs import (
+    curation,
+    evaluation,
+    export,
+    monitoring,
+    preparation,
+    publishing,
+    retraining,
+    scoring,
+    sync,
+    training,
+)
 from boxframe.jobs.errors import PartialFailure
 from boxframe.operators.requests import RequestPolicy
 from boxframe.operators.scoring import Scorer
@@ -54,12 +65,13 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(f"--{option.replace('_', '-')}", **reading)
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many result rows to print")
 
+    export_options = {"sample_size": int, "train_fraction": float, "seed": int, "classes": list, "strict": bool}
     training_options = {"epochs": int, "image_size": int, "batch_size": int}
     policy_options = {"allowed_buckets": list, "default_threshold": float, "max_image_bytes": int}
     add("sync", _sync, "images labels destination", inventory=str, report=str, force=bool, sample_size=int)
     add("catalog", curation.catalog_raw_labels, "labels location", table=str)
     add("curate", curation.curate_labels, "labels curated", metrics=str, classes=list, id_pattern=str)
-    add("export", export.export_training_set, "curated images output", sample_size=int, seed=int, classes=list, strict=bool)
+    add("export", export.export_training_set, "curated images output", **export_options)
     add("audit", export.audit_training_set, "exports", metrics=str, strict=bool)
     add("prepare", preparation.raw_to_training_set, "images labels store", sample_size=int)
     add("train", _train, "exports archive", **training_options)
@@ -92,8 +104,8 @@ def _retrain(
     spark: SparkSession, signals: str, images: str, labels: str, store: str, deploy: bool = False, **options: int
 ) -> DataFrame:
     """Answer the open signals in a retraining trigger's table of requests."""
-    requests = spark.read.parquet(signals)
-    return retraining.retrain_and_deploy(spark, requests, images, labels, store, deploy=deploy, options=TrainingOptions(**options))
+    requests, chosen = spark.read.parquet(signals), TrainingOptions(**options)
+    return retraining.retrain_and_deploy(spark, requests, images, labels, store, deploy=deploy, options=chosen)
 
 
 def _detect(spark: SparkSession, model: str, images: str, output: str, decoder: str | None = None) -> DataFrame:
@@ -102,10 +114,17 @@ def _detect(spark: SparkSession, model: str, images: str, output: str, decoder:
 
 
 def _answer(
-    spark: SparkSession, model: str, requests: str, images: str, output: str, decoder: str | None = None, **policy: object
+    spark: SparkSession,
+    model: str,
+    requests: str,
+    images: str,
+    output: str,
+    decoder: str | None = None,
+    **policy: object,
 ) -> DataFrame:
     """Answer a table of prediction requests. The model is given as for `detect`."""
-    return scoring.answer_requests(spark, requests, images, output, _scorer(model, decoder), RequestPolicy(**policy)).results
+    answers = scoring.answer_requests(spark, requests, images, output, _scorer(model, decoder), RequestPolicy(**policy))
+    return answers.results
 
 
 def _query(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> DataFrame:

@@ -31,6 +31,5 @@ def field(document: Column, path: str, data_type: str) -> Column:
 
 
 def string_field(document: Column, path: str) -> Column:
-    """The value at a dotted path if it is a JSON string, else null."""
-    is_string = F.schema_of_variant(field(document, path, "variant")) == "STRING"
-    return F.when(is_string, field(document, path, "string"))
+    """The value at a dotted path if it is a JSON string, else null. Only strings can be read as bytes."""
+    return field(document, path, "binary").cast("string")

@@ -6,12 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Spark's casts also take "1f", "0x1p3" and surrounding blanks, which aren't numbers in any of our formats.
-_UNSIGNED = r"(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)"
+_FRACTION = r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)"
+DECIMAL = rf"{_FRACTION}(?:[eE][+-]?[0-9]++)?"
 INTEGER_PATTERN = r"^[+-]?[0-9]++\z"
-FRACTION_PATTERN = rf"^[+-]?{_UNSIGNED}\z"
-DECIMAL_PATTERN = rf"^[+-]?{_UNSIGNED}(?:[eE][+-]?[0-9]++)?\z"
-_FLOAT_PATTERN = rf"{DECIMAL_PATTERN}|(?i)^[+-]?inf(?:inity)?\z"
-_NAN_PATTERN = r"(?i)^[+-]?nan\z"
+DECIMAL_PATTERN = rf"^{DECIMAL}\z"
 
 
 def all_finite(*columns: str) -> Column:
@@ -25,16 +23,22 @@ def parse_decimal(text: Column) -> Column:
     return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
 
 
-def parse_float(text: Column) -> Column:
-    """A decimal number, "nan" or "inf" as a 32-bit float; null for anything else."""
-    return F.when(text.rlike(_FLOAT_PATTERN), text).when(text.rlike(_NAN_PATTERN), "nan").try_cast("float")
+def number_tokens(line: Column) -> Column:
+    """Split a line at runs of white space. After the first token, each is '' unless it can safely be cast to a float.
+
+    That holds for decimal numbers, "nan" and "inf". A line of plain numbers and single spaces, as nearly all are,
+    is checked in one go instead of token by token.
+    """
+    is_plain = line.rlike(r"^\S*+(?: [-.0-9]++)*+\z")
+    tidied = F.regexp_replace(line, rf"(?i)\s++(?:(?:({DECIMAL}|[+-]?inf(?:inity)?)|[+-]?(nan))(?!\S)|\S*+)", " $1$2")
+    return F.split(F.when(is_plain, line).otherwise(tidied), " ")
 
 
 def parse_truncated_int(text: Column) -> Column:
     """A number without exponent as an int, its fraction dropped: "1.7" gives 1. Null for anything else."""
     # The zero stands in for the missing integer part of ".5".
-    whole = F.when(text.rlike(r"^[+-]?\."), "0").otherwise(F.substring_index(text, ".", 1))
-    return F.when(text.rlike(FRACTION_PATTERN), whole.try_cast("int"))
+    whole = F.when(F.ltrim(text, F.lit("+-")).startswith("."), "0").otherwise(F.substring_index(text, ".", 1))
+    return F.when(text.rlike(rf"^{_FRACTION}\z"), whole.try_cast("int"))
 
 
 def ratio_or_zero(numerator: Column | str, denominator: Column | str) -> Column:

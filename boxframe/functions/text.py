@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 def split_lines(text: Column) -> Column:
     """The lines of a text. They end at LF, CRLF or CR; a final line end starts no further line."""
-    unix = F.replace(F.replace(text, F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
-    pieces = F.split(unix, "\n")
-    closed = (text == "") | text.endswith("\n") | text.endswith("\r")
-    return F.slice(pieces, 1, F.size(pieces) - closed.cast("int"))
+    final_end = F.when(text.endswith("\r\n"), 2).when(text.endswith("\n") | text.endswith("\r"), 1).otherwise(0)
+    lines = F.left(text, F.length(text) - final_end)
+    # Splitting at one fixed character is much faster than at a pattern, and most texts need no more.
+    line_end = F.when(text.contains("\r"), r"\r\n?|\n").otherwise("\n")
+    return F.when(text == "", F.array()).otherwise(F.split(lines, line_end))
 
 
 def stem(file_name: Column, suffix: str) -> Column:
@@ -26,7 +27,8 @@ def url_decode(text: Column) -> Column:
 
 def base64_length(text: Column) -> Column:
     """The decoded size of strict base64 (standard alphabet, padded, no white space), else null."""
-    length = F.octet_length(text)
-    strict = (length % 4 == 0) & text.rlike(r"^[A-Za-z0-9+/]*+={0,2}\z")
     padding = text.endswith("=").cast("int") + text.endswith("==").cast("int")
-    return F.when(strict, (length / 4).cast("bigint") * 3 - padding)
+    # Spark also decodes text with white space or without padding, but that never has the length strict text would.
+    strict_length = F.octet_length(text) / 4 * 3 - padding
+    decoded_length = F.octet_length(F.try_to_binary(text, F.lit("base64")))
+    return F.when(decoded_length == strict_length, strict_length.cast("bigint"))

@@ -14,13 +14,13 @@ from boxframe.operators.suppression import DEFAULT_SUPPRESSION, Suppression
 from boxframe.scale.joins import broadcast_if_small
 from boxframe.session import checkpoint
 from boxframe.sinks.tables import replace_table
-from boxframe.sources.tables import read_fragments, read_table
+from boxframe.sources.tables import read_curated, read_table
 
 
 def evaluate_detector(
     spark: SparkSession,
     candidates: str,
-    curated: str,
+    curated: str | DataFrame,
     output: str,
     *,
     val_only: bool = False,
@@ -31,8 +31,8 @@ def evaluate_detector(
     `output` gets text in which each model and dataset is followed by its four scores as name=value lines.
     `val_only` limits both sides to the images that the default split holds out from training.
     """
-    boxes, annotations = read_table(spark, candidates, "candidate_boxes"), read_fragments(spark, curated)
-    truth, models = truth_boxes(annotations), boxes.select("model")
+    boxes, annotations = read_table(spark, candidates, "candidate_boxes"), read_curated(spark, curated)
+    truth, models = checkpoint(truth_boxes(annotations)), boxes.select("model")
     if val_only:
         split = splits.train_val_split(splits.distinct_images(annotations))
         held_out = broadcast_if_small(split.where("split = 'val'").select(*IMAGE_KEY))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxframe import storage
@@ -12,26 +12,41 @@ from boxframe.jobs.errors import raise_if_any
 from boxframe.operators import ingest
 from boxframe.operators.ingest import OBJECT_KEY
 from boxframe.scale.joins import broadcast_if_small
+from boxframe.scale.tasks import deal_out
 from boxframe.session import checkpoint
 from boxframe.sinks.files import write_files
 from boxframe.sinks.tables import replace_table
 from boxframe.sources import files
+from boxframe.sources.files import Collection
 from boxframe.sources.tables import read_table
 
+_FILE_KEY = ["dataset", "kind", "file_name"]
+
 
 @dataclass(frozen=True)
 class SyncResult:
-    """What a sync did: each paired file's `action`, the totals per dataset, and the images without a label."""
+    """What a sync into `destination` did: each paired file with its `action`, and the images without a label."""
 
+    destination: str
     files: DataFrame
-    totals: DataFrame
     unlabeled: DataFrame
 
+    @property
+    def totals(self) -> DataFrame:
+        """Copied, skipped and failed files, and their megabytes, per dataset."""
+        return ingest.sync_totals(self.files)
+
+    def stored(self, kind: str) -> DataFrame:
+        """The paired "image" or "label" files in the destination, as a collection that needs no listing."""
+        paired = self.files.where(F.col("kind") == kind)
+        located = paired.select("dataset", "file_name", "size", files.location(self.destination, _object_path()))
+        return deal_out(located, "location")
+
 
 def sync_raw_files(
     spark: SparkSession,
-    images: str,
-    labels: str,
+    images: Collection,
+    labels: Collection,
     destination: str,
     *,
     inventory: str | None = None,
@@ -53,22 +68,25 @@ def sync_raw_files(
         force: Copy every file, stored or not.
         sample_size: Copy only so many pairs, the first by file name, as a trial.
     """
-    image_files, label_files = files.image_files(spark, images), files.label_files(spark, labels)
-    pairs = ingest.pair_images_labels(image_files, label_files)
+    image_files = files.image_files(spark, images, every_core=True)
+    label_files = files.label_files(spark, labels, every_core=True)
+    listing = checkpoint(_of_kind(image_files, "image", "size").unionByName(_of_kind(label_files, "label", "size")))
+    image_sizes, label_sizes = (listing.where(F.col("kind") == kind) for kind in ("image", "label"))
+    pairs = ingest.pair_images_labels(image_sizes, label_sizes)
     if sample_size is not None:
         pairs = ingest.first_n_pairs(pairs, sample_size)
     plan = checkpoint(ingest.sync_plan(pairs, _stored_objects(spark, destination, inventory), force))
 
-    file_key = ["dataset", "kind", "file_name"]
-    pending = broadcast_if_small(plan.where("action = 'copied'").select(*file_key, "object_key"))
-    sources = _sources(image_files, "image").unionByName(_sources(label_files, "label"), allowMissingColumns=True)
-    copies = sources.join(pending, file_key).withColumn("path", F.concat_ws("/", *OBJECT_KEY))
-    failures = write_files(copies, destination).where("write_error IS NOT NULL").select(*OBJECT_KEY, "write_error")
-
-    outcome = plan.join(failures, OBJECT_KEY, "left").selectExpr(
-        *OBJECT_KEY, "kind", "size", "if(write_error IS NULL, action, 'failed') AS action"
+    sources = _of_kind(image_files, "image", files.bytes_column(image_files)).unionByName(
+        _of_kind(label_files, "label", files.bytes_column(label_files)), allowMissingColumns=True
     )
-    result = SyncResult(outcome, ingest.sync_totals(outcome), ingest.unlabeled_images(image_files, label_files))
+    pending = broadcast_if_small(plan.where("action = 'copied'").select(*_FILE_KEY, "object_key"))
+    written = write_files(sources.join(pending, _FILE_KEY).withColumn("path", _object_path()), destination)
+    failures = written.where("write_error IS NOT NULL").select(*OBJECT_KEY, "write_error")
+
+    action = F.expr("if(write_error IS NULL, action, 'failed')")
+    outcome = plan.join(failures, OBJECT_KEY, "left").withColumn("action", action).drop("write_error")
+    result = SyncResult(destination, outcome, ingest.unlabeled_images(image_sizes, label_sizes))
     if report:
         for name, table in (("totals", result.totals), ("unlabeled", result.unlabeled), ("failures", failures)):
             replace_table(table, storage.join(report, name))
@@ -76,12 +94,13 @@ def sync_raw_files(
     return result
 
 
-def merge_raw_listing(spark: SparkSession, images: str, labels: str, inventory: str, output: str) -> DataFrame:
+def merge_raw_listing(
+    spark: SparkSession, images: Collection, labels: Collection, inventory: str, output: str
+) -> DataFrame:
     """Write the raw zone's listing as it is after a sync. The table can be the next sync's `inventory`."""
     pairs = ingest.pair_images_labels(files.image_files(spark, images), files.label_files(spark, labels))
-    merged = ingest.merge_raw_listing(pairs, raw_inventory(spark, inventory))
-    if storage.join(output) == storage.join(inventory):
-        merged = checkpoint(merged)
+    # The output may be the inventory itself, which is gone once it is being replaced.
+    merged = checkpoint(ingest.merge_raw_listing(pairs, raw_inventory(spark, inventory)))
     return replace_table(merged.withColumn("zone", F.lit("raw")), output).drop("zone")
 
 
@@ -100,6 +119,9 @@ def _stored_objects(spark: SparkSession, destination: str, inventory: str | None
     return listed.join(present, OBJECT_KEY, "left_anti").unionByName(present)
 
 
-def _sources(collection: DataFrame, kind: str) -> DataFrame:
-    spread = files.for_every_core(collection)
-    return spread.select("dataset", F.lit(kind).alias("kind"), "file_name", files.bytes_column(collection))
+def _of_kind(collection: DataFrame, kind: str, column: Column | str) -> DataFrame:
+    return collection.select("dataset", F.lit(kind).alias("kind"), "file_name", column)
+
+
+def _object_path() -> Column:
+    return F.concat_ws("/", *OBJECT_KEY)

@@ -49,7 +49,8 @@ def _histogram(outcomes: DataFrame) -> DataFrame:
     log_odds = "(intercept + slope * confidence)"
     loss = f"greatest(if(is_hit, -1, 1) * {log_odds}, 0) + log1p(exp(-abs({log_odds})))"
     clipped = f"least(greatest({log_odds}, {-_MAX_LOG_ODDS}), {_MAX_LOG_ODDS})"
-    return outcomes.groupBy("model", "intercept", "slope", "is_hit", F.expr(f"floor({clipped} * {_BINS_PER_LOG_ODDS}) AS bin")).agg(
+    binned = outcomes.withColumn("bin", F.expr(f"floor({clipped} * {_BINS_PER_LOG_ODDS})"))
+    return binned.groupBy("model", "intercept", "slope", "is_hit", "bin").agg(
         F.expr("sum(count) AS n"),
         F.expr("sum(count * confidence) / sum(count) AS confidence"),
         F.expr(f"sum(count * ({loss})) AS loss"),
@@ -61,8 +62,8 @@ def _refit(bins: pd.DataFrame, tolerance: float) -> pd.DataFrame:
     n_detections, n_hits = bins.n.sum(), bins.n[bins.is_hit].sum()
     if n_hits in (0, n_detections):
         return pd.DataFrame()
-    weights = bins.n.to_numpy() / n_detections
-    intercept, slope, floor = _fit_logistic(bins.confidence.to_numpy(), bins.is_hit.to_numpy(), weights, tolerance / 100)
+    confidence, hit, weights = bins.confidence.to_numpy(), bins.is_hit.to_numpy(), bins.n.to_numpy() / n_detections
+    intercept, slope, floor = _fit_logistic(confidence, hit, weights, tolerance / 100)
     fit = bins.loc[:0, ["model", "intercept", "slope"]].assign(n_detections=n_detections, n_hits=n_hits)
     exact = bins.loss.sum() / n_detections
     if exact - floor <= tolerance:

@@ -16,7 +16,7 @@ from boxframe.functions.numbers import (
     DECIMAL_PATTERN,
     INTEGER_PATTERN,
     all_finite,
-    parse_float,
+    number_tokens,
     parse_truncated_int,
 )
 from boxframe.functions.text import split_lines
@@ -68,14 +68,11 @@ def parse_labels(lines: DataFrame) -> DataFrame:
 
     Lines aren't trimmed: an indented line has the class ''.
     """
-    tokens = F.col("tokens")
-    numbers = {
-        name: (parse_truncated_int if name == "occluded" else parse_float)(F.get(tokens, position))
-        for position, name in enumerate(NUMBER_FIELDS, start=1)
-    }
+    numbers = {name: F.expr(f"try_cast(get(tokens, {at}) AS float)") for at, name in enumerate(NUMBER_FIELDS, start=1)}
+    numbers["occluded"] = parse_truncated_int(F.get("tokens", 1 + NUMBER_FIELDS.index("occluded")))
     # The class is read apart from the tokens, so that a filter on it runs before any line is split.
-    split = lines.withColumns({"class_name": F.regexp_extract("value", r"^\S*", 0), "tokens": F.split("value", r"\s+")})
-    return split.withColumns(numbers).drop("tokens")
+    named = lines.withColumn("class_name", F.regexp_extract("value", r"^\S*", 0))
+    return named.withColumn("tokens", number_tokens(F.col("value"))).withColumns(numbers).drop("tokens")
 
 
 def filter_classes(annotations: DataFrame, classes: Sequence[str] = CLASS_NAMES) -> DataFrame:

@@ -35,14 +35,14 @@ SERVER_ERRORS = "Invocation5XXErrors"
 
 def metric_rollup(points: DataFrame, period: int = PERIOD_SECONDS) -> DataFrame:
     """Each dashboard series by period, with its own statistic. Takes a batch or a stream."""
-    statistic_of = F.create_map(*[F.lit(part) for name, metrics in STATISTICS.items() for m in metrics for part in (m, name)])
+    statistic = F.coalesce(*[F.when(F.col("metric").isin(*metrics), name) for name, metrics in STATISTICS.items()])
     shown = [metric for metrics in STATISTICS.values() for metric in metrics]
     periods = (
         points.where(F.col("metric").isin(shown) & all_finite("value"))
         .groupBy(*SERIES_KEY, F.window("ts", f"{period} seconds"))
         .agg(F.sum("value").alias("total"), F.max("value").alias("peak"), F.count("*").alias("n_points"))
     )
-    return periods.withColumn("statistic", statistic_of[F.col("metric")]).selectExpr(
+    return periods.withColumn("statistic", statistic).selectExpr(
         *SERIES_KEY,
         "window.start AS period_start",
         "statistic",
@@ -137,7 +137,8 @@ def idle_alarm(points: DataFrame, idle_seconds: int = 6 * 3600, period: int = PE
 
 def is_endpoint_reading(*metrics: str) -> Column:
     """Whether a point is a finite reading of one of these metrics from a named endpoint."""
-    return F.expr("namespace = 'Endpoint' AND resource IS NOT NULL") & F.col("metric").isin(*metrics) & all_finite("value")
+    from_endpoint = F.expr("namespace = 'Endpoint' AND resource IS NOT NULL")
+    return from_endpoint & F.col("metric").isin(*metrics) & all_finite("value")
 
 
 def _latest_period(points: DataFrame, period: int) -> Column:

@@ -224,10 +224,9 @@ def _with_status(located: DataFrame, policy: RequestPolicy, succeeded: Column) -
 
 
 def _requested_objects(objects: DataFrame, requests: DataFrame, policy: RequestPolicy) -> DataFrame:
-    allowed = objects.where(policy.allows_bucket())
-    return restrict(allowed, requests, OBJECT_KEY).select(
-        *OBJECT_KEY, F.col("content_type").alias("stored_type"), F.col("size").alias("stored_bytes"), bytes_column(objects)
-    )
+    requested = restrict(objects.where(policy.allows_bucket()), requests, OBJECT_KEY)
+    facts = requested.withColumnsRenamed({"content_type": "stored_type", "size": "stored_bytes"})
+    return facts.select(*OBJECT_KEY, "stored_type", "stored_bytes", bytes_column(objects))
 
 
 def _score_stored(objects: DataFrame, requests: DataFrame, scorer: scoring.Scorer, policy: RequestPolicy) -> DataFrame:

@@ -13,6 +13,7 @@ from boxframe.functions import documents
 from boxframe.functions.numbers import fixed_point, parse_decimal
 from boxframe.functions.times import utc_day
 from boxframe.operators.labels import CORNERS
+from boxframe.scale.filters import filter_parsed
 
 DEFAULT_THRESHOLD = 0.7
 DEFAULT_FRAME = (1280, 720)
@@ -53,7 +54,9 @@ def kept_detections(responses: DataFrame, parsed_requests: DataFrame) -> DataFra
     detections = F.transform(
         "elements",
         lambda element, pos: F.struct(
-            pos.alias("pos"), _class_name(element, "Unknown").alias("class_name"), _confidence(element).alias("confidence")
+            pos.alias("pos"),
+            _class_name(element, "Unknown").alias("class_name"),
+            _confidence(element).alias("confidence"),
         ),
     )
     kept = F.filter(detections, lambda detection: detection["confidence"] >= F.col("threshold"))
@@ -81,7 +84,8 @@ def with_summary(rows: DataFrame) -> DataFrame:
     """Add `n_detections` and `summary` for a row's `detections` and `threshold`; both null if `detections` is."""
     # In the sorted names, a class's count is the distance from the start of its run to the start of the next.
     starts = "array_compact(transform(_names, (name, at) -> if(name = get(_names, at - 1), NULL, at)))"
-    counts = "transform(_starts, (at, run) -> (coalesce(get(_starts, run + 1), size(_names)) - at) || ' ' || _names[at])"
+    run_length = "coalesce(get(_starts, run + 1), size(_names)) - at"
+    counts = f"transform(_starts, (at, run) -> ({run_length}) || ' ' || _names[at])"
     listed = F.when(F.array_size("_names") == 0, SUMMARY_NOTHING).otherwise(F.array_join(F.expr(counts), ", "))
     summary = F.concat(F.lit(SUMMARY_OPENING), listed, F.lit(SUMMARY_THRESHOLD), fixed_point("threshold", 1))
     return (
@@ -128,10 +132,14 @@ def daily_class_mix(detections: DataFrame, threshold: float = DEFAULT_THRESHOLD)
     """
     keys = ["endpoint", "day", "class_name"]
     daily = (
-        _where_computed(detections, f"confidence >= {threshold}D")
+        filter_parsed(detections, F.col("confidence") >= threshold)
         .withColumn("day", utc_day("ts"))
         .groupBy(*keys)
-        .agg(F.count("*").alias("n"), F.count_distinct("request_id").alias("requests"), F.avg("confidence").alias("mean"))
+        .agg(
+            F.count("*").alias("n"),
+            F.count_distinct("request_id").alias("requests"),
+            F.avg("confidence").alias("mean"),
+        )
     )
     # Each count also goes to the next day, so both days meet in one aggregation instead of in a self-join.
     two_days = daily.selectExpr(
@@ -183,7 +191,7 @@ def _boxes(responses: DataFrame, *more_fields: str) -> DataFrame:
     for index, (corner, names) in enumerate(CORNER_FIELDS.items()):
         named = ", ".join(f"named.`{name}`" for name in names)
         corners[corner] = parse_decimal(F.expr(f"if(array_size(listed) >= 4, listed[{index}], coalesce({named}))"))
-    return _where_computed(shaped.withColumns(corners), " AND ".join(f"{corner} IS NOT NULL" for corner in CORNERS))
+    return filter_parsed(shaped.withColumns(corners), F.expr(" AND ".join(f"{name} IS NOT NULL" for name in CORNERS)))
 
 
 def _confidence(element: Column) -> Column:
@@ -197,8 +205,3 @@ def _class_name(element: Column, default: str) -> Column:
 def _explode(rows: DataFrame, array: str, position: str, element: str) -> DataFrame:
     """Like `posexplode`, whose implied "not empty" filter would be pushed down and parse each response again."""
     return rows.select("*", F.posexplode_outer(array).alias(position, element)).where(f"{position} IS NOT NULL")
-
-
-def _where_computed(rows: DataFrame, condition: str) -> DataFrame:
-    """Filter on parsed columns. A plain filter would be pushed below them and parse their text a second time."""
-    return rows.withColumn("_passes", F.expr(f"explode(array({condition}))")).where("_passes").drop("_passes")

@@ -73,9 +73,9 @@ def decode_images(images: DataFrame, decoder: Decoder | None = None, keep_pixels
         pixels = _decode(content, decoder)
         if pixels is None:
             return {"error": "unreadable"}
-        rgb = pixels.tobytes()
+        (height, width, _), rgb = pixels.shape, pixels.tobytes()
         digest = hashlib.md5(rgb, usedforsecurity=False).hexdigest()
-        return {"img_w": pixels.shape[1], "img_h": pixels.shape[0], "rgb_md5": digest, "rgb": rgb if keep_pixels else None}
+        return {"img_w": width, "img_h": height, "rgb_md5": digest, "rgb": rgb if keep_pixels else None}
 
     fields = "img_w int, img_h int, rgb_md5 string, error string" + (", rgb binary" if keep_pixels else "")
     return _if_supported(images, lambda supported: map_files(supported, ["content"], fields, describe))

@@ -164,9 +164,9 @@ def throttled_calls(requests: DataFrame, limit: RateLimit = DEFAULT_LIMIT) -> Da
         .applyInArrow(chain, f"{SLICE} bigint, api_key string, full_at bigint")
     )
     # At most two rows per partition, so the broadcast is bounded; it also leaves the slices in their order.
-    primed = sliced.join(F.broadcast(incoming), [SLICE, "api_key"], "left")
+    primed = sliced.join(F.broadcast(incoming), [SLICE, "api_key"], "left").fillna({"full_at": _LONG_AGO})
     schema = calls.withColumn("throttled", F.lit(False)).schema
-    return primed.withColumn("full_at", F.coalesce("full_at", F.lit(_LONG_AGO))).drop(SLICE, SLOT).mapInArrow(replay_slice, schema)
+    return primed.drop(SLICE, SLOT).mapInArrow(replay_slice, schema)
 
 
 def _key_runs(batches: Iterable[pa.RecordBatch]) -> Batches:

@@ -8,7 +8,7 @@ from boxframe.operators import arrivals, retraining
 from boxframe.operators.labels import CORNERS
 from boxframe.plans.inputs import curated_rows, notices_and_images, retrain_decisions
 from boxframe.session import scratch_folder
-from boxframe.sources.tables import load, load_stream, table_path
+from boxframe.sources.tables import load_stream, table_path
 from boxframe.streaming.labels import CuratedUpserts, LabelAcceptance, RetrainTrigger
 
 

@@ -13,6 +13,11 @@ WITH notices AS (
 )
 SELECT
     notices.*,
-    CASE WHEN image_key IS NULL THEN 'not_label' WHEN modified_at <= received_at THEN 'accepted' ELSE 'no_image' END AS outcome
+    CASE
+        WHEN image_key IS NULL THEN 'not_label'
+        WHEN modified_at <= received_at THEN 'accepted'
+        ELSE 'no_image'
+    END AS outcome
 FROM notices
-LEFT JOIN store_objects AS image ON image.zone = 'raw' AND image.dataset = notices.dataset AND image.object_key = image_key
+LEFT JOIN store_objects AS image
+    ON image.zone = 'raw' AND image.dataset = notices.dataset AND image.object_key = image_key

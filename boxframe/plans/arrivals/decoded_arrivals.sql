@@ -3,6 +3,7 @@ WITH pieces AS (SELECT *, string_split(replace(object_key, '+', ' '), '%') AS pa
 SELECT
     * EXCLUDE (parts),
     url_decode(concat(
-        parts[1], array_to_string([if(regexp_matches(part, '^[0-9A-Fa-f]{2}'), '%', '%25') || part FOR part IN parts[2:]], '')
+        parts[1],
+        array_to_string([if(regexp_matches(part, '^[0-9A-Fa-f]{2}'), '%', '%25') || part FOR part IN parts[2:]], '')
     )) AS label_key
 FROM pieces

@@ -6,31 +6,30 @@ from pyspark.sql import DataFrame, SparkSession
 
 from boxframe.jobs import curation
 from boxframe.operators import labels, profiles
-from boxframe.plans.inputs import curated_folder, curated_rows
+from boxframe.plans.inputs import curated_folder, curated_rows, label_lines, label_source
 from boxframe.session import scratch_folder
-from boxframe.sources.tables import load, table_path
 
 
 def scan_label_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered lines of all label files."""
-    return labels.scan_label_lines(load(spark, data_dir, "label_files"))
+    return label_lines(spark, data_dir)
 
 
 def catalog_raw_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the columns of the raw labels and register them as the table `raw_labels`."""
-    return curation.catalog_raw_labels(spark, table_path(data_dir, "label_files"), scratch_folder(spark, "raw-labels"))
+    return curation.catalog_raw_labels(spark, label_source(data_dir), scratch_folder(spark, "raw-labels"))
 
 
 def curate_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the curated annotation table and its metrics, and return its rows."""
     curated, metrics = scratch_folder(spark, "curated"), scratch_folder(spark, "metrics")
-    return curation.curate_labels(spark, table_path(data_dir, "label_files"), curated, metrics=metrics)
+    return curation.curate_labels(spark, label_source(data_dir), curated, metrics=metrics)
 
 
 def curation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the four curation metrics of each dataset."""
     metrics = scratch_folder(spark, "metrics")
-    return curation.publish_curation_metrics(spark, table_path(data_dir, "label_files"), metrics)
+    return curation.publish_curation_metrics(spark, label_source(data_dir), metrics)
 
 
 def curation_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,10 +13,16 @@ counts AS (
 SELECT
     position,
     coalesce(
-        string_split('class_name truncated occluded alpha x1 y1 x2 y2 height width length x y z rotation_y', ' ')[position + 1],
+        string_split(
+            'class_name truncated occluded alpha x1 y1 x2 y2 height width length x y z rotation_y', ' '
+        )[position + 1],
         'extra_' || position
     ) AS column_name,
-    CASE WHEN n_integers = n_values THEN 'bigint' WHEN n_numbers = n_values THEN 'double' ELSE 'string' END AS data_type,
+    CASE
+        WHEN n_integers = n_values THEN 'bigint'
+        WHEN n_numbers = n_values THEN 'double'
+        ELSE 'string'
+    END AS data_type,
     n_values,
     n_integers,
     n_numbers

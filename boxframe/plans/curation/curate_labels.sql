@@ -4,7 +4,10 @@ numbered AS (
     SELECT
         *,
         [
-            if(regexp_full_match(t, '(?i)[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|nan|inf|infinity)'), try_cast(t AS FLOAT), NULL)
+            CASE
+                WHEN regexp_full_match(t, '(?i)[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|nan|inf|infinity)')
+                    THEN try_cast(t AS FLOAT)
+            END
             FOR t IN tokens
         ] AS n
     FROM split

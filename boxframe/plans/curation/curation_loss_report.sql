@@ -7,8 +7,9 @@ SELECT
         WHEN class_name IS NULL THEN 'other_class'
         WHEN len([v FOR v IN [x1, y1, x2, y2] IF isfinite(v)]) < 4 THEN 'bad_geometry'
         WHEN bbox_width <= 0 OR bbox_height <= 0 THEN 'empty_box'
-        WHEN len([v FOR v IN [truncated, occluded, alpha, height, width, length, x, y, z, rotation_y] IF isfinite(v)]) < 10
-            THEN 'bad_field'
+        WHEN len([
+            v FOR v IN [truncated, occluded, alpha, height, width, length, x, y, z, rotation_y] IF isfinite(v)
+        ]) < 10 THEN 'bad_field'
         ELSE 'clean'
     END AS fate,
     count(*) AS n_lines,

@@ -1,5 +1,7 @@
 -- uses: scan_label_lines curate_labels
-WITH kept AS (SELECT dataset, count(*) AS boxes, count(DISTINCT image_id) AS images FROM curate_labels GROUP BY dataset),
+WITH kept AS (
+    SELECT dataset, count(*) AS boxes, count(DISTINCT image_id) AS images FROM curate_labels GROUP BY dataset
+),
 raw AS (SELECT dataset, avg(length(value)) AS line_length FROM scan_label_lines GROUP BY dataset)
 SELECT
     dataset,

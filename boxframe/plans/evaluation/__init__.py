@@ -8,7 +8,7 @@ from boxframe.jobs import evaluation as evaluation_jobs
 from boxframe.jobs import scoring as scoring_jobs
 from boxframe.operators import calibration, matching, suppression
 from boxframe.operators.evaluation import Evaluation
-from boxframe.plans.inputs import curated_folder, curated_rows
+from boxframe.plans.inputs import curated_rows
 from boxframe.session import checkpoint, scratch_folder
 from boxframe.sources.tables import load, table_path
 
@@ -32,7 +32,7 @@ def match_detections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate_detector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall, mAP50 and mAP50-95 of each detector on each dataset."""
-    candidates, curated = table_path(data_dir, "candidate_boxes"), curated_folder(spark, data_dir)
+    candidates, curated = table_path(data_dir, "candidate_boxes"), curated_rows(spark, data_dir)
     return evaluation_jobs.evaluate_detector(spark, candidates, curated, scratch_folder(spark, "scores"))
 
 

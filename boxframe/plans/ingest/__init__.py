@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from boxframe import storage
 from boxframe.jobs import sync
 from boxframe.operators import ingest, retention
+from boxframe.plans.inputs import image_source, label_source
 from boxframe.session import scratch_folder
 from boxframe.sources import files
 from boxframe.sources.tables import load, table_path
@@ -44,7 +45,7 @@ def sync_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     images, labels, inventory = _paths(data_dir)
     output = scratch_folder(spark, "sync")
     raw, report = storage.join(output, "raw"), storage.join(output, "report")
-    return sync.sync_raw_files(spark, images, labels, raw, inventory=inventory, report=report).files
+    return sync.sync_raw_files(spark, images, labels, raw, inventory=inventory, report=report).files.drop("file_name")
 
 
 def sync_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,10 +64,9 @@ def retention_plan(spark: SparkSession, data_dir: str, as_of: datetime = LISTED_
     return retention.retention_plan(load(spark, data_dir, "store_objects"), as_of)
 
 
-def _paths(data_dir: str) -> list[str]:
-    return [table_path(data_dir, name) for name in ("image_files", "label_files", "store_objects")]
+def _paths(data_dir: str) -> tuple[str, str, str]:
+    return image_source(data_dir), label_source(data_dir), table_path(data_dir, "store_objects")
 
 
 def _sources(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    images, labels, _ = _paths(data_dir)
-    return files.image_files(spark, images), files.label_files(spark, labels)
+    return files.image_files(spark, image_source(data_dir)), files.label_files(spark, label_source(data_dir))

@@ -4,21 +4,38 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from boxframe import storage
 from boxframe.jobs.curation import curate_labels
 from boxframe.operators import arrivals, labels, retraining
 from boxframe.session import scratch_folder
+from boxframe.sources import files
 from boxframe.sources.tables import load, table_path
 
 
+def image_source(data_dir: str) -> str:
+    """The table `image_files`, or without one the folders `{dataset}/image_2` that it stands for."""
+    return _table_or_folders(data_dir, "image_files", "image_2")
+
+
+def label_source(data_dir: str) -> str:
+    """The table `label_files`, or without one the folders `{dataset}/label_2` that it stands for."""
+    return _table_or_folders(data_dir, "label_files", "label_2")
+
+
+def label_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numbered lines of all label files."""
+    return labels.scan_label_lines(files.label_texts(spark, label_source(data_dir)))
+
+
 def curated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated rows, parsed on the fly: a query that builds on them pays only for the fields it uses."""
-    return labels.curate(labels.scan_label_lines(load(spark, data_dir, "label_files")))
+    return labels.curate(label_lines(spark, data_dir))
 
 
 def curated_folder(spark: SparkSession, data_dir: str) -> str:
     """Write the curated table for a job that reads it from a path, and return that path."""
     folder = scratch_folder(spark, "curated")
-    curate_labels(spark, table_path(data_dir, "label_files"), folder)
+    curate_labels(spark, label_source(data_dir), folder)
     return folder
 
 
@@ -31,3 +48,8 @@ def retrain_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The retraining counter's decision on every accepted notice, computed as a batch."""
     accepted = arrivals.accept_label_arrivals(*notices_and_images(spark, data_dir)).where("outcome = 'accepted'")
     return retraining.retrain_decisions(accepted.select("dataset", "event_id", "received_at", "image_key"))
+
+
+def _table_or_folders(data_dir: str, table: str, subfolder: str) -> str:
+    packed = table_path(data_dir, table)
+    return packed if storage.exists(packed) else storage.join(data_dir, files.DATASET_PLACEHOLDER, subfolder)

@@ -6,11 +6,12 @@ WITH sums AS (
     WHERE namespace = 'Endpoint' AND resource IS NOT NULL AND metric IN ('Invocations', 'Invocation5XXErrors')
     GROUP BY ALL
 ),
+latest AS (SELECT floor(epoch_us(max(ts)) / 300000000)::BIGINT FROM metric_points),
 calendar AS (
     SELECT
         resource,
         metric,
-        unnest(generate_series(min(period), (SELECT floor(epoch_us(max(ts)) / 300000000)::BIGINT FROM metric_points))) AS period
+        unnest(generate_series(min(period), (FROM latest))) AS period
     FROM sums
     GROUP BY resource, metric
 )

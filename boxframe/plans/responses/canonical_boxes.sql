@@ -23,6 +23,7 @@ texts AS (
     FROM boxes
 ),
 numbers AS (
-    SELECT *, [c::DOUBLE FOR c IN corners IF regexp_full_match(c, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')] AS n FROM texts
+    SELECT *, [c::DOUBLE FOR c IN corners IF regexp_full_match(c, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')] AS n
+    FROM texts
 )
 SELECT request_id, pos, n[1] AS x1, n[2] AS y1, n[3] AS x2, n[4] AS y2 FROM numbers WHERE len(n) = 4

@@ -5,7 +5,9 @@ named AS (
         json_type(doc) IS NOT DISTINCT FROM 'OBJECT' AS is_object,
         [
             json_extract_string(doc, path)
-            FOR path IN ['$.training_job_name', '$.TrainingJobName', '$.training_job.TrainingJobName', '$.detail.TrainingJobName']
+            FOR path IN [
+                '$.training_job_name', '$.TrainingJobName', '$.training_job.TrainingJobName', '$.detail.TrainingJobName'
+            ]
             IF json_type(doc, path) = 'VARCHAR' AND json_extract_string(doc, path) != ''
         ][1] AS run_id,
         [
@@ -31,5 +33,9 @@ SELECT
     uri AS artifact_uri,
     if(is_valid, split_part(uri, '/', 3), NULL) AS bucket,
     if(is_valid, regexp_replace(uri, '^s3://[^/]+/+', ''), NULL) AS object_key,
-    CASE WHEN NOT is_object THEN 'bad_event' WHEN run_id IS NULL THEN 'no_run_name' WHEN NOT is_valid THEN 'bad_uri' END AS error
+    CASE
+        WHEN NOT is_object THEN 'bad_event'
+        WHEN run_id IS NULL THEN 'no_run_name'
+        WHEN NOT is_valid THEN 'bad_uri'
+    END AS error
 FROM located

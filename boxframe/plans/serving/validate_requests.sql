@@ -17,5 +17,8 @@ WITH checked AS (
     FROM request_payloads AS request
     LEFT JOIN resolve_image_refs USING (request_id)
 )
-SELECT request_id, CASE WHEN error IS NULL THEN 200 WHEN error = 'Prediction failed' THEN 500 ELSE 400 END AS status, error
+SELECT
+    request_id,
+    CASE WHEN error IS NULL THEN 200 WHEN error = 'Prediction failed' THEN 500 ELSE 400 END AS status,
+    error
 FROM checked

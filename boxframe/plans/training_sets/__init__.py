@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from boxframe.jobs import export, preparation
 from boxframe.operators import profiles, splits, training_set
-from boxframe.plans.inputs import curated_folder, curated_rows
+from boxframe.plans.inputs import curated_folder, curated_rows, image_source, label_source
 from boxframe.session import scratch_folder
+from boxframe.sources import files
 from boxframe.sources.tables import load, table_path
 
 
@@ -34,7 +35,8 @@ def split_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def image_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The real width and height of every source image."""
-    return training_set.image_dimensions(load(spark, data_dir, "image_files"))
+    images = files.image_files(spark, image_source(data_dir))
+    return training_set.image_dimensions(files.with_content(images, training_set.PNG_HEADER_BYTES))
 
 
 def normalize_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +61,7 @@ def box_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every dataset's training folder, and return what became of each image."""
-    curated, images = curated_folder(spark, data_dir), table_path(data_dir, "image_files")
+    curated, images = curated_folder(spark, data_dir), image_source(data_dir)
     return export.export_training_set(spark, curated, images, scratch_folder(spark, "export"))
 
 
@@ -76,7 +78,7 @@ def export_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_to_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all data stages on an empty store, and return each dataset's counts and verdict."""
-    images, labels = table_path(data_dir, "image_files"), table_path(data_dir, "label_files")
+    images, labels = image_source(data_dir), label_source(data_dir)
     return preparation.raw_to_training_set(spark, images, labels, scratch_folder(spark, "store"))
 
 

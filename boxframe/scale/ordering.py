@@ -60,17 +60,18 @@ def first_rows(rows: DataFrame, order: Order, n: int) -> DataFrame:
 
 
 def running_totals(rows: DataFrame, keys: Sequence[str], order: Order, values: Sequence[str]) -> DataFrame:
-    """Replace each of the `values` columns by its sum over the group's rows up to and including this one."""
+    """For each of the `values` columns, add `total_{name}`: its sum over the group up to and including the row."""
     sliced = _with_group(ordered_slices(rows, [*keys, *order]), keys)
-    spans = sliced.groupBy(SLICE, "_group").agg(*[F.expr(f"sum({name}) AS {name}") for name in values])
     earlier_slices = f"PARTITION BY _group ORDER BY {SLICE} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    carried = spans.selectExpr(
-        SLICE, "_group", *[f"sum({name}) OVER ({earlier_slices}) AS _carried_{name}" for name in values]
-    ).dropna(how="all", subset=[f"_carried_{name}" for name in values])
     this_slice = f"PARTITION BY {SLICE}, _group ORDER BY {SLOT} ROWS UNBOUNDED PRECEDING"
-    totals = {name: F.expr(f"sum({name}) OVER ({this_slice}) + coalesce(_carried_{name}, 0)") for name in values}
+    carried = (
+        sliced.groupBy(SLICE, "_group")
+        .agg(*[F.expr(f"sum(sum({name})) OVER ({earlier_slices}) AS _carried_{name}") for name in values])
+        .dropna(how="all", subset=[f"_carried_{name}" for name in values])
+    )
+    totals = [f"sum({name}) OVER ({this_slice}) + coalesce(_carried_{name}, 0) AS total_{name}" for name in values]
     # Only a slice's first group can continue from an earlier slice: at most one row per partition.
-    return sliced.join(F.broadcast(carried), [SLICE, "_group"], "left").withColumns(totals).select(*rows.columns)
+    return sliced.join(F.broadcast(carried), [SLICE, "_group"], "left").selectExpr(*rows.columns, *totals)
 
 
 def _with_group(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

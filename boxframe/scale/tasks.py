@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,9 @@ from pyspark.sql.types import StructType
 
 Batches = Iterator[pa.RecordBatch]
 
+# A row that only names a file may come back with megabytes of content, so results leave in small batches.
+_FILES_AT_ONCE = 128
+
 
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Give every core a share of a small table before costly work. A large table is left as it is.
@@ -24,21 +28,37 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     return scan.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
-def map_files(files: DataFrame, consumes: Sequence[str], produces: str, work: Callable[..., dict]) -> DataFrame:
+def deal_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle small rows that each stand for slow work, such as a file to open, evenly over the cluster.
+
+    Left to itself, Spark sizes partitions by their bytes and would give such rows to a handful of tasks.
+    """
+    spark = rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(tasks, *keys)
+
+
+def map_files(
+    files: DataFrame, consumes: Sequence[str], produces: str, work: Callable[..., dict], threads: int = 1
+) -> DataFrame:
     """Call `work` with each row's `consumes` values, and put the fields it returns in their place.
 
     `produces` is the schema of these fields; one that `work` leaves out is null. The other columns pass
     through as Arrow data, and the consumed ones, typically file contents, never travel back to the JVM.
+    Work that mostly waits for a remote store can run in several `threads` per task.
     """
     added = StructType.fromDDL(produces)
     kept = [column for column in files.schema if column.name not in consumes]
     kept_names, added_type = [column.name for column in kept], to_arrow_type(added)
 
     def run(batches: Batches) -> Batches:
-        for batch in batches:
-            arguments = zip(*(batch[name].to_pylist() for name in consumes))
-            results = pa.array([work(*values) for values in arguments], added_type)
-            yield pa.record_batch([*batch.select(kept_names), *results.flatten()], [*kept_names, *added.names])
+        with ThreadPoolExecutor(threads) as pool:
+            for_each = pool.map if threads > 1 else map
+            for batch in batches:
+                for start in range(0, batch.num_rows, _FILES_AT_ONCE):
+                    part = batch.slice(start, _FILES_AT_ONCE)
+                    results = pa.array(list(for_each(work, *(part[name].to_pylist() for name in consumes))), added_type)
+                    yield pa.record_batch([*part.select(kept_names), *results.flatten()], [*kept_names, *added.names])
 
     return files.mapInArrow(run, StructType([*kept, *added]))
 
@@ -69,8 +89,8 @@ def map_whole_groups(
             yield work(unfinished)
 
     # Leading with a hash lets the sort settle most comparisons on one integer instead of on strings.
-    ordered = rows.repartition(*keys).sortWithinPartitions(F.xxhash64(*keys), *keys, *order)
-    return ordered.mapInArrow(run, schema)
+    hashed = rows.repartition(*keys).withColumn("_hash", F.xxhash64(*keys))
+    return hashed.sortWithinPartitions("_hash", *keys, *order).drop("_hash").mapInArrow(run, schema)
 
 
 def group_starts(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:

@@ -53,6 +53,5 @@ def register_table(
 
 def _holds_only_a_table(path: str) -> bool:
     return storage.is_folder(path) and all(
-        entry.base_name.lstrip(".").startswith(("part-", "_SUCCESS", "_temporary"))
-        for entry in storage.children(path)
+        entry.name.lstrip(".").startswith(("part-", "_SUCCESS", "_temporary")) for entry in storage.children(path)
     )

@@ -6,81 +6,75 @@ A collection is named by one of three kinds of path:
 * `root/streets/image_2`: a single folder, whose parent gives the dataset its name;
 * `image_files.parquet`: a table with one row per file. Prefer it for very many small files.
 
-All three give `dataset`, `file_name`, `file_path`, `size` and `modified_at`. A table's rows carry their
-`content`. A folder's rows carry a `location` instead, so they can be filtered and joined before any file is
-opened.
+All three give `dataset`, `file_name`, `file_path`, `size` and `modified_at`. A table's rows carry their `content`.
+A folder's rows carry a `location` instead, so they can be filtered and joined before any file is opened. Wherever a
+job takes a `Collection`, such rows can stand in for the path, which lets several jobs share one listing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import batched
+from itertools import batched, chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxframe import storage
-from boxframe.scale.tasks import Batches, map_files, spread
+from boxframe.scale.tasks import Batches, deal_out, map_files, spread
 from boxframe.session import checkpoint, prepare
-from boxframe.sources.tables import read_table
+from boxframe.sources.tables import empty_table, read_table
+
+Collection = str | DataFrame
 
 DATASET_PLACEHOLDER = "{dataset}"
+
+_LISTING_SCHEMA = "dataset string, file_name string, size bigint, modified_micros bigint"
 _LISTING_BATCH_ROWS = 10_000
 
 
-def image_files(spark: SparkSession, path: str) -> DataFrame:
-    """The image files of a collection."""
-    return _collection(spark, path, "image_files")
+def image_files(spark: SparkSession, images: Collection, every_core: bool = False) -> DataFrame:
+    """The image files of a collection. `every_core` spreads a small table out, for work such as copying."""
+    return _open(spark, images, "image_files", every_core)
+
+
+def label_files(spark: SparkSession, labels: Collection, every_core: bool = False) -> DataFrame:
+    """The label files of a collection. `every_core` spreads a small table out, for work such as copying."""
+    return _open(spark, labels, "label_files", every_core)
 
 
-def label_files(spark: SparkSession, path: str) -> DataFrame:
-    """The label files of a collection."""
-    return _collection(spark, path, "label_files")
+def label_texts(spark: SparkSession, labels: Collection) -> DataFrame:
+    """The label files with their whole `content` as text. Files in folders are opened once, now."""
+    files = label_files(spark, labels)
+    if "content" in files.columns:
+        return files
+    return checkpoint(with_content(files).withColumn("content", F.make_valid_utf8(F.col("content").cast("string"))))
 
 
 def stored_objects(spark: SparkSession, path: str, kind: str = "inbox_images") -> DataFrame:
     """Objects with `uri`, `bucket`, `object_key` and `size`: a table of that `kind`, or a folder of buckets."""
     if is_packed(path):
-        return spread(_collection(spark, path, kind), "uri")
+        return spread(_read_packed(spark, path, kind), "uri")
     return list_folders(spark, storage.join(path, DATASET_PLACEHOLDER)).selectExpr(
-        "location AS uri", "dataset AS bucket", "file_name AS object_key", "string(NULL) AS content_type", "size", "location"
+        "location AS uri",
+        "dataset AS bucket",
+        "file_name AS object_key",
+        "string(NULL) AS content_type",
+        "size",
+        "location",
     )
 
 
-def is_packed(path: str) -> bool:
-    """Whether a path names a Parquet table rather than folders of files."""
-    return path.rstrip("/").endswith(".parquet")
-
-
-def with_content(files: DataFrame, length: int | None = None, only_if: Column | None = None) -> DataFrame:
-    """Give each file its `content`, reading it on the executors unless the rows already carry it.
+def stream_bucket(spark: SparkSession, folder: str) -> DataFrame:
+    """The files that arrive in a bucket's folder, with `bucket`, `object_key` and `content`.
 
-    `length` says that only so many leading bytes are needed, as for an image header. Files for which `only_if`
-    doesn't hold get null content.
+    Spark's file source passes over empty files, and names that start with '_' or '.'.
     """
-    source = "content" if "content" in files.columns else "location"
-    if only_if is not None:
-        files = files.withColumn(source, F.when(only_if, F.col(source)))
-    if source == "content":
-        return files
-
-    def read(location: str | None) -> dict:
-        return {"content": storage.read_bytes(location, length)} if location else {}
-
-    return map_files(files, ["location"], "content binary", read)
-
-
-def with_text(files: DataFrame) -> DataFrame:
-    """Give each file its whole `content` as text. Files in folders are opened once, however often it is used."""
-    if "content" in files.columns:
-        return files
-    return checkpoint(with_content(files).withColumn("content", F.make_valid_utf8(F.col("content").cast("string"))))
-
-
-def bytes_column(files: DataFrame) -> Column:
-    """The column that leads to a file's bytes: its binary `content` or its `location`."""
-    return F.col("content").cast("binary") if "content" in files.columns else F.col("location")
+    reader = prepare(spark).readStream.format("binaryFile").option("recursiveFileLookup", True)
+    arrivals = reader.schema("path string, modificationTime timestamp, length bigint, content binary").load(folder)
+    prefix = storage.without_scheme(folder).rstrip("/")
+    object_key = F.substring("path", F.instr("path", f"{prefix}/") + len(prefix) + 1, F.length("path"))
+    return arrivals.select(F.lit(prefix.rpartition("/")[2]).alias("bucket"), object_key.alias("object_key"), "content")
 
 
 def list_folders(spark: SparkSession, path: str, missing_ok: bool = False) -> DataFrame:
@@ -89,46 +83,75 @@ def list_folders(spark: SparkSession, path: str, missing_ok: bool = False) -> Da
     The listing is taken now and kept, so it doesn't change when a job goes on to write to the same folders.
     """
     root, dataset, subfolder = _split_collection_path(path)
-    cores = prepare(spark).sparkContext.defaultParallelism
 
-    def find_folders(_: Batches) -> Batches:
-        names = [dataset] if dataset else (entry.base_name for entry in storage.children(root) if not entry.is_file)
+    def find_datasets(_: Batches) -> Batches:
+        names = [dataset] if dataset else (entry.name for entry in storage.children(root) if entry.is_folder)
         return _as_batches({"dataset": name} for name in names)
 
     def list_files(batches: Batches) -> Batches:
         names = (name for batch in batches for name in batch["dataset"].to_pylist())
-        return _as_batches(row for name in names for row in _folder_rows(root, name, subfolder))
-
-    entries = checkpoint(
-        spark.range(1, numPartitions=1)
-        .mapInArrow(find_folders, "dataset string")
-        .repartition(cores, "dataset")
-        .mapInArrow(list_files, "dataset string, file_name string, size bigint, modified_micros bigint")
-        .repartition(cores, "dataset", "file_name")
-    )
+        return _as_batches(row for name in names for row in _folder_rows(name, root + name + subfolder))
+
+    if storage.is_folder(root):
+        datasets = prepare(spark).range(1, numPartitions=1).mapInArrow(find_datasets, "dataset string")
+        listed = deal_out(datasets, "dataset").mapInArrow(list_files, _LISTING_SCHEMA)
+        entries = checkpoint(deal_out(listed, "dataset", "file_name"))
+    else:
+        entries = empty_table(spark, _LISTING_SCHEMA)
     if not missing_ok and entries.isEmpty():
         raise FileNotFoundError(f"There is no folder {path}")
+
     file_path = F.concat("dataset", F.lit(f"{subfolder}/"), "file_name")
+    modified_at = F.timestamp_micros("modified_micros").alias("modified_at")
     return entries.where("file_name != ''").select(
-        "dataset",
-        "file_name",
-        file_path.alias("file_path"),
-        "size",
-        F.timestamp_micros("modified_micros").alias("modified_at"),
-        F.concat(F.lit(root), file_path).alias("location"),
+        "dataset", "file_name", file_path.alias("file_path"), "size", modified_at, location(root, file_path)
     )
 
 
-def for_every_core(files: DataFrame) -> DataFrame:
-    """Spread a collection, as just read, over all cores before its files are copied or decoded."""
-    return spread(files, "file_path")
+def location(root: str, relative_path: Column) -> Column:
+    """The `location` column of files under `root`. It remembers how many of them are worth reading at a time."""
+    uri = F.concat(F.lit(storage.join(root, "")), relative_path)
+    return uri.alias("location", metadata={"threads": storage.useful_threads(root)})
+
+
+def with_content(files: DataFrame, length: int | None = None, only_if: Column | None = None) -> DataFrame:
+    """Give each file its `content`, reading it on the executors unless the rows already carry it.
+
+    `length` says that only so many leading bytes are needed, as for an image header. Files for which `only_if`
+    doesn't hold get null content.
+    """
+    source = files.schema["content" if "content" in files.columns else "location"]
+    if only_if is not None:
+        files = files.withColumn(source.name, F.when(only_if, F.col(source.name)))
+    if source.name == "content":
+        return files
+
+    def read(uri: str | None) -> dict:
+        return {"content": storage.read_bytes(uri, length)} if uri else {}
+
+    return map_files(files, ["location"], "content binary", read, source.metadata.get("threads", 1))
+
+
+def bytes_column(files: DataFrame) -> Column:
+    """The column that leads to a file's bytes: its binary `content` or its `location`."""
+    return F.col("content").cast("binary") if "content" in files.columns else F.col("location")
+
+
+def is_packed(path: str) -> bool:
+    """Whether a path names a Parquet table rather than folders of files."""
+    return path.rstrip("/").endswith(".parquet")
+
+
+def _open(spark: SparkSession, collection: Collection, kind: str, every_core: bool) -> DataFrame:
+    if isinstance(collection, DataFrame):
+        return collection
+    if not is_packed(collection):
+        return list_folders(spark, collection)
+    table = _read_packed(spark, collection, kind)
+    return spread(table, "file_path") if every_core else table
 
 
-def _collection(spark: SparkSession, path: str, kind: str) -> DataFrame:
-    if not is_packed(path):
-        return list_folders(spark, path)
-    if not storage.exists(path):
-        raise FileNotFoundError(f"There is no table {path}")
+def _read_packed(spark: SparkSession, path: str, kind: str) -> DataFrame:
     return read_table(spark, path, kind).withColumn("size", F.expr("bigint(octet_length(content))"))
 
 
@@ -136,21 +159,19 @@ def _split_collection_path(path: str) -> tuple[str, str | None, str]:
     """The root with its final slash, the only dataset if the path names one, and the rest of the path."""
     root, placeholder, subfolder = path.rstrip("/").partition(DATASET_PLACEHOLDER)
     if placeholder:
-        return root, None, subfolder
+        return root or "./", None, subfolder
     parent, _, folder = root.rpartition("/")
     dataset = parent.rpartition("/")[2]
-    if not dataset:
+    if not dataset.strip("."):
         raise ValueError(f"{path} must lie in a folder that names its dataset, or hold {DATASET_PLACEHOLDER}")
-    return parent.removesuffix(dataset), dataset, f"/{folder}"
+    return parent.removesuffix(dataset) or "./", dataset, f"/{folder}"
 
 
-def _folder_rows(root: str, dataset: str, subfolder: str) -> Iterator[dict]:
+def _folder_rows(dataset: str, folder: str) -> Iterator[dict]:
     """A row for each file of a dataset's folder, after a nameless row that shows the folder exists."""
-    folder = root + dataset + subfolder
     if storage.is_folder(folder):
-        yield {"dataset": dataset, "file_name": "", "size": 0, "modified_micros": 0}
-        for name, info in storage.walk(folder):
-            yield {"dataset": dataset, "file_name": name, "size": info.size, "modified_micros": info.mtime_ns // 1000}
+        for name, _, size, modified_micros in chain([storage.Entry("")], storage.walk(folder)):
+            yield {"dataset": dataset, "file_name": name, "size": size, "modified_micros": modified_micros}
 
 
 def _as_batches(rows: Iterable[dict]) -> Batches:

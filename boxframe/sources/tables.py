@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from boxframe import storage
 from boxframe.session import prepare
@@ -27,7 +27,7 @@ def load_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_table(spark: SparkSession, path: str, kind: str) -> DataFrame:
     """Read the Parquet file or folder at `path` with the schema of the input table `kind`."""
-    return prepare(spark).read.schema(SCHEMAS[kind]).parquet(path)
+    return _parquet(prepare(spark).read.schema(SCHEMAS[kind]), path)
 
 
 def stream_table(spark: SparkSession, path: str, kind: str, files_per_batch: int | None = None) -> DataFrame:
@@ -41,15 +41,29 @@ def stream_table(spark: SparkSession, path: str, kind: str, files_per_batch: int
     return reader.parquet(path)
 
 
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    """A table without rows. The optimizer knows that it is empty, so joins and unions with it cost nothing."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
+def read_curated(spark: SparkSession, curated: str | DataFrame) -> DataFrame:
+    """The curated annotations in a folder. Rows that are at hand already, as those a stream maintains, pass through."""
+    return curated if isinstance(curated, DataFrame) else read_fragments(spark, curated)
+
+
 def read_fragments(spark: SparkSession, folder: str) -> DataFrame:
     """Read every .parquet file below a folder, and no other file, as one table.
 
     Columns are matched by name and are null in fragments that lack them. Nothing is deduplicated.
     """
     reader = prepare(spark).read.options(pathGlobFilter="*.parquet", recursiveFileLookup=True, mergeSchema=True)
+    return _parquet(reader, folder)
+
+
+def _parquet(reader: DataFrameReader, path: str) -> DataFrame:
     try:
-        return reader.parquet(folder)
+        return reader.parquet(path)
     except AnalysisException as error:
         if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise FileNotFoundError(f"No Parquet files found under {folder}") from error
+            raise FileNotFoundError(f"There is no Parquet file at or under {path}") from error
         raise

@@ -14,6 +14,7 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterator
+from typing import NamedTuple
 
 from pyarrow import fs
 
@@ -25,11 +26,26 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _OBJECT_STORES = {"s3", "gcs", "abfs"}
 
 
+class Entry(NamedTuple):
+    """A file or folder in a listing."""
+
+    name: str
+    is_folder: bool = False
+    size: int = 0
+    modified_micros: int = 0
+
+
 def join(folder: str, *names: str) -> str:
     """Append names to a folder's URI."""
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def without_scheme(uri: str) -> str:
+    """A URI's host and absolute path."""
+    scheme, host, path = _URI.fullmatch(str(uri)).groups()
+    return (host or "") + path if scheme else os.path.abspath(path)
+
+
 def exists(uri: str) -> bool:
     """Whether a file or folder is there."""
     return _type_of(uri) != fs.FileType.NotFound
@@ -40,21 +56,35 @@ def is_folder(uri: str) -> bool:
     return _type_of(uri) == fs.FileType.Directory
 
 
-def children(folder: str) -> list[fs.FileInfo]:
-    """The entries directly inside a folder; none if it doesn't exist."""
-    system, path = _resolve(folder)
-    entries = system.get_file_info(fs.FileSelector(path, allow_not_found=True))
-    return [entry for entry in entries if not entry.base_name.endswith(PARTIAL_SUFFIX)]
+def useful_threads(uri: str) -> int:
+    """How many files under `uri` one task should read or write at a time. Remote stores are slow but parallel."""
+    return 1 if _URI.fullmatch(str(uri))["scheme"] in (None, "file") else 16
 
 
-def walk(folder: str) -> Iterator[tuple[str, fs.FileInfo]]:
-    """Every file below a folder, with its path relative to that folder."""
+def children(folder: str) -> Iterator[Entry]:
+    """The entries directly inside a folder; none if it doesn't exist."""
+    if not is_folder(folder):
+        return
+    system, path = _resolve(folder)
+    if isinstance(system, fs.LocalFileSystem):
+        # Arrow returns a folder's listing in one piece. Mounted folders can be streamed, whatever their size.
+        infos = (system.get_file_info(entry.path) for entry in os.scandir(path))
+    else:
+        infos = system.get_file_info(fs.FileSelector(path))
+    for info in infos:
+        if info.type == fs.FileType.Directory:
+            yield Entry(info.base_name, is_folder=True)
+        elif info.is_file and not info.base_name.endswith(PARTIAL_SUFFIX):
+            yield Entry(info.base_name, size=info.size, modified_micros=info.mtime_ns // 1000)
+
+
+def walk(folder: str) -> Iterator[Entry]:
+    """Every file below a folder, named by its path relative to that folder."""
     for entry in children(folder):
-        if entry.is_file:
-            yield entry.base_name, entry
-        elif entry.type == fs.FileType.Directory:
-            for name, nested in walk(join(folder, entry.base_name)):
-                yield f"{entry.base_name}/{name}", nested
+        if entry.is_folder:
+            yield from (file._replace(name=f"{entry.name}/{file.name}") for file in walk(join(folder, entry.name)))
+        else:
+            yield entry
 
 
 def read_bytes(uri: str, length: int | None = None) -> bytes:

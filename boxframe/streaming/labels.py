@@ -28,7 +28,8 @@ class LabelAcceptance:
         self.output, self.inventory = output, inventory
         self.notices = AppendTable(
             storage.join(output, "notices"),
-            "event_id bigint, dataset string, received_at timestamp, label_key string, image_key string, outcome string",
+            "event_id bigint, dataset string, received_at timestamp, label_key string, image_key string, "
+            "outcome string",
         )
 
     def start(self, arrivals: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -98,10 +99,12 @@ class CuratedUpserts:
             .where("stored IS NULL OR struct(uploaded_at, event_id) > stored")
         )
         new_markers = newer.select(*FILE_KEY, "uploaded_at", "event_id", F.lit(True).alias(REMOVED))
-        self.curated.merge(arrival_ops.curate_uploads(newer).unionByName(new_markers, allowMissingColumns=True), batch_id)
+        changes = arrival_ops.curate_uploads(newer).unionByName(new_markers, allowMissingColumns=True)
+        self.curated.merge(changes, batch_id)
 
 
 def _with_outcomes(batch: DataFrame, inventory: str) -> DataFrame:
     """A batch is small beside the store, so the listing is narrowed to its images before the join."""
     images = arrival_ops.raw_images(read_table(batch.sparkSession, inventory, "store_objects"))
-    return arrival_ops.accept_label_arrivals(batch, restrict(images, arrival_ops.with_image_key(batch), IMAGE_OBJECT_KEY))
+    wanted = restrict(images, arrival_ops.with_image_key(batch), IMAGE_OBJECT_KEY)
+    return arrival_ops.accept_label_arrivals(batch, wanted)

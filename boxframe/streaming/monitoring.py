@@ -55,7 +55,8 @@ class ThresholdAlarm:
         # All other points stay in, without resource and value, to move the clock.
         counts = monitoring.is_endpoint_reading(SERVER_ERRORS)
         errors = points.select("ts", *[F.when(counts, F.col(name)).alias(name) for name in ("resource", "value")])
-        return start_batches(monitoring.alarm_states(errors, self.threshold), self.output, self._handle, "update", every)
+        states = monitoring.alarm_states(errors, self.threshold)
+        return start_batches(states, self.output, self._handle, "update", every)
 
     def _handle(self, updates: DataFrame, batch_id: int) -> None:
         updates = checkpoint(updates)

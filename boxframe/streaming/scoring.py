@@ -27,7 +27,9 @@ class ArrivalScoring:
         self, output: str, scorer: Scorer, bucket: str, prefix: str = "incoming/", threshold: float = DEFAULT_THRESHOLD
     ) -> None:
         self.output, self.scorer, self.bucket, self.prefix, self.threshold = output, scorer, bucket, prefix, threshold
-        self.results = AppendTable(storage.join(output, "results"), "object_key string, n_detections int, summary string")
+        self.results = AppendTable(
+            storage.join(output, "results"), "object_key string, n_detections int, summary string"
+        )
         self.dead_letters = AppendTable(storage.join(output, "dead_letters"), "object_key string, reason string")
 
     def start(self, images: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -44,7 +46,8 @@ class ArrivalScoring:
             .withColumn("detections", response_records(kept, self.scorer.classes))
         )
         self.results.append(with_summary(confident).select("object_key", "n_detections", "summary"), batch_id)
-        self.dead_letters.append(scored.where("error IS NOT NULL").selectExpr("object_key", "error AS reason"), batch_id)
+        failed = scored.where("error IS NOT NULL").selectExpr("object_key", "error AS reason")
+        self.dead_letters.append(failed, batch_id)
 
 
 class RequestAnswering:

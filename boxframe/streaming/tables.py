@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from boxframe import storage
 from boxframe.scale.joins import without_keys
+from boxframe.sources.tables import empty_table
 
 BATCH = "batch_id"
 
@@ -54,7 +55,7 @@ class AppendTable:
 
     def batch_ids(self) -> list[int]:
         """The complete batches, oldest first. Batches run one at a time, so only the last can be unfinished."""
-        names = [entry.base_name.partition("=") for entry in storage.children(self.path)]
+        names = [entry.name.partition("=") for entry in storage.children(self.path)]
         ids = sorted(int(number) for name, _, number in names if name == BATCH)
         return ids if not ids or storage.exists(storage.join(self._folder(ids[-1]), "_SUCCESS")) else ids[:-1]
 
@@ -62,7 +63,7 @@ class AppendTable:
         """The rows of some batches, each with its `batch_id`."""
         schema = f"{self.schema}, {BATCH} bigint"
         if not batch_ids:
-            return spark.createDataFrame([], schema).limit(0)
+            return empty_table(spark, schema)
         reader = spark.read.schema(schema).format(self.file_format).option("basePath", self.path)
         return reader.load([self._folder(batch_id) for batch_id in batch_ids])
 

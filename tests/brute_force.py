@@ -118,7 +118,9 @@ def retrain(accepted: list[dict], min_labels: int = 500, cooldown: timedelta = t
             count, now = count + 1, row["received_at"].astimezone(UTC)
             fired = count >= min_labels and now - last >= cooldown
             name = f"retrain-{now:%Y%m%dT%H%M%SZ}" if fired else None
-            decisions.append({**row, "seq": seq, "new_images": count, "fired": fired, "execution_name": name, "cycle": cycle})
+            decisions.append(
+                {**row, "seq": seq, "new_images": count, "fired": fired, "execution_name": name, "cycle": cycle}
+            )
             if fired:
                 count, last, cycle = 0, now, cycle + 1
     return decisions

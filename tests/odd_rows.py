@@ -1,4 +1,4 @@
-"""A small set of tables full of edge cases. All of it, the corrupted files and texts included, is made up for the tests."""
+"""Small tables full of edge cases. Everything here, the corrupted files and texts too, is made up for the tests."""
 
 from __future__ import annotations
 
@@ -46,11 +46,25 @@ def candidate(pos: int, box: tuple, confidence: float = 0.9, **fields: object) -
 
 
 def arrival(event_id: int, key: str, seconds: float = 0, **fields: object) -> dict:
-    return {"event_id": event_id, "ts": at(seconds), "received_at": at(seconds), "dataset": "town", "object_key": key, **fields}
+    return {
+        "event_id": event_id,
+        "ts": at(seconds),
+        "received_at": at(seconds),
+        "dataset": "town",
+        "object_key": key,
+        **fields,
+    }
 
 
 def bucket_object(bucket: str, key: str, content: bytes, **fields: object) -> dict:
-    return {"uri": f"s3://{bucket}/{key}", "bucket": bucket, "object_key": key, "content": content, "created_at": at(), **fields}
+    return {
+        "uri": f"s3://{bucket}/{key}",
+        "bucket": bucket,
+        "object_key": key,
+        "content": content,
+        "created_at": at(),
+        **fields,
+    }
 
 
 def request(request_id: int, body: object = None, seconds: float = 0, **fields: object) -> dict:
@@ -122,7 +136,13 @@ def _candidate_boxes() -> list[dict]:
 
 def _store_objects() -> list[dict]:
     exported = ["images/train/1.png", "images/val/1.png", "labels/train/1.txt", "labels/val/2.txt", "dataset.yaml"]
-    ignored = ["images/train/.png", "images/train/deep/3.png", "images/test/4.png", "labels/val/5.png", "Images/val/6.png"]
+    ignored = [
+        "images/train/.png",
+        "images/train/deep/3.png",
+        "images/test/4.png",
+        "labels/val/5.png",
+        "Images/val/6.png",
+    ]
     return [
         stored_object("images/000001.png", size=len(blank_png(1280, 8)), modified_at=at()),
         stored_object("labels/000001.txt", size=2**33),
@@ -205,9 +225,26 @@ def _model_responses() -> list[dict]:
     detections = [
         {"class_name": "Car", "confidence": 0.7, "bbox": [0.25, 0.5, 0.5, 1, 7]},
         {"class_name": "car", "confidence": "0.905", "bbox": ["10", "20", "5", "2e1"]},
-        {"class_name": None, "class": 2, "confidence": None, "score": 1, "box": {"left": 1, "top": 2, "x2": 3, "ymax": 4}},
-        {"class_name": "", "confidence": True, "score": 0.9, "bbox": [1, 2, 3], "box": {"x1": 1, "y1": 2, "x2": 3, "y2": 4}},
-        {"Class": "Van", "score": 0.8, "bbox": None, "bounding_box": {"xmin": None, "x1": -1, "y1": 0, "x2": 0, "y2": 0}},
+        {
+            "class_name": None,
+            "class": 2,
+            "confidence": None,
+            "score": 1,
+            "box": {"left": 1, "top": 2, "x2": 3, "ymax": 4},
+        },
+        {
+            "class_name": "",
+            "confidence": True,
+            "score": 0.9,
+            "bbox": [1, 2, 3],
+            "box": {"x1": 1, "y1": 2, "x2": 3, "y2": 4},
+        },
+        {
+            "Class": "Van",
+            "score": 0.8,
+            "bbox": None,
+            "bounding_box": {"xmin": None, "x1": -1, "y1": 0, "x2": 0, "y2": 0},
+        },
         {"class_name": "Ａ", "confidence": 0.8, "bbox": [1, None, 3, 4]},
         {"class_name": "\U0001f697", "confidence": 0.8, "bbox": {"xmin": "n/a", "x1": 1, "y1": 2, "x2": 3, "y2": 4}},
         {"class_name": "Car", "confidence": "high"},
@@ -224,7 +261,11 @@ def _model_responses() -> list[dict]:
         {"request_id": number, "ts": at(seconds), "endpoint": "main", "frame_w": number % 2 * 640, "response": text}
         for number, (text, seconds) in enumerate(zip(texts, (60, 60.100001, 0.2, 0, 86_400, 3 * 86_400, *[1] * 6)))
     ]
-    return [*rows, rows[0], {**rows[0], "request_id": 999, "ts": at(days=-1), "response": '[{"class": "Tram", "score": 1}]'}]
+    return [
+        *rows,
+        rows[0],
+        {**rows[0], "request_id": 999, "ts": at(days=-1), "response": '[{"class": "Tram", "score": 1}]'},
+    ]
 
 
 def _training_runs() -> list[dict]:
@@ -235,7 +276,9 @@ def _training_runs() -> list[dict]:
 
     best = "metrics/mAP50-95(B)"
     return [
-        run("a", {"metrics/precision(B)": 0.0078125, "metrics/recall(B)": None, best: 0.5}, "s3://model-vault/a.tar.gz"),
+        run(
+            "a", {"metrics/precision(B)": 0.0078125, "metrics/recall(B)": None, best: 0.5}, "s3://model-vault/a.tar.gz"
+        ),
         run("b", {"metrics/recall(B)": -math.inf, "metrics/mAP50(B)": -1e-9, best: math.nan}, ""),
         run("c", {}, "s3://model-vault/a.tar.gz", ended_at=at(1.5)),
         run("d", None),
@@ -246,7 +289,13 @@ def _training_runs() -> list[dict]:
 
 
 def _run_events() -> list[dict]:
-    uris = ["s3://model-vault", "s3:///key", "S3://model-vault/a.tar.gz", "s3://model-vault/", "s3://model-vault//a.tar.gz"]
+    uris = [
+        "s3://model-vault",
+        "s3:///key",
+        "S3://model-vault/a.tar.gz",
+        "s3://model-vault/",
+        "s3://model-vault//a.tar.gz",
+    ]
     payloads = [
         {"training_job_name": "a"},
         {"training_job_name": "", "TrainingJobName": 5, "training_job": "x", "detail": {"TrainingJobName": "b"}},
@@ -261,7 +310,10 @@ def _run_events() -> list[dict]:
 
 
 def _run_archives() -> list[dict]:
-    table = f"{SCORES_HEADER}\n1,.1,.2,.3,.4\n2,nan,,1e999,0.6\n{SCORES_HEADER}\n3,1,1,1,0.6\n1,0.5\n\n1234567890,1,1,1,1\n"
+    table = (
+        f"{SCORES_HEADER}\n1,.1,.2,.3,.4\n2,nan,,1e999,0.6\n"
+        f"{SCORES_HEADER}\n3,1,1,1,0.6\n1,0.5\n\n1234567890,1,1,1,1\n"
+    )
     shuffled = " metrics/mAP50(B) ,\tepoch\r\n 0.25 , 007 \r\n0.5\r\n"
     whole = tar_gz(
         [
@@ -275,7 +327,9 @@ def _run_archives() -> list[dict]:
     )
     contents = {
         "a.tar.gz": whole,
-        "loose.tar.gz": tar_gz([("results.png", b""), ("a/results.csv", b"first"), ("b/results.csv", shuffled.encode())]),
+        "loose.tar.gz": tar_gz(
+            [("results.png", b""), ("a/results.csv", b"first"), ("b/results.csv", shuffled.encode())]
+        ),
         "no-table.tar.gz": tar_gz([("results.png", b"plot"), ("myresults.csv", b"no"), ("results.csv", None)]),
         "no-members.tar.gz": tar_gz([]),
         "cut.tar.gz": whole[:-5],
@@ -289,7 +343,10 @@ def _run_archives() -> list[dict]:
 def _metric_points() -> list[dict]:
     hour = 3600
     return [
-        *[point(seconds, value) for seconds, value in ((0, 0), (300, 0.5), (300, 0.5), (899.999999, 2), (1200, math.nan))],
+        *[
+            point(seconds, value)
+            for seconds, value in ((0, 0), (300, 0.5), (300, 0.5), (899.999999, 2), (1200, math.nan))
+        ],
         point(1500, math.inf),
         point(1500, 3, resource=None),
         point(1500, 3, namespace="endpoint"),
@@ -297,9 +354,15 @@ def _metric_points() -> list[dict]:
         point(20 * hour - 1, 1, resource="other"),
         *[point(seconds, value, "Invocations") for seconds, value in ((300, 20), (600, 39), (6 * hour + 900, 1))],
         point(12 * hour + 900, 1, "Invocations"),
-        *[point(seconds, value, "Invocations", resource="other") for seconds, value in ((0, 0), (hour, -1), (7 * hour, 2))],
+        *[
+            point(seconds, value, "Invocations", resource="other")
+            for seconds, value in ((0, 0), (hour, -1), (7 * hour, 2))
+        ],
         point(0, 0, "Invocations", resource="never used"),
-        *[point(seconds, value, "AvgFileSize", resource=None) for seconds, value in ((0, 9), (300, 5), (301, 4), (600, None))],
+        *[
+            point(seconds, value, "AvgFileSize", resource=None)
+            for seconds, value in ((0, 9), (300, 5), (301, 4), (600, None))
+        ],
         point(-60 * 365 * 24 * hour - 1, 7, "Latency"),
         point(20 * hour + 299, None, "ConcurrentExecutions"),
     ]

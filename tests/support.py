@@ -74,7 +74,9 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: Iterable[dict]) -
         return
     columns = list(expected[0])
     assert sorted(actual[0]) == sorted(columns)
-    ordered = (sorted((tuple(row[name] for name in columns) for row in side), key=_sort_key) for side in (actual, expected))
+    ordered = (
+        sorted((tuple(row[name] for name in columns) for row in side), key=_sort_key) for side in (actual, expected)
+    )
     for got, wanted in zip(*ordered):
         assert all(map(_same, got, wanted)), f"{columns}\n   got {got}\nwanted {wanted}"
 
@@ -159,7 +161,9 @@ def png(samples: np.ndarray, colour_type: int = 2, filters: Iterable[int] = (0,)
     paeth = np.choose(abs(left + up - corner - neighbours).argmin(axis=0), neighbours)
     predictions = [0 * left, left, up, (left + up) // 2, paeth]
     kinds = np.resize(list(filters), height)
-    lines = (bytes([kind]) + (samples[y] - predictions[kind][y]).astype(np.uint8).tobytes() for y, kind in enumerate(kinds))
+    lines = (
+        bytes([kind]) + (samples[y] - predictions[kind][y]).astype(np.uint8).tobytes() for y, kind in enumerate(kinds)
+    )
     data = zlib.compress(b"".join(lines))
     chunks = [b"IHDR" + struct.pack(">IIBBBBB", width, height, 8, colour_type, 0, 0, 0)]
     chunks += [b"PLTE" + palette] * bool(palette) + [b"IDAT" + data[:7], b"IDAT" + data[7:], b"IEND"]

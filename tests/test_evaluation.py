@@ -41,7 +41,9 @@ def worked_out(data_dir):
     detections = brute_force.suppress(candidates)
     truth = brute_force.truth_boxes(sql_rows(data_dir, "curate_labels"))
     matches = {percent: brute_force.match(detections, truth, percent) for percent in PERCENTS}
-    return SimpleNamespace(models={row["model"] for row in candidates}, detections=detections, truth=truth, matches=matches)
+    return SimpleNamespace(
+        models={row["model"] for row in candidates}, detections=detections, truth=truth, matches=matches
+    )
 
 
 def class_scores(data_dir, *scope):
@@ -101,7 +103,9 @@ def crowded_scenes(seed):
         for pos in range(420)
     ]
     labels = [
-        label_file(f"{number}_{image}.txt", "\n".join(label_line(generator.choice(["Car", "Van"]), box()) for _ in range(7)))
+        label_file(
+            f"{number}_{image}.txt", "\n".join(label_line(generator.choice(["Car", "Van"]), box()) for _ in range(7))
+        )
         for number, image in enumerate(images)
     ]
     return {"candidate_boxes": candidates + candidates[:1] * 150, "label_files": labels}
@@ -159,7 +163,9 @@ def test_crowds_are_matched_exactly(spark, tables, ignore_class):
     truth = matching.truth_boxes(curated_rows(spark, folder))
     fields, known = ["file_name", "line_no"], worked_out(folder)
     matches = matching.match_candidates(
-        load(spark, folder, "candidate_boxes"), truth, [50, 70], fields, ignore_class, Suppression(crowd_size=60)
+        load(
+            spark, folder, "candidate_boxes"
+        ), truth, [50, 70], "struct(file_name, line_no)", ignore_class, Suppression(crowd_size=60)
     )
     expected = [
         pick(row, "model", "image_id", "pos") | {"iou_pct": percent} | pick(row["taken"] or {}, *fields)
@@ -213,7 +219,10 @@ def test_evaluation_can_be_limited_to_the_val_split(spark, tables, tmp_path):
     scores = evaluation_jobs.evaluate_detector(
         spark, table_path(folder, "candidate_boxes"), curated_folder(spark, folder), str(tmp_path), val_only=True
     )
-    assert values(scores, "model", "n_truth", "n_detections", "map50") == [("knows train", 2, 0, 0), ("knows val", 2, 2, 1)]
+    assert values(scores, "model", "n_truth", "n_detections", "map50") == [
+        ("knows train", 2, 0, 0),
+        ("knows val", 2, 2, 1),
+    ]
 
 
 def test_precision_recall(spark, data_dir):
@@ -236,11 +245,15 @@ def test_confusion_matrix(spark, data_dir):
     matches = brute_force.match(known.detections, known.truth, 50, ignore_class=True)
     taken = {(row["model"], id(row["taken"])) for row in matches}
     for row in matches:
-        cells[row["model"], row["taken"]["class_name"] if row["taken"] else "background", class_name(row["class_id"])] += 1
+        cells[
+            row["model"], row["taken"]["class_name"] if row["taken"] else "background", class_name(row["class_id"])
+        ] += 1
     for model in known.models:
         cells.update((model, box["class_name"], "background") for box in known.truth if (model, id(box)) not in taken)
     matrix = evaluation.confusion_matrix(spark, data_dir)
-    assert values(matrix, "model", "true_class", "predicted_class", "n") == sorted((*cell, n) for cell, n in cells.items())
+    assert values(matrix, "model", "true_class", "predicted_class", "n") == sorted(
+        (*cell, n) for cell, n in cells.items()
+    )
 
 
 def test_recall_by_occlusion(spark, data_dir):
@@ -273,9 +286,13 @@ def least_log_loss(confidence, hit):
 
 def assert_calibrated(fits, outcomes):
     by_model = grouped(outcomes, "model")
-    assert {fit["model"] for fit in fits} == {model for (model,), rows in by_model.items() if len(grouped(rows, "is_hit")) == 2}
+    assert {fit["model"] for fit in fits} == {
+        model for (model,), rows in by_model.items() if len(grouped(rows, "is_hit")) == 2
+    }
     for fit in fits:
-        confidence, hit = (np.array([row[name] for row in by_model[(fit["model"],)]]) for name in ("confidence", "is_hit"))
+        confidence, hit = (
+            np.array([row[name] for row in by_model[(fit["model"],)]]) for name in ("confidence", "is_hit")
+        )
         assert (fit["n_detections"], fit["n_hits"]) == (len(hit), hit.sum())
         assert fit["log_loss"] == pytest.approx(log_loss(confidence, hit, fit["intercept"], fit["slope"]), abs=1e-9)
         assert fit["log_loss"] <= least_log_loss(confidence, hit) + 2e-4

@@ -20,6 +20,10 @@ def evaluate(spark, inputs, data_type, expression):
     return [row["result"] for row in rows_of(frame.select(expression.alias("result")))]
 
 
+def as_float_token(value):
+    return F.get(numbers.number_tokens(F.concat(F.lit("Car "), value)), 1).try_cast("float")
+
+
 def all_strings(alphabet, max_length):
     return ["".join(letters) for n in range(max_length + 1) for letters in itertools.product(alphabet, repeat=n)]
 
@@ -50,13 +54,16 @@ def test_numbers_are_parsed_strictly_in_either_sql_mode(spark, ansi):
         "25e-2": (0.25, 0.25, None),
         "4294967296": (2**32, 2**32, None),
         "-Inf": (None, -math.inf, None),
-        **dict.fromkeys(["", ".", "-", "1,5", "1f", "2D", "0x10", "0x1p3", " 1", "1\n", "1\0", "1e", "٣", "1_0"], (None,) * 3),
+        # White space only separates the tokens of a line, but is no part of a number on its own.
+        " 1": (None, 1, None),
+        "1\n": (None, 1, None),
+        **dict.fromkeys(["", ".", "-", "1,5", "1f", "2D", "0x10", "0x1p3", "1\0", "1e", "٣", "1_0"], (None,) * 3),
     }
-    parsers = (numbers.parse_decimal, numbers.parse_float, numbers.parse_truncated_int)
+    parsers = (numbers.parse_decimal, as_float_token, numbers.parse_truncated_int)
     with settings(spark, {"spark.sql.ansi.enabled": ansi}):
         parsed = [evaluate(spark, cases, "string", parse(F.col("value"))) for parse in parsers]
     assert dict(zip(cases, zip(*parsed))) == cases
-    assert all(map(math.isnan, evaluate(spark, ["nan", "-NaN"], "string", numbers.parse_float(F.col("value")))))
+    assert all(map(math.isnan, evaluate(spark, ["nan", "-NaN"], "string", as_float_token(F.col("value")))))
 
 
 def test_lines_end_only_at_line_feeds_and_carriage_returns(spark):
@@ -83,12 +90,16 @@ def test_base64_length_accepts_only_strict_base64(spark):
 
 def test_a_document_is_exactly_one_json_value(spark):
     whole, broken = [" {} ", "[]", "null", "1"], [None, "", "{", "{} x", "{}{}", "1,2", "{}]", "[1],[2]"]
-    verdicts = evaluate(spark, whole + broken, "string", documents.is_well_formed(documents.parse_document(F.col("value"))))
+    verdicts = evaluate(
+        spark, whole + broken, "string", documents.is_well_formed(documents.parse_document(F.col("value")))
+    )
     assert verdicts == [True] * len(whole) + [False] * len(broken)
 
 
 def test_class_names_and_ids(spark):
-    assert evaluate(spark, ["Car", "Truck", "car", None], "string", classes.encode_class(F.col("value"))) == [0, 4, None, None]
+    assert evaluate(
+        spark, ["Car", "Truck", "car", None], "string", classes.encode_class(F.col("value"))
+    ) == [0, 4, None, None]
     assert evaluate(spark, [0, 4, 5, -1], "int", classes.decode_class(F.col("value"))) == ["Car", "Truck", "5", "-1"]
 
 
@@ -96,6 +107,8 @@ def test_calendar_units_are_utc(spark):
     # The first falls in the hour that the session's time zone skips.
     instants = [datetime(2025, 3, 9, 2, 34, 59, 999_999, UTC), datetime(1969, 12, 31, 23, 59, 59, 1, UTC)]
     assert evaluate(spark, instants, "timestamp", times.utc_stamp("value")) == ["20250309T023459Z", "19691231T235959Z"]
-    assert evaluate(spark, instants, "timestamp", times.utc_month("value")) == [ts.date().replace(day=1) for ts in instants]
+    assert evaluate(spark, instants, "timestamp", times.utc_month("value")) == [
+        ts.date().replace(day=1) for ts in instants
+    ]
     starts = [ts.replace(minute=ts.minute // 5 * 5, second=0, microsecond=0) for ts in instants]
     assert evaluate(spark, instants, "timestamp", times.period_start("value")) == starts

@@ -22,13 +22,15 @@ def skewed(spark, as_if_large):
 def test_number_rows(skewed, keys):
     order = [F.desc("value"), "id"]
     group = Window.partitionBy(*keys)
-    expected = skewed.withColumns({"place": F.row_number().over(group.orderBy(*order)), "group_size": F.count("*").over(group)})
+    expected = skewed.withColumns(
+        {"place": F.row_number().over(group.orderBy(*order)), "group_size": F.count("*").over(group)}
+    )
     assert_same_rows(ordering.number_rows(skewed, keys, order), rows_of(expected))
 
 
 def test_running_totals(skewed):
     so_far = Window.partitionBy("key").orderBy("id")
-    expected = skewed.withColumns({name: F.sum(name).over(so_far) for name in ("value", "weight")})
+    expected = skewed.withColumns({f"total_{name}": F.sum(name).over(so_far) for name in ("value", "weight")})
     assert_same_rows(ordering.running_totals(skewed, ["key"], ["id"], ["value", "weight"]), rows_of(expected))
 
 
@@ -45,7 +47,9 @@ def test_first_rows(spark, n):
 
 
 def test_exact_median(skewed):
-    numbers = skewed.where("key IS NOT NULL").selectExpr("key", "float(value * pow(3, weight * key % 40 - 20)) AS number")
+    numbers = skewed.where("key IS NOT NULL").selectExpr(
+        "key", "float(value * pow(3, weight * key % 40 - 20)) AS number"
+    )
     far_apart = skewed.sparkSession.sql("VALUES (99, float(-3e38)), (99, float(1e-45))")
     rows = numbers.union(far_apart)
     expected = rows.groupBy("key").agg(F.median(F.col("number").cast("double")).alias("median"))

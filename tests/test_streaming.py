@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from boxframe.operators.retraining import RetrainRule
 from boxframe.plans import arrivals, serving
 from boxframe.plans.inputs import curated_rows
+from boxframe.sources.files import stream_bucket
 from boxframe.sources.tables import stream_table, table_path
 from boxframe.streaming.labels import CuratedUpserts, LabelAcceptance, RetrainTrigger
 from boxframe.streaming.monitoring import MetricRollup, ThresholdAlarm
@@ -18,8 +19,19 @@ from boxframe.streaming.tables import AppendTable, UpsertTable
 from boxframe.streaming.usage import QuotaCounters, RequestLatency
 from tests import brute_force
 from tests.brute_force import pick
-from tests.odd_rows import point
-from tests.support import assert_matches_sql, assert_same_rows, at, label_file, rows_of, sql_rows, table_rows, to_arrow, values
+from tests.odd_rows import patches, point
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    label_file,
+    rows_of,
+    sql_rows,
+    table_rows,
+    to_arrow,
+    values,
+    write_folder,
+)
 
 
 class Feed:
@@ -74,7 +86,10 @@ def expected_curated(data_dir, tables):
         if folder == "labels" and name.endswith(".txt") and row["content"] is not None:
             texts[row["dataset"], name] = row["content"], row["event_id"]
     final_files = tables(label_files=[label_file(name, text, dataset) for (dataset, name), (text, _) in texts.items()])
-    return [{**row, "event_id": texts[row["dataset"], row["file_name"]][1]} for row in sql_rows(final_files, "curate_labels")]
+    return [
+        {**row, "event_id": texts[row["dataset"], row["file_name"]][1]}
+        for row in sql_rows(final_files, "curate_labels")
+    ]
 
 
 def test_upsert_curated_stream(spark, data_dir, tables):
@@ -84,8 +99,13 @@ def test_upsert_curated_stream(spark, data_dir, tables):
 
 def test_curated_upserts(spark, data_dir, tables, output, replay):
     job = CuratedUpserts(output)
-    newest_first = sorted(table_rows(data_dir, "label_arrivals"), key=lambda row: (row["ts"], row["event_id"]), reverse=True)
-    replay(lambda stream: job.start(curated_rows(spark, data_dir), stream), label_arrivals=newest_first[1::2] + newest_first)
+    newest_first = sorted(
+        table_rows(data_dir, "label_arrivals"), key=lambda row: (row["ts"], row["event_id"]), reverse=True
+    )
+    replay(
+        lambda stream: job.start(curated_rows(spark, data_dir), stream),
+        label_arrivals=newest_first[1::2] + newest_first,
+    )
     assert_same_rows(job.curated.read(spark).drop("uploaded_at"), expected_curated(data_dir, tables))
 
 
@@ -118,6 +138,17 @@ def test_arrival_scoring(spark, sample_dir, output, replay):
     assert_same_rows(job.dead_letters.read(spark), rows_of(dead))
 
 
+def test_images_can_arrive_as_files(spark, tmp_path, output):
+    job = ArrivalScoring(output, serving.STAND_IN, "frames 1")
+    for contents in (
+        {"incoming/a b%20+.png": patches((0, 255, 1))},
+        {"incoming/junk.png": b"junk", "other/c.png": b"c"},
+    ):
+        job.start(stream_bucket(spark, write_folder(tmp_path / "frames 1", contents))).awaitTermination()
+    assert values(job.results.read(spark), "*") == [("incoming/a b%20+.png", 1, "Detectados: 1 Car con confianza >0.7")]
+    assert values(job.dead_letters.read(spark), "*") == [("incoming/junk.png", "unreadable")]
+
+
 def test_request_answering(spark, sample_dir, output, replay):
     job = RequestAnswering(output, table_path(sample_dir, "inbox_images"), serving.STAND_IN, serving.POLICY)
     replay(job.start, api_requests=shuffled(sample_dir, "api_requests"))
@@ -176,12 +207,16 @@ def test_an_upsert_table_follows_a_dictionary_through_its_compactions(spark, out
         table.merge(spark.createDataFrame(rows, f"{table.schema}, removed boolean"), batch_id)
         states.append(states[-1] | changes)
     for before, state in enumerate(states):
-        assert_same_rows(table.read(spark, before), [{"key": key, "value": value} for key in keys for value in state[key]])
+        assert_same_rows(
+            table.read(spark, before), [{"key": key, "value": value} for key in keys for value in state[key]]
+        )
     assert len({file.rpartition("/")[0] for file in table.changes(spark).inputFiles()}) == 2
 
 
 def test_an_unfinished_batch_is_invisible(spark, tmp_path):
     table = AppendTable(str(tmp_path), "id bigint")
     table.append(spark.range(2), 0)
-    spark.range(5, 9).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(f"{tmp_path}/batch_id=1")
+    spark.range(5, 9).write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", False
+    ).parquet(f"{tmp_path}/batch_id=1")
     assert values(table.read(spark), "id") == [(0,), (1,)]

@@ -51,7 +51,9 @@ def test_a_listing_has_nested_empty_and_hidden_files(spark, source):
         assert values(files.image_files(spark, path), "file_path", "size") == expected
 
 
-@pytest.mark.parametrize("path", ["{dataset}/pictures", "port/image_2", "absent/{dataset}/image_2", "image_files.parquet"])
+@pytest.mark.parametrize(
+    "path", ["{dataset}/pictures", "port/image_2", "absent/{dataset}/image_2", "image_files.parquet"]
+)
 def test_a_missing_folder_stops_the_job(spark, source, path):
     with pytest.raises(FileNotFoundError, match="There is no"):
         files.image_files(spark, f"{source}/{path}")
@@ -91,9 +93,18 @@ def test_a_failed_copy_stops_no_other_and_fails_the_run_at_the_end(run_sync, tmp
 def test_packed_tables_are_copied_byte_for_byte(spark, data_dir, tmp_path):
     images, labels, inventory = (table_path(data_dir, name) for name in ("image_files", "label_files", "store_objects"))
     sync.sync_raw_files(spark, images, labels, str(tmp_path), inventory=inventory)
-    contents = {f"{row['dataset']}/images/{row['file_name']}": row["content"] for row in table_rows(data_dir, "image_files")}
-    contents |= {f"{row['dataset']}/labels/{row['file_name']}": row["content"].encode() for row in table_rows(data_dir, "label_files")}
-    pending = [f"{row['dataset']}/{row['object_key']}" for row in sql_rows(data_dir, "sync_raw_files") if row["action"] == "copied"]
+    contents = {
+        f"{row['dataset']}/images/{row['file_name']}": row["content"] for row in table_rows(data_dir, "image_files")
+    }
+    contents |= {
+        f"{row['dataset']}/labels/{row['file_name']}": row["content"].encode()
+        for row in table_rows(data_dir, "label_files")
+    }
+    pending = [
+        f"{row['dataset']}/{row['object_key']}"
+        for row in sql_rows(data_dir, "sync_raw_files")
+        if row["action"] == "copied"
+    ]
     assert folder_contents(tmp_path) == {path: contents[path] for path in pending}
     assert copied(sync.sync_raw_files(spark, images, labels, str(tmp_path), inventory=inventory)) == []
 
@@ -103,4 +114,6 @@ def test_a_sync_against_the_merged_listing_copies_nothing(spark, odd_dir, tmp_pa
     merged = str(tmp_path / "merged")
     sync.merge_raw_listing(spark, images, labels, inventory, merged)
     assert copied(sync.sync_raw_files(spark, images, labels, str(tmp_path / "raw"), inventory=merged)) == []
-    assert values(sync.merge_raw_listing(spark, images, labels, merged, merged).select("change").distinct(), "change") == [("kept",)]
+    assert values(
+        sync.merge_raw_listing(spark, images, labels, merged, merged).select("change").distinct(), "change"
+    ) == [("kept",)]

@@ -22,7 +22,9 @@ def expected_audit(data_dir, rate=2, burst=5):
     for (key,), rows in grouped(calls, "api_key").items():
         times = sorted(row["ts"] for row in rows)
         verdicts = zip(times, brute_force.throttle(times, rate, burst))
-        for (day,), daily in grouped(({"day": ts.date(), "ts": ts, "refused": refused} for ts, refused in verdicts), "day").items():
+        for (day,), daily in grouped(
+            ({"day": ts.date(), "ts": ts, "refused": refused} for ts, refused in verdicts), "day"
+        ).items():
             refused = [row["ts"] for row in daily if row["refused"]]
             counts = {"n_requests": len(daily), "n_throttled": len(refused)}
             yield {"api_key": key, "day": day, **counts, "first_throttled_at": min(refused, default=None)}
@@ -42,7 +44,9 @@ def test_a_token_is_back_after_exactly_half_a_second(spark, tables):
 def test_a_key_that_never_pauses_is_carried_across_slices(spark, tables, as_if_large, rate, burst, per_second):
     generator = random.Random(per_second)
     times = np.cumsum([generator.uniform(0, 2 / per_second) for _ in range(3000)]) - 1500 / per_second
-    calls = [request(n, seconds=t, api_key=generator.choices(["a", "hot", "z"], [1, 20, 1])[0]) for n, t in enumerate(times)]
+    calls = [
+        request(n, seconds=t, api_key=generator.choices(["a", "hot", "z"], [1, 20, 1])[0]) for n, t in enumerate(times)
+    ]
     folder = tables(api_requests=calls + calls[:100])
     audit = throttling.throttle_audit(load(spark, folder, "api_requests"), RateLimit(rate, burst))
     assert_same_rows(audit, expected_audit(folder, rate, burst))
