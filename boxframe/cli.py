@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import dataclasses
 import inspect
 import pkgutil
 import sys
@@ -73,7 +74,7 @@ def _parser() -> argparse.ArgumentParser:
     add("curate", curation.curate_labels, "labels curated", metrics=str, classes=list, id_pattern=str)
     add("export", export.export_training_set, "curated images output", **export_options)
     add("audit", export.audit_training_set, "exports", metrics=str, strict=bool)
-    add("prepare", preparation.raw_to_training_set, "images labels store", sample_size=int)
+    add("prepare", preparation.raw_to_training_set, "images labels store", sample_size=int, export_name=str)
     add("train", _train, "exports archive", **training_options)
     add("retrain", _retrain, "signals images labels store", deploy=bool, **training_options)
     add("publish", publishing.publish_run_results, "events registry archives output", notices=str)
@@ -110,7 +111,7 @@ def _retrain(
 
 def _detect(spark: SparkSession, model: str, images: str, output: str, decoder: str | None = None) -> DataFrame:
     """Score stored images. The model is a trained .tar.gz archive, or a loader named as module:function."""
-    return scoring.detect_objects(spark, images, output, _scorer(model, decoder))
+    return scoring.detect_objects(spark, images, output, _scorer(spark, model, decoder))
 
 
 def _answer(
@@ -123,8 +124,8 @@ def _answer(
     **policy: object,
 ) -> DataFrame:
     """Answer a table of prediction requests. The model is given as for `detect`."""
-    answers = scoring.answer_requests(spark, requests, images, output, _scorer(model, decoder), RequestPolicy(**policy))
-    return answers.results
+    scorer = _scorer(spark, model, decoder)
+    return scoring.answer_requests(spark, requests, images, output, scorer, RequestPolicy(**policy)).results
 
 
 def _query(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> DataFrame:
@@ -133,6 +134,6 @@ def _query(spark: SparkSession, name: str, data_dir: str, output: str | None = N
     return replace_table(result, output) if output else result
 
 
-def _scorer(model: str, decoder: str | None) -> Scorer:
-    loader = training.trained_scorer(model).load_model if model.endswith(".tar.gz") else pkgutil.resolve_name(model)
-    return Scorer(loader, pkgutil.resolve_name(decoder) if decoder else None)
+def _scorer(spark: SparkSession, model: str, decoder: str | None) -> Scorer:
+    scorer = training.trained_scorer(spark, model) if model.endswith(".tar.gz") else Scorer(pkgutil.resolve_name(model))
+    return dataclasses.replace(scorer, decoder=pkgutil.resolve_name(decoder)) if decoder else scorer

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxframe import storage
+from boxframe import paths
 from boxframe.operators import requests as request_ops
 from boxframe.operators import scoring, suppression
 from boxframe.operators.labels import CORNERS
@@ -42,8 +42,8 @@ def detect_objects(spark: SparkSession, images: str, output: str, scorer: Scorer
     stored = files.with_content(files.stored_objects(spark, images)).select("uri", "content_type", "content")
     scored = checkpoint(scoring.detect_objects(stored, scorer))
     records = scoring.response_records(F.col("detections"), scorer.classes).alias("detections")
-    replace_table(scored.where("error IS NULL").select("uri", records), storage.join(output, "detections"), "json")
-    replace_table(scored.where("error IS NOT NULL").select("uri", "error"), storage.join(output, "rejected"))
+    replace_table(scored.where("error IS NULL").select("uri", records), paths.join(output, "detections"), "json")
+    replace_table(scored.where("error IS NOT NULL").select("uri", "error"), paths.join(output, "rejected"))
     return scoring.detection_rows(scored, ["uri"], scorer.classes)
 
 
@@ -53,8 +53,8 @@ def answer_requests(
     """Answer an `api_requests` table into `{output}/results` (Parquet) and `{output}/log` (JSON lines)."""
     calls = spread(read_table(spark, requests, "api_requests"), "request_id")
     answers = request_ops.answer_requests(calls, files.stored_objects(spark, images), scorer, policy)
-    results = replace_table(answers, storage.join(output, "results"))
-    return Answers(results, replace_table(request_ops.prediction_log(results), storage.join(output, "log"), "json"))
+    results = replace_table(answers, paths.join(output, "results"))
+    return Answers(results, replace_table(request_ops.prediction_log(results), paths.join(output, "log"), "json"))
 
 
 def format_detections(

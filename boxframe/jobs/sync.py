@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxframe import storage
+from boxframe import paths
 from boxframe.jobs.errors import raise_if_any
 from boxframe.operators import ingest
 from boxframe.operators.ingest import OBJECT_KEY
@@ -86,10 +86,10 @@ def sync_raw_files(
 
     action = F.expr("if(write_error IS NULL, action, 'failed')")
     outcome = plan.join(failures, OBJECT_KEY, "left").withColumn("action", action).drop("write_error")
-    result = SyncResult(destination, outcome, ingest.unlabeled_images(image_sizes, label_sizes))
+    result = SyncResult(paths.qualified(spark, destination), outcome, ingest.unlabeled_images(image_sizes, label_sizes))
     if report:
         for name, table in (("totals", result.totals), ("unlabeled", result.unlabeled), ("failures", failures)):
-            replace_table(table, storage.join(report, name))
+            replace_table(table, paths.join(report, name))
     raise_if_any(failures, "files could not be copied; run again to retry them")
     return result
 
@@ -111,7 +111,7 @@ def raw_inventory(spark: SparkSession, inventory: str) -> DataFrame:
 
 def _stored_objects(spark: SparkSession, destination: str, inventory: str | None) -> DataFrame:
     """What the raw store holds. The files themselves outrank an inventory, which may be out of date."""
-    listing = files.list_folders(spark, storage.join(destination, files.DATASET_PLACEHOLDER), missing_ok=True)
+    listing = files.list_folders(spark, paths.join(destination, files.DATASET_PLACEHOLDER), missing_ok=True)
     present = listing.selectExpr("dataset", "file_name AS object_key", "size")
     if inventory is None:
         return present

@@ -78,7 +78,7 @@ def resolve_image_refs(requests: DataFrame, objects: DataFrame, policy: RequestP
         "request_id",
         *OBJECT_KEY,
         F.when(exists, "found").when(policy.allows_bucket(), "missing").otherwise("not_allowed").alias("outcome"),
-        F.when(exists, scoring.image_type("content_type", "stored_type")).alias("content_type"),
+        F.when(exists, F.coalesce("content_type", scoring.image_type("stored_type"))).alias("content_type"),
         F.col("stored_bytes").alias("image_bytes"),
         "image_md5",
     )
@@ -109,7 +109,7 @@ def answer_requests(
     stored = _score_stored(objects, calls.where("rejection IS NULL"), scorer, policy)
     located = calls.join(broadcast_if_small(stored), OBJECT_KEY, "left").withColumns(
         {
-            "content_type": scoring.image_type("content_type", "stored_type"),
+            "content_type": scoring.image_type(F.coalesce("content_type", "stored_type")),
             "detections": F.coalesce("detections", "stored_detections"),
         }
     )

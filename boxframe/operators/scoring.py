@@ -52,10 +52,9 @@ class Scorer:
     identity: uuid.UUID = field(default_factory=uuid.uuid4, init=False, repr=False)
 
 
-def image_type(*content_types: str) -> Column:
-    """The type to decode with: the first of the columns that is set. The last, a stored type, may also be ''."""
-    *requested, stored = content_types
-    return F.coalesce(*requested, F.nullif(stored, F.lit("")), F.lit(DEFAULT_IMAGE_TYPE))
+def image_type(content_type: Column | str) -> Column:
+    """The type to decode with: PNG where the stated one is null or empty."""
+    return F.coalesce(F.nullif(content_type, F.lit("")), F.lit(DEFAULT_IMAGE_TYPE))
 
 
 def is_decodable(content_type: Column) -> Column:

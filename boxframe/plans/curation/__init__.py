@@ -17,19 +17,19 @@ def scan_label_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_raw_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the columns of the raw labels and register them as the table `raw_labels`."""
-    return curation.catalog_raw_labels(spark, label_source(data_dir), scratch_folder(spark, "raw-labels"))
+    return curation.catalog_raw_labels(spark, label_source(spark, data_dir), scratch_folder(spark, "raw-labels"))
 
 
 def curate_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the curated annotation table and its metrics, and return its rows."""
     curated, metrics = scratch_folder(spark, "curated"), scratch_folder(spark, "metrics")
-    return curation.curate_labels(spark, label_source(data_dir), curated, metrics=metrics)
+    return curation.curate_labels(spark, label_source(spark, data_dir), curated, metrics=metrics)
 
 
 def curation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the four curation metrics of each dataset."""
     metrics = scratch_folder(spark, "metrics")
-    return curation.publish_curation_metrics(spark, label_source(data_dir), metrics)
+    return curation.publish_curation_metrics(spark, label_source(spark, data_dir), metrics)
 
 
 def curation_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:

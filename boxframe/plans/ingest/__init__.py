@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boxframe import storage
+from boxframe import paths
 from boxframe.jobs import sync
 from boxframe.operators import ingest, retention
 from boxframe.plans.inputs import image_source, label_source
@@ -42,9 +42,9 @@ def first_n_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sync_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the paired files that the raw stores lack, and say of each file whether it was copied or skipped."""
-    images, labels, inventory = _paths(data_dir)
+    images, labels, inventory = _sync_inputs(spark, data_dir)
     output = scratch_folder(spark, "sync")
-    raw, report = storage.join(output, "raw"), storage.join(output, "report")
+    raw, report = paths.join(output, "raw"), paths.join(output, "report")
     return sync.sync_raw_files(spark, images, labels, raw, inventory=inventory, report=report).files.drop("file_name")
 
 
@@ -56,7 +56,7 @@ def sync_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_raw_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the raw stores' listing as it is after a sync."""
-    return sync.merge_raw_listing(spark, *_paths(data_dir), scratch_folder(spark, "listing"))
+    return sync.merge_raw_listing(spark, *_sync_inputs(spark, data_dir), scratch_folder(spark, "listing"))
 
 
 def retention_plan(spark: SparkSession, data_dir: str, as_of: datetime = LISTED_AT) -> DataFrame:
@@ -64,9 +64,11 @@ def retention_plan(spark: SparkSession, data_dir: str, as_of: datetime = LISTED_
     return retention.retention_plan(load(spark, data_dir, "store_objects"), as_of)
 
 
-def _paths(data_dir: str) -> tuple[str, str, str]:
-    return image_source(data_dir), label_source(data_dir), table_path(data_dir, "store_objects")
+def _sync_inputs(spark: SparkSession, data_dir: str) -> tuple[str, str, str]:
+    return image_source(spark, data_dir), label_source(spark, data_dir), table_path(data_dir, "store_objects")
 
 
 def _sources(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return files.image_files(spark, image_source(data_dir)), files.label_files(spark, label_source(data_dir))
+    return files.image_files(spark, image_source(spark, data_dir)), files.label_files(
+        spark, label_source(spark, data_dir)
+    )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boxframe import storage
+from boxframe import paths
 from boxframe.jobs.curation import curate_labels
 from boxframe.operators import arrivals, labels, retraining
 from boxframe.session import scratch_folder
@@ -12,19 +12,19 @@ from boxframe.sources import files
 from boxframe.sources.tables import load, table_path
 
 
-def image_source(data_dir: str) -> str:
+def image_source(spark: SparkSession, data_dir: str) -> str:
     """The table `image_files`, or without one the folders `{dataset}/image_2` that it stands for."""
-    return _table_or_folders(data_dir, "image_files", "image_2")
+    return _table_or_folders(spark, data_dir, "image_files", "image_2")
 
 
-def label_source(data_dir: str) -> str:
+def label_source(spark: SparkSession, data_dir: str) -> str:
     """The table `label_files`, or without one the folders `{dataset}/label_2` that it stands for."""
-    return _table_or_folders(data_dir, "label_files", "label_2")
+    return _table_or_folders(spark, data_dir, "label_files", "label_2")
 
 
 def label_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered lines of all label files."""
-    return labels.scan_label_lines(files.label_texts(spark, label_source(data_dir)))
+    return labels.scan_label_lines(files.label_texts(spark, label_source(spark, data_dir)))
 
 
 def curated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +35,7 @@ def curated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def curated_folder(spark: SparkSession, data_dir: str) -> str:
     """Write the curated table for a job that reads it from a path, and return that path."""
     folder = scratch_folder(spark, "curated")
-    curate_labels(spark, label_source(data_dir), folder)
+    curate_labels(spark, label_source(spark, data_dir), folder)
     return folder
 
 
@@ -50,6 +50,6 @@ def retrain_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return retraining.retrain_decisions(accepted.select("dataset", "event_id", "received_at", "image_key"))
 
 
-def _table_or_folders(data_dir: str, table: str, subfolder: str) -> str:
+def _table_or_folders(spark: SparkSession, data_dir: str, table: str, subfolder: str) -> str:
     packed = table_path(data_dir, table)
-    return packed if storage.exists(packed) else storage.join(data_dir, files.DATASET_PLACEHOLDER, subfolder)
+    return packed if paths.exists(spark, packed) else paths.join(data_dir, files.DATASET_PLACEHOLDER, subfolder)

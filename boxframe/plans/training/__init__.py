@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boxframe import storage
+from boxframe import paths
 from boxframe.jobs import export, retraining, training
 from boxframe.plans.inputs import curated_folder, image_source, label_source, retrain_decisions
 from boxframe.session import scratch_folder
@@ -13,8 +13,8 @@ from boxframe.sources.tables import empty_table
 
 def train_detector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the datasets, train on the complete ones and package the model. One row per validated epoch."""
-    exports, archive = scratch_folder(spark, "export"), storage.join(scratch_folder(spark, "model"), "model.tar.gz")
-    export.export_training_set(spark, curated_folder(spark, data_dir), image_source(data_dir), exports)
+    exports, archive = scratch_folder(spark, "export"), paths.join(scratch_folder(spark, "model"), "model.tar.gz")
+    export.export_training_set(spark, curated_folder(spark, data_dir), image_source(spark, data_dir), exports)
     try:
         return training.train_detector(spark, exports, archive)
     except training.NoTrainingSet:
@@ -24,5 +24,5 @@ def train_detector(spark: SparkSession, data_dir: str) -> DataFrame:
 def retrain_and_deploy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the signals in the stored label notices with a new, deployed model. One notice per signal."""
     signals = retrain_decisions(spark, data_dir).where("fired")
-    images, labels = image_source(data_dir), label_source(data_dir)
+    images, labels = image_source(spark, data_dir), label_source(spark, data_dir)
     return retraining.retrain_and_deploy(spark, signals, images, labels, scratch_folder(spark, "store"), deploy=True)

@@ -35,7 +35,7 @@ def split_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def image_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The real width and height of every source image."""
-    images = files.image_files(spark, image_source(data_dir))
+    images = files.image_files(spark, image_source(spark, data_dir))
     return training_set.image_dimensions(files.with_content(images, training_set.PNG_HEADER_BYTES))
 
 
@@ -61,7 +61,7 @@ def box_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every dataset's training folder, and return what became of each image."""
-    curated, images = curated_folder(spark, data_dir), image_source(data_dir)
+    curated, images = curated_folder(spark, data_dir), image_source(spark, data_dir)
     return export.export_training_set(spark, curated, images, scratch_folder(spark, "export"))
 
 
@@ -78,7 +78,7 @@ def export_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_to_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all data stages on an empty store, and return each dataset's counts and verdict."""
-    images, labels = image_source(data_dir), label_source(data_dir)
+    images, labels = image_source(spark, data_dir), label_source(spark, data_dir)
     return preparation.raw_to_training_set(spark, images, labels, scratch_folder(spark, "store"))
 
 

@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-import io
 import tempfile
 import uuid
 import zipfile
 from collections.abc import Mapping
 from importlib import resources
+from pathlib import Path
 from weakref import WeakSet
 
-from pyspark import SparkContext
+from pyspark import SparkContext, SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
-from boxframe import storage
+from boxframe import paths
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -60,9 +60,7 @@ def prepare(spark: SparkSession) -> SparkSession:
                 spark.conf.set(name, value)
         _prepared_sessions.add(spark)
     if spark.sparkContext not in _supplied_contexts:
-        archive = storage.join(scratch_folder(spark, "code"), "boxframe-code.zip")
-        storage.write_bytes(archive, _zipped_package())
-        spark.sparkContext.addPyFile(archive)
+        spark.sparkContext.addPyFile(_zip_package())
         _supplied_contexts.add(spark.sparkContext)
     return spark
 
@@ -75,7 +73,7 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """The URI of a new folder that every executor can read and write."""
-    return storage.join(_checkpoint_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
+    return paths.join(_checkpoint_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 
 def _checkpoint_folder(spark: SparkSession) -> str:
@@ -88,14 +86,16 @@ def _checkpoint_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def _zipped_package() -> bytes:
-    buffer = io.BytesIO()
+def _zip_package() -> str:
+    """Zip the library's code inside the application's own folder, from which Spark serves it to the executors."""
+    path = Path(SparkFiles.getRootDirectory(), uuid.uuid4().hex, "boxframe-code.zip")
+    path.parent.mkdir()
     pending = [(__package__, resources.files(__package__))]
-    with zipfile.ZipFile(buffer, "w") as archive:
+    with zipfile.ZipFile(path, "w") as archive:
         while pending:
             name, entry = pending.pop()
             if entry.is_dir():
                 pending += [(f"{name}/{child.name}", child) for child in entry.iterdir()]
             elif name.endswith(".py"):
-                archive.writestr(name, entry.read_bytes())
-    return buffer.getvalue()
+                archive.writestr(zipfile.ZipInfo(name), entry.read_bytes())
+    return str(path)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from boxframe import storage
+from boxframe import paths
 from boxframe.scale.joins import without_keys
 from boxframe.session import checkpoint
 
@@ -17,7 +17,7 @@ def replace_table(rows: DataFrame, path: str, file_format: str = "parquet") -> D
 
     Refuses a folder with anything but an earlier table in it, so that a mistyped path can't cost other data.
     """
-    if storage.exists(path) and not _holds_only_a_table(path):
+    if _holds_other_data(rows.sparkSession, path):
         raise FileExistsError(f"{path} holds something other than a table; choose another path")
     rows.write.mode("overwrite").format(file_format).save(path)
     return rows.sparkSession.read.schema(rows.schema).format(file_format).load(path)
@@ -25,14 +25,14 @@ def replace_table(rows: DataFrame, path: str, file_format: str = "parquet") -> D
 
 def append_new(rows: DataFrame, path: str, keys: Sequence[str]) -> None:
     """Append the rows whose keys the Parquet table at `path` doesn't have yet."""
-    if storage.exists(path):
+    if paths.exists(rows.sparkSession, path):
         rows = without_keys(rows, rows.sparkSession.read.schema(rows.schema).parquet(path), keys)
     rows.write.mode("append").parquet(path)
 
 
 def merge_partitions(rows: DataFrame, path: str, keys: Sequence[str], partition: str) -> None:
     """Insert or replace rows by key in a partitioned Parquet table, rewriting only the partitions they touch."""
-    if storage.exists(path):
+    if paths.exists(rows.sparkSession, path):
         stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
         touched = stored.join(rows.select(partition).distinct(), partition, "left_semi")
         rows = checkpoint(rows.unionByName(without_keys(touched, rows, keys)))
@@ -51,7 +51,8 @@ def register_table(
     return spark.catalog.createTable(name, path, file_format, schema, **options)
 
 
-def _holds_only_a_table(path: str) -> bool:
-    return storage.is_folder(path) and all(
-        entry.name.lstrip(".").startswith(("part-", "_SUCCESS", "_temporary")) for entry in storage.children(path)
+def _holds_other_data(spark: SparkSession, path: str) -> bool:
+    table_parts = ("part-", "_SUCCESS", "_temporary")
+    return paths.is_file(spark, path) or any(
+        not name.lstrip(".").startswith(table_parts) for name in paths.names_in(spark, path)
     )

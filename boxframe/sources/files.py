@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxframe import storage
+from boxframe import paths, storage
 from boxframe.scale.tasks import Batches, deal_out, map_files, spread
 from boxframe.session import checkpoint, prepare
 from boxframe.sources.tables import empty_table, read_table
@@ -55,7 +55,7 @@ def stored_objects(spark: SparkSession, path: str, kind: str = "inbox_images") -
     """Objects with `uri`, `bucket`, `object_key` and `size`: a table of that `kind`, or a folder of buckets."""
     if is_packed(path):
         return spread(_read_packed(spark, path, kind), "uri")
-    return list_folders(spark, storage.join(path, DATASET_PLACEHOLDER)).selectExpr(
+    return list_folders(spark, paths.join(path, DATASET_PLACEHOLDER)).selectExpr(
         "location AS uri",
         "dataset AS bucket",
         "file_name AS object_key",
@@ -72,9 +72,9 @@ def stream_bucket(spark: SparkSession, folder: str) -> DataFrame:
     """
     reader = prepare(spark).readStream.format("binaryFile").option("recursiveFileLookup", True)
     arrivals = reader.schema("path string, modificationTime timestamp, length bigint, content binary").load(folder)
-    prefix = storage.without_scheme(folder).rstrip("/")
-    object_key = F.substring("path", F.instr("path", f"{prefix}/") + len(prefix) + 1, F.length("path"))
-    return arrivals.select(F.lit(prefix.rpartition("/")[2]).alias("bucket"), object_key.alias("object_key"), "content")
+    prefix = paths.qualified(spark, folder)
+    bucket, object_key = F.lit(prefix.rpartition("/")[2]), F.substr("path", F.lit(len(prefix) + 2))
+    return arrivals.select(bucket.alias("bucket"), object_key.alias("object_key"), "content")
 
 
 def list_folders(spark: SparkSession, path: str, missing_ok: bool = False) -> DataFrame:
@@ -82,7 +82,7 @@ def list_folders(spark: SparkSession, path: str, missing_ok: bool = False) -> Da
 
     The listing is taken now and kept, so it doesn't change when a job goes on to write to the same folders.
     """
-    root, dataset, subfolder = _split_collection_path(path)
+    root, dataset, subfolder = _split_collection_path(paths.qualified(spark, path))
 
     def find_datasets(_: Batches) -> Batches:
         names = [dataset] if dataset else (entry.name for entry in storage.children(root) if entry.is_folder)
@@ -92,7 +92,7 @@ def list_folders(spark: SparkSession, path: str, missing_ok: bool = False) -> Da
         names = (name for batch in batches for name in batch["dataset"].to_pylist())
         return _as_batches(row for name in names for row in _folder_rows(name, root + name + subfolder))
 
-    if storage.is_folder(root):
+    if paths.exists(spark, root):
         datasets = prepare(spark).range(1, numPartitions=1).mapInArrow(find_datasets, "dataset string")
         listed = deal_out(datasets, "dataset").mapInArrow(list_files, _LISTING_SCHEMA)
         entries = checkpoint(deal_out(listed, "dataset", "file_name"))
@@ -109,8 +109,8 @@ def list_folders(spark: SparkSession, path: str, missing_ok: bool = False) -> Da
 
 
 def location(root: str, relative_path: Column) -> Column:
-    """The `location` column of files under `root`. It remembers how many of them are worth reading at a time."""
-    uri = F.concat(F.lit(storage.join(root, "")), relative_path)
+    """The `location` column of files under the URI `root`. It remembers how many are worth reading at a time."""
+    uri = F.concat(F.lit(paths.join(root, "")), relative_path)
     return uri.alias("location", metadata={"threads": storage.useful_threads(root)})
 
 
@@ -157,14 +157,14 @@ def _read_packed(spark: SparkSession, path: str, kind: str) -> DataFrame:
 
 def _split_collection_path(path: str) -> tuple[str, str | None, str]:
     """The root with its final slash, the only dataset if the path names one, and the rest of the path."""
-    root, placeholder, subfolder = path.rstrip("/").partition(DATASET_PLACEHOLDER)
+    root, placeholder, subfolder = path.partition(DATASET_PLACEHOLDER)
     if placeholder:
-        return root or "./", None, subfolder
+        return root, None, subfolder
     parent, _, folder = root.rpartition("/")
     dataset = parent.rpartition("/")[2]
-    if not dataset.strip("."):
+    if not dataset:
         raise ValueError(f"{path} must lie in a folder that names its dataset, or hold {DATASET_PLACEHOLDER}")
-    return parent.removesuffix(dataset) or "./", dataset, f"/{folder}"
+    return parent.removesuffix(dataset), dataset, f"/{folder}"
 
 
 def _folder_rows(dataset: str, folder: str) -> Iterator[dict]:

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
-from boxframe import storage
+from boxframe import paths
 from boxframe.session import prepare
 from boxframe.sources.schemas import SCHEMAS
 
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the table of this name."""
-    return storage.join(data_dir, f"{name}.parquet")
+    return paths.join(data_dir, f"{name}.parquet")
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -35,7 +35,7 @@ def stream_table(spark: SparkSession, path: str, kind: str, files_per_batch: int
     reader = prepare(spark).readStream.schema(SCHEMAS[kind])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if storage.exists(path) and not storage.is_folder(path):
+    if paths.is_file(spark, path):
         # A stream takes only folders and patterns, so a single file is named by a pattern that matches it.
         path = f"{path[:-1]}[{path[-1]}]"
     return reader.parquet(path)

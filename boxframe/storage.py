@@ -1,8 +1,7 @@
-"""Access to single files by URI, from inside tasks as well as outside them.
+"""Read, write and list individual files from inside tasks.
 
-Spark's writers can't name their files and its readers skip empty ones, so jobs that deal in individual
-images and labels go through Arrow's file systems. On a cluster, pass full URIs (`hdfs://`, `s3a://`,
-`gs://`): a path without a scheme means the local file system here.
+Spark's writers can't name their files and its readers skip empty ones, so jobs that deal in single images and labels
+go through Arrow's file systems: local, HDFS, S3 and GCS. Give these functions URIs from `boxframe.paths.qualified`.
 """
 
 from __future__ import annotations
@@ -18,6 +17,8 @@ from typing import NamedTuple
 
 from pyarrow import fs
 
+from boxframe.paths import join
+
 # Marks a file that is still being written. Listings leave such files out.
 PARTIAL_SUFFIX = ".boxframe-partial"
 
@@ -35,30 +36,15 @@ class Entry(NamedTuple):
     modified_micros: int = 0
 
 
-def join(folder: str, *names: str) -> str:
-    """Append names to a folder's URI."""
-    return "/".join([str(folder).rstrip("/"), *names])
-
-
-def without_scheme(uri: str) -> str:
-    """A URI's host and absolute path."""
-    scheme, host, path = _URI.fullmatch(str(uri)).groups()
-    return (host or "") + path if scheme else os.path.abspath(path)
-
-
-def exists(uri: str) -> bool:
-    """Whether a file or folder is there."""
-    return _type_of(uri) != fs.FileType.NotFound
-
-
 def is_folder(uri: str) -> bool:
     """Whether `uri` names a folder."""
-    return _type_of(uri) == fs.FileType.Directory
+    system, path = _resolve(uri)
+    return system.get_file_info(path).type == fs.FileType.Directory
 
 
 def useful_threads(uri: str) -> int:
     """How many files under `uri` one task should read or write at a time. Remote stores are slow but parallel."""
-    return 1 if _URI.fullmatch(str(uri))["scheme"] in (None, "file") else 16
+    return 1 if _URI.fullmatch(uri)["scheme"] in (None, "file") else 16
 
 
 def children(folder: str) -> Iterator[Entry]:
@@ -117,14 +103,9 @@ def _put(system: fs.FileSystem, path: str, content: bytes) -> None:
         stream.write(content)
 
 
-def _type_of(uri: str) -> fs.FileType:
-    system, path = _resolve(uri)
-    return system.get_file_info(path).type
-
-
 def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
     """Split a URI the way Hadoop does: the path is taken literally, without percent-decoding."""
-    scheme, host, path = _URI.fullmatch(str(uri)).groups()
+    scheme, host, path = _URI.fullmatch(uri).groups()
     if scheme in (None, "file"):
         return fs.LocalFileSystem(), os.path.abspath(path)
     system, root = _connect(_ARROW_SCHEMES.get(scheme, scheme), host or "")

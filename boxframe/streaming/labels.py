@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from boxframe import storage
+from boxframe import paths
 from boxframe.operators import arrivals as arrival_ops
 from boxframe.operators import retraining
 from boxframe.operators.arrivals import FILE_KEY, IMAGE_OBJECT_KEY
@@ -27,7 +27,7 @@ class LabelAcceptance:
     def __init__(self, output: str, inventory: str) -> None:
         self.output, self.inventory = output, inventory
         self.notices = AppendTable(
-            storage.join(output, "notices"),
+            paths.join(output, "notices"),
             "event_id bigint, dataset string, received_at timestamp, label_key string, image_key string, "
             "outcome string",
         )
@@ -50,15 +50,15 @@ class RetrainTrigger:
     def __init__(self, output: str, inventory: str, rule: RetrainRule = DEFAULT_RULE) -> None:
         self.output, self.inventory, self.rule = output, inventory, rule
         self.decisions = AppendTable(
-            storage.join(output, "decisions"),
+            paths.join(output, "decisions"),
             "dataset string, seq bigint, event_id bigint, received_at timestamp, new_images bigint, fired boolean, "
             "execution_name string",
         )
         self.requests = AppendTable(
-            storage.join(output, "requests"),
+            paths.join(output, "requests"),
             "dataset string, execution_name string, received_at timestamp, new_images bigint",
         )
-        self.state = UpsertTable(storage.join(output, "state"), retraining.STATE_SCHEMA, ("dataset",))
+        self.state = UpsertTable(paths.join(output, "state"), retraining.STATE_SCHEMA, ("dataset",))
 
     def start(self, arrivals: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start on a stream of `label_arrivals`."""
@@ -83,7 +83,7 @@ class CuratedUpserts:
     def __init__(self, output: str) -> None:
         self.output = output
         schema = f"{CURATED_SCHEMA}, uploaded_at timestamp, event_id bigint"
-        self.curated = UpsertTable(storage.join(output, "curated"), schema, tuple(FILE_KEY))
+        self.curated = UpsertTable(paths.join(output, "curated"), schema, tuple(FILE_KEY))
 
     def start(self, initial: DataFrame, arrivals: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start on a stream of `label_arrivals`. `initial` is the curated table, and is used the first time only."""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from boxframe import storage
+from boxframe import paths
 from boxframe.operators import monitoring
 from boxframe.operators.monitoring import SERIES_KEY, SERVER_ERRORS
 from boxframe.scale.joins import without_keys
@@ -27,7 +27,7 @@ class MetricRollup:
     def __init__(self, output: str) -> None:
         self.output = output
         self.series = UpsertTable(
-            storage.join(output, "series"),
+            paths.join(output, "series"),
             "namespace string, metric string, resource string, period_start timestamp, statistic string, "
             "value double, n_points bigint",
             (*SERIES_KEY, "period_start"),
@@ -47,8 +47,8 @@ class ThresholdAlarm:
 
     def __init__(self, output: str, threshold: float = 1) -> None:
         self.output, self.threshold = output, threshold
-        self.history = UpsertTable(storage.join(output, "history"), _ALARM_SCHEMA, _ALARM_KEY)
-        self.upcoming = AppendTable(storage.join(output, "upcoming"), f"{_ALARM_SCHEMA}, changed boolean")
+        self.history = UpsertTable(paths.join(output, "history"), _ALARM_SCHEMA, _ALARM_KEY)
+        self.upcoming = AppendTable(paths.join(output, "upcoming"), f"{_ALARM_SCHEMA}, changed boolean")
 
     def start(self, points: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start on a stream of `metric_points`."""

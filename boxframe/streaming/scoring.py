@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from boxframe import storage
+from boxframe import paths
 from boxframe.operators import requests as request_ops
 from boxframe.operators.requests import DEFAULT_POLICY, RequestPolicy
 from boxframe.operators.responses import DEFAULT_THRESHOLD, with_summary
@@ -28,9 +28,9 @@ class ArrivalScoring:
     ) -> None:
         self.output, self.scorer, self.bucket, self.prefix, self.threshold = output, scorer, bucket, prefix, threshold
         self.results = AppendTable(
-            storage.join(output, "results"), "object_key string, n_detections int, summary string"
+            paths.join(output, "results"), "object_key string, n_detections int, summary string"
         )
-        self.dead_letters = AppendTable(storage.join(output, "dead_letters"), "object_key string, reason string")
+        self.dead_letters = AppendTable(paths.join(output, "dead_letters"), "object_key string, reason string")
 
     def start(self, images: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start on a stream with `bucket`, `object_key` and `content`."""
@@ -59,14 +59,14 @@ class RequestAnswering:
     def __init__(self, output: str, images: str, scorer: Scorer, policy: RequestPolicy = DEFAULT_POLICY) -> None:
         self.output, self.images, self.scorer, self.policy = output, images, scorer, policy
         self.results = AppendTable(
-            storage.join(output, "results"),
+            paths.join(output, "results"),
             "request_id bigint, ts timestamp, source string, content_type string, image_bytes bigint, status int, "
             "error string, n_detections int, "
             "detections array<struct<class_id: int, class_name: string, confidence: double, bbox: array<double>>>, "
             "summary string",
         )
         self.log = AppendTable(
-            storage.join(output, "log"),
+            paths.join(output, "log"),
             "request_id bigint, level string, event string, source string, content_type string, image_bytes bigint, "
             "n_detections int, error string",
             "json",

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from boxframe import storage
+from boxframe import paths
 from boxframe.scale.joins import without_keys
 from boxframe.sources.tables import empty_table
 
@@ -32,7 +32,7 @@ def start_batches(
 ) -> StreamingQuery:
     """Start a query that passes each micro-batch to `handle` and keeps its progress under `output`."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", storage.join(output, "checkpoint"))
+    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", paths.join(output, "checkpoint"))
     return writer.trigger(**trigger).foreachBatch(handle).start()
 
 
@@ -51,13 +51,17 @@ class AppendTable:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows of all complete batches."""
-        return self.read_batches(spark, self.batch_ids()).drop(BATCH)
+        return self.read_batches(spark, self.batch_ids(spark)).drop(BATCH)
 
-    def batch_ids(self) -> list[int]:
+    def batch_ids(self, spark: SparkSession) -> list[int]:
         """The complete batches, oldest first. Batches run one at a time, so only the last can be unfinished."""
-        names = [entry.name.partition("=") for entry in storage.children(self.path)]
+        names = [name.partition("=") for name in paths.names_in(spark, self.path)]
         ids = sorted(int(number) for name, _, number in names if name == BATCH)
-        return ids if not ids or storage.exists(storage.join(self._folder(ids[-1]), "_SUCCESS")) else ids[:-1]
+        return ids if not ids or self.is_complete(spark, ids[-1]) else ids[:-1]
+
+    def is_complete(self, spark: SparkSession, batch_id: int) -> bool:
+        """Whether a batch has been written to its end."""
+        return paths.exists(spark, paths.join(self._folder(batch_id), "_SUCCESS"))
 
     def read_batches(self, spark: SparkSession, batch_ids: list[int]) -> DataFrame:
         """The rows of some batches, each with its `batch_id`."""
@@ -68,7 +72,7 @@ class AppendTable:
         return reader.load([self._folder(batch_id) for batch_id in batch_ids])
 
     def _folder(self, batch_id: int) -> str:
-        return storage.join(self.path, f"{BATCH}={batch_id}")
+        return paths.join(self.path, f"{BATCH}={batch_id}")
 
 
 @dataclass(frozen=True)
@@ -87,15 +91,14 @@ class UpsertTable:
 
     def initialize(self, rows: DataFrame) -> None:
         """Write the rows that the table starts with, unless that has been done before."""
-        if not self._part("initial").batch_ids():
+        if not self._part("initial").is_complete(rows.sparkSession, 0):
             self._part("initial").append(rows, 0)
 
     def merge(self, changes: DataFrame, batch_id: int) -> None:
         """Insert or replace the rows of each key in `changes`, or remove them with a `REMOVED` row."""
-        log = self._part("changes")
-        carried = [earlier for earlier in self._live_batches(batch_id) if earlier >= self._first_covered(batch_id)]
-        if carried:
-            earlier_changes = log.read_batches(changes.sparkSession, carried)
+        spark, log = changes.sparkSession, self._part("changes")
+        if carried := self._covering(spark, self._first_covered(batch_id), batch_id - 1):
+            earlier_changes = log.read_batches(spark, carried)
             stamped = changes.withColumn(BATCH, F.lit(batch_id))
             changes = self._newest(earlier_changes.unionByName(stamped, allowMissingColumns=True))
         log.append(changes, batch_id)
@@ -103,27 +106,29 @@ class UpsertTable:
     def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was `before` a batch."""
         rows = self.changes(spark, before)
-        if self._part("initial").batch_ids():
+        if self._part("initial").is_complete(spark, 0):
             rows = without_keys(self._part("initial").read(spark), rows, self.key).unionByName(rows)
         return rows.where(f"{REMOVED} IS NOT TRUE").drop(REMOVED)
 
     def changes(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         """The latest rows of every key that a batch has changed, `REMOVED` ones included."""
-        live = self._live_batches(before)
+        last = max(self._part("changes").batch_ids(spark), default=-1) if before is None else before - 1
+        live = self._covering(spark, 0, last)
         rows = self._part("changes").read_batches(spark, live)
         return self._newest(rows) if len(live) > 1 else rows.drop(BATCH)
 
     def _part(self, name: str) -> AppendTable:
-        return AppendTable(storage.join(self.path, name), f"{self.schema}, {REMOVED} boolean")
-
-    def _live_batches(self, before: int | None) -> list[int]:
-        """The batches whose changes no later batch carries."""
-        live: list[int] = []
-        for batch_id in reversed(self._part("changes").batch_ids()):
-            if before is None or batch_id < before:
-                live.append(batch_id)
-                before = self._first_covered(batch_id)
-        return live
+        return AppendTable(paths.join(self.path, name), f"{self.schema}, {REMOVED} boolean")
+
+    def _covering(self, spark: SparkSession, first: int, last: int) -> list[int]:
+        """The few batches that between them carry all changes from batch `first` to batch `last`."""
+        covering = []
+        while last >= first:
+            if self._part("changes").is_complete(spark, last):
+                covering.append(last)
+                last = self._first_covered(last)
+            last -= 1
+        return covering
 
     def _first_covered(self, batch_id: int) -> int:
         span = 1

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from boxframe import storage
+from boxframe import paths
 from boxframe.operators import usage
 from boxframe.streaming.tables import UpsertTable, start_batches
 
@@ -16,7 +16,7 @@ class QuotaCounters:
     def __init__(self, output: str, quota: int = usage.MONTHLY_QUOTA) -> None:
         self.output, self.quota = output, quota
         self.usage = UpsertTable(
-            storage.join(output, "usage"),
+            paths.join(output, "usage"),
             "api_key string, month_start date, used bigint, remaining bigint, over_quota boolean, "
             "last_request_at timestamp",
             ("api_key", "month_start"),
@@ -33,7 +33,7 @@ class RequestLatency:
     def __init__(self, output: str, timeout: int = usage.TIMEOUT_SECONDS) -> None:
         self.output, self.timeout = output, timeout
         self.latency = UpsertTable(
-            storage.join(output, "latency"),
+            paths.join(output, "latency"),
             "request_id bigint, requested_at timestamp, answered boolean, endpoint string, latency_ms double",
             ("request_id",),
         )

@@ -6,15 +6,15 @@ from types import SimpleNamespace
 import pytest
 from pyspark import SparkFiles
 
-from boxframe import cli, prepare, session, storage
+from boxframe import cli, paths, prepare, session, storage
 from tests.odd_rows import patches
 from tests.support import blank_png, folder_contents, json_lines, label_line, write_folder
 
 
 def test_scratch_folders_are_new_and_lie_in_the_checkpoint_folder(spark):
     first, second = (session.scratch_folder(spark, "job") for _ in range(2))
-    assert first != second and not storage.exists(first)
-    assert storage.without_scheme(first).startswith(spark.conf.get("spark.checkpoint.dir"))
+    assert first != second and not paths.exists(spark, first)
+    assert first.startswith(paths.qualified(spark, spark.conf.get("spark.checkpoint.dir")))
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
