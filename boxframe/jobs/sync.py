@@ -18,7 +18,7 @@ from boxframe.sinks.files import write_files
 from boxframe.sinks.tables import replace_table
 from boxframe.sources import files
 from boxframe.sources.files import Collection
-from boxframe.sources.tables import read_table
+from boxframe.sources.tables import empty_table, read_table
 
 _FILE_KEY = ["dataset", "kind", "file_name"]
 
@@ -111,8 +111,10 @@ def raw_inventory(spark: SparkSession, inventory: str) -> DataFrame:
 
 def _stored_objects(spark: SparkSession, destination: str, inventory: str | None) -> DataFrame:
     """What the raw store holds. The files themselves outrank an inventory, which may be out of date."""
-    listing = files.list_folders(spark, paths.join(destination, files.DATASET_PLACEHOLDER), missing_ok=True)
-    present = listing.selectExpr("dataset", "file_name AS object_key", "size")
+    present = empty_table(spark, "dataset string, object_key string, size bigint")
+    if paths.exists(spark, destination):
+        listing = files.list_folders(spark, paths.join(destination, files.DATASET_PLACEHOLDER), missing_ok=True)
+        present = listing.selectExpr("dataset", "file_name AS object_key", "size")
     if inventory is None:
         return present
     listed = raw_inventory(spark, inventory).select(*present.columns)

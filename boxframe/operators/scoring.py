@@ -27,6 +27,8 @@ DEFAULT_IMAGE_TYPE = "image/png"
 MIN_CONFIDENCE = 0.25
 DETECTIONS_TYPE = "array<struct<class_id: int, confidence: double, x1: double, y1: double, x2: double, y2: double>>"
 
+_REMEMBERED_IMAGES = 1_024
+
 # From a file's bytes to a height x width x 3 array of RGB bytes. It raises an exception if it can't read them.
 Decoder = Callable[[bytes], np.ndarray]
 
@@ -83,21 +85,18 @@ def decode_images(images: DataFrame, decoder: Decoder | None = None, keep_pixels
 def score_contents(images: DataFrame, scorer: Scorer) -> DataFrame:
     """Replace `content` by its `detections`, most confident first, or by an `error`.
 
-    The errors are "unreadable", which includes null content, and "model_failed".
+    The errors are "unreadable", which includes null content, and "model_failed". A task remembers its recent
+    results, so an image that clients send over and over doesn't keep the model busy.
     """
+    recent: dict[bytes | None, dict] = {}
 
     def score(content: bytes | None) -> dict:
-        model = _load_once(scorer)
-        pixels = _decode(content, scorer.decoder)
-        if pixels is None:
-            return {"error": "unreadable"}
-        try:
-            found = np.asarray(model(pixels), dtype=np.float64).reshape(-1, 6).tolist()
-            kept = [(int(row[0]), *row[1:]) for row in found if row[1] >= scorer.min_confidence]
-        except Exception:
-            logger.exception("The model failed on an image")
-            return {"error": "model_failed"}
-        return {"detections": sorted(kept, key=lambda detection: -detection[1])}
+        digest = content and hashlib.blake2b(content).digest()
+        if digest not in recent:
+            if len(recent) == _REMEMBERED_IMAGES:
+                recent.clear()
+            recent[digest] = _score(content, scorer)
+        return recent[digest]
 
     return map_files(images, ["content"], f"detections {DETECTIONS_TYPE}, error string", score)
 
@@ -139,6 +138,20 @@ def _if_supported(images: DataFrame, step: Callable[[DataFrame], DataFrame]) ->
     return done.withColumn("error", F.when(supported, F.col("error")).otherwise("unsupported_type"))
 
 
+def _score(content: bytes | None, scorer: Scorer) -> dict:
+    model = _load_once(scorer)
+    pixels = _decode(content, scorer.decoder)
+    if pixels is None:
+        return {"error": "unreadable"}
+    try:
+        found = np.asarray(model(pixels), dtype=np.float64).reshape(-1, 6).tolist()
+        kept = [(int(row[0]), *row[1:]) for row in found if row[1] >= scorer.min_confidence]
+    except Exception:
+        logger.exception("The model failed on an image")
+        return {"error": "model_failed"}
+    return {"detections": sorted(kept, key=lambda detection: -detection[1])}
+
+
 @functools.lru_cache(maxsize=2)
 def _load_once(scorer: Scorer) -> Detector:
     return scorer.load_model()

@@ -6,17 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from boxframe import paths
 from boxframe.jobs import export, retraining, training
-from boxframe.plans.inputs import curated_folder, image_source, label_source, retrain_decisions
+from boxframe.plans.inputs import curated_rows, image_source, label_source, retrain_decisions
 from boxframe.session import scratch_folder
 from boxframe.sources.tables import empty_table
 
 
 def train_detector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the datasets, train on the complete ones and package the model. One row per validated epoch."""
-    exports, archive = scratch_folder(spark, "export"), paths.join(scratch_folder(spark, "model"), "model.tar.gz")
-    export.export_training_set(spark, curated_folder(spark, data_dir), image_source(spark, data_dir), exports)
+    output, archive = scratch_folder(spark, "export"), paths.join(scratch_folder(spark, "model"), "model.tar.gz")
+    exported = export.export_training_set(spark, curated_rows(spark, data_dir), image_source(spark, data_dir), output)
     try:
-        return training.train_detector(spark, exports, archive)
+        return training.train_detector(spark, export.confirmed_objects(exported, output), archive)
     except training.NoTrainingSet:
         return empty_table(spark, training.HISTORY_SCHEMA)
 

@@ -17,6 +17,7 @@ Batches = Iterator[pa.RecordBatch]
 
 # A row that only names a file may come back with megabytes of content, so results leave in small batches.
 _FILES_AT_ONCE = 128
+_MAX_TASKS_PER_CORE = 4
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:
@@ -33,9 +34,9 @@ def deal_out(rows: DataFrame, *keys: str) -> DataFrame:
 
     Left to itself, Spark sizes partitions by their bytes and would give such rows to a handful of tasks.
     """
-    spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(tasks, *keys)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(cores, min(configured, _MAX_TASKS_PER_CORE * cores)), *keys)
 
 
 def map_files(

@@ -13,8 +13,8 @@ job takes a `Collection`, such rows can stand in for the path, which lets severa
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from itertools import batched, chain
+from collections.abc import Iterable
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -48,7 +48,9 @@ def label_texts(spark: SparkSession, labels: Collection) -> DataFrame:
     files = label_files(spark, labels)
     if "content" in files.columns:
         return files
-    return checkpoint(with_content(files).withColumn("content", F.make_valid_utf8(F.col("content").cast("string"))))
+    # A label file that can't be read must not pass for an image without objects.
+    text = "coalesce(make_valid_utf8(string(content)), raise_error('Cannot read ' || file_name || ' of ' || dataset))"
+    return checkpoint(with_content(files).withColumn("content", F.expr(text)))
 
 
 def stored_objects(spark: SparkSession, path: str, kind: str = "inbox_images") -> DataFrame:
@@ -86,26 +88,46 @@ def list_folders(spark: SparkSession, path: str, missing_ok: bool = False) -> Da
 
     def find_datasets(_: Batches) -> Batches:
         names = [dataset] if dataset else (entry.name for entry in storage.children(root) if entry.is_folder)
-        return _as_batches({"dataset": name} for name in names)
+        return _as_batches({"dataset": name} for name in names if storage.is_folder(root + name + subfolder))
 
     def list_files(batches: Batches) -> Batches:
         names = (name for batch in batches for name in batch["dataset"].to_pylist())
-        return _as_batches(row for name in names for row in _folder_rows(name, root + name + subfolder))
+        return _as_batches(
+            {"dataset": name, "file_name": file.name, "size": file.size, "modified_micros": file.modified_micros}
+            for name in names
+            for file in storage.walk(root + name + subfolder)
+        )
 
     if paths.exists(spark, root):
         datasets = prepare(spark).range(1, numPartitions=1).mapInArrow(find_datasets, "dataset string")
-        listed = deal_out(datasets, "dataset").mapInArrow(list_files, _LISTING_SCHEMA)
-        entries = checkpoint(deal_out(listed, "dataset", "file_name"))
+        names = deal_out(deal_out(datasets, "dataset").mapInArrow(list_files, _LISTING_SCHEMA), "dataset", "file_name")
     else:
-        entries = empty_table(spark, _LISTING_SCHEMA)
-    if not missing_ok and entries.isEmpty():
+        datasets = names = empty_table(spark, _LISTING_SCHEMA)
+    if not missing_ok and datasets.isEmpty():
         raise FileNotFoundError(f"There is no folder {path}")
+    return existing_files(names.withColumn("file_path", F.concat("dataset", F.lit(f"{subfolder}/"), "file_name")), root)
 
-    file_path = F.concat("dataset", F.lit(f"{subfolder}/"), "file_name")
-    modified_at = F.timestamp_micros("modified_micros").alias("modified_at")
-    return entries.where("file_name != ''").select(
-        "dataset", "file_name", file_path.alias("file_path"), "size", modified_at, location(root, file_path)
+
+def existing_files(names: DataFrame, root: str) -> DataFrame:
+    """Look up each `file_path` under `root`, now, and keep the rows of the files that are there.
+
+    They get `size`, `modified_at` and `location`. Rows that come with `size` and `modified_micros` aren't looked up.
+    """
+    root = paths.qualified(names.sparkSession, root)
+
+    def look_up(uri: str, size: int | None = None, modified_micros: int | None = None) -> dict:
+        entry = storage.describe(uri) if size is None else storage.Entry(uri, False, size, modified_micros)
+        return entry._asdict() if entry else {}
+
+    located = location(root, F.col("file_path"))
+    consumed = ["location", *(name for name in ("size", "modified_micros") if name in names.columns)]
+    produced, threads = "size bigint, modified_micros bigint", storage.useful_threads(root)
+    found = checkpoint(
+        map_files(names.select("*", located), consumed, produced, look_up, threads).dropna(subset="size")
     )
+    return found.select(
+        "*", F.timestamp_micros("modified_micros").alias("modified_at"), located
+    ).drop("modified_micros")
 
 
 def location(root: str, relative_path: Column) -> Column:
@@ -117,8 +139,8 @@ def location(root: str, relative_path: Column) -> Column:
 def with_content(files: DataFrame, length: int | None = None, only_if: Column | None = None) -> DataFrame:
     """Give each file its `content`, reading it on the executors unless the rows already carry it.
 
-    `length` says that only so many leading bytes are needed, as for an image header. Files for which `only_if`
-    doesn't hold get null content.
+    `length` says that only so many leading bytes are needed, as for an image header. The content is null where
+    `only_if` doesn't hold, and for a file that has gone or is off limits; other errors are left to Spark's retries.
     """
     source = files.schema["content" if "content" in files.columns else "location"]
     if only_if is not None:
@@ -127,7 +149,10 @@ def with_content(files: DataFrame, length: int | None = None, only_if: Column |
         return files
 
     def read(uri: str | None) -> dict:
-        return {"content": storage.read_bytes(uri, length)} if uri else {}
+        try:
+            return {"content": storage.read_bytes(uri, length)} if uri else {}
+        except (FileNotFoundError, PermissionError):
+            return {}
 
     return map_files(files, ["location"], "content binary", read, source.metadata.get("threads", 1))
 
@@ -167,12 +192,5 @@ def _split_collection_path(path: str) -> tuple[str, str | None, str]:
     return parent.removesuffix(dataset), dataset, f"/{folder}"
 
 
-def _folder_rows(dataset: str, folder: str) -> Iterator[dict]:
-    """A row for each file of a dataset's folder, after a nameless row that shows the folder exists."""
-    if storage.is_folder(folder):
-        for name, _, size, modified_micros in chain([storage.Entry("")], storage.walk(folder)):
-            yield {"dataset": dataset, "file_name": name, "size": size, "modified_micros": modified_micros}
-
-
 def _as_batches(rows: Iterable[dict]) -> Batches:
     return (pa.RecordBatch.from_pylist(list(chunk)) for chunk in batched(rows, _LISTING_BATCH_ROWS))

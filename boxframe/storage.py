@@ -28,12 +28,12 @@ _OBJECT_STORES = {"s3", "gcs", "abfs"}
 
 
 class Entry(NamedTuple):
-    """A file or folder in a listing."""
+    """A file or folder in a listing. Size and time are None where listing alone doesn't tell them."""
 
     name: str
     is_folder: bool = False
-    size: int = 0
-    modified_micros: int = 0
+    size: int | None = None
+    modified_micros: int | None = None
 
 
 def is_folder(uri: str) -> bool:
@@ -47,21 +47,22 @@ def useful_threads(uri: str) -> int:
     return 1 if _URI.fullmatch(uri)["scheme"] in (None, "file") else 16
 
 
+def describe(uri: str) -> Entry | None:
+    """A file's size and time; None if there is no such file."""
+    system, path = _resolve(uri)
+    info = system.get_file_info(path)
+    return _entry(info) if info.is_file else None
+
+
 def children(folder: str) -> Iterator[Entry]:
-    """The entries directly inside a folder; none if it doesn't exist."""
-    if not is_folder(folder):
-        return
+    """The entries directly inside a folder."""
     system, path = _resolve(folder)
     if isinstance(system, fs.LocalFileSystem):
-        # Arrow returns a folder's listing in one piece. Mounted folders can be streamed, whatever their size.
-        infos = (system.get_file_info(entry.path) for entry in os.scandir(path))
+        # Arrow would look up every file and hold the whole listing. A mounted folder can stream just its names.
+        entries = (Entry(entry.name, entry.is_dir()) for entry in os.scandir(path))
     else:
-        infos = system.get_file_info(fs.FileSelector(path))
-    for info in infos:
-        if info.type == fs.FileType.Directory:
-            yield Entry(info.base_name, is_folder=True)
-        elif info.is_file and not info.base_name.endswith(PARTIAL_SUFFIX):
-            yield Entry(info.base_name, size=info.size, modified_micros=info.mtime_ns // 1000)
+        entries = map(_entry, system.get_file_info(fs.FileSelector(path)))
+    return (entry for entry in entries if not entry.name.endswith(PARTIAL_SUFFIX))
 
 
 def walk(folder: str) -> Iterator[Entry]:
@@ -98,6 +99,10 @@ def write_bytes(uri: str, content: bytes) -> None:
         raise
 
 
+def _entry(info: fs.FileInfo) -> Entry:
+    return Entry(info.base_name, not info.is_file, info.size, info.mtime_ns and info.mtime_ns // 1000)
+
+
 def _put(system: fs.FileSystem, path: str, content: bytes) -> None:
     with system.open_output_stream(path, compression=None) as stream:
         stream.write(content)
