@@ -11,7 +11,6 @@ from boxframe import paths
 from boxframe.jobs.errors import raise_if_any
 from boxframe.operators import ingest
 from boxframe.operators.ingest import OBJECT_KEY
-from boxframe.scale.joins import broadcast_if_small
 from boxframe.scale.tasks import deal_out
 from boxframe.session import checkpoint
 from boxframe.sinks.files import write_files
@@ -20,8 +19,6 @@ from boxframe.sources import files
 from boxframe.sources.files import Collection
 from boxframe.sources.tables import empty_table, read_table
 
-_FILE_KEY = ["dataset", "kind", "file_name"]
-
 
 @dataclass(frozen=True)
 class SyncResult:
@@ -70,18 +67,18 @@ def sync_raw_files(
     """
     image_files = files.image_files(spark, images, every_core=True)
     label_files = files.label_files(spark, labels, every_core=True)
-    listing = checkpoint(_of_kind(image_files, "image", "size").unionByName(_of_kind(label_files, "label", "size")))
-    image_sizes, label_sizes = (listing.where(F.col("kind") == kind) for kind in ("image", "label"))
+    image_sizes, label_sizes = (
+        checkpoint(collection.select("dataset", "file_name", "size")) for collection in (image_files, label_files)
+    )
     pairs = ingest.pair_images_labels(image_sizes, label_sizes)
     if sample_size is not None:
         pairs = ingest.first_n_pairs(pairs, sample_size)
     plan = checkpoint(ingest.sync_plan(pairs, _stored_objects(spark, destination, inventory), force))
 
-    sources = _of_kind(image_files, "image", files.bytes_column(image_files)).unionByName(
-        _of_kind(label_files, "label", files.bytes_column(label_files)), allowMissingColumns=True
+    pending = _pending(image_files, plan, "image").unionByName(
+        _pending(label_files, plan, "label"), allowMissingColumns=True
     )
-    pending = broadcast_if_small(plan.where("action = 'copied'").select(*_FILE_KEY, "object_key"))
-    written = write_files(sources.join(pending, _FILE_KEY).withColumn("path", _object_path()), destination)
+    written = write_files(pending, destination)
     failures = written.where("write_error IS NOT NULL").select(*OBJECT_KEY, "write_error")
 
     action = F.expr("if(write_error IS NULL, action, 'failed')")
@@ -121,8 +118,10 @@ def _stored_objects(spark: SparkSession, destination: str, inventory: str | None
     return listed.join(present, OBJECT_KEY, "left_anti").unionByName(present)
 
 
-def _of_kind(collection: DataFrame, kind: str, column: Column | str) -> DataFrame:
-    return collection.select("dataset", F.lit(kind).alias("kind"), "file_name", column)
+def _pending(collection: DataFrame, plan: DataFrame, kind: str) -> DataFrame:
+    wanted = plan.where((F.col("action") == "copied") & (F.col("kind") == kind)).select(*OBJECT_KEY, "file_name")
+    picked = files.pick_files(collection, wanted, ["dataset", "file_name"])
+    return picked.select(*OBJECT_KEY, _object_path().alias("path"), files.bytes_column(collection))
 
 
 def _object_path() -> Column:

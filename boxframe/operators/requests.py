@@ -18,9 +18,9 @@ from boxframe.functions.numbers import parse_decimal
 from boxframe.functions.text import base64_length
 from boxframe.operators import scoring
 from boxframe.operators.responses import DEFAULT_THRESHOLD, with_summary
-from boxframe.scale.joins import broadcast_if_small, restrict
+from boxframe.scale.joins import broadcast_if_small
 from boxframe.session import checkpoint
-from boxframe.sources.files import bytes_column, with_content
+from boxframe.sources.files import bytes_column, pick_files, with_content
 
 OBJECT_KEY = ["bucket", "object_key"]
 PARSED_COLUMNS = ("request_id", "source", "content_type", "threshold", "bucket", "object_key", "image_bytes")
@@ -224,7 +224,7 @@ def _with_status(located: DataFrame, policy: RequestPolicy, succeeded: Column) -
 
 
 def _requested_objects(objects: DataFrame, requests: DataFrame, policy: RequestPolicy) -> DataFrame:
-    requested = restrict(objects.where(policy.allows_bucket()), requests, OBJECT_KEY)
+    requested = pick_files(objects.where(policy.allows_bucket()), requests.select(*OBJECT_KEY).distinct(), OBJECT_KEY)
     facts = requested.withColumnsRenamed({"content_type": "stored_type", "size": "stored_bytes"})
     return facts.select(*OBJECT_KEY, "stored_type", "stored_bytes", bytes_column(objects))
 

@@ -13,17 +13,21 @@ BROADCAST_SETTING = "spark.boxframe.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Measure a checkpointed table against the session's limit for broadcasts."""
+    limit = int(stored.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    return stored.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0] <= limit
+
+
 def broadcast_if_small(side: DataFrame) -> DataFrame:
-    """Compute the narrow side of a join, and mark it for broadcast only if it measures small.
+    """Compute the lesser side of a join, and mark it for broadcast only if it measures small.
 
-    Adaptive execution reaches the same decision only after it has begun to shuffle the other side, which is
-    too late when that side carries image bytes. A larger side is marked as the hashed side of a shuffle
-    join, so the wide rows aren't sorted and Spark can still split their hot keys.
+    Adaptive execution reaches the same decision only after it has begun to shuffle the large side. Beyond the limit,
+    the side is marked for a shuffled hash join. Being stored, it is then a plain shuffle, which Spark needs in order
+    to split the other side's hot keys.
     """
-    limit = int(side.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     stored = checkpoint(side)
-    size = stored.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
-    return F.broadcast(stored) if size <= limit else stored.hint("shuffle_hash")
+    return F.broadcast(stored) if fits_broadcast(stored) else stored.hint("shuffle_hash")
 
 
 def restrict(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:

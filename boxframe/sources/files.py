@@ -13,7 +13,7 @@ job takes a `Collection`, such rows can stand in for the path, which lets severa
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from itertools import batched
 
 import pyarrow as pa
@@ -21,9 +21,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxframe import paths, storage
+from boxframe.scale.joins import fits_broadcast
 from boxframe.scale.tasks import Batches, deal_out, map_files, spread
 from boxframe.session import checkpoint, prepare
-from boxframe.sources.tables import empty_table, read_table
+from boxframe.sources.packed import ADDRESS, fetch_content, is_packed, read_packed
+from boxframe.sources.tables import empty_table
 
 Collection = str | DataFrame
 
@@ -56,7 +58,7 @@ def label_texts(spark: SparkSession, labels: Collection) -> DataFrame:
 def stored_objects(spark: SparkSession, path: str, kind: str = "inbox_images") -> DataFrame:
     """Objects with `uri`, `bucket`, `object_key` and `size`: a table of that `kind`, or a folder of buckets."""
     if is_packed(path):
-        return spread(_read_packed(spark, path, kind), "uri")
+        return spread(read_packed(spark, path, kind), "uri")
     return list_folders(spark, paths.join(path, DATASET_PLACEHOLDER)).selectExpr(
         "location AS uri",
         "dataset AS bucket",
@@ -136,6 +138,21 @@ def location(root: str, relative_path: Column) -> Column:
     return uri.alias("location", metadata={"threads": storage.useful_threads(root)})
 
 
+def pick_files(files: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join files with the narrow rows that ask for them, without ever shuffling their content.
+
+    Few wanted rows are broadcast to the scan. Many are joined with just the files' locations, or with their addresses
+    in a packed table, from which the content is then fetched.
+    """
+    wanted = checkpoint(wanted)
+    if fits_broadcast(wanted):
+        return files.join(F.broadcast(wanted), list(keys))
+    if ADDRESS.keys() <= set(files.columns):
+        return fetch_content(files.drop("content", "size").join(wanted, list(keys)))
+    picked = files.join(wanted.hint("shuffle_hash"), list(keys))
+    return deal_out(picked, "location") if "location" in files.columns else picked
+
+
 def with_content(files: DataFrame, length: int | None = None, only_if: Column | None = None) -> DataFrame:
     """Give each file its `content`, reading it on the executors unless the rows already carry it.
 
@@ -162,24 +179,15 @@ def bytes_column(files: DataFrame) -> Column:
     return F.col("content").cast("binary") if "content" in files.columns else F.col("location")
 
 
-def is_packed(path: str) -> bool:
-    """Whether a path names a Parquet table rather than folders of files."""
-    return path.rstrip("/").endswith(".parquet")
-
-
 def _open(spark: SparkSession, collection: Collection, kind: str, every_core: bool) -> DataFrame:
     if isinstance(collection, DataFrame):
         return collection
     if not is_packed(collection):
         return list_folders(spark, collection)
-    table = _read_packed(spark, collection, kind)
+    table = read_packed(spark, collection, kind)
     return spread(table, "file_path") if every_core else table
 
 
-def _read_packed(spark: SparkSession, path: str, kind: str) -> DataFrame:
-    return read_table(spark, path, kind).withColumn("size", F.expr("bigint(octet_length(content))"))
-
-
 def _split_collection_path(path: str) -> tuple[str, str | None, str]:
     """The root with its final slash, the only dataset if the path names one, and the rest of the path."""
     root, placeholder, subfolder = path.partition(DATASET_PLACEHOLDER)

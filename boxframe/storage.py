@@ -15,7 +15,7 @@ import uuid
 from collections.abc import Iterator
 from typing import NamedTuple
 
-from pyarrow import fs
+from pyarrow import NativeFile, fs
 
 from boxframe.paths import join
 
@@ -74,6 +74,12 @@ def walk(folder: str) -> Iterator[Entry]:
             yield entry
 
 
+def open_file(uri: str) -> NativeFile:
+    """Open a file for reading at any offset."""
+    system, path = _resolve(uri)
+    return system.open_input_file(path)
+
+
 def read_bytes(uri: str, length: int | None = None) -> bytes:
     """A file's content, or its first `length` bytes."""
     system, path = _resolve(uri)
