@@ -79,6 +79,7 @@ def _parser() -> argparse.ArgumentParser:
     add("retrain", _retrain, "signals images labels store", deploy=bool, **training_options)
     add("publish", publishing.publish_run_results, "events registry archives output", notices=str)
     add("detect", _detect, "model images output", decoder=str)
+    add("score", _score, "model images output", decoder=str)
     add("answer", _answer, "model requests images output", decoder=str, **policy_options)
     add("format", scoring.format_detections, "candidates output")
     add("evaluate", evaluation.evaluate_detector, "candidates curated output", val_only=bool)
@@ -114,6 +115,11 @@ def _detect(spark: SparkSession, model: str, images: str, output: str, decoder:
     return scoring.detect_objects(spark, images, output, _scorer(spark, model, decoder))
 
 
+def _score(spark: SparkSession, model: str, images: str, output: str, decoder: str | None = None) -> DataFrame:
+    """Score the datasets' own images into candidate boxes for `evaluate`. The model is given as for `detect`."""
+    return scoring.score_datasets(spark, images, output, _scorer(spark, model, decoder), model)
+
+
 def _answer(
     spark: SparkSession,
     model: str,

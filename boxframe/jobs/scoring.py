@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxframe import paths
+from boxframe.functions.text import stem
 from boxframe.operators import requests as request_ops
 from boxframe.operators import scoring, suppression
-from boxframe.operators.labels import CORNERS
+from boxframe.operators.labels import CORNERS, IMAGE_KEY
 from boxframe.operators.requests import DEFAULT_POLICY, RequestPolicy
 from boxframe.operators.scoring import Scorer
 from boxframe.operators.suppression import DEFAULT_SUPPRESSION, OUTPUT_KEY, Suppression
@@ -18,6 +19,7 @@ from boxframe.scale.tasks import spread
 from boxframe.session import checkpoint
 from boxframe.sinks.tables import replace_table
 from boxframe.sources import files
+from boxframe.sources.files import Collection
 from boxframe.sources.tables import read_table
 
 
@@ -47,6 +49,19 @@ def detect_objects(spark: SparkSession, images: str, output: str, scorer: Scorer
     return scoring.detection_rows(scored, ["uri"], scorer.classes)
 
 
+def score_datasets(spark: SparkSession, images: Collection, output: str, scorer: Scorer, model: str) -> DataFrame:
+    """Run a detector over the datasets' own .png images, and write what it finds as a `candidate_boxes` table.
+
+    That table is the input of `evaluate_detector`, so any model can be judged against the annotations. An image that
+    can't be scored has no rows, and its objects count as missed.
+    """
+    name = F.col("file_name")
+    frames = files.with_content(files.image_files(spark, images, every_core=True).where(name.endswith(".png")))
+    named = frames.select("dataset", stem(name, ".png").alias("image_id"), F.lit(model).alias("model"), "content")
+    boxes = scoring.detection_rows(scoring.score_contents(named, scorer), [*IMAGE_KEY, "model"]).drop("class_name")
+    return replace_table(boxes.withColumns({corner: F.col(corner).cast("float") for corner in CORNERS}), output)
+
+
 def answer_requests(
     spark: SparkSession, requests: str, images: str, output: str, scorer: Scorer, policy: RequestPolicy = DEFAULT_POLICY
 ) -> Answers:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from boxframe.jobs import scoring as scoring_jobs
 from boxframe.models.colour_patches import load_colour_patch_detector
 from boxframe.operators import requests, scoring, throttling, usage
+from boxframe.plans.inputs import image_source
 from boxframe.session import scratch_folder
 from boxframe.sources import files
 from boxframe.sources.tables import load, load_stream, table_path
@@ -29,6 +30,12 @@ def detect_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring_jobs.detect_objects(spark, table_path(data_dir, "inbox_images"), output, STAND_IN)
 
 
+def score_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every dataset's source images into a table of candidate boxes, ready for evaluation."""
+    output = scratch_folder(spark, "candidates")
+    return scoring_jobs.score_datasets(spark, image_source(spark, data_dir), output, STAND_IN, "stand-in")
+
+
 def parse_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payload form and fields of every prediction request."""
     return requests.parse_requests(load(spark, data_dir, "api_requests"), POLICY)

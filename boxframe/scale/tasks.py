@@ -25,8 +25,10 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
 
     Pass a plain scan only: counting the partitions of a plan with shuffles would run them.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    cores, splits = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
+    # However Spark splits a lone file, it is often a single row group, which only one of the tasks gets.
+    is_small = 2 * splits <= cores or (splits <= cores and len(scan.inputFiles()) == 1)
+    return scan.repartition(cores, key) if is_small else scan
 
 
 def deal_out(rows: DataFrame, *keys: str) -> DataFrame:

@@ -48,7 +48,8 @@ def register_table(
         if spark.catalog.getTable(name).tableType != "EXTERNAL":
             raise ValueError(f"{name} is a managed table or a view; choose another name")
         spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": name})
-    return spark.catalog.createTable(name, path, file_format, schema, **options)
+    # The catalog would take a relative path as relative to its warehouse.
+    return spark.catalog.createTable(name, paths.qualified(spark, path), file_format, schema, **options)
 
 
 def _holds_other_data(spark: SparkSession, path: str) -> bool:

@@ -91,13 +91,10 @@ class CuratedUpserts:
         return start_batches(arrivals, self.output, self._handle, every=every)
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
-        markers = self.curated.changes(batch.sparkSession, before=batch_id).where(REMOVED)
+        uploads = checkpoint(arrival_ops.latest_uploads(batch))
+        markers = self.curated.changes(batch.sparkSession, before=batch_id, only=uploads).where(REMOVED)
         stored = markers.selectExpr(*FILE_KEY, "struct(uploaded_at, event_id) AS stored")
-        newer = checkpoint(
-            arrival_ops.latest_uploads(batch)
-            .join(stored, FILE_KEY, "left")
-            .where("stored IS NULL OR struct(uploaded_at, event_id) > stored")
-        )
+        newer = uploads.join(stored, FILE_KEY, "left").where("stored IS NULL OR struct(uploaded_at, event_id) > stored")
         new_markers = newer.select(*FILE_KEY, "uploaded_at", "event_id", F.lit(True).alias(REMOVED))
         changes = arrival_ops.curate_uploads(newer).unionByName(new_markers, allowMissingColumns=True)
         self.curated.merge(changes, batch_id)

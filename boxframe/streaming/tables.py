@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from boxframe import paths
-from boxframe.scale.joins import without_keys
+from boxframe.scale.joins import restrict, without_keys
 from boxframe.sources.tables import empty_table
 
 BATCH = "batch_id"
@@ -110,11 +110,13 @@ class UpsertTable:
             rows = without_keys(self._part("initial").read(spark), rows, self.key).unionByName(rows)
         return rows.where(f"{REMOVED} IS NOT TRUE").drop(REMOVED)
 
-    def changes(self, spark: SparkSession, before: int | None = None) -> DataFrame:
-        """The latest rows of every key that a batch has changed, `REMOVED` ones included."""
+    def changes(self, spark: SparkSession, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
+        """The latest rows, `REMOVED` ones included, of all keys that batches have changed, or of those in `only`."""
         last = max(self._part("changes").batch_ids(spark), default=-1) if before is None else before - 1
         live = self._covering(spark, 0, last)
         rows = self._part("changes").read_batches(spark, live)
+        if live and only is not None:
+            rows = restrict(rows, only, self.key)
         return self._newest(rows) if len(live) > 1 else rows.drop(BATCH)
 
     def _part(self, name: str) -> AppendTable:

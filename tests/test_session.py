@@ -1,14 +1,17 @@
 """Scratch space, single files and the command line."""
 
+import os
+import time
 import zipfile
 from types import SimpleNamespace
 
 import pytest
-from pyspark import SparkFiles
+from pyspark import SparkFiles, TaskContext
 
 from boxframe import cli, paths, prepare, session, storage
+from boxframe.sinks.files import write_files
 from tests.odd_rows import patches
-from tests.support import blank_png, folder_contents, json_lines, label_line, write_folder
+from tests.support import blank_png, folder_contents, json_lines, label_line, settings, write_folder
 
 
 def test_scratch_folders_are_new_and_lie_in_the_checkpoint_folder(spark):
@@ -42,6 +45,32 @@ def test_files_are_stored_literally(tmp_path):
     assert storage.read_bytes(uri, 3) == b"sec"
 
 
+def test_other_file_systems_are_listed_with_their_sizes():
+    # Arrow's in-memory file system stands in for a remote one.
+    for name in ("a.txt", "deep/b.txt"):
+        storage.write_bytes(f"mock:///store/{name}", name.encode())
+    listed = {entry.name: entry.size for entry in storage.walk("mock:///store")}
+    assert listed == {"a.txt": 5, "deep/b.txt": 10}
+    assert storage.describe("mock:///store/a.txt").size == 5
+    assert storage.describe("mock:///store/deep") is None
+
+
+def test_a_task_that_is_lost_halfway_leaves_every_file_written_once(spark, tmp_path):
+    def lose_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            deadline = time.monotonic() + 20
+            while not any(tmp_path.glob("*.txt")) and time.monotonic() < deadline:
+                time.sleep(0.01)
+            os._exit(1)
+
+    rows = spark.range(3000, numPartitions=1).selectExpr("id || '.txt' AS path", "repeat(id, 100) AS content")
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
+        written = write_files(rows.mapInArrow(lose_first_attempt, rows.schema), str(tmp_path))
+    assert written.where("write_error IS NULL").count() == 3000
+    assert folder_contents(tmp_path) == {f"{number}.txt": b"%d" % number * 100 for number in range(3000)}
+
+
 def test_commands_lead_from_source_folders_to_an_audited_set(spark, tmp_path, capsys):
     contents = {f"town/image_2/{number:06}.png": blank_png() for number in range(7)}
     contents |= {f"town/label_2/{number:06}.txt": label_line() for number in range(6)}

@@ -19,7 +19,7 @@ from boxframe.streaming.tables import AppendTable, UpsertTable
 from boxframe.streaming.usage import QuotaCounters, RequestLatency
 from tests import brute_force
 from tests.brute_force import pick
-from tests.odd_rows import patches, point
+from tests.odd_rows import patches, point, request
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
@@ -163,6 +163,15 @@ def test_quota_counters(spark, sample_dir, output, replay):
     assert_matches_sql(job.usage.read(spark), sample_dir, "quota_counters_stream")
 
 
+def test_a_watermark_bounds_the_remembered_request_ids(spark, tmp_path, output):
+    feed, job = Feed(spark, tmp_path, "api_requests"), QuotaCounters(output)
+    feed.deliver([request(day, seconds=day * 86_400) for day in range(10)] * 2)
+    query = job.start(feed.stream.withWatermark("ts", "36 hours"))
+    query.awaitTermination()
+    assert {state.operatorName: state.numRowsTotal for state in query.lastProgress.stateOperators}["dedupe"] == 2
+    assert values(job.usage.read(spark), "used") == [(10,)]
+
+
 def test_request_latency(spark, sample_dir, output, replay):
     job = RequestLatency(output)
     replay(job.start, **{kind: shuffled(sample_dir, kind) for kind in ("api_requests", "model_responses")})
