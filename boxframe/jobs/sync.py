@@ -75,10 +75,8 @@ def sync_raw_files(
         pairs = ingest.first_n_pairs(pairs, sample_size)
     plan = checkpoint(ingest.sync_plan(pairs, _stored_objects(spark, destination, inventory), force))
 
-    pending = _pending(image_files, plan, "image").unionByName(
-        _pending(label_files, plan, "label"), allowMissingColumns=True
-    )
-    written = write_files(pending, destination)
+    new_images, new_labels = _pending(image_files, plan, "image"), _pending(label_files, plan, "label")
+    written = write_files(new_images.unionByName(new_labels, allowMissingColumns=True), destination)
     failures = written.where("write_error IS NOT NULL").select(*OBJECT_KEY, "write_error")
 
     action = F.expr("if(write_error IS NULL, action, 'failed')")

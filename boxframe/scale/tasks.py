@@ -17,22 +17,26 @@ Batches = Iterator[pa.RecordBatch]
 
 # A row that only names a file may come back with megabytes of content, so results leave in small batches.
 _FILES_AT_ONCE = 128
-_MAX_TASKS_PER_CORE = 4
+_MAX_TASKS_PER_CORE = 3
 
 
-def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Give every core a share of a small table before costly work. A large table is left as it is.
+def leaves_cores_idle(scan: DataFrame) -> bool:
+    """Whether a table is too small for its scan to occupy the cluster.
 
     Pass a plain scan only: counting the partitions of a plan with shuffles would run them.
     """
     cores, splits = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
     # However Spark splits a lone file, it is often a single row group, which only one of the tasks gets.
-    is_small = 2 * splits <= cores or (splits <= cores and len(scan.inputFiles()) == 1)
-    return scan.repartition(cores, key) if is_small else scan
+    return 2 * splits <= cores or (splits <= cores and len(scan.inputFiles()) == 1)
+
+
+def spread(scan: DataFrame, key: str) -> DataFrame:
+    """Give every core a share of a small table's plain scan before costly work. A large table is left as it is."""
+    return deal_out(scan, key) if leaves_cores_idle(scan) else scan
 
 
 def deal_out(rows: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle small rows that each stand for slow work, such as a file to open, evenly over the cluster.
+    """Shuffle rows that each stand for slow work, such as a file to open, evenly over the cluster.
 
     Left to itself, Spark sizes partitions by their bytes and would give such rows to a handful of tasks.
     """

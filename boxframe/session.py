@@ -77,12 +77,15 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def _checkpoint_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not folder and not context.master.startswith("local"):
+    """This application's folder under the one that the session names. Only local mode may go without the setting."""
+    context, shared = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)
+    current = context.getCheckpointDir() or ""
+    if shared and not current.startswith(paths.join(paths.qualified(spark, shared), "")):
+        context.setCheckpointDir(shared)
+    elif not current:
+        if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="boxframe-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="boxframe-"))
     return context.getCheckpointDir()
 
 

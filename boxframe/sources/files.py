@@ -22,10 +22,9 @@ from pyspark.sql import functions as F
 
 from boxframe import paths, storage
 from boxframe.scale.joins import fits_broadcast
-from boxframe.scale.tasks import Batches, deal_out, map_files, spread
+from boxframe.scale.tasks import Batches, deal_out, map_files
 from boxframe.session import checkpoint, prepare
 from boxframe.sources.packed import ADDRESS, fetch_content, is_packed, read_packed
-from boxframe.sources.tables import empty_table
 
 Collection = str | DataFrame
 
@@ -58,7 +57,7 @@ def label_texts(spark: SparkSession, labels: Collection) -> DataFrame:
 def stored_objects(spark: SparkSession, path: str, kind: str = "inbox_images") -> DataFrame:
     """Objects with `uri`, `bucket`, `object_key` and `size`: a table of that `kind`, or a folder of buckets."""
     if is_packed(path):
-        return spread(read_packed(spark, path, kind), "uri")
+        return read_packed(spark, path, kind, every_core=True)
     return list_folders(spark, paths.join(path, DATASET_PLACEHOLDER)).selectExpr(
         "location AS uri",
         "dataset AS bucket",
@@ -86,27 +85,22 @@ def list_folders(spark: SparkSession, path: str, missing_ok: bool = False) -> Da
 
     The listing is taken now and kept, so it doesn't change when a job goes on to write to the same folders.
     """
-    root, dataset, subfolder = _split_collection_path(paths.qualified(spark, path))
-
-    def find_datasets(_: Batches) -> Batches:
-        names = [dataset] if dataset else (entry.name for entry in storage.children(root) if entry.is_folder)
-        return _as_batches({"dataset": name} for name in names if storage.is_folder(root + name + subfolder))
+    root, only_dataset, subfolder = _split_collection_path(paths.qualified(prepare(spark), path))
+    datasets = [only_dataset] if only_dataset else _subfolders(root)
+    if not missing_ok and not any(storage.is_folder(root + dataset + subfolder) for dataset in datasets):
+        raise FileNotFoundError(f"There is no folder {path}")
 
     def list_files(batches: Batches) -> Batches:
-        names = (name for batch in batches for name in batch["dataset"].to_pylist())
         return _as_batches(
-            {"dataset": name, "file_name": file.name, "size": file.size, "modified_micros": file.modified_micros}
-            for name in names
-            for file in storage.walk(root + name + subfolder)
+            {"dataset": dataset, "file_name": file.name, "size": file.size, "modified_micros": file.modified_micros}
+            for batch in batches
+            for dataset in batch["dataset"].to_pylist()
+            if storage.is_folder(root + dataset + subfolder)
+            for file in storage.walk(root + dataset + subfolder)
         )
 
-    if paths.exists(spark, root):
-        datasets = prepare(spark).range(1, numPartitions=1).mapInArrow(find_datasets, "dataset string")
-        names = deal_out(deal_out(datasets, "dataset").mapInArrow(list_files, _LISTING_SCHEMA), "dataset", "file_name")
-    else:
-        datasets = names = empty_table(spark, _LISTING_SCHEMA)
-    if not missing_ok and datasets.isEmpty():
-        raise FileNotFoundError(f"There is no folder {path}")
+    folders = spark.createDataFrame(pa.table({"dataset": pa.array(datasets, pa.string())}))
+    names = deal_out(folders.mapInArrow(list_files, _LISTING_SCHEMA), "dataset", "file_name")
     return existing_files(names.withColumn("file_path", F.concat("dataset", F.lit(f"{subfolder}/"), "file_name")), root)
 
 
@@ -124,12 +118,9 @@ def existing_files(names: DataFrame, root: str) -> DataFrame:
     located = location(root, F.col("file_path"))
     consumed = ["location", *(name for name in ("size", "modified_micros") if name in names.columns)]
     produced, threads = "size bigint, modified_micros bigint", storage.useful_threads(root)
-    found = checkpoint(
-        map_files(names.select("*", located), consumed, produced, look_up, threads).dropna(subset="size")
-    )
-    return found.select(
-        "*", F.timestamp_micros("modified_micros").alias("modified_at"), located
-    ).drop("modified_micros")
+    found = map_files(names.select("*", located), consumed, produced, look_up, threads).where("size IS NOT NULL")
+    modified_at = F.timestamp_micros("modified_micros").alias("modified_at")
+    return checkpoint(found).select("*", modified_at, located).drop("modified_micros")
 
 
 def location(root: str, relative_path: Column) -> Column:
@@ -138,19 +129,19 @@ def location(root: str, relative_path: Column) -> Column:
     return uri.alias("location", metadata={"threads": storage.useful_threads(root)})
 
 
-def pick_files(files: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Join files with the narrow rows that ask for them, without ever shuffling their content.
+def pick_files(files: DataFrame, wanted: DataFrame, keys: Sequence[str], most: bool = False) -> DataFrame:
+    """Join files with the narrow rows that ask for them, without shuffling the content of a large collection.
 
-    Few wanted rows are broadcast to the scan. Many are joined with just the files' locations, or with their addresses
-    in a packed table, from which the content is then fetched.
+    The join moves only the files' locations, or their addresses in a packed table. Just the row groups with a wanted
+    file are then read. When `most` files are wanted, that saves nothing, and a broadcast to the scan is tried first.
     """
     wanted = checkpoint(wanted)
-    if fits_broadcast(wanted):
-        return files.join(F.broadcast(wanted), list(keys))
-    if ADDRESS.keys() <= set(files.columns):
-        return fetch_content(files.drop("content", "size").join(wanted, list(keys)))
-    picked = files.join(wanted.hint("shuffle_hash"), list(keys))
-    return deal_out(picked, "location") if "location" in files.columns else picked
+    is_small = fits_broadcast(wanted)
+    side = F.broadcast(wanted) if is_small else wanted.hint("shuffle_hash")
+    if ADDRESS.keys() <= set(files.columns) and not (most and is_small):
+        return fetch_content(files.drop("content", "size").join(side, list(keys)))
+    picked = files.join(side, list(keys))
+    return deal_out(picked, "location") if "location" in files.columns and not is_small else picked
 
 
 def with_content(files: DataFrame, length: int | None = None, only_if: Column | None = None) -> DataFrame:
@@ -182,10 +173,9 @@ def bytes_column(files: DataFrame) -> Column:
 def _open(spark: SparkSession, collection: Collection, kind: str, every_core: bool) -> DataFrame:
     if isinstance(collection, DataFrame):
         return collection
-    if not is_packed(collection):
-        return list_folders(spark, collection)
-    table = read_packed(spark, collection, kind)
-    return spread(table, "file_path") if every_core else table
+    if is_packed(collection):
+        return read_packed(spark, collection, kind, every_core)
+    return list_folders(spark, collection)
 
 
 def _split_collection_path(path: str) -> tuple[str, str | None, str]:
@@ -200,5 +190,9 @@ def _split_collection_path(path: str) -> tuple[str, str | None, str]:
     return parent.removesuffix(dataset), dataset, f"/{folder}"
 
 
+def _subfolders(root: str) -> list[str]:
+    return [entry.name for entry in storage.children(root) if entry.is_folder] if storage.is_folder(root) else []
+
+
 def _as_batches(rows: Iterable[dict]) -> Batches:
     return (pa.RecordBatch.from_pylist(list(chunk)) for chunk in batched(rows, _LISTING_BATCH_ROWS))

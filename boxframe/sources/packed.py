@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from boxframe import storage
-from boxframe.scale.tasks import deal_out
+from boxframe.scale.tasks import deal_out, leaves_cores_idle
 from boxframe.sources.tables import read_table
 
 # Where a row lies: its Parquet file, the split of that file that a task reads, and its number in the file.
@@ -28,10 +28,15 @@ def is_packed(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
-def read_packed(spark: SparkSession, path: str, kind: str) -> DataFrame:
-    """A table of files, with each one's `size` and `ADDRESS`."""
-    address = [f"_metadata.{field} AS {name}" for name, field in ADDRESS.items()]
-    return _with_size(read_table(spark, path, kind).selectExpr("*", *address))
+def read_packed(spark: SparkSession, path: str, kind: str, every_core: bool = False) -> DataFrame:
+    """A table of files, with each one's `size` and `ADDRESS`.
+
+    With `every_core`, a table too small to occupy the cluster is spread out instead of being addressed.
+    """
+    scan = read_table(spark, path, kind)
+    if every_core and leaves_cores_idle(scan):
+        return deal_out(_with_size(scan), scan.columns[0])
+    return _with_size(scan.selectExpr("*", *[f"_metadata.{field} AS {name}" for name, field in ADDRESS.items()]))
 
 
 def fetch_content(addressed: DataFrame) -> DataFrame:

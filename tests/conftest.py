@@ -39,7 +39,7 @@ def sample_dir() -> str:
 
 @pytest.fixture(scope="session")
 def odd_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
-    return write_tables(tmp_path_factory.mktemp("odd"), odd_rows())
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_rows(), parts=5)
 
 
 @pytest.fixture(params=["sample", "odd"])
