@@ -75,7 +75,9 @@ def sync_raw_files(
         pairs = ingest.first_n_pairs(pairs, sample_size)
     plan = checkpoint(ingest.sync_plan(pairs, _stored_objects(spark, destination, inventory), force))
 
-    new_images, new_labels = _pending(image_files, plan, "image"), _pending(label_files, plan, "label")
+    everything = force or (inventory is None and not paths.exists(spark, destination))
+    new_images = _pending(image_files, plan, "image", everything)
+    new_labels = _pending(label_files, plan, "label", everything)
     written = write_files(new_images.unionByName(new_labels, allowMissingColumns=True), destination)
     failures = written.where("write_error IS NOT NULL").select(*OBJECT_KEY, "write_error")
 
@@ -116,9 +118,9 @@ def _stored_objects(spark: SparkSession, destination: str, inventory: str | None
     return listed.join(present, OBJECT_KEY, "left_anti").unionByName(present)
 
 
-def _pending(collection: DataFrame, plan: DataFrame, kind: str) -> DataFrame:
+def _pending(collection: DataFrame, plan: DataFrame, kind: str, everything: bool) -> DataFrame:
     wanted = plan.where((F.col("action") == "copied") & (F.col("kind") == kind)).select(*OBJECT_KEY, "file_name")
-    picked = files.pick_files(collection, wanted, ["dataset", "file_name"])
+    picked = files.pick_files(collection, wanted, ["dataset", "file_name"], most=everything)
     return picked.select(*OBJECT_KEY, _object_path().alias("path"), files.bytes_column(collection))
 
 

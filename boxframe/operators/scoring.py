@@ -50,7 +50,8 @@ class Scorer:
     load_model: Callable[[], Detector] = field(compare=False)
     decoder: Decoder | None = field(default=None, compare=False)
     min_confidence: float = MIN_CONFIDENCE
-    classes: tuple[str, ...] = CLASS_NAMES
+    classes: tuple[str, ...] = field(default=CLASS_NAMES, compare=False)
+    # Survives pickling, so a worker recognizes the scorer in later tasks and keeps its loaded model.
     identity: uuid.UUID = field(default_factory=uuid.uuid4, init=False, repr=False)
 
 

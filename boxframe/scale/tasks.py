@@ -1,4 +1,4 @@
-"""The two ways in which the library hands rows to Python: file by file, and many whole groups at a time."""
+"""How rows are spread over tasks and handed to Python: file by file, or many whole groups at a time."""
 
 from __future__ import annotations
 
@@ -100,6 +100,19 @@ def map_whole_groups(
     return hashed.sortWithinPartitions("_hash", *keys, *order).drop("_hash").mapInArrow(run, schema)
 
 
+def thin_out_copies(stream: DataFrame, key: str) -> DataFrame:
+    """Drop the rows that repeat a non-null integer `key` within one Arrow batch.
+
+    Deduplicating a stream, unlike a table, shuffles every row, so all copies of one row would meet in one task.
+    """
+
+    def first_copies(batches: Batches) -> Batches:
+        for batch in batches:
+            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
+
+    return stream.mapInArrow(first_copies, stream.schema)
+
+
 def group_starts(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
     """Mark the rows whose non-null keys differ from those of the row before."""
     starts = np.zeros(batch.num_rows, dtype=bool)

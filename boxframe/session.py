@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 import zipfile
 from collections.abc import Mapping
@@ -40,6 +41,7 @@ STARTUP_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_preparing = threading.Lock()
 _prepared_sessions: WeakSet[SparkSession] = WeakSet()
 _supplied_contexts: WeakSet[SparkContext] = WeakSet()
 
@@ -54,14 +56,15 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Make a session ready for the library: apply its defaults and send its code to the executors."""
-    if spark not in _prepared_sessions:
-        for name, value in RUNTIME_DEFAULTS.items():
-            if spark.conf.get(name, None) is None:
-                spark.conf.set(name, value)
-        _prepared_sessions.add(spark)
-    if spark.sparkContext not in _supplied_contexts:
-        spark.sparkContext.addPyFile(_zip_package())
-        _supplied_contexts.add(spark.sparkContext)
+    with _preparing:
+        if spark not in _prepared_sessions:
+            for name, value in RUNTIME_DEFAULTS.items():
+                if spark.conf.get(name, None) is None:
+                    spark.conf.set(name, value)
+            _prepared_sessions.add(spark)
+        if spark.sparkContext not in _supplied_contexts:
+            spark.sparkContext.addPyFile(_zip_package())
+            _supplied_contexts.add(spark.sparkContext)
     return spark
 
 

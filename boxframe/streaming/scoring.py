@@ -11,7 +11,7 @@ from boxframe.operators import requests as request_ops
 from boxframe.operators.requests import DEFAULT_POLICY, RequestPolicy
 from boxframe.operators.responses import DEFAULT_THRESHOLD, with_summary
 from boxframe.operators.scoring import Scorer, response_records, score_contents
-from boxframe.scale.tasks import spread
+from boxframe.scale.tasks import spread, thin_out_copies
 from boxframe.session import checkpoint
 from boxframe.sources import files
 from boxframe.streaming.tables import AppendTable, start_batches
@@ -74,8 +74,8 @@ class RequestAnswering:
 
     def start(self, requests: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start on a stream of `api_requests`. Every id is remembered, unless the stream has a watermark on `ts`."""
-        once = request_ops.prediction_calls(requests).dropDuplicates(["request_id", "ts"])
-        return start_batches(once, self.output, self._handle, every=every)
+        calls = thin_out_copies(request_ops.prediction_calls(requests), "request_id")
+        return start_batches(calls.dropDuplicates(["request_id", "ts"]), self.output, self._handle, every=every)
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         objects = files.stored_objects(batch.sparkSession, self.images)

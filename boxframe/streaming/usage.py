@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from boxframe import paths
 from boxframe.operators import usage
+from boxframe.scale.tasks import thin_out_copies
 from boxframe.streaming.tables import UpsertTable, start_batches
 
 
@@ -24,7 +25,8 @@ class QuotaCounters:
 
     def start(self, requests: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start on a stream of `api_requests`. Every id is remembered, unless the stream has a watermark on `ts`."""
-        return start_batches(usage.quota_counters(requests, self.quota), self.output, self.usage.merge, "update", every)
+        calls = thin_out_copies(requests.select("request_id", "ts", "api_key"), "request_id")
+        return start_batches(usage.quota_counters(calls, self.quota), self.output, self.usage.merge, "update", every)
 
 
 class RequestLatency:

@@ -97,9 +97,8 @@ def test_a_document_is_exactly_one_json_value(spark):
 
 
 def test_class_names_and_ids(spark):
-    assert evaluate(
-        spark, ["Car", "Truck", "car", None], "string", classes.encode_class(F.col("value"))
-    ) == [0, 4, None, None]
+    names = ["Car", "Truck", "car", None]
+    assert evaluate(spark, names, "string", classes.encode_class(F.col("value"))) == [0, 4, None, None]
     assert evaluate(spark, [0, 4, 5, -1], "int", classes.decode_class(F.col("value"))) == ["Car", "Truck", "5", "-1"]
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from boxframe.scale import ordering
 from boxframe.scale.joins import BROADCAST_SETTING, broadcast_if_small, without_keys
 from boxframe.scale.median import exact_median
+from boxframe.scale.tasks import thin_out_copies
 from tests.support import assert_same_rows, physical_plan, rows_of, settings, values
 
 
@@ -62,6 +63,12 @@ def test_a_side_is_broadcast_only_below_the_limit(spark, skewed, limit, strategy
         assert strategy in physical_plan(skewed.join(broadcast_if_small(spark.range(100)), "id"))
 
 
+def test_copies_are_thinned_out_before_a_shuffle(spark):
+    rows = spark.range(9000, numPartitions=3).selectExpr("if(id % 3 = 0, 0, id) AS key")
+    expected = [(0, 3), *[(key, 1) for key in range(9000) if key % 3]]
+    assert values(thin_out_copies(rows, "key").groupBy("key").count(), "*") == expected
+
+
 def test_without_keys_treats_null_as_a_key(spark):
     rows = spark.sql("VALUES (1, NULL), (1, 'a'), (2, NULL) AS rows(a, b)")
     assert values(without_keys(rows, rows.where("a = 1 AND b IS NULL"), ["a", "b"]), "a", "b") == [(1, "a"), (2, None)]

@@ -225,7 +225,6 @@ def test_an_upsert_table_follows_a_dictionary_through_its_compactions(spark, out
 def test_an_unfinished_batch_is_invisible(spark, tmp_path):
     table = AppendTable(str(tmp_path), "id bigint")
     table.append(spark.range(2), 0)
-    spark.range(5, 9).write.option(
-        "mapreduce.fileoutputcommitter.marksuccessfuljobs", False
-    ).parquet(f"{tmp_path}/batch_id=1")
+    unmarked = spark.range(5, 9).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    unmarked.parquet(f"{tmp_path}/batch_id=1")
     assert values(table.read(spark), "id") == [(0,), (1,)]

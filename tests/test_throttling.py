@@ -22,9 +22,8 @@ def expected_audit(data_dir, rate=2, burst=5):
     for (key,), rows in grouped(calls, "api_key").items():
         times = sorted(row["ts"] for row in rows)
         verdicts = zip(times, brute_force.throttle(times, rate, burst))
-        for (day,), daily in grouped(
-            ({"day": ts.date(), "ts": ts, "refused": refused} for ts, refused in verdicts), "day"
-        ).items():
+        judged = [{"day": ts.date(), "ts": ts, "refused": refused} for ts, refused in verdicts]
+        for (day,), daily in grouped(judged, "day").items():
             refused = [row["ts"] for row in daily if row["refused"]]
             counts = {"n_requests": len(daily), "n_throttled": len(refused)}
             yield {"api_key": key, "day": day, **counts, "first_throttled_at": min(refused, default=None)}
