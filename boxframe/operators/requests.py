@@ -18,7 +18,7 @@ from boxframe.functions.numbers import parse_decimal
 from boxframe.functions.text import base64_length
 from boxframe.operators import scoring
 from boxframe.operators.responses import DEFAULT_THRESHOLD, with_summary
-from boxframe.scale.joins import broadcast_if_small
+from boxframe.scale.joins import look_up
 from boxframe.session import checkpoint
 from boxframe.sources.files import bytes_column, pick_files, with_content
 
@@ -74,7 +74,7 @@ def resolve_image_refs(requests: DataFrame, objects: DataFrame, policy: RequestP
     fetched = with_content(_requested_objects(objects, references, policy))
     found = fetched.select(*OBJECT_KEY, "stored_type", "stored_bytes", F.md5("content").alias("image_md5"))
     exists = F.col("stored_bytes").isNotNull()
-    return references.join(broadcast_if_small(found), OBJECT_KEY, "left").select(
+    return look_up(references, found, OBJECT_KEY, "request_id").select(
         "request_id",
         *OBJECT_KEY,
         F.when(exists, "found").when(policy.allows_bucket(), "missing").otherwise("not_allowed").alias("outcome"),
@@ -107,7 +107,7 @@ def answer_requests(
     calls = checkpoint(scoring.score_contents(payloads, scorer).drop("error").dropDuplicates(["request_id"]))
 
     stored = _score_stored(objects, calls.where("rejection IS NULL"), scorer, policy)
-    located = calls.join(broadcast_if_small(stored), OBJECT_KEY, "left").withColumns(
+    located = look_up(calls, stored, OBJECT_KEY, "request_id").withColumns(
         {
             "content_type": scoring.image_type(F.coalesce("content_type", "stored_type")),
             "detections": F.coalesce("detections", "stored_detections"),

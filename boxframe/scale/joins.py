@@ -12,6 +12,8 @@ from boxframe.session import checkpoint
 BROADCAST_SETTING = "spark.boxframe.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
+_SALTS_PER_PARTITION = 8
+
 
 def fits_broadcast(stored: DataFrame) -> bool:
     """Measure a checkpointed table against the session's limit for broadcasts."""
@@ -30,6 +32,21 @@ def broadcast_if_small(side: DataFrame) -> DataFrame:
     return F.broadcast(stored) if fits_broadcast(stored) else stored.hint("shuffle_hash")
 
 
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
+    """Left-join stored `rows`, many of which may share one key or have none, with a table that has each key once.
+
+    A table too large to broadcast is joined on a salt of `row_id` as well. Each entry is copied only to the salts that
+    ask for it, so rare keys cost nothing extra. This needs no adaptive execution, which stateful streams lack.
+    """
+    stored, salted_keys = checkpoint(table), [*keys, "_salt"]
+    if fits_broadcast(stored):
+        return rows.join(F.broadcast(stored), list(keys), "left")
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(row_id), F.lit(_SALTS_PER_PARTITION * partitions)))
+    copies = salted.select(*salted_keys).distinct().join(stored.hint("merge"), list(keys))
+    return salted.join(copies, salted_keys, "left").drop("_salt")
+
+
 def restrict(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys occur in `wanted`. They stay where they are unless very many keys are wanted."""
     return rows.join(broadcast_if_small(wanted.select(*keys).distinct()), list(keys), "left_semi")

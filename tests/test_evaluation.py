@@ -176,6 +176,14 @@ def test_crowds_are_matched_exactly(spark, tables, ignore_class):
     assert_same_rows(rows, expected)
 
 
+def test_a_crowd_of_oddly_named_labels_changes_no_match(spark, tables):
+    labels = [label_file("000001.txt", label_line()), *[label_file(f"notes {n}", label_line()) for n in range(20)]]
+    folder = tables(label_files=labels, candidate_boxes=[candidate(0, (10, 10, 30, 20))])
+    truth = matching.truth_boxes(curated_rows(spark, folder))
+    matches = matching.match_detections(load(spark, folder, "candidate_boxes"), truth, Suppression(crowd_size=5))
+    assert values(matches, "truth_file") == [("000001.txt",)] * 10
+
+
 def test_average_precision(spark, data_dir):
     classes = [pick(row, "model", "class_name", "n_truth", "ap50", "ap50_95") for row in class_scores(data_dir)]
     expected = with_all_classes(classes, ["n_truth"], ["ap50", "ap50_95"])

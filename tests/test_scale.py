@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from boxframe.scale import ordering
-from boxframe.scale.joins import BROADCAST_SETTING, broadcast_if_small, without_keys
+from boxframe.scale.joins import BROADCAST_SETTING, broadcast_if_small, look_up, without_keys
 from boxframe.scale.median import exact_median
 from boxframe.scale.tasks import thin_out_copies
 from tests.support import assert_same_rows, physical_plan, rows_of, settings, values
@@ -63,6 +63,14 @@ def test_a_side_is_broadcast_only_below_the_limit(spark, skewed, limit, strategy
         assert strategy in physical_plan(skewed.join(broadcast_if_small(spark.range(100)), "id"))
 
 
+def test_a_salted_lookup_spreads_a_hot_key_without_adaptive_execution(spark, skewed):
+    names = spark.range(30).selectExpr("id AS key", "'key ' || id AS name")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = look_up(skewed, names, ["key"], "id")
+        assert_same_rows(joined, rows_of(skewed.join(names, "key", "left")))
+        assert max(values(joined.groupBy(F.spark_partition_id()).count(), "count"))[0] <= 4000 / 4
+
+
 def test_copies_are_thinned_out_before_a_shuffle(spark):
     rows = spark.range(9000, numPartitions=3).selectExpr("if(id % 3 = 0, 0, id) AS key")
     expected = [(0, 3), *[(key, 1) for key in range(9000) if key % 3]]
