@@ -29,7 +29,7 @@ from boxframe.operators.scoring import Scorer
 from boxframe.operators.training import TrainingOptions
 from boxframe.plans import named_queries
 from boxframe.session import build_session
-from boxframe.sinks.tables import replace_table
+from boxframe.sinks.tables import write_table
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -137,7 +137,7 @@ def _answer(
 def _query(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> DataFrame:
     """Run a named query on a folder of input tables, and optionally write its result as a Parquet table."""
     result = named_queries()[name](spark, data_dir)
-    return replace_table(result, output) if output else result
+    return write_table(result, output) if output else result
 
 
 def _scorer(spark: SparkSession, model: str, decoder: str | None) -> Scorer:

@@ -13,7 +13,7 @@ from boxframe.operators.runs import score_report
 from boxframe.operators.suppression import DEFAULT_SUPPRESSION, Suppression
 from boxframe.scale.joins import broadcast_if_small
 from boxframe.session import checkpoint
-from boxframe.sinks.tables import replace_table
+from boxframe.sinks.tables import write_table
 from boxframe.sources.tables import read_curated, read_table
 
 
@@ -39,5 +39,5 @@ def evaluate_detector(
         boxes, truth = (side.join(held_out, IMAGE_KEY, "left_semi") for side in (boxes, truth))
     scores = checkpoint(Evaluation(boxes, truth, rule, models=models).scores())
     report = F.format_string("model=%s\ndataset=%s\n%s", "model", "dataset", score_report())
-    replace_table(scores.select(report.alias("value")), output, "text")
+    write_table(scores.select(report.alias("value")), output, "text")
     return scores

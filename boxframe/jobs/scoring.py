@@ -17,7 +17,7 @@ from boxframe.operators.scoring import Scorer
 from boxframe.operators.suppression import DEFAULT_SUPPRESSION, OUTPUT_KEY, Suppression
 from boxframe.scale.tasks import spread
 from boxframe.session import checkpoint
-from boxframe.sinks.tables import replace_table
+from boxframe.sinks.tables import write_table
 from boxframe.sources import files
 from boxframe.sources.files import Collection
 from boxframe.sources.tables import read_table
@@ -44,8 +44,8 @@ def detect_objects(spark: SparkSession, images: str, output: str, scorer: Scorer
     stored = files.with_content(files.stored_objects(spark, images)).select("uri", "content_type", "content")
     scored = checkpoint(scoring.detect_objects(stored, scorer))
     records = scoring.response_records(F.col("detections"), scorer.classes).alias("detections")
-    replace_table(scored.where("error IS NULL").select("uri", records), paths.join(output, "detections"), "json")
-    replace_table(scored.where("error IS NOT NULL").select("uri", "error"), paths.join(output, "rejected"))
+    write_table(scored.where("error IS NULL").select("uri", records), paths.join(output, "detections"), "json")
+    write_table(scored.where("error IS NOT NULL").select("uri", "error"), paths.join(output, "rejected"))
     return scoring.detection_rows(scored, ["uri"], scorer.classes)
 
 
@@ -59,7 +59,7 @@ def score_datasets(spark: SparkSession, images: Collection, output: str, scorer:
     frames = files.with_content(files.image_files(spark, images, every_core=True).where(name.endswith(".png")))
     named = frames.select("dataset", stem(name, ".png").alias("image_id"), F.lit(model).alias("model"), "content")
     boxes = scoring.detection_rows(scoring.score_contents(named, scorer), [*IMAGE_KEY, "model"]).drop("class_name")
-    return replace_table(boxes.withColumns({corner: F.col(corner).cast("float") for corner in CORNERS}), output)
+    return write_table(boxes.withColumns({corner: F.col(corner).cast("float") for corner in CORNERS}), output)
 
 
 def answer_requests(
@@ -68,8 +68,8 @@ def answer_requests(
     """Answer an `api_requests` table into `{output}/results` (Parquet) and `{output}/log` (JSON lines)."""
     calls = spread(read_table(spark, requests, "api_requests"), "request_id")
     answers = request_ops.answer_requests(calls, files.stored_objects(spark, images), scorer, policy)
-    results = replace_table(answers, paths.join(output, "results"))
-    return Answers(results, replace_table(request_ops.prediction_log(results), paths.join(output, "log"), "json"))
+    results = write_table(answers, paths.join(output, "results"))
+    return Answers(results, write_table(request_ops.prediction_log(results), paths.join(output, "log"), "json"))
 
 
 def format_detections(
@@ -77,6 +77,6 @@ def format_detections(
 ) -> DataFrame:
     """Write one JSON response per model and image of a `candidate_boxes` table, and return the detections in them."""
     responses = suppression.response_documents(read_table(spark, candidates, "candidate_boxes"), rule)
-    records = replace_table(responses, output, "json").select("*", F.posexplode("detections").alias("place", "found"))
+    records = write_table(responses, output, "json").select("*", F.posexplode("detections").alias("place", "found"))
     corners = [f"found.bbox[{index}] AS {corner}" for index, corner in enumerate(CORNERS)]
     return records.selectExpr(*OUTPUT_KEY, "place", "found.class_id", "found.class_name", "found.confidence", *corners)

@@ -14,7 +14,7 @@ from boxframe.operators.ingest import OBJECT_KEY
 from boxframe.scale.tasks import deal_out
 from boxframe.session import checkpoint
 from boxframe.sinks.files import write_files
-from boxframe.sinks.tables import replace_table
+from boxframe.sinks.tables import write_table
 from boxframe.sources import files
 from boxframe.sources.files import Collection
 from boxframe.sources.tables import empty_table, read_table
@@ -61,7 +61,7 @@ def sync_raw_files(
         labels: The source label collection.
         destination: The root of the raw store.
         inventory: A `store_objects` table whose raw objects count as stored too, such as archived ones.
-        report: A folder for the tables `totals`, `unlabeled` and `failures`.
+        report: A folder in which each run leaves the tables `totals`, `unlabeled` and `failures`.
         force: Copy every file, stored or not.
         sample_size: Copy only so many pairs, the first by file name, as a trial.
     """
@@ -85,8 +85,9 @@ def sync_raw_files(
     outcome = plan.join(failures, OBJECT_KEY, "left").withColumn("action", action).drop("write_error")
     result = SyncResult(paths.qualified(spark, destination), outcome, ingest.unlabeled_images(image_sizes, label_sizes))
     if report:
+        folder = paths.new_run_folder(report)
         for name, table in (("totals", result.totals), ("unlabeled", result.unlabeled), ("failures", failures)):
-            replace_table(table, paths.join(report, name))
+            write_table(table, paths.join(folder, name))
     raise_if_any(failures, "files could not be copied; run again to retry them")
     return result
 
@@ -96,9 +97,8 @@ def merge_raw_listing(
 ) -> DataFrame:
     """Write the raw zone's listing as it is after a sync. The table can be the next sync's `inventory`."""
     pairs = ingest.pair_images_labels(files.image_files(spark, images), files.label_files(spark, labels))
-    # The output may be the inventory itself, which is gone once it is being replaced.
-    merged = checkpoint(ingest.merge_raw_listing(pairs, raw_inventory(spark, inventory)))
-    return replace_table(merged.withColumn("zone", F.lit("raw")), output).drop("zone")
+    merged = ingest.merge_raw_listing(pairs, raw_inventory(spark, inventory))
+    return write_table(merged.withColumn("zone", F.lit("raw")), output).drop("zone")
 
 
 def raw_inventory(spark: SparkSession, inventory: str) -> DataFrame:

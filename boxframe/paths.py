@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -11,6 +13,11 @@ def join(folder: str, *names: str) -> str:
     return "/".join([folder.rstrip("/"), *names])
 
 
+def new_run_folder(folder: str) -> str:
+    """A subfolder for one run's output, named so that later runs sort last."""
+    return join(folder, f"run-{datetime.now(UTC):%Y%m%dT%H%M%S.%fZ}")
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The full URI of a path, which means the same place in every task."""
     system, parsed = _resolve(spark, path)

@@ -1 +1 @@
-"""Writers for tables, metrics and individually named files. All of them can safely run again."""
+"""Writers for tables, metrics and individually named files. None of them duplicates rows when run again."""

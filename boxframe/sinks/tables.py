@@ -11,16 +11,27 @@ from boxframe import paths
 from boxframe.scale.joins import without_keys
 from boxframe.session import checkpoint
 
+_TABLE_FILES = ("part-", "_SUCCESS", "_temporary")
 
-def replace_table(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
-    """Write `rows` as the whole table at `path`, and return the table as written.
 
-    Refuses a folder with anything but an earlier table in it, so that a mistyped path can't cost other data.
+def write_table(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
+    """Write `rows` into a new or empty folder, and return the table as written. Nothing is ever overwritten."""
+    spark = rows.sparkSession
+    if paths.names_in(spark, path):
+        raise FileExistsError(f"{path} is not empty; choose a new folder")
+    rows.write.mode("append").format(file_format).save(path)
+    return spark.read.schema(rows.schema).format(file_format).load(path)
+
+
+def replace_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write `rows` in place of an earlier version of the same Parquet table, and return the table as written.
+
+    Refuses a folder with other files, or a table with other columns, so that a mistyped path can't cost other data.
     """
-    if _holds_other_data(rows.sparkSession, path):
-        raise FileExistsError(f"{path} holds something other than a table; choose another path")
-    rows.write.mode("overwrite").format(file_format).save(path)
-    return rows.sparkSession.read.schema(rows.schema).format(file_format).load(path)
+    if _holds_other_data(rows, path):
+        raise FileExistsError(f"{path} holds something other than this table; choose another path")
+    rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def append_new(rows: DataFrame, path: str, keys: Sequence[str]) -> None:
@@ -52,8 +63,9 @@ def register_table(
     return spark.catalog.createTable(name, paths.qualified(spark, path), file_format, schema, **options)
 
 
-def _holds_other_data(spark: SparkSession, path: str) -> bool:
-    table_parts = ("part-", "_SUCCESS", "_temporary")
-    return paths.is_file(spark, path) or any(
-        not name.lstrip(".").startswith(table_parts) for name in paths.names_in(spark, path)
-    )
+def _holds_other_data(rows: DataFrame, path: str) -> bool:
+    spark = rows.sparkSession
+    names = paths.names_in(spark, path)
+    if paths.is_file(spark, path) or not all(name.lstrip(".").startswith(_TABLE_FILES) for name in names):
+        return True
+    return any(name.startswith("part-") for name in names) and spark.read.parquet(path).columns != rows.columns

@@ -45,8 +45,12 @@ class AppendTable:
     file_format: str = "parquet"
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Write a batch's rows, in place of an earlier attempt's, and return them as written."""
-        rows.write.mode("overwrite").format(self.file_format).save(self._folder(batch_id))
+        """Write a batch's rows, unless an earlier attempt got to the end of that, and return them as written."""
+        if self.is_complete(rows.sparkSession, batch_id):
+            # Readers may have seen those rows, so they stay. The stream's state still needs the batch computed.
+            rows.write.mode("append").format("noop").save()
+        else:
+            rows.write.mode("overwrite").format(self.file_format).save(self._folder(batch_id))
         return self.read_batches(rows.sparkSession, [batch_id]).drop(BATCH)
 
     def read(self, spark: SparkSession) -> DataFrame:

@@ -37,10 +37,10 @@ from tests.support import (
 class Feed:
     """A folder into which rows are delivered, one file at a time."""
 
-    def __init__(self, spark, folder, kind):
+    def __init__(self, spark, folder, kind, files_per_batch=None):
         self.folder, self.kind = folder / kind, kind
         self.folder.mkdir()
-        self.stream = stream_table(spark, str(self.folder), kind)
+        self.stream = stream_table(spark, str(self.folder), kind, files_per_batch)
 
     def deliver(self, rows):
         pq.write_table(to_arrow(self.kind, rows), self.folder / f"{len(list(self.folder.iterdir()))}.parquet")
@@ -184,6 +184,17 @@ def test_metric_rollup(spark, sample_dir, output, replay):
     assert_matches_sql(job.series.read(spark), sample_dir, "metric_rollup")
 
 
+def test_a_running_stream_compacts_its_table(spark, sample_dir, tmp_path, output):
+    feed, job = Feed(spark, tmp_path, "metric_points", files_per_batch=1), MetricRollup(output)
+    points = shuffled(sample_dir, "metric_points")
+    for part in range(9):
+        feed.deliver(points[part::9])
+    job.start(feed.stream).awaitTermination()
+    series = job.series.read(spark)
+    assert {file.split("/")[-2] for file in series.inputFiles()} == {"batch_id=7", "batch_id=8"}
+    assert_matches_sql(series, sample_dir, "metric_rollup")
+
+
 def test_threshold_alarm(spark, sample_dir, output, replay):
     job = ThresholdAlarm(output)
     replay(job.start, metric_points=shuffled(sample_dir, "metric_points"))
@@ -222,9 +233,12 @@ def test_an_upsert_table_follows_a_dictionary_through_its_compactions(spark, out
     assert len({file.rpartition("/")[0] for file in table.changes(spark).inputFiles()}) == 2
 
 
-def test_an_unfinished_batch_is_invisible(spark, tmp_path):
+def test_an_unfinished_batch_is_invisible_and_only_it_is_written_again(spark, tmp_path):
     table = AppendTable(str(tmp_path), "id bigint")
     table.append(spark.range(2), 0)
     unmarked = spark.range(5, 9).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
     unmarked.parquet(f"{tmp_path}/batch_id=1")
     assert values(table.read(spark), "id") == [(0,), (1,)]
+    for batch_id in range(2):
+        table.append(spark.range(7, 8), batch_id)
+    assert values(table.read(spark), "id") == [(0,), (1,), (7,)]
