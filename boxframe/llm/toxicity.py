@@ -201,7 +201,7 @@ def _select_terms(labelled: DataFrame, total: int, toxic: float, limit: int) ->
         + surprise(total - n - toxic + hits, (total - n) * (1 - rate))
     )
     counts = partial_counts.groupBy("term").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
-    tested = checkpoint(counts.where((hits > 1.5) & (hits > n * rate)).select("term", F.round(statistic, 6).alias("g")))
+    tested = checkpoint(counts.where(n > 1.5).select("term", F.when(hits > n * rate, F.round(statistic, 6)).alias("g")))
     significant = tested.where(F.col("g") > 2 * math.log(tested.count() + 1))
     chosen = significant.orderBy(F.desc("g"), "term").limit(limit).collect()
     return pa.array(sorted(row.term for row in chosen), pa.string())
