@@ -23,6 +23,7 @@ from boxframe.jobs import (
     sync,
     training,
 )
+from boxframe.jobs.deployment import Endpoint
 from boxframe.jobs.errors import PartialFailure
 from boxframe.operators.requests import RequestPolicy
 from boxframe.operators.scoring import Scorer
@@ -67,7 +68,8 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many result rows to print")
 
     export_options = {"sample_size": int, "train_fraction": float, "seed": int, "classes": list, "strict": bool}
-    training_options = {"epochs": int, "image_size": int, "batch_size": int}
+    training_options = {"epochs": int, "image_size": int, "learning_rate": float}
+    upload_options = {"uploaded_labels": str, "uploaded_images": str}
     policy_options = {"allowed_buckets": list, "default_threshold": float, "max_image_bytes": int}
     add("sync", _sync, "images labels destination", inventory=str, report=str, force=bool, sample_size=int)
     add("catalog", curation.catalog_raw_labels, "labels location", table=str)
@@ -75,14 +77,15 @@ def _parser() -> argparse.ArgumentParser:
     add("export", export.export_training_set, "curated images output", **export_options)
     add("audit", export.audit_training_set, "exports", metrics=str, strict=bool)
     add("prepare", preparation.raw_to_training_set, "images labels store", sample_size=int, export_name=str)
-    add("train", _train, "exports archive", **training_options)
-    add("retrain", _retrain, "signals images labels store", deploy=bool, **training_options)
+    add("train", _train, "exports archive", base_model=str, **training_options)
+    add("retrain", _retrain, "signals images labels store", deploy=bool, **upload_options, **training_options)
     add("publish", publishing.publish_run_results, "events registry archives output", notices=str)
+    add("deploy", _deploy, "events registry archives endpoint", weights=str)
     add("detect", _detect, "model images output", decoder=str)
     add("score", _score, "model images output", decoder=str)
     add("answer", _answer, "model requests images output", decoder=str, **policy_options)
     add("format", scoring.format_detections, "candidates output")
-    add("evaluate", evaluation.evaluate_detector, "candidates curated output", val_only=bool)
+    add("evaluate", evaluation.evaluate_detector, "candidates curated output", val_only=str)
     add("rollup", monitoring.metric_rollup, "points series")
     add("alarm", monitoring.threshold_alarm, "points notices", threshold=float)
     add("query", _query, "name data_dir", output=str)
@@ -97,17 +100,35 @@ def _sync(spark: SparkSession, **arguments: object) -> DataFrame:
     return result.totals
 
 
-def _train(spark: SparkSession, exports: str, archive: str, **options: int) -> DataFrame:
+def _train(
+    spark: SparkSession, exports: str, archive: str, base_model: str | None = None, **options: float
+) -> DataFrame:
     """Train the built-in detector on the audited exports, and package it as a tar.gz archive."""
-    return training.train_detector(spark, exports, archive, TrainingOptions(**options))
+    return training.train_detector(spark, exports, archive, TrainingOptions(**options), base_model)
 
 
 def _retrain(
-    spark: SparkSession, signals: str, images: str, labels: str, store: str, deploy: bool = False, **options: int
+    spark: SparkSession,
+    signals: str,
+    images: str,
+    labels: str,
+    store: str,
+    deploy: bool = False,
+    uploaded_labels: str | None = None,
+    uploaded_images: str | None = None,
+    **options: float,
 ) -> DataFrame:
     """Answer the open signals in a retraining trigger's table of requests."""
     requests, chosen = spark.read.parquet(signals), TrainingOptions(**options)
-    return retraining.retrain_and_deploy(spark, requests, images, labels, store, deploy=deploy, options=chosen)
+    uploads = retraining.Uploads(uploaded_labels, uploaded_images) if uploaded_labels else None
+    return retraining.retrain_and_deploy(
+        spark, requests, images, labels, store, uploads=uploads, deploy=deploy, options=chosen
+    )
+
+
+def _deploy(spark: SparkSession, endpoint: str, **arguments: str) -> DataFrame:
+    """Deploy each finished run that has weights to an endpoint's folder, where running streams find it."""
+    return Endpoint(spark, endpoint).deploy_runs(**arguments)
 
 
 def _detect(spark: SparkSession, model: str, images: str, output: str, decoder: str | None = None) -> DataFrame:

@@ -2,22 +2,58 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import json
+import re
+import uuid
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Spark stops parsing after the first complete value, so it would accept `{} trailing junk`. A document is
-# therefore parsed as the first element of an array, and is whole only if this marker comes second.
-_END_MARKER = "end-of-document-7c1e4b"
+from boxframe.session import prepare
+
+# Spark's parser refuses very long strings, names and numbers, and deep nesting. No shorter text can meet a limit.
+_LEAST_REFUSED = 1_000
+# What `_within_limits` reduces a document to. No field that the library reads lies deeper.
+_MAX_STRING, _MAX_NUMBER, _MAX_DEPTH = 40_000, 500, 64
+
+_TOKEN = re.compile(r'"(?:[^"\\]++|\\.)*+"?|-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?|.', re.DOTALL | re.ASCII)
+
+
+def with_document(rows: DataFrame, name: str, text: Column) -> DataFrame:
+    """Add the column `name`: the JSON `text`, parsed for the other functions of this module.
+
+    Spark parses every text. Only those that it refuses, and that are long enough to have met one of its limits, go to
+    Python, to be brought within these limits and parsed again.
+    """
+    prepare(rows.sparkSession)
+    # Spark stops parsing after the first complete value, so it would accept `{} trailing junk`. A text is therefore
+    # parsed as the first element of an array, and is whole only if a marker that no client can know comes second.
+    marker = uuid.uuid4().hex
+    reduced_type = pa.struct({"text": pa.string(), "strings": pa.map_(pa.string(), pa.string())})
 
+    def parse(source: Column) -> Column:
+        return F.try_parse_json(F.concat(F.lit("["), source, F.lit(f',"{marker}"]')))
 
-def parse_document(text: Column) -> Column:
-    """Parse JSON text for the other functions of this module. Select the result once, then reuse it."""
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARKER}"]')))
+    @F.arrow_udf("text string, strings map<string, string>")
+    def within_limits(texts: pa.Array) -> pa.Array:
+        return pa.array([each and _within_limits(each, marker) for each in texts.to_pylist()], reduced_type)
+
+    parsed = F.col(name)
+    refused = F.when(parsed.isNull() & (F.octet_length(text) > _LEAST_REFUSED), F.make_valid_utf8(text))
+    is_whole = F.try_variant_get(parsed, "$[1]", "string").eqNullSafe(marker)
+    return (
+        rows.withColumn(name, parse(text))
+        .withColumn("_reduced", within_limits.asNondeterministic()(refused))
+        .withColumn(name, F.coalesce(parsed, parse(F.col("_reduced.text"))))
+        .withColumn(name, F.struct(parsed.alias("parsed"), is_whole.alias("is_whole"), "_reduced.strings"))
+        .drop("_reduced")
+    )
 
 
 def is_well_formed(document: Column) -> Column:
     """Whether the text was exactly one JSON value; false for null text."""
-    return F.try_variant_get(document, "$[1]", "string").eqNullSafe(_END_MARKER)
+    return document["is_whole"]
 
 
 def is_object(document: Column) -> Column:
@@ -27,9 +63,37 @@ def is_object(document: Column) -> Column:
 
 def field(document: Column, path: str, data_type: str) -> Column:
     """The value at a dotted path ("" is the root) as `data_type`; null if absent or of another shape."""
-    return F.try_variant_get(document, f"$[0].{path}" if path else "$[0]", data_type)
+    return F.try_variant_get(document["parsed"], f"$[0].{path}" if path else "$[0]", data_type)
 
 
 def string_field(document: Column, path: str) -> Column:
-    """The value at a dotted path if it is a JSON string, else null. Only strings can be read as bytes."""
-    return field(document, path, "binary").cast("string")
+    """The value at a dotted path if it is a JSON string of any length, else null. Only strings can be read as bytes."""
+    value, set_aside = field(document, path, "binary").cast("string"), document["strings"]
+    return F.when(set_aside.isNull(), value).otherwise(F.coalesce(F.try_element_at(set_aside, value), value))
+
+
+def _within_limits(text: str, marker: str) -> dict | None:
+    """The text with long strings set aside, long numbers rounded and deep containers emptied; None if malformed."""
+
+    def reject(constant: str) -> None:
+        raise ValueError(f"{constant} is not JSON")
+
+    strings, open_containers = {}, [[]]
+    try:
+        for token in (match[0] for match in _TOKEN.finditer(text)):
+            if token in ("[", "{"):
+                open_containers.append([])
+            elif token in ("]", "}") and len(open_containers) > 1:
+                token = "".join(open_containers.pop()) + token
+                if len(open_containers) > _MAX_DEPTH:
+                    json.loads(token, parse_constant=reject)
+                    token = token[0] + token[-1]
+            elif token[0] == '"' and len(token) > _MAX_STRING:
+                key = f"{marker}:{len(strings)}"
+                strings[key], token = json.loads(token).encode(errors="replace"), f'"{key}"'
+            elif token[0] != '"' and len(token) > _MAX_NUMBER:
+                token = f" {float(token)!r} ".replace("inf", "1e999")
+            open_containers[-1].append(token)
+    except ValueError:
+        return None
+    return {"text": "".join(open_containers[0]), "strings": strings} if len(open_containers) == 1 else None

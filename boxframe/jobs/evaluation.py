@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxframe.operators import splits
+from boxframe.jobs.export import exported_files, exported_objects
 from boxframe.operators.evaluation import Evaluation
 from boxframe.operators.labels import IMAGE_KEY
 from boxframe.operators.matching import truth_boxes
@@ -14,6 +14,7 @@ from boxframe.operators.suppression import DEFAULT_SUPPRESSION, Suppression
 from boxframe.scale.joins import broadcast_if_small
 from boxframe.session import checkpoint
 from boxframe.sinks.tables import write_table
+from boxframe.sources.files import Collection
 from boxframe.sources.tables import read_curated, read_table
 
 
@@ -23,19 +24,19 @@ def evaluate_detector(
     curated: str | DataFrame,
     output: str,
     *,
-    val_only: bool = False,
+    val_only: Collection | None = None,
     rule: Suppression = DEFAULT_SUPPRESSION,
 ) -> DataFrame:
     """Score each model of a `candidate_boxes` table on each dataset of the curated table.
 
     `output` gets text in which each model and dataset is followed by its four scores as name=value lines.
-    `val_only` limits both sides to the images that the default split holds out from training.
+    `val_only` names the exports that a model was trained on, and limits both sides to the images they hold out.
     """
     boxes, annotations = read_table(spark, candidates, "candidate_boxes"), read_curated(spark, curated)
     truth, models = checkpoint(truth_boxes(annotations)), boxes.select("model")
-    if val_only:
-        split = splits.train_val_split(splits.distinct_images(annotations))
-        held_out = broadcast_if_small(split.where("split = 'val'").select(*IMAGE_KEY))
+    if val_only is not None:
+        exported = exported_files(exported_objects(spark, val_only), "images", "png")
+        held_out = broadcast_if_small(exported.where("split = 'val'").select(*IMAGE_KEY))
         boxes, truth = (side.join(held_out, IMAGE_KEY, "left_semi") for side in (boxes, truth))
     scores = checkpoint(Evaluation(boxes, truth, rule, models=models).scores())
     report = F.format_string("model=%s\ndataset=%s\n%s", "model", "dataset", score_report())

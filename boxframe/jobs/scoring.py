@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from boxframe import paths
 from boxframe.functions.text import stem
+from boxframe.jobs.errors import raise_if_any
 from boxframe.operators import requests as request_ops
 from boxframe.operators import scoring, suppression
 from boxframe.operators.labels import CORNERS, IMAGE_KEY
@@ -53,12 +54,17 @@ def score_datasets(spark: SparkSession, images: Collection, output: str, scorer:
     """Run a detector over the datasets' own .png images, and write what it finds as a `candidate_boxes` table.
 
     That table is the input of `evaluate_detector`, so any model can be judged against the annotations. An image that
-    can't be scored has no rows, and its objects count as missed.
+    can't be scored has no rows there, so its objects count as missed; the table `{output}-rejected` names it with the
+    reason. If there are images and none could be scored, `PartialFailure` is raised and `output` isn't written.
     """
     name = F.col("file_name")
     frames = files.with_content(files.image_files(spark, images, every_core=True).where(name.endswith(".png")))
     named = frames.select("dataset", stem(name, ".png").alias("image_id"), F.lit(model).alias("model"), "content")
-    boxes = scoring.detection_rows(scoring.score_contents(named, scorer), [*IMAGE_KEY, "model"]).drop("class_name")
+    scored = checkpoint(scoring.score_contents(named, scorer))
+    rejected = write_table(scored.where("error IS NOT NULL").drop("detections"), f"{output.rstrip('/')}-rejected")
+    if scored.where("error IS NULL").isEmpty():
+        raise_if_any(rejected, "images were rejected, and none was scored")
+    boxes = scoring.detection_rows(scored, [*IMAGE_KEY, "model"]).drop("class_name")
     return write_table(boxes.withColumns({corner: F.col(corner).cast("float") for corner in CORNERS}), output)
 
 

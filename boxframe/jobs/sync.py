@@ -12,6 +12,7 @@ from boxframe.jobs.errors import raise_if_any
 from boxframe.operators import ingest
 from boxframe.operators.ingest import OBJECT_KEY
 from boxframe.scale.tasks import deal_out
+from boxframe.scale.volume import Measured, measure
 from boxframe.session import checkpoint
 from boxframe.sinks.files import write_files
 from boxframe.sinks.tables import write_table
@@ -27,6 +28,7 @@ class SyncResult:
     destination: str
     files: DataFrame
     unlabeled: DataFrame
+    file_tasks: int
 
     @property
     def totals(self) -> DataFrame:
@@ -37,7 +39,7 @@ class SyncResult:
         """The paired "image" or "label" files in the destination, as a collection that needs no listing."""
         paired = self.files.where(F.col("kind") == kind)
         located = paired.select("dataset", "file_name", "size", files.location(self.destination, _object_path()))
-        return deal_out(located, "location")
+        return deal_out(located, "location", tasks=self.file_tasks)
 
 
 def sync_raw_files(
@@ -73,17 +75,21 @@ def sync_raw_files(
     pairs = ingest.pair_images_labels(image_sizes, label_sizes)
     if sample_size is not None:
         pairs = ingest.first_n_pairs(pairs, sample_size)
-    plan = checkpoint(ingest.sync_plan(pairs, _stored_objects(spark, destination, inventory), force))
-
+    paired = measure(ingest.paired_files(pairs))
     everything = force or (inventory is None and not paths.exists(spark, destination))
+    plan = paired.rows.withColumn("action", F.lit("copied"))
+    if not everything:
+        plan = checkpoint(ingest.with_action(paired.rows, _stored_objects(spark, paired, destination, inventory)))
+
     new_images = _pending(image_files, plan, "image", everything)
     new_labels = _pending(label_files, plan, "label", everything)
-    written = write_files(new_images.unionByName(new_labels, allowMissingColumns=True), destination)
+    written = write_files(new_images.unionByName(new_labels, allowMissingColumns=True), destination, digest=False)
     failures = written.where("write_error IS NOT NULL").select(*OBJECT_KEY, "write_error")
 
     action = F.expr("if(write_error IS NULL, action, 'failed')")
     outcome = plan.join(failures, OBJECT_KEY, "left").withColumn("action", action).drop("write_error")
-    result = SyncResult(paths.qualified(spark, destination), outcome, ingest.unlabeled_images(image_sizes, label_sizes))
+    unlabeled = ingest.unlabeled_images(image_sizes, label_sizes)
+    result = SyncResult(paths.qualified(spark, destination), outcome, unlabeled, paired.file_tasks)
     if report:
         folder = paths.new_run_folder(report)
         for name, table in (("totals", result.totals), ("unlabeled", result.unlabeled), ("failures", failures)):
@@ -106,12 +112,16 @@ def raw_inventory(spark: SparkSession, inventory: str) -> DataFrame:
     return read_table(spark, inventory, "store_objects").where("zone = 'raw'")
 
 
-def _stored_objects(spark: SparkSession, destination: str, inventory: str | None) -> DataFrame:
-    """What the raw store holds. The files themselves outrank an inventory, which may be out of date."""
+def _stored_objects(spark: SparkSession, paired: Measured, destination: str, inventory: str | None) -> DataFrame:
+    """Which of the paired files the raw store holds. They are looked up by name, which unlike a listing spreads evenly.
+
+    The files themselves outrank an inventory, which may be out of date.
+    """
     present = empty_table(spark, "dataset string, object_key string, size bigint")
     if paths.exists(spark, destination):
-        listing = files.list_folders(spark, paths.join(destination, files.DATASET_PLACEHOLDER), missing_ok=True)
-        present = listing.selectExpr("dataset", "file_name AS object_key", "size")
+        names = paired.rows.select(*OBJECT_KEY, _object_path().alias("file_path"))
+        found = files.existing_files(deal_out(names, "file_path", tasks=paired.file_tasks), destination)
+        present = found.select(*present.columns)
     if inventory is None:
         return present
     listed = raw_inventory(spark, inventory).select(*present.columns)

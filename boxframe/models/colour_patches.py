@@ -29,3 +29,14 @@ def detect_colour_patches(pixels: np.ndarray) -> np.ndarray:
 def load_colour_patch_detector() -> Callable[[np.ndarray], np.ndarray]:
     """The loader to give to a `Scorer`."""
     return detect_colour_patches
+
+
+def build_shifted_detector(weights: bytes) -> Callable[[np.ndarray], np.ndarray]:
+    """A stand-in for a deployed model. The weights' length rotates its classes, so answers show which one served."""
+
+    def detect(pixels: np.ndarray) -> np.ndarray:
+        found = detect_colour_patches(pixels)
+        found[:, 0] = (found[:, 0] + len(weights)) % (255 // _RED_STEP + 1)
+        return found
+
+    return detect

@@ -46,15 +46,23 @@ def sync_plan(pairs: DataFrame, stored: DataFrame, force: bool = False) -> DataF
 
     Only sizes are compared, so planning reads no stored object. `force` copies every file.
     """
-    files = pairs.selectExpr(
+    files = paired_files(pairs)
+    return files.withColumn("action", F.lit("copied")) if force else with_action(files, stored)
+
+
+def paired_files(pairs: DataFrame) -> DataFrame:
+    """Both files of every pair, each with its `kind` and its `object_key` in the raw store."""
+    return pairs.selectExpr(
         "dataset",
         """stack(2,
             'image', stem || '.png', 'images/' || stem || '.png', image_size,
             'label', stem || '.txt', 'labels/' || stem || '.txt', label_size
         ) AS (kind, file_name, object_key, size)""",
     )
-    if force:
-        return files.withColumn("action", F.lit("copied"))
+
+
+def with_action(files: DataFrame, stored: DataFrame) -> DataFrame:
+    """Mark each of the `paired_files` as "skipped" if it is stored with the same size, and else as "copied"."""
     compared = files.join(stored.selectExpr(*OBJECT_KEY, "size AS stored_size"), OBJECT_KEY, "left")
     return compared.selectExpr(*files.columns, "if(size = stored_size, 'skipped', 'copied') AS action")
 

@@ -159,6 +159,11 @@ def raw_tokens(lines: DataFrame) -> DataFrame:
     )
 
 
+def column_name(position: int) -> str:
+    """The name that `infer_columns` gives a token position."""
+    return ("class_name", *NUMBER_FIELDS)[position] if position <= len(NUMBER_FIELDS) else f"extra_{position}"
+
+
 def infer_columns(tokens: DataFrame) -> DataFrame:
     """Describe each token position of the raw labels, with the narrowest type that fits all its values."""
     token = F.col("token")

@@ -8,6 +8,7 @@ bucket and key of a stored object. A rejected request stays a row, with a status
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -86,9 +87,9 @@ def resolve_image_refs(requests: DataFrame, objects: DataFrame, policy: RequestP
 
 def validate_requests(requests: DataFrame, objects: DataFrame, policy: RequestPolicy = DEFAULT_POLICY) -> DataFrame:
     """Each prediction request's `ts`, `api_key`, `status` and first `error`, without decoding any image."""
-    checked = _checked_payloads(requests, policy).drop("image_base64").dropDuplicates(["request_id"])
-    sizes = objects.where(policy.allows_bucket()).selectExpr(*OBJECT_KEY, "size AS stored_bytes")
-    located = checked.join(sizes, OBJECT_KEY, "left")
+    checked = checkpoint(_checked_payloads(requests, policy).drop("image_base64").dropDuplicates(["request_id"]))
+    sizes = _requested_objects(objects, checked.where("rejection IS NULL"), policy).select(*OBJECT_KEY, "stored_bytes")
+    located = look_up(checked, sizes, OBJECT_KEY, "request_id")
     validated = _with_status(located, policy, succeeded=F.col("image_bytes").isNotNull())
     return validated.select("request_id", "ts", "api_key", "status", "error")
 
@@ -101,16 +102,35 @@ def answer_requests(
     Inline images are scored where they are read. A stored image is fetched and scored once, however many valid
     requests name it, and each request then applies its own threshold to the result.
     """
-    payloads = _checked_payloads(requests, policy).selectExpr(
-        *PARSED_COLUMNS, "ts", "rejection", "unbase64(if(rejection IS NULL, image_base64, NULL)) AS content"
-    )
-    calls = checkpoint(scoring.score_contents(payloads, scorer).drop("error").dropDuplicates(["request_id"]))
+    calls = score_inline(requests, scorer, policy).dropDuplicates(["request_id"])
+    return finish_answers(calls, objects, scorer, policy)
+
+
+def score_inline(
+    requests: DataFrame, scorer: scoring.Scorer, policy: RequestPolicy, carry: Sequence[str] = ()
+) -> DataFrame:
+    """The first half of an answer, without a shuffle: each delivery's body is reduced to its fields and detections.
+
+    `carry` names further columns to keep. With `scoring.WEIGHTS` among them, each request gets the model it names.
+    """
+    content = "unbase64(if(rejection IS NULL, image_base64, NULL)) AS content"
+    kept = *PARSED_COLUMNS, *carry, "ts", "rejection", content
+    return scoring.score_contents(_checked_payloads(requests, policy, carry).selectExpr(*kept), scorer).drop("error")
+
 
-    stored = _score_stored(objects, calls.where("rejection IS NULL"), scorer, policy)
-    located = look_up(calls, stored, OBJECT_KEY, "request_id").withColumns(
+def finish_answers(
+    calls: DataFrame, objects: DataFrame, scorer: scoring.Scorer, policy: RequestPolicy, carry: Sequence[str] = ()
+) -> DataFrame:
+    """The second half, for distinct rows of `score_inline`: score the stored images, and settle status and summary."""
+    # A request without a model must still find its object's size, so its null can't stay one in the join.
+    model = [name for name in carry if name == scoring.WEIGHTS]
+    calls, keys = checkpoint(calls).fillna("", model), [*OBJECT_KEY, *model]
+    stored = _score_stored(objects, calls.where("rejection IS NULL"), keys, scorer, policy)
+    located = look_up(calls, stored, keys, "request_id").withColumns(
         {
             "content_type": scoring.image_type(F.coalesce("content_type", "stored_type")),
             "detections": F.coalesce("detections", "stored_detections"),
+            **{name: F.nullif(name, F.lit("")) for name in model},
         }
     )
     scored = F.col("detections").isNotNull() & scoring.is_decodable(F.col("content_type"))
@@ -118,7 +138,7 @@ def answer_requests(
     answers = _with_status(located, policy, succeeded=scored).withColumn(
         "detections", scoring.response_records(kept, scorer.classes)
     )
-    request_facts = ("request_id", "ts", "source", "content_type", "image_bytes")
+    request_facts = ("request_id", "ts", "source", "content_type", "image_bytes", *carry)
     return with_summary(answers).select(*request_facts, "status", "error", "n_detections", "detections", "summary")
 
 
@@ -136,17 +156,16 @@ def prediction_log(answers: DataFrame) -> DataFrame:
     )
 
 
-def _payloads(requests: DataFrame, policy: RequestPolicy) -> DataFrame:
+def _payloads(requests: DataFrame, policy: RequestPolicy, carry: Sequence[str] = ()) -> DataFrame:
     """Every delivery of a prediction request, with the fields of whichever payload form it has."""
     header = "try_element_at(filter(map_entries(headers), header -> lower(header.key) = 'content-type'), -1).value"
     calls = (
         prediction_calls(requests)
         .withColumn("header", F.expr(header))
         .withColumn("is_binary", F.expr("coalesce(is_base64 AND startswith(header, 'image/'), false)"))
-        .withColumn("json", documents.parse_document(F.expr("if(is_binary, NULL, body)")))
     )
     json = F.col("json")
-    fields = calls.select(
+    fields = documents.with_document(calls, "json", F.expr("if(is_binary, NULL, body)")).select(
         "*",
         documents.is_well_formed(json).alias("is_json"),
         documents.is_object(json).alias("is_object"),
@@ -163,6 +182,7 @@ def _payloads(requests: DataFrame, policy: RequestPolicy) -> DataFrame:
         "request_id",
         "ts",
         "api_key",
+        *carry,
         "source",
         "is_binary OR is_json AS well_formed",
         "is_binary OR is_object AS has_fields",
@@ -191,7 +211,7 @@ def _threshold(json: Column, default: float) -> Column:
     )
 
 
-def _checked_payloads(requests: DataFrame, policy: RequestPolicy) -> DataFrame:
+def _checked_payloads(requests: DataFrame, policy: RequestPolicy, carry: Sequence[str] = ()) -> DataFrame:
     """Payloads with the first `rejection` that can be told without looking at a stored object."""
     is_stored = F.col("source") == STORED_OBJECT
     rejection = (
@@ -204,7 +224,7 @@ def _checked_payloads(requests: DataFrame, policy: RequestPolicy) -> DataFrame:
         .when(~is_stored & F.col("image_bytes").isNull(), INVALID_BASE64)
         .otherwise(_too_large(policy))
     )
-    return _payloads(requests, policy).withColumn("rejection", rejection)
+    return _payloads(requests, policy, carry).withColumn("rejection", rejection)
 
 
 def _too_large(policy: RequestPolicy) -> Column:
@@ -223,14 +243,19 @@ def _with_status(located: DataFrame, policy: RequestPolicy, succeeded: Column) -
     )
 
 
-def _requested_objects(objects: DataFrame, requests: DataFrame, policy: RequestPolicy) -> DataFrame:
-    requested = pick_files(objects.where(policy.allows_bucket()), requests.select(*OBJECT_KEY).distinct(), OBJECT_KEY)
+def _requested_objects(
+    objects: DataFrame, requests: DataFrame, policy: RequestPolicy, keys: Sequence[str] = OBJECT_KEY
+) -> DataFrame:
+    wanted = requests.where("bucket IS NOT NULL").select(*keys).distinct()
+    requested = pick_files(objects.where(policy.allows_bucket()), wanted, OBJECT_KEY)
     facts = requested.withColumnsRenamed({"content_type": "stored_type", "size": "stored_bytes"})
-    return facts.select(*OBJECT_KEY, "stored_type", "stored_bytes", bytes_column(objects))
+    return facts.select(*keys, "stored_type", "stored_bytes", bytes_column(objects))
 
 
-def _score_stored(objects: DataFrame, requests: DataFrame, scorer: scoring.Scorer, policy: RequestPolicy) -> DataFrame:
+def _score_stored(
+    objects: DataFrame, requests: DataFrame, keys: Sequence[str], scorer: scoring.Scorer, policy: RequestPolicy
+) -> DataFrame:
     """The requested objects with their `stored_detections`. One above the size limit isn't even read."""
-    requested = _requested_objects(objects, requests, policy)
+    requested = _requested_objects(objects, requests, policy, keys)
     fetched = with_content(requested, only_if=F.col("stored_bytes") <= policy.max_image_bytes)
     return scoring.score_contents(fetched, scorer).withColumnRenamed("detections", "stored_detections").drop("error")

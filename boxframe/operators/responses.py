@@ -170,7 +170,7 @@ def _with_elements(responses: DataFrame, fields: str) -> DataFrame:
     json, list_type = F.col("_json"), f"array<struct<{fields}>>"
     first_list = F.coalesce(*[documents.field(json, path, list_type) for path in ("", "detections", "predictions")])
     elements = F.coalesce(F.when(documents.is_well_formed(json), first_list), F.array())
-    return responses.withColumn("_json", documents.parse_document(F.col("response"))).withColumn("elements", elements)
+    return documents.with_document(responses, "_json", F.col("response")).withColumn("elements", elements)
 
 
 def _elements(responses: DataFrame, fields: str) -> DataFrame:

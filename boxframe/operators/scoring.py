@@ -9,17 +9,18 @@ import functools
 import hashlib
 import logging
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Hashable, Iterable
 from dataclasses import dataclass, field
+from typing import TypeVar
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boxframe.functions.classes import CLASS_NAMES, decode_class
-from boxframe.models.png import decode_png
+from boxframe.models.png import decode_strips
 from boxframe.operators.labels import CORNERS
-from boxframe.scale.tasks import map_files
+from boxframe.scale.tasks import map_file_batches, map_files
 
 logger = logging.getLogger(__name__)
 
@@ -27,12 +28,19 @@ DEFAULT_IMAGE_TYPE = "image/png"
 MIN_CONFIDENCE = 0.25
 DETECTIONS_TYPE = "array<struct<class_id: int, confidence: double, x1: double, y1: double, x2: double, y2: double>>"
 
+# Rows with this column are each scored by the model that it names.
+WEIGHTS = "weights_md5"
+
 _REMEMBERED_IMAGES = 1_024
+_LOADED_MODELS = 4
+
+Result = TypeVar("Result")
 
 # From a file's bytes to a height x width x 3 array of RGB bytes. It raises an exception if it can't read them.
 Decoder = Callable[[bytes], np.ndarray]
 
-# From such an array to one row per object: class id, confidence, x1, y1, x2, y2.
+# From such an array to one row per object: class id, confidence, x1, y1, x2, y2. A detector that also has a method
+# `predict_batch`, from a list of images to a list of such results, is given several images at a time.
 Detector = Callable[[np.ndarray], np.ndarray]
 
 
@@ -41,18 +49,21 @@ class Scorer:
     """A detector and how to use it.
 
     Attributes:
-        load_model: Builds the detector. Each Python worker calls it once; if it raises, the job fails.
+        load_model: Builds the detector. Each Python worker calls it once; if it raises, the job fails. Where the
+            rows name their `WEIGHTS`, it gets that name as its argument.
         decoder: Reads the images that the built-in PNG decoder can't, such as JPEG.
         min_confidence: Detections below it are dropped, whatever threshold a request asks for.
         classes: The names of the detector's class ids.
+        batch_bytes: A batch of images ends once their pixels reach this size.
+        identity: Survives pickling, so a worker recognizes the scorer in later tasks and keeps its loaded model.
     """
 
-    load_model: Callable[[], Detector] = field(compare=False)
+    load_model: Callable[..., Detector] = field(compare=False)
     decoder: Decoder | None = field(default=None, compare=False)
     min_confidence: float = MIN_CONFIDENCE
     classes: tuple[str, ...] = field(default=CLASS_NAMES, compare=False)
-    # Survives pickling, so a worker recognizes the scorer in later tasks and keeps its loaded model.
-    identity: uuid.UUID = field(default_factory=uuid.uuid4, init=False, repr=False)
+    batch_bytes: int = field(default=32 << 20, compare=False)
+    identity: Hashable = field(default_factory=uuid.uuid4, repr=False)
 
 
 def image_type(content_type: Column | str) -> Column:
@@ -71,13 +82,17 @@ def decode_images(images: DataFrame, decoder: Decoder | None = None, keep_pixels
     The errors are "unsupported_type" and "unreadable". `keep_pixels` adds the RGB bytes, row by row, as `rgb`.
     """
 
+    def digest(strips: Iterable[np.ndarray]) -> dict:
+        md5, height, kept = hashlib.md5(usedforsecurity=False), 0, []
+        for strip in map(np.ascontiguousarray, strips):
+            md5.update(strip)
+            height += len(strip)
+            if keep_pixels:
+                kept.append(strip)
+        return {"img_w": strip.shape[1], "img_h": height, "rgb_md5": md5.hexdigest(), "rgb": b"".join(kept)}
+
     def describe(content: bytes | None) -> dict:
-        pixels = _decode(content, decoder)
-        if pixels is None:
-            return {"error": "unreadable"}
-        (height, width, _), rgb = pixels.shape, pixels.tobytes()
-        digest = hashlib.md5(rgb, usedforsecurity=False).hexdigest()
-        return {"img_w": width, "img_h": height, "rgb_md5": digest, "rgb": rgb if keep_pixels else None}
+        return _decode(content, decoder, digest) or {"error": "unreadable"}
 
     fields = "img_w int, img_h int, rgb_md5 string, error string" + (", rgb binary" if keep_pixels else "")
     return _if_supported(images, lambda supported: map_files(supported, ["content"], fields, describe))
@@ -86,20 +101,25 @@ def decode_images(images: DataFrame, decoder: Decoder | None = None, keep_pixels
 def score_contents(images: DataFrame, scorer: Scorer) -> DataFrame:
     """Replace `content` by its `detections`, most confident first, or by an `error`.
 
-    The errors are "unreadable", which includes null content, and "model_failed". A task remembers its recent
-    results, so an image that clients send over and over doesn't keep the model busy.
+    The errors are "unreadable", which includes null content, "model_failed", and "no_model" without `WEIGHTS`.
+    A task remembers its recent results, so an image that clients send over and over doesn't keep the model busy.
     """
-    recent: dict[bytes | None, dict] = {}
+    recent: dict[tuple, dict] = {}
 
-    def score(content: bytes | None) -> dict:
-        digest = content and hashlib.blake2b(content).digest()
-        if digest not in recent:
-            if len(recent) == _REMEMBERED_IMAGES:
-                recent.clear()
-            recent[digest] = _score(content, scorer)
-        return recent[digest]
+    def score(contents: list[bytes | None], models: list[list]) -> list[dict]:
+        if len(recent) >= _REMEMBERED_IMAGES:
+            recent.clear()
+        digests = [content and hashlib.blake2b(content).digest() for content in contents]
+        keys, pending = list(zip(map(tuple, models), digests)), {}
+        for key, content in zip(keys, contents):
+            if key not in recent:
+                pending.setdefault(key[0], {})[key] = content
+        for arguments, waiting in pending.items():
+            recent.update(_score(waiting, scorer, arguments))
+        return [recent[key] for key in keys]
 
-    return map_files(images, ["content"], f"detections {DETECTIONS_TYPE}, error string", score)
+    named = images.withColumn("_model", F.array(*{WEIGHTS} & set(images.columns)).cast("array<string>"))
+    return map_file_batches(named, ["content", "_model"], f"detections {DETECTIONS_TYPE}, error string", score)
 
 
 def detect_objects(images: DataFrame, scorer: Scorer) -> DataFrame:
@@ -139,31 +159,63 @@ def _if_supported(images: DataFrame, step: Callable[[DataFrame], DataFrame]) ->
     return done.withColumn("error", F.when(supported, F.col("error")).otherwise("unsupported_type"))
 
 
-def _score(content: bytes | None, scorer: Scorer) -> dict:
-    model = _load_once(scorer)
-    pixels = _decode(content, scorer.decoder)
-    if pixels is None:
-        return {"error": "unreadable"}
+def _score(contents: dict[tuple, bytes | None], scorer: Scorer, arguments: tuple) -> dict[tuple, dict]:
+    """Decode the images of one model, and run it on them in batches of bounded size."""
+    if not all(arguments):
+        return dict.fromkeys(contents, {"error": "no_model"})
+    model, results = _load_once(scorer, *arguments), dict.fromkeys(contents, {"error": "unreadable"})
+    limit = scorer.batch_bytes if hasattr(model, "predict_batch") else 0
+    batch, held = {}, 0
+    for key, content in contents.items():
+        pixels = _decode(content, scorer.decoder, _joined)
+        if pixels is not None:
+            batch[key], held = pixels, held + pixels.nbytes
+        if batch and (held >= limit or key == next(reversed(contents))):
+            results.update(zip(batch, _predict(model, list(batch.values()), scorer.min_confidence)))
+            batch, held = {}, 0
+    return results
+
+
+def _predict(model: Detector, images: list[np.ndarray], min_confidence: float) -> list[dict]:
+    """If the model fails on a batch, its images are tried one by one, so that only the culprit is lost."""
+
+    def kept(found: np.ndarray) -> dict:
+        rows = np.asarray(found, dtype=np.float64).reshape(-1, 6).tolist()
+        confident = [(int(row[0]), *row[1:]) for row in rows if row[1] >= min_confidence]
+        return {"detections": sorted(confident, key=lambda detection: -detection[1])}
+
     try:
-        found = np.asarray(model(pixels), dtype=np.float64).reshape(-1, 6).tolist()
-        kept = [(int(row[0]), *row[1:]) for row in found if row[1] >= scorer.min_confidence]
+        outputs = model.predict_batch(images) if hasattr(model, "predict_batch") else map(model, images)
+        return [kept(found) for found, _ in zip(outputs, images, strict=True)]
+    except MemoryError:
+        raise
     except Exception:
+        if len(images) > 1:
+            return [result for image in images for result in _predict(model, [image], min_confidence)]
         logger.exception("The model failed on an image")
-        return {"error": "model_failed"}
-    return {"detections": sorted(kept, key=lambda detection: -detection[1])}
+        return [{"error": "model_failed"}]
+
+
+@functools.lru_cache(maxsize=_LOADED_MODELS)
+def _load_once(scorer: Scorer, *arguments: str) -> Detector:
+    return scorer.load_model(*arguments)
 
 
-@functools.lru_cache(maxsize=2)
-def _load_once(scorer: Scorer) -> Detector:
-    return scorer.load_model()
+def _joined(strips: Iterable[np.ndarray]) -> np.ndarray:
+    first, *more = strips
+    return np.concatenate([first, *more]) if more else first
 
 
-def _decode(content: bytes | None, fallback: Decoder | None) -> np.ndarray | None:
-    if not content:
-        return None
-    for decoder in filter(None, (decode_png, fallback)):
+def _decode(
+    content: bytes | None, fallback: Decoder | None, use: Callable[[Iterable[np.ndarray]], Result]
+) -> Result | None:
+    """Pass an image's strips of rows to `use`. Lack of memory says nothing about an image, so it fails the task."""
+    decoders = [decode_strips, lambda data: [fallback(data)]] if fallback else [decode_strips]
+    for decoder in decoders if content else ():
         try:
-            return decoder(content)
+            return use(decoder(content))
+        except MemoryError:
+            raise
         except Exception as error:
             logger.debug("An image was rejected: %s", error)
     return None

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from boxframe.jobs import scoring as scoring_jobs
-from boxframe.models.colour_patches import load_colour_patch_detector
+from boxframe.jobs.deployment import Endpoint
+from boxframe.models.colour_patches import build_shifted_detector, load_colour_patch_detector
 from boxframe.operators import requests, scoring, throttling, usage
 from boxframe.plans.inputs import image_source
 from boxframe.session import scratch_folder
 from boxframe.sources import files
 from boxframe.sources.tables import load, load_stream, table_path
-from boxframe.streaming.scoring import ArrivalScoring, RequestAnswering
+from boxframe.streaming.scoring import ArrivalScoring, DeployedAnswering, RequestAnswering
 from boxframe.streaming.usage import QuotaCounters, RequestLatency
 
 INBOX_BUCKET = "frames-input"
@@ -95,6 +96,15 @@ def answer_requests_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.results.read(spark).select("request_id", "ts", "status", "error", "n_detections", "summary")
 
 
+def deploy_and_serve_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deploy every published run, then stream the requests and answer each with the model in force at its time."""
+    endpoint, images = Endpoint(spark, scratch_folder(spark, "endpoint")), table_path(data_dir, "inbox_images")
+    endpoint.deploy_runs(*(table_path(data_dir, name) for name in ("run_events", "training_runs", "run_archives")))
+    job = DeployedAnswering(scratch_folder(spark, "serving"), images, endpoint, build_shifted_detector, POLICY)
+    job.start(load_stream(spark, data_dir, "api_requests")).awaitTermination()
+    return job.results.read(spark)
+
+
 def request_latency_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream requests and responses, and return which requests were answered within 60 seconds and how fast."""
     job = RequestLatency(scratch_folder(spark, "latency"))

@@ -8,21 +8,25 @@ from boxframe import paths
 from boxframe.jobs import export, retraining, training
 from boxframe.plans.inputs import curated_rows, image_source, label_source, retrain_decisions
 from boxframe.session import scratch_folder
-from boxframe.sources.tables import empty_table
+from boxframe.sources.tables import empty_table, table_path
 
 
 def train_detector(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the datasets, train on the complete ones and package the model. One row per validated epoch."""
+    """Export the datasets, train on the complete ones and package the model. One row per epoch.
+
+    Without any annotated image there is nothing to do. If there are some but no dataset passes its audit, this fails.
+    """
     output, archive = scratch_folder(spark, "export"), paths.join(scratch_folder(spark, "model"), "model.tar.gz")
     exported = export.export_training_set(spark, curated_rows(spark, data_dir), image_source(spark, data_dir), output)
-    try:
-        return training.train_detector(spark, export.confirmed_objects(exported, output), archive)
-    except training.NoTrainingSet:
+    if exported.isEmpty():
         return empty_table(spark, training.HISTORY_SCHEMA)
+    return training.train_detector(spark, export.confirmed_objects(exported, output), archive)
 
 
 def retrain_and_deploy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer the signals in the stored label notices with a new, deployed model. One notice per signal."""
-    signals = retrain_decisions(spark, data_dir).where("fired")
+    """Answer the signals in the label notices with a model of the uploaded labels, deployed. One notice per signal."""
+    signals, store = retrain_decisions(spark, data_dir).where("fired"), scratch_folder(spark, "store")
     images, labels = image_source(spark, data_dir), label_source(spark, data_dir)
-    return retraining.retrain_and_deploy(spark, signals, images, labels, scratch_folder(spark, "store"), deploy=True)
+    notices, new_images = table_path(data_dir, "label_arrivals"), table_path(data_dir, "uploaded_images")
+    uploads = retraining.Uploads(notices, new_images if paths.exists(spark, new_images) else None)
+    return retraining.retrain_and_deploy(spark, signals, images, labels, store, uploads=uploads, deploy=True)

@@ -7,20 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boxframe.session import checkpoint
-
-BROADCAST_SETTING = "spark.boxframe.maxBroadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+from boxframe.scale.volume import measure
 
 _SALTS_PER_PARTITION = 8
 
 
-def fits_broadcast(stored: DataFrame) -> bool:
-    """Measure a checkpointed table against the session's limit for broadcasts."""
-    limit = int(stored.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return stored.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0] <= limit
-
-
 def broadcast_if_small(side: DataFrame) -> DataFrame:
     """Compute the lesser side of a join, and mark it for broadcast only if it measures small.
 
@@ -28,8 +19,7 @@ def broadcast_if_small(side: DataFrame) -> DataFrame:
     the side is marked for a shuffled hash join. Being stored, it is then a plain shuffle, which Spark needs in order
     to split the other side's hot keys.
     """
-    stored = checkpoint(side)
-    return F.broadcast(stored) if fits_broadcast(stored) else stored.hint("shuffle_hash")
+    return measure(side).join_side
 
 
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
@@ -38,12 +28,12 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: str)
     A table too large to broadcast is joined on a salt of `row_id` as well. Each entry is copied only to the salts that
     ask for it, so rare keys cost nothing extra. This needs no adaptive execution, which stateful streams lack.
     """
-    stored, salted_keys = checkpoint(table), [*keys, "_salt"]
-    if fits_broadcast(stored):
-        return rows.join(F.broadcast(stored), list(keys), "left")
+    stored, salted_keys = measure(table), [*keys, "_salt"]
+    if stored.fits_broadcast:
+        return rows.join(stored.join_side, list(keys), "left")
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(row_id), F.lit(_SALTS_PER_PARTITION * partitions)))
-    copies = salted.select(*salted_keys).distinct().join(stored.hint("merge"), list(keys))
+    copies = salted.select(*salted_keys).distinct().join(stored.rows.hint("merge"), list(keys))
     return salted.join(copies, salted_keys, "left").drop("_salt")
 
 

@@ -17,7 +17,6 @@ Batches = Iterator[pa.RecordBatch]
 
 # A row that only names a file may come back with megabytes of content, so results leave in small batches.
 _FILES_AT_ONCE = 128
-_MAX_TASKS_PER_CORE = 3
 
 
 def leaves_cores_idle(scan: DataFrame) -> bool:
@@ -35,14 +34,13 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     return deal_out(scan, key) if leaves_cores_idle(scan) else scan
 
 
-def deal_out(rows: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle rows that each stand for slow work, such as a file to open, evenly over the cluster.
+def deal_out(rows: DataFrame, *keys: str, tasks: int = 0) -> DataFrame:
+    """Shuffle rows that each stand for slow work, such as a file to open, evenly over all cores or more `tasks`.
 
-    Left to itself, Spark sizes partitions by their bytes and would give such rows to a handful of tasks.
+    Left to itself, Spark sizes partitions by their bytes and would give such rows to a handful of tasks. For rows whose
+    number grows with the data, take `tasks` from their `volume.Measured.file_tasks`.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(cores, min(configured, _MAX_TASKS_PER_CORE * cores)), *keys)
+    return rows.repartition(max(rows.sparkSession.sparkContext.defaultParallelism, tasks), *keys)
 
 
 def map_files(
@@ -54,18 +52,28 @@ def map_files(
     through as Arrow data, and the consumed ones, typically file contents, never travel back to the JVM.
     Work that mostly waits for a remote store can run in several `threads` per task.
     """
+
+    def one_by_one(*columns: list) -> list[dict]:
+        with ThreadPoolExecutor(threads) as pool:
+            return list((pool.map if threads > 1 else map)(work, *columns))
+
+    return map_file_batches(files, consumes, produces, one_by_one)
+
+
+def map_file_batches(
+    files: DataFrame, consumes: Sequence[str], produces: str, work: Callable[..., list[dict]]
+) -> DataFrame:
+    """Like `map_files`, for `work` that takes a list of values for each consumed column and returns a list."""
     added = StructType.fromDDL(produces)
     kept = [column for column in files.schema if column.name not in consumes]
     kept_names, added_type = [column.name for column in kept], to_arrow_type(added)
 
     def run(batches: Batches) -> Batches:
-        with ThreadPoolExecutor(threads) as pool:
-            for_each = pool.map if threads > 1 else map
-            for batch in batches:
-                for start in range(0, batch.num_rows, _FILES_AT_ONCE):
-                    part = batch.slice(start, _FILES_AT_ONCE)
-                    results = pa.array(list(for_each(work, *(part[name].to_pylist() for name in consumes))), added_type)
-                    yield pa.record_batch([*part.select(kept_names), *results.flatten()], [*kept_names, *added.names])
+        for batch in batches:
+            for start in range(0, batch.num_rows, _FILES_AT_ONCE):
+                part = batch.slice(start, _FILES_AT_ONCE)
+                results = pa.array(work(*(part[name].to_pylist() for name in consumes)), added_type)
+                yield pa.record_batch([*part.select(kept_names), *results.flatten()], [*kept_names, *added.names])
 
     return files.mapInArrow(run, StructType([*kept, *added]))
 

@@ -34,11 +34,11 @@ def replace_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def append_new(rows: DataFrame, path: str, keys: Sequence[str]) -> None:
+def append_new(rows: DataFrame, path: str, keys: Sequence[str], partition: str | None = None) -> None:
     """Append the rows whose keys the Parquet table at `path` doesn't have yet."""
     if paths.exists(rows.sparkSession, path):
         rows = without_keys(rows, rows.sparkSession.read.schema(rows.schema).parquet(path), keys)
-    rows.write.mode("append").parquet(path)
+    rows.write.parquet(path, mode="append", partitionBy=partition)
 
 
 def merge_partitions(rows: DataFrame, path: str, keys: Sequence[str], partition: str) -> None:

@@ -13,7 +13,8 @@ job takes a `Collection`, such rows can stand in for the path, which lets severa
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial, reduce
 from itertools import batched
 
 import pyarrow as pa
@@ -21,17 +22,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxframe import paths, storage
-from boxframe.scale.joins import fits_broadcast
 from boxframe.scale.tasks import Batches, deal_out, map_files
+from boxframe.scale.volume import measure
 from boxframe.session import checkpoint, prepare
+from boxframe.sinks.tables import append_new
 from boxframe.sources.packed import ADDRESS, fetch_content, is_packed, read_packed
 
 Collection = str | DataFrame
 
 DATASET_PLACEHOLDER = "{dataset}"
 
-_LISTING_SCHEMA = "dataset string, file_name string, size bigint, modified_micros bigint"
+_LISTING_SCHEMA = "dataset string, file_name string, is_folder boolean, size bigint, modified_micros bigint"
 _LISTING_BATCH_ROWS = 10_000
+_NOTICE_SCHEMA = "bucket string, object_key string, location string"
 
 
 def image_files(spark: SparkSession, images: Collection, every_core: bool = False) -> DataFrame:
@@ -68,40 +71,32 @@ def stored_objects(spark: SparkSession, path: str, kind: str = "inbox_images") -
     )
 
 
-def stream_bucket(spark: SparkSession, folder: str) -> DataFrame:
-    """The files that arrive in a bucket's folder, with `bucket`, `object_key` and `content`.
+def announce_files(spark: SparkSession, folder: str, notices: str) -> None:
+    """List a bucket's folder, and append a notice of each file that the table `notices` doesn't have yet."""
+    prefix = paths.qualified(spark, folder)
+    parent, _, bucket = prefix.rpartition("/")
+    listing = _list_below(spark, f"{parent}/", bucket, "", missing_ok=True)
+    append_new(listing.selectExpr("dataset AS bucket", "file_name AS object_key", "location"), notices, ["location"])
+
+
+def stream_bucket(spark: SparkSession, folder: str, notices: str) -> DataFrame:
+    """The files of a bucket's folder as a stream of `bucket`, `object_key` and `location`.
 
-    Spark's file source passes over empty files, and names that start with '_' or '.'.
+    Spark's file source passes over empty files and names that start with '_' or '.', so this streams a table of
+    `notices` instead. The files that are there now are announced at once. Later ones come with each call of
+    `announce_files`, or from anything else that appends to the table, such as the store's own notifications.
     """
-    reader = prepare(spark).readStream.format("binaryFile").option("recursiveFileLookup", True)
-    arrivals = reader.schema("path string, modificationTime timestamp, length bigint, content binary").load(folder)
-    prefix = paths.qualified(spark, folder)
-    bucket, object_key = F.lit(prefix.rpartition("/")[2]), F.substr("path", F.lit(len(prefix) + 2))
-    return arrivals.select(bucket.alias("bucket"), object_key.alias("object_key"), "content")
+    announce_files(spark, folder, notices)
+    return spark.readStream.schema(_NOTICE_SCHEMA).parquet(notices)
 
 
 def list_folders(spark: SparkSession, path: str, missing_ok: bool = False) -> DataFrame:
-    """List a collection's folders on the executors, nested and empty files included.
+    """List a collection's folders on the executors, level by level, nested and empty files included.
 
+    Each folder's names are read by one task, and their sizes are then looked up by as many as their number calls for.
     The listing is taken now and kept, so it doesn't change when a job goes on to write to the same folders.
     """
-    root, only_dataset, subfolder = _split_collection_path(paths.qualified(prepare(spark), path))
-    datasets = [only_dataset] if only_dataset else _subfolders(root)
-    if not missing_ok and not any(storage.is_folder(root + dataset + subfolder) for dataset in datasets):
-        raise FileNotFoundError(f"There is no folder {path}")
-
-    def list_files(batches: Batches) -> Batches:
-        return _as_batches(
-            {"dataset": dataset, "file_name": file.name, "size": file.size, "modified_micros": file.modified_micros}
-            for batch in batches
-            for dataset in batch["dataset"].to_pylist()
-            if storage.is_folder(root + dataset + subfolder)
-            for file in storage.walk(root + dataset + subfolder)
-        )
-
-    folders = spark.createDataFrame(pa.table({"dataset": pa.array(datasets, pa.string())}))
-    names = deal_out(folders.mapInArrow(list_files, _LISTING_SCHEMA), "dataset", "file_name")
-    return existing_files(names.withColumn("file_path", F.concat("dataset", F.lit(f"{subfolder}/"), "file_name")), root)
+    return _list_below(spark, *_split_collection_path(paths.qualified(spark, path)), missing_ok)
 
 
 def existing_files(names: DataFrame, root: str) -> DataFrame:
@@ -135,13 +130,12 @@ def pick_files(files: DataFrame, wanted: DataFrame, keys: Sequence[str], most: b
     The join moves only the files' locations, or their addresses in a packed table. Just the row groups with a wanted
     file are then read. When `most` files are wanted, that saves nothing, and a broadcast to the scan is tried first.
     """
-    wanted = checkpoint(wanted)
-    is_small = fits_broadcast(wanted)
-    side = F.broadcast(wanted) if is_small else wanted.hint("shuffle_hash")
-    if ADDRESS.keys() <= set(files.columns) and not (most and is_small):
-        return fetch_content(files.drop("content", "size").join(side, list(keys)))
-    picked = files.join(side, list(keys))
-    return deal_out(picked, "location") if "location" in files.columns and not is_small else picked
+    asked = measure(wanted)
+    if ADDRESS.keys() <= set(files.columns) and not (most and asked.fits_broadcast):
+        return fetch_content(files.drop("content", "size").join(asked.join_side, list(keys)), asked.file_tasks)
+    picked = files.join(asked.join_side, list(keys))
+    was_shuffled = "location" in files.columns and not asked.fits_broadcast
+    return deal_out(picked, "location", tasks=asked.file_tasks) if was_shuffled else picked
 
 
 def with_content(files: DataFrame, length: int | None = None, only_if: Column | None = None) -> DataFrame:
@@ -165,6 +159,14 @@ def with_content(files: DataFrame, length: int | None = None, only_if: Column |
     return map_files(files, ["location"], "content binary", read, source.metadata.get("threads", 1))
 
 
+def union_collections(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Two collections as one. If only one of them is in folders, its files are read like those of the other."""
+    if ("content" in first.columns) != ("content" in second.columns):
+        first, second = with_content(first), with_content(second)
+    shared = [name for name in first.columns if name in second.columns]
+    return first.select(*shared).union(second.select(*shared))
+
+
 def bytes_column(files: DataFrame) -> Column:
     """The column that leads to a file's bytes: its binary `content` or its `location`."""
     return F.col("content").cast("binary") if "content" in files.columns else F.col("location")
@@ -190,9 +192,46 @@ def _split_collection_path(path: str) -> tuple[str, str | None, str]:
     return parent.removesuffix(dataset), dataset, f"/{folder}"
 
 
-def _subfolders(root: str) -> list[str]:
-    return [entry.name for entry in storage.children(root) if entry.is_folder] if storage.is_folder(root) else []
+def _list_below(spark: SparkSession, root: str, dataset: str | None, subfolder: str, missing_ok: bool) -> DataFrame:
+    """The files below `subfolder` of one dataset, or of every folder in `root`."""
+    start = "SELECT string(:dataset) AS dataset, string(NULL) AS file_name"
+    folders, listed = prepare(spark).sql(start, {"dataset": dataset}), []
+    list_level = partial(_list_level, root, subfolder)
+    if dataset is None:
+        datasets = measure(folders.mapInArrow(list_level, _LISTING_SCHEMA))
+        folders = deal_out(datasets.rows, "dataset", tasks=datasets.file_tasks)
+    while True:
+        listed.append(measure(folders.mapInArrow(list_level, _LISTING_SCHEMA)))
+        below = listed[-1].rows.where("is_folder")
+        if below.isEmpty():
+            break
+        folders = deal_out(below, "dataset", "file_name", tasks=listed[-1].file_tasks)
+    if not missing_ok and not listed[0].count:
+        raise FileNotFoundError(f"There is no folder {root}{dataset or DATASET_PLACEHOLDER}{subfolder}")
+
+    names = reduce(DataFrame.union, (level.rows for level in listed)).where("NOT is_folder").drop("is_folder")
+    names = deal_out(names, "dataset", "file_name", tasks=sum(level.file_tasks for level in listed))
+    return existing_files(names.withColumn("file_path", F.concat("dataset", F.lit(f"{subfolder}/"), "file_name")), root)
 
 
-def _as_batches(rows: Iterable[dict]) -> Batches:
-    return (pa.RecordBatch.from_pylist(list(chunk)) for chunk in batched(rows, _LISTING_BATCH_ROWS))
+def _list_level(root: str, subfolder: str, folders: Batches) -> Batches:
+    """What lies directly in each folder, after a row of nulls that says it exists. No dataset stands for `root`."""
+    schema = pa.schema(
+        {"dataset": "string", "file_name": "string", "is_folder": "bool", "size": "int64", "modified_micros": "int64"}
+    )
+
+    def entries(dataset: str | None, name: str | None) -> Iterator[dict]:
+        prefix = f"{name}/" if name else ""
+        folder = root if dataset is None else f"{root}{dataset}{subfolder}/{prefix}"
+        if not storage.is_folder(folder):
+            return
+        if dataset is None:
+            yield from ({"dataset": entry.name} for entry in storage.children(folder) if entry.is_folder)
+            return
+        yield {}
+        for entry in storage.children(folder):
+            yield {**entry._asdict(), "dataset": dataset, "file_name": prefix + entry.name}
+
+    asked = (folder for batch in folders for folder in batch.to_pylist())
+    rows = (row for folder in asked for row in entries(folder["dataset"], folder["file_name"]))
+    return (pa.RecordBatch.from_pylist(list(chunk), schema) for chunk in batched(rows, _LISTING_BATCH_ROWS))

@@ -39,7 +39,7 @@ def read_packed(spark: SparkSession, path: str, kind: str, every_core: bool = Fa
     return _with_size(scan.selectExpr("*", *[f"_metadata.{field} AS {name}" for name, field in ADDRESS.items()]))
 
 
-def fetch_content(addressed: DataFrame) -> DataFrame:
+def fetch_content(addressed: DataFrame, tasks: int) -> DataFrame:
     """Give rows that have an `ADDRESS` their binary `content` and its `size`. Each split is read by one task."""
     schema = StructType([*addressed.schema, StructField("content", BinaryType())])
     arrow_schema = to_arrow_schema(schema)
@@ -51,7 +51,7 @@ def fetch_content(addressed: DataFrame) -> DataFrame:
             done += len(contents)
 
     split = ["packed_file", "packed_split"]
-    return _with_size(deal_out(addressed, *split).groupBy(*split).applyInArrow(fetch, schema))
+    return _with_size(deal_out(addressed, *split, tasks=tasks).groupBy(*split).applyInArrow(fetch, schema))
 
 
 def _read_rows(uri: str, rows: np.ndarray) -> Iterator[pa.Array]:

@@ -3,6 +3,7 @@
 SCHEMAS = {
     "label_files": "file_path string, dataset string, file_name string, content string, modified_at timestamp",
     "image_files": "file_path string, dataset string, file_name string, content binary, modified_at timestamp",
+    "uploaded_images": "file_path string, dataset string, file_name string, content binary, modified_at timestamp",
     "candidate_boxes": (
         "dataset string, image_id string, model string, pos int, class_id int, confidence double, "
         "x1 float, y1 float, x2 float, y2 float"

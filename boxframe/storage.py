@@ -12,13 +12,11 @@ import os
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 from typing import NamedTuple
 
 from pyarrow import NativeFile, fs
 
-from boxframe.paths import join
-
 # Marks a file that is still being written. Listings leave such files out.
 PARTIAL_SUFFIX = ".boxframe-partial"
 
@@ -65,15 +63,6 @@ def children(folder: str) -> Iterator[Entry]:
     return (entry for entry in entries if not entry.name.endswith(PARTIAL_SUFFIX))
 
 
-def walk(folder: str) -> Iterator[Entry]:
-    """Every file below a folder, named by its path relative to that folder."""
-    for entry in children(folder):
-        if entry.is_folder:
-            yield from (file._replace(name=f"{entry.name}/{file.name}") for file in walk(join(folder, entry.name)))
-        else:
-            yield entry
-
-
 def open_file(uri: str) -> NativeFile:
     """Open a file for reading at any offset."""
     system, path = _resolve(uri)
@@ -89,19 +78,44 @@ def read_bytes(uri: str, length: int | None = None) -> bytes:
 
 def write_bytes(uri: str, content: bytes) -> None:
     """Write a file so that it appears whole or not at all, which makes retried tasks harmless."""
-    system, path = _resolve(uri)
-    if system.type_name in _OBJECT_STORES:
-        _put(system, path, content)
+    write_all({uri: content})
+
+
+def write_all(contents: Mapping[str, bytes]) -> None:
+    """Write files of one store that belong together. None appears until all have been written."""
+    _publish({uri: functools.partial(_put, content=content) for uri, content in contents.items()})
+
+
+def copy(source: str, uri: str) -> None:
+    """Copy a file. Within one store, its bytes don't pass through this machine."""
+    system, path = _resolve(source)
+    if system.equals(_resolve(uri)[0]):
+        _publish({uri: lambda _, target: system.copy_file(path, target)})
+    else:
+        write_bytes(uri, read_bytes(source))
+
+
+def _publish(writers: Mapping[str, Callable[[fs.FileSystem, str], None]]) -> None:
+    """Let each writer make its file under a temporary name, and then give all of them their own names."""
+    systems, targets = zip(*map(_resolve, writers))
+    system, on_disk, partials = systems[0], systems[0].type_name not in _OBJECT_STORES, []
+    if len(writers) == 1 and not on_disk:
+        next(iter(writers.values()))(system, targets[0])
         return
-    folder = posixpath.dirname(path)
-    system.create_dir(folder)
-    partial = f"{folder}/.{uuid.uuid4().hex}{PARTIAL_SUFFIX}"
     try:
-        _put(system, partial, content)
-        system.move(partial, path)
+        for target, write in zip(targets, writers.values()):
+            if on_disk:
+                system.create_dir(posixpath.dirname(target))
+                if partials and system.get_file_info(target).type == fs.FileType.Directory:
+                    raise IsADirectoryError(f"{target} is a folder")
+            partials.append(f"{posixpath.dirname(target)}/.{uuid.uuid4().hex}{PARTIAL_SUFFIX}")
+            write(system, partials[-1])
+        for partial, target in zip(partials, targets):
+            system.move(partial, target)
     except OSError:
-        with contextlib.suppress(OSError):
-            system.delete_file(partial)
+        for partial in partials:
+            with contextlib.suppress(OSError):
+                system.delete_file(partial)
         raise
 
 

@@ -2,29 +2,40 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from boxframe import paths
+from boxframe.jobs.deployment import Endpoint
 from boxframe.operators import requests as request_ops
+from boxframe.operators.deployments import with_deployment
 from boxframe.operators.requests import DEFAULT_POLICY, RequestPolicy
 from boxframe.operators.responses import DEFAULT_THRESHOLD, with_summary
-from boxframe.operators.scoring import Scorer, response_records, score_contents
-from boxframe.scale.tasks import spread, thin_out_copies
+from boxframe.operators.scoring import WEIGHTS, Detector, Scorer, response_records, score_contents
+from boxframe.scale.tasks import deal_out, spread, thin_out_copies
+from boxframe.scale.volume import measure
 from boxframe.session import checkpoint
 from boxframe.sources import files
-from boxframe.streaming.tables import AppendTable, start_batches
+from boxframe.streaming.tables import AppendTable, UpsertTable, start_batches
 
 
 class ArrivalScoring:
     """Scores each image that arrives under a bucket's `prefix` into `results`, or puts it in `dead_letters`.
 
-    The stored content type is ignored, and there is no size limit.
+    The stored content type is ignored, and there is no size limit. In place of a `scorer`, a function that returns
+    one, such as `jobs.retraining.deployed_scorer`, is asked in every batch, so a deployment needs no restart.
     """
 
     def __init__(
-        self, output: str, scorer: Scorer, bucket: str, prefix: str = "incoming/", threshold: float = DEFAULT_THRESHOLD
+        self,
+        output: str,
+        scorer: Scorer | Callable[[], Scorer],
+        bucket: str,
+        prefix: str = "incoming/",
+        threshold: float = DEFAULT_THRESHOLD,
     ) -> None:
         self.output, self.scorer, self.bucket, self.prefix, self.threshold = output, scorer, bucket, prefix, threshold
         self.results = AppendTable(
@@ -33,17 +44,24 @@ class ArrivalScoring:
         self.dead_letters = AppendTable(paths.join(output, "dead_letters"), "object_key string, reason string")
 
     def start(self, images: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start on a stream with `bucket`, `object_key` and `content`."""
+        """Start on a stream with `bucket`, `object_key` and each image's `content` or `location`."""
         incoming = images.where((F.col("bucket") == self.bucket) & F.col("object_key").startswith(self.prefix))
-        return start_batches(incoming.select("object_key", "content"), self.output, self._handle, every=every)
+        named = incoming.select("object_key", files.bytes_column(images))
+        return start_batches(named, self.output, self._handle, every=every)
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
-        scored = checkpoint(score_contents(spread(batch, "object_key"), self.scorer))
+        scorer = self.scorer if isinstance(self.scorer, Scorer) else self.scorer()
+        if "location" in batch.columns:
+            notices = measure(batch)
+            images = files.with_content(deal_out(notices.rows, "location", tasks=notices.file_tasks))
+        else:
+            images = spread(batch, "object_key")
+        scored = checkpoint(score_contents(images, scorer))
         kept = F.expr("filter(detections, found -> found.confidence >= threshold)")
         confident = (
             scored.where("error IS NULL")
             .withColumn("threshold", F.lit(float(self.threshold)))
-            .withColumn("detections", response_records(kept, self.scorer.classes))
+            .withColumn("detections", response_records(kept, scorer.classes))
         )
         self.results.append(with_summary(confident).select("object_key", "n_detections", "summary"), batch_id)
         failed = scored.where("error IS NOT NULL").selectExpr("object_key", "error AS reason")
@@ -72,12 +90,59 @@ class RequestAnswering:
             "json",
         )
 
-    def start(self, requests: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start on a stream of `api_requests`. Every id is remembered, unless the stream has a watermark on `ts`."""
-        calls = thin_out_copies(request_ops.prediction_calls(requests), "request_id")
+    def start(self, requests: DataFrame, every: str | None = None, lateness: str | None = None) -> StreamingQuery:
+        """Start on a stream of `api_requests`. Bodies are scored where they are read, and only results are shuffled.
+
+        Every id is remembered, unless a `lateness` such as "7 days" says after what delay requests may be ignored.
+        """
+        calls = thin_out_copies(request_ops.score_inline(requests, self.scorer, self.policy), "request_id")
+        if lateness:
+            calls = calls.withWatermark("ts", lateness)
         return start_batches(calls.dropDuplicates(["request_id", "ts"]), self.output, self._handle, every=every)
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         objects = files.stored_objects(batch.sparkSession, self.images)
-        results = self.results.append(request_ops.answer_requests(batch, objects, self.scorer, self.policy), batch_id)
+        results = self.results.append(request_ops.finish_answers(batch, objects, self.scorer, self.policy), batch_id)
         self.log.append(request_ops.prediction_log(results), batch_id)
+
+
+class DeployedAnswering:
+    """Answers each prediction request once into `results`, with the model that was deployed at the request's time.
+
+    Each batch reads the `endpoint`'s deployments anew, so a new one takes effect without a restart. A valid request
+    from before the first deployment fails with status 500. `build_model` says how weights become a detector.
+    """
+
+    def __init__(
+        self,
+        output: str,
+        images: str,
+        endpoint: Endpoint,
+        build_model: Callable[[bytes], Detector],
+        policy: RequestPolicy = DEFAULT_POLICY,
+    ) -> None:
+        self.output, self.images, self.endpoint, self.policy = output, images, endpoint, policy
+        self.scorer = endpoint.scorer(build_model)
+        self.results = AppendTable(
+            paths.join(output, "results"),
+            "request_id bigint, run_id string, weights_md5 string, status int, error string, n_detections int, "
+            "summary string",
+        )
+        # The model is chosen inside a batch, so deduplicating the stream before that would shuffle the bodies.
+        self._answered = UpsertTable(paths.join(output, "answered"), "request_id bigint", ("request_id",))
+
+    def start(self, requests: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Start on a stream of `api_requests`."""
+        return start_batches(request_ops.prediction_calls(requests), self.output, self._handle, every=every)
+
+    def _handle(self, batch: DataFrame, batch_id: int) -> None:
+        spark, carry = batch.sparkSession, ["run_id", WEIGHTS]
+        requests = with_deployment(spread(batch, "request_id"), self.endpoint.deployments())
+        calls = request_ops.score_inline(requests, self.scorer, self.policy, carry).dropDuplicates(["request_id"])
+        if batch_id:
+            calls = checkpoint(calls)
+            calls = calls.join(self._answered.changes(spark, before=batch_id, only=calls), "request_id", "left_anti")
+        objects = files.stored_objects(spark, self.images)
+        answers = request_ops.finish_answers(calls, objects, self.scorer, self.policy, carry)
+        results = answers.select("request_id", *carry, "status", "error", "n_detections", "summary")
+        self._answered.merge(self.results.append(results, batch_id).select("request_id"), batch_id)

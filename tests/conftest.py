@@ -6,12 +6,14 @@ import os
 from collections.abc import Callable, Iterator
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 
 from boxframe import build_session
-from boxframe.scale.joins import BROADCAST_SETTING
+from boxframe.scale.volume import BROADCAST_SETTING
+from boxframe.streaming.tables import AppendTable
 from tests.odd_rows import odd_rows
-from tests.support import settings, write_tables
+from tests.support import Feed, settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -34,6 +36,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR doesn't name the sample tables")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -67,3 +71,26 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
     }
     with settings(spark, large):
         yield
+
+
+@pytest.fixture
+def replay(spark, tmp_path, monkeypatch):
+    """Delivers tables in three parts with a restart after each. The second part's batch crashes after a write."""
+    append = AppendTable.append
+
+    def append_then_crash(table, rows, batch_id):
+        append(table, rows, batch_id)
+        raise OSError("lost before the batch was committed")
+
+    def run(start, **tables):
+        feeds = [Feed(spark, tmp_path, kind) for kind in tables]
+        for part in range(3):
+            for feed, rows in zip(feeds, tables.values()):
+                feed.deliver(rows[len(rows) * part // 3 : len(rows) * (part + 1) // 3])
+            if part == 1:
+                with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost before"):
+                    patch.setattr(AppendTable, "append", append_then_crash)
+                    start(*[feed.stream for feed in feeds]).awaitTermination()
+            start(*[feed.stream for feed in feeds]).awaitTermination()
+
+    return run

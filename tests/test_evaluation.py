@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 
 from boxframe.jobs import evaluation as evaluation_jobs
+from boxframe.jobs import export
 from boxframe.jobs import scoring as scoring_jobs
 from boxframe.operators import calibration, matching, suppression
 from boxframe.operators.suppression import Suppression
@@ -22,10 +23,13 @@ from tests.brute_force import CORNERS, class_name, grouped, pick
 from tests.odd_rows import candidate
 from tests.support import (
     assert_same_rows,
+    blank_png,
+    image_file,
     json_lines,
     label_file,
     label_line,
     rows_of,
+    spark_jobs,
     sql_rows,
     table_rows,
     text_lines,
@@ -157,6 +161,18 @@ def test_crowds_are_suppressed_exactly(spark, tables):
     assert_same_rows(kept, worked_out(folder).detections)
 
 
+def test_a_larger_crowd_takes_no_more_passes(spark, tables):
+    jobs = []
+    for size in (60, 600):
+        pairs = [candidate(pos, (pos // 2 * 50 + pos % 2, 0, pos // 2 * 50 + 20, 20)) for pos in range(size)]
+        with spark_jobs(spark) as ran:
+            boxes = load(spark, tables(candidate_boxes=pairs), "candidate_boxes")
+            kept = values(suppression.suppress_overlaps(boxes, Suppression(crowd_size=15)), "pos")
+        assert kept == [(pos,) for pos in range(0, size, 2)]
+        jobs.append(len(ran))
+    assert jobs[1] <= jobs[0] + 5
+
+
 @pytest.mark.parametrize("ignore_class", [False, True])
 def test_crowds_are_matched_exactly(spark, tables, ignore_class):
     folder = tables(**crowded_scenes(4))
@@ -221,11 +237,15 @@ def test_hit_miss_hit_on_two_boxes(spark, tables, tmp_path):
 
 def test_evaluation_can_be_limited_to_the_val_split(spark, tables, tmp_path):
     labels = [label_file(f"{n:06}.txt", label_line()) for n in range(10)]
-    split = values(training_sets.train_val_split(spark, tables(label_files=labels)), "image_id", "split")
+    source = tables(label_files=labels, image_files=[image_file(f"{n:06}.png", blank_png()) for n in range(10)])
+    curated, exports = curated_folder(spark, source), str(tmp_path / "exports")
+    exported = export.export_training_set(spark, curated, table_path(source, "image_files"), exports, seed=7)
+    split = values(exported, "image_id", "split")
+    assert split != values(training_sets.train_val_split(spark, source), "image_id", "split")
     boxes = [candidate(0, (10, 10, 30, 20), image_id=image_id, model=f"knows {side}") for image_id, side in split]
     folder = tables(label_files=labels, candidate_boxes=boxes)
     scores = evaluation_jobs.evaluate_detector(
-        spark, table_path(folder, "candidate_boxes"), curated_folder(spark, folder), str(tmp_path), val_only=True
+        spark, table_path(folder, "candidate_boxes"), curated, str(tmp_path / "scores"), val_only=exports
     )
     assert values(scores, "model", "n_truth", "n_detections", "map50") == [
         ("knows train", 2, 0, 0),

@@ -90,9 +90,9 @@ def test_base64_length_accepts_only_strict_base64(spark):
 
 def test_a_document_is_exactly_one_json_value(spark):
     whole, broken = [" {} ", "[]", "null", "1"], [None, "", "{", "{} x", "{}{}", "1,2", "{}]", "[1],[2]"]
-    verdicts = evaluate(
-        spark, whole + broken, "string", documents.is_well_formed(documents.parse_document(F.col("value")))
-    )
+    texts = spark.createDataFrame([(each,) for each in whole + broken], "value string")
+    parsed = documents.with_document(texts, "json", F.col("value"))
+    verdicts = [verdict for (verdict,) in parsed.select(documents.is_well_formed(F.col("json"))).collect()]
     assert verdicts == [True] * len(whole) + [False] * len(broken)
 
 

@@ -5,10 +5,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from boxframe.scale import ordering
-from boxframe.scale.joins import BROADCAST_SETTING, broadcast_if_small, look_up, without_keys
+from boxframe.scale.joins import broadcast_if_small, look_up, without_keys
 from boxframe.scale.median import exact_median
 from boxframe.scale.tasks import thin_out_copies
-from tests.support import assert_same_rows, physical_plan, rows_of, settings, values
+from boxframe.scale.volume import BROADCAST_SETTING, measure
+from tests.support import assert_same_rows, physical_plan, rows_of, settings, spark_jobs, values
 
 
 @pytest.fixture
@@ -80,3 +81,12 @@ def test_copies_are_thinned_out_before_a_shuffle(spark):
 def test_without_keys_treats_null_as_a_key(spark):
     rows = spark.sql("VALUES (1, NULL), (1, 'a'), (2, NULL) AS rows(a, b)")
     assert values(without_keys(rows, rows.where("a = 1 AND b IS NULL"), ["a", "b"]), "a", "b") == [(1, "a"), (2, None)]
+
+
+def test_rows_are_weighed_in_the_job_that_stores_them(spark):
+    rows = spark.range(5_000).selectExpr("'abc' AS name", "1000000L AS size", "array(7) AS nested")
+    with spark_jobs(spark) as jobs:
+        files = measure(rows)
+    assert len(jobs) == 1
+    assert (files.count, files.row_bytes, files.file_tasks) == (5_000, 5_000 * (11 + 8 + 5), 10)
+    assert measure(rows.drop("size")).file_tasks == 3 and measure(rows.limit(0)).file_tasks == 0

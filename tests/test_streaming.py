@@ -3,9 +3,7 @@
 import random
 from datetime import timedelta
 
-import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from boxframe.operators.retraining import RetrainRule
 from boxframe.plans import arrivals, serving
@@ -21,6 +19,7 @@ from tests import brute_force
 from tests.brute_force import pick
 from tests.odd_rows import patches, point, request
 from tests.support import (
+    Feed,
     assert_matches_sql,
     assert_same_rows,
     at,
@@ -34,46 +33,11 @@ from tests.support import (
 )
 
 
-class Feed:
-    """A folder into which rows are delivered, one file at a time."""
-
-    def __init__(self, spark, folder, kind, files_per_batch=None):
-        self.folder, self.kind = folder / kind, kind
-        self.folder.mkdir()
-        self.stream = stream_table(spark, str(self.folder), kind, files_per_batch)
-
-    def deliver(self, rows):
-        pq.write_table(to_arrow(self.kind, rows), self.folder / f"{len(list(self.folder.iterdir()))}.parquet")
-
-
 @pytest.fixture
 def output(tmp_path):
     return str(tmp_path / "output")
 
 
-@pytest.fixture
-def replay(spark, tmp_path, monkeypatch):
-    """Delivers tables in three parts with a restart after each. The second part's batch crashes after a write."""
-    append = AppendTable.append
-
-    def append_then_crash(table, rows, batch_id):
-        append(table, rows, batch_id)
-        raise OSError("lost before the batch was committed")
-
-    def run(start, **tables):
-        feeds = [Feed(spark, tmp_path, kind) for kind in tables]
-        for part in range(3):
-            for feed, rows in zip(feeds, tables.values()):
-                feed.deliver(rows[len(rows) * part // 3 : len(rows) * (part + 1) // 3])
-            if part == 1:
-                with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost before"):
-                    patch.setattr(AppendTable, "append", append_then_crash)
-                    start(*[feed.stream for feed in feeds]).awaitTermination()
-            start(*[feed.stream for feed in feeds]).awaitTermination()
-
-    return run
-
-
 def shuffled(data_dir, kind):
     rows = table_rows(data_dir, kind)
     return random.Random(kind).sample(rows, len(rows))
@@ -142,11 +106,16 @@ def test_images_can_arrive_as_files(spark, tmp_path, output):
     job = ArrivalScoring(output, serving.STAND_IN, "frames 1")
     for contents in (
         {"incoming/a b%20+.png": patches((0, 255, 1))},
-        {"incoming/junk.png": b"junk", "other/c.png": b"c"},
+        {"incoming/junk.png": b"junk", "incoming/empty.png": b"", "incoming/_b.png": patches(), "other/c.png": b"c"},
     ):
-        job.start(stream_bucket(spark, write_folder(tmp_path / "frames 1", contents))).awaitTermination()
-    assert values(job.results.read(spark), "*") == [("incoming/a b%20+.png", 1, "Detectados: 1 Car con confianza >0.7")]
-    assert values(job.dead_letters.read(spark), "*") == [("incoming/junk.png", "unreadable")]
+        folder = write_folder(tmp_path / "frames 1", contents)
+        job.start(stream_bucket(spark, folder, str(tmp_path / "notices"))).awaitTermination()
+    assert values(job.results.read(spark), "*") == [
+        ("incoming/_b.png", 0, "Detectados: 0 objetos con confianza >0.7"),
+        ("incoming/a b%20+.png", 1, "Detectados: 1 Car con confianza >0.7"),
+    ]
+    dead = values(job.dead_letters.read(spark), "*")
+    assert dead == [("incoming/empty.png", "unreadable"), ("incoming/junk.png", "unreadable")]
 
 
 def test_request_answering(spark, sample_dir, output, replay):

@@ -7,8 +7,10 @@ import pytest
 from boxframe.jobs import sync
 from boxframe.jobs.errors import PartialFailure
 from boxframe.sources import files
+from boxframe.scale.volume import FILES_SETTING
+from boxframe.sources import files
 from boxframe.sources.tables import table_path
-from tests.support import folder_contents, sql_rows, table_rows, values, write_folder
+from tests.support import folder_contents, settings, sql_rows, table_rows, values, write_folder
 
 SOURCE = {
     "town/image_2/000001.png": b"image one",
@@ -117,3 +119,15 @@ def test_a_sync_against_the_merged_listing_copies_nothing(spark, odd_dir, tmp_pa
     assert copied(sync.sync_raw_files(spark, images, labels, str(tmp_path / "raw"), inventory=merged)) == []
     merged_again = sync.merge_raw_listing(spark, images, labels, merged, str(tmp_path / "again"))
     assert set(values(merged_again, "change")) == {("kept",)}
+
+
+def test_one_large_dataset_is_spread_over_tasks_and_a_rerun_lists_nothing(spark, tmp_path, monkeypatch):
+    count = 2 * spark.sparkContext.defaultParallelism + 6
+    names = [f"town/{folder}/{n}.{end}" for folder, end in (("image_2", "png"), ("label_2", "txt")) for n in range(count)]
+    source = write_folder(tmp_path / "large", dict.fromkeys(names, b"x"))
+    with settings(spark, {FILES_SETTING: "2"}):
+        images, labels = (files.list_folders(spark, f"{source}/town/{folder}") for folder in ("image_2", "label_2"))
+        assert images.rdd.getNumPartitions() >= count / 2
+        monkeypatch.setattr(files, "list_folders", None)
+        first, again = (sync.sync_raw_files(spark, images, labels, str(tmp_path / "raw")) for _ in range(2))
+    assert (len(copied(first)), copied(again), again.file_tasks) == (2 * count, [], count)
