@@ -64,5 +64,5 @@ def _draw_for_crowds(customers: np.ndarray, weights: np.ndarray, discount: float
         low, high = np.where(too_many, middle, low), np.where(too_many, high, middle)
     mean = weights * -np.expm1(discount * middle) / discount
     explained = at_others**2 / (at_first / gap + at_others * (1 + at_first))
-    trials = np.clip(np.ceil(mean**2 / explained), 1, customers - 1)
-    return 1 + random.binomial(trials.astype(np.int64), np.minimum(mean / trials, 1))
+    trials = np.clip(np.ceil(mean**2 / explained), 1, 2.0**50)
+    return np.minimum(1 + random.binomial(trials.astype(np.int64), np.minimum(mean / trials, 1)), customers)
