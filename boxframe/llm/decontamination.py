@@ -65,7 +65,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, f
 
 
 def winnow(words: Words, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The fingerprints of all windows of `width` words, each with its first window's place and its number of windows."""
+    """The fingerprints of all windows of `width` words, each with its first window's place and number of windows."""
     k = (width + 1) // 2
     grams = mix(words.hashes + np.uint64(width))
     for extra in range(1, k):
