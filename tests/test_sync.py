@@ -123,7 +123,7 @@ def test_a_sync_against_the_merged_listing_copies_nothing(spark, odd_dir, tmp_pa
 
 def test_one_large_dataset_is_spread_over_tasks_and_a_rerun_lists_nothing(spark, tmp_path, monkeypatch):
     count = 2 * spark.sparkContext.defaultParallelism + 6
-    names = [f"town/{folder}/{n}.{end}" for folder, end in (("image_2", "png"), ("label_2", "txt")) for n in range(count)]
+    names = [name for n in range(count) for name in (f"town/image_2/{n}.png", f"town/label_2/{n}.txt")]
     source = write_folder(tmp_path / "large", dict.fromkeys(names, b"x"))
     with settings(spark, {FILES_SETTING: "2"}):
         images, labels = (files.list_folders(spark, f"{source}/town/{folder}") for folder in ("image_2", "label_2"))
