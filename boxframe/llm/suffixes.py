@@ -38,7 +38,7 @@ def sample_suffixes(docs: pa.RecordBatch, length: int, depth: int) -> Columns:
     return {
         **dict(zip(sampled.column_names, sampled.columns)),
         "salt": np.where(first, 0, scattered.astype(np.int32) + 1),
-        "repeated": np.bincount(codes)[codes] > 1,
+        "repeated": pc.or_(sampled["repeated"], np.bincount(codes)[codes] > 1),
     }
 
 
@@ -117,5 +117,6 @@ def _minimizers(docs: pa.RecordBatch, length: int, depth: int) -> pa.RecordBatch
             **{name: docs[name].to_numpy()[owners] for name in KEY},
             "start": windows[runs] - offsets[owners],
             "windows": np.diff(runs, append=len(windows)),
+            "repeated": np.diff(np.flatnonzero(opens), append=len(opens)) > 1,
         }
     )
