@@ -1,7 +1,7 @@
 """Toxicity by the votes of the nearest labelled examples, with these examples as evidence.
 
 Texts are compared by the exact cosine of their TF-IDF vectors. The vectors span the terms that the labels show to be
-significantly more common in toxic texts (Yang and Pedersen, 1997). Over all terms, a few insults in a long text would
+far more common in toxic texts (Yang and Pedersen, 1997). Over all terms, a few insults in a long text would
 drown among its other words, and its neighbours would only share its topic.
 
 The examples are held in a block-max inverted index (Ding and Suel, 2011), which goes to the tasks, so scoring needs no
@@ -31,6 +31,8 @@ from boxframe.session import checkpoint
 # A neighbour's weight is its cosine to this power. The base rate votes too, like one neighbour at cosine 0.63.
 _WEIGHT_POWER = 3
 _BASE_WEIGHT = 0.25
+# With enough examples any slight lean of a common word is significant, so a term must also raise the odds this much.
+_MIN_ODDS_RATIO = 4
 # Term counts are added up over this much text before they are shuffled.
 _COUNTED_AT_ONCE = 8 << 20
 _VOTES_PER_TASK = 100_000
@@ -201,7 +203,8 @@ def _select_terms(labelled: DataFrame, total: int, toxic: float, limit: int) ->
         + surprise(total - n - toxic + hits, (total - n) * (1 - rate))
     )
     counts = partial_counts.groupBy("term").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
-    tested = checkpoint(counts.where(n > 1.5).select("term", F.when(hits > n * rate, F.round(statistic, 6)).alias("g")))
+    leans = hits * (1 - rate) > _MIN_ODDS_RATIO * (n - hits) * rate
+    tested = checkpoint(counts.where(n > 1.5).select("term", F.when(leans, F.round(statistic, 6)).alias("g")))
     significant = tested.where(F.col("g") > 2 * math.log(tested.count() + 1))
     chosen = significant.orderBy(F.desc("g"), "term").limit(limit).collect()
     return pa.array(sorted(row.term for row in chosen), pa.string())
