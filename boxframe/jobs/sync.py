@@ -23,9 +23,10 @@ from boxframe.sources.tables import empty_table, read_table
 
 @dataclass(frozen=True)
 class SyncResult:
-    """What a sync into `destination` did: each paired file with its `action`, and the images without a label."""
+    """What a sync of the `sources` did: each paired file with its `action`, and the images without a label."""
 
     destination: str
+    sources: DataFrame
     files: DataFrame
     unlabeled: DataFrame
     file_tasks: int
@@ -70,8 +71,11 @@ def sync_raw_files(
     image_files = files.image_files(spark, images, every_core=True)
     label_files = files.label_files(spark, labels, every_core=True)
     image_sizes, label_sizes = (
-        checkpoint(collection.select("dataset", "file_name", "size")) for collection in (image_files, label_files)
+        collection.select("dataset", "file_name", "size", F.lit(kind).alias("kind"))
+        for kind, collection in (("image", image_files), ("label", label_files))
     )
+    sources = checkpoint(image_sizes.union(label_sizes))
+    image_sizes, label_sizes = sources.where("kind = 'image'"), sources.where("kind = 'label'")
     pairs = ingest.pair_images_labels(image_sizes, label_sizes)
     if sample_size is not None:
         pairs = ingest.first_n_pairs(pairs, sample_size)
@@ -86,15 +90,18 @@ def sync_raw_files(
     written = write_files(new_images.unionByName(new_labels, allowMissingColumns=True), destination, digest=False)
     failures = written.where("write_error IS NOT NULL").select(*OBJECT_KEY, "write_error")
 
-    action = F.expr("if(write_error IS NULL, action, 'failed')")
-    outcome = plan.join(failures, OBJECT_KEY, "left").withColumn("action", action).drop("write_error")
+    all_copied = failures.isEmpty()
+    if not all_copied:
+        action = F.expr("if(write_error IS NULL, action, 'failed')")
+        plan = plan.join(failures, OBJECT_KEY, "left").withColumn("action", action).drop("write_error")
     unlabeled = ingest.unlabeled_images(image_sizes, label_sizes)
-    result = SyncResult(paths.qualified(spark, destination), outcome, unlabeled, paired.file_tasks)
+    result = SyncResult(paths.qualified(spark, destination), sources, plan, unlabeled, paired.file_tasks)
     if report:
         folder = paths.new_run_folder(report)
         for name, table in (("totals", result.totals), ("unlabeled", result.unlabeled), ("failures", failures)):
             write_table(table, paths.join(folder, name))
-    raise_if_any(failures, "files could not be copied; run again to retry them")
+    if not all_copied:
+        raise_if_any(failures, "files could not be copied; run again to retry them")
     return result
 
 
