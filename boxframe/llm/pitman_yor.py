@@ -58,7 +58,9 @@ class PitmanYorModel:
         chunks = StoredTable(encoded.withColumn("shard", F.monotonically_increasing_id()), "tokens").rows
         ask = partial(restaurants.ask, shards=self.hierarchy.shards, schema=arrow_schema(_MESSAGES))
         questions = chunks.select("shard", "payload").mapInArrow(ask, _MESSAGES)
-        answers = deliver(self.table.rows, questions, partial(restaurants.answer, len(self.roots)), f"outbox {OUTBOX}")
+        replies = deliver(self.table.rows, questions, partial(restaurants.answer, len(self.roots)), f"outbox {OUTBOX}")
+        # Storing the answers frees the questions' shuffle before that of the chunks begins.
+        answers = StoredTable(replies, "answers").rows
         scored = deliver(chunks, sent(answers), partial(self.hierarchy.score, self.roots), _SCORES).drop("shard")
         rows = scored.select(F.inline(F.arrays_zip(*scored.columns)))
         return rows.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
