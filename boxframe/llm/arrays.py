@@ -66,6 +66,22 @@ def number_values(values: pa.Array | np.ndarray) -> tuple[np.ndarray, np.ndarray
     return codes, np.diff(np.maximum.accumulate(codes), prepend=-1) > 0
 
 
+def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted distinct hashes, one position of each, and every hash's place among them.
+
+    NumPy sorts values many times faster than it sorts positions, so each position rides in its hash's lowest bits.
+    """
+    low_bits = np.uint64(2 ** len(hashes).bit_length() - 1)
+    order = (np.sort(hashes & ~low_bits | np.arange(len(hashes), dtype=np.uint64)) & low_bits).view(np.int64)
+    ordered = hashes[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        order = order[np.argsort(ordered, kind="stable")]
+        ordered = hashes[order]
+    starts, places = run_starts(ordered), np.empty(len(hashes), np.int32)
+    places[order] = owners_of(np.diff(starts, append=len(hashes)))
+    return ordered[starts], order[starts], places
+
+
 def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut rows into consecutive slices whose sizes add up to at most `limit`. A larger row is a slice of its own."""
     offsets, start = offsets_of(sizes), 0

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 from numpy.random import default_rng
 
-from boxframe.llm.arrays import chain, offsets_of
+from boxframe.llm.arrays import chain, distinct_hashes, offsets_of
 from boxframe.llm.frames import Columns, text_slices
 from boxframe.llm.messages import Arrays, Inbox, gathered, key_ranges, pack, scatter, unpack
 from boxframe.llm.seating import draw_openness, draw_tables
@@ -103,7 +103,7 @@ class Hierarchy:
         """Score a chunk's texts, given the shards' answers about its words and pairs."""
         chunk = unpack(state[0]["payload"])
         word, context = chunk["places"], np.roll(chunk["places"], 1)
-        pair = _distinct_pairs(chunk["keys"][context], chunk["keys"][word])[2]
+        pair = distinct_hashes(chain(chunk["keys"][context], chunk["keys"][word]))[2]
         known, of_known, seen, of_repeated = (
             gathered(inbox, name) for name in ("known", "of_known", "seen", "of_repeated")
         )
@@ -141,7 +141,7 @@ class Hierarchy:
 def count_pairs(shards: int, docs: pa.RecordBatch) -> Columns:
     """Messages that carry a chunk's distinct pairs, with their counts, to the pairs' shards."""
     tokens, _ = _tokens(docs["text"])
-    keys, example, places = _distinct_pairs(np.roll(tokens, 1), tokens)
+    keys, example, places = distinct_hashes(chain(np.roll(tokens, 1), tokens))
     contexts, words, counts = tokens[example - 1], tokens[example], np.bincount(places)
     parts = dict(key_ranges(keys, shards))
     payloads = [pack(**_dishes(contexts[part], words[part], counts[part])) for part in parts.values()]
@@ -151,7 +151,7 @@ def count_pairs(shards: int, docs: pa.RecordBatch) -> Columns:
 def merge_pairs(shards: int, shard: int, state: list[dict], inbox: Inbox) -> dict:
     """A shard's pairs with their counts, and what they tell the words' shards at one table per dish."""
     contexts, words = (np.concatenate([each["keys"][each[side]] for _, each in inbox]) for side in ("context", "word"))
-    keys, example, places = _distinct_pairs(contexts, words)
+    keys, example, places = distinct_hashes(chain(contexts, words))
     contexts, words, counts = contexts[example], words[example], _sums(places, gathered(inbox, "counts"), len(keys))
     every, again = _dishes(contexts, words, counts), counts > 1
     repeated = _dishes(contexts[again], words[again], counts[again])
@@ -167,7 +167,7 @@ def merge_pairs(shards: int, shard: int, state: list[dict], inbox: Inbox) -> dic
 
 def merge_words(shard: int, state: list[dict], inbox: Inbox) -> dict:
     """A shard's words with their counts, and their numbers of distinct followers and contexts."""
-    keys, places = np.unique(gathered(inbox, "keys"), return_inverse=True)
+    keys, _, places = distinct_hashes(gathered(inbox, "keys"))
     sums = {name: _sums(places, gathered(inbox, name), len(keys)) for name in ("counts", "as_context", "as_dish")}
     return {"words": pack(keys=keys, **sums), "n_tokens": int(sums["counts"].sum()), "n_words": len(keys)}
 
@@ -175,7 +175,7 @@ def merge_words(shard: int, state: list[dict], inbox: Inbox) -> dict:
 def encode(docs: pa.RecordBatch) -> Columns:
     """A chunk of texts as one row: its distinct words, and every token's place among them."""
     tokens, sizes = _tokens(docs["text"])
-    keys, places = np.unique(tokens, return_inverse=True)
+    keys, _, places = distinct_hashes(tokens)
     return {"doc_id": [docs["doc_id"].to_pylist()], "payload": [pack(keys=keys, places=places, sizes=sizes)]}
 
 
@@ -185,7 +185,7 @@ def ask(chunks: Iterator[pa.RecordBatch], shards: int, schema: pa.Schema) -> Ite
         for sender, payload in zip(batch["shard"].to_pylist(), batch["payload"]):
             chunk = unpack(payload.as_py())
             tokens = chunk["keys"][chunk["places"]]
-            pairs = _distinct_pairs(np.roll(tokens, 1), tokens)[0]
+            pairs = distinct_hashes(chain(np.roll(tokens, 1), tokens))[0]
             rows = [
                 {"sender": sender, "shard": shard, "payload": pack(keys=keys[part], **mark)}
                 for keys, mark in ((chunk["keys"], {"words": np.empty(0)}), (pairs, {}))
@@ -231,17 +231,9 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(tokens), np.concatenate(sizes)
 
 
-def _distinct_pairs(contexts: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sorted hashes of the distinct pairs, one position of each, and every pair's place among them."""
-    keys, places = np.unique(chain(contexts, words), return_inverse=True)
-    example = np.empty(len(keys), np.int64)
-    example[places] = np.arange(len(places))
-    return keys, example, places
-
-
 def _dishes(contexts: np.ndarray, words: np.ndarray, counts: np.ndarray) -> Arrays:
     """Counted pairs, with each of their words as a place in the sorted `keys`."""
-    keys, places = np.unique(np.concatenate([contexts, words]), return_inverse=True)
+    keys, _, places = distinct_hashes(np.concatenate([contexts, words]))
     return {"keys": keys, "context": places[: len(counts)], "word": places[len(counts) :], "counts": counts}
 
 
