@@ -1,14 +1,15 @@
 """Arrays that Spark shuffles between numbered shards as compressed blocks.
 
 A language model has about as many n-grams as its corpus has words. As rows they would take several times the corpus's
-size on every shuffle; sorted, packed by destination and compressed, they take less than the corpus's text.
+size on every shuffle; sorted, packed by destination and compressed, they take about as much as the corpus's text.
 """
 
 from __future__ import annotations
 
 import json
 import math
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -16,24 +17,104 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boxframe.llm.arrays import run_starts
+from boxframe.llm.arrays import distinct_hashes, offsets_of, ranges, run_starts
 from boxframe.llm.frames import arrow_schema
 
 Arrays = dict[str, np.ndarray]
-Inbox = list[tuple[int, Arrays]]
+# By topic, the columns of all entries that a shard has received and their `sender`, in order of the senders.
+Inbox = dict[str, Arrays]
+
+BLOCKS = "origin bigint, shard bigint, topic string, payload binary"
+OUTBOX = f"array<struct<{BLOCKS}>>"
+
+# A block holds messages end to end. These arrays have a value per message, and all others one per entry.
+_ENVELOPE = ("sender", "target", "size")
+
+
+@dataclass(frozen=True)
+class Route:
+    """The way from so many senders to so many targets.
+
+    Blocks from every sender to every target would shrink to single entries as the corpus grows. So no task writes to
+    more than `fan_out` destinations: beyond that, blocks go to groups of targets, and further shuffles split them up.
+    """
+
+    senders: int
+    targets: int
+    fan_out: int
+
+    def outbox(self, topic: str, sender: int, targets: np.ndarray, **columns: np.ndarray) -> list[dict]:
+        """Blocks that take each entry of the columns to its target. The entries for one target must be adjacent."""
+        starts = run_starts(targets)
+        envelope = np.full(len(starts), sender), targets[starts], np.diff(starts, append=len(targets))
+        return self._blocks(sender, topic, {**dict(zip(_ENVELOPE, envelope)), **columns}, self.fan_out)
+
+    def carry(self, senders: DataFrame, outbox: str = "outbox") -> DataFrame:
+        """The blocks of an outbox column, relayed until each is for a single target."""
+        blocks, groups = senders.select(F.inline(outbox)), self.fan_out
+        while groups < self.targets:
+            # A relay gets one group's share from as many senders as there are groups: about one sender's volume.
+            blocks = blocks.withColumn("origin", F.col("origin") % math.ceil(max(self.senders, 1) / groups))
+            groups *= self.fan_out
+            blocks = blocks.groupBy("origin", "shard").applyInArrow(self._relay(groups), BLOCKS)
+        return blocks
+
+    def _relay(self, groups: int) -> Callable[[pa.Table], pa.Table]:
+        def split(received: pa.Table) -> pa.Table:
+            origin, opened = received["origin"][0].as_py(), _opened(received)
+            blocks = [block for topic, mail in opened.items() for block in self._blocks(origin, topic, mail, groups)]
+            return pa.Table.from_pylist(blocks, received.schema)
+
+        return split
+
+    def _blocks(self, origin: int, topic: str, mail: Arrays, groups: int) -> list[dict]:
+        labels = mail["target"] % groups if groups < self.targets else mail["target"]
+        order = np.argsort(labels, kind="stable")
+        starts = run_starts(labels[order])
+        return [
+            {"origin": origin, "shard": label, "topic": topic, "payload": pack(**_selected(mail, messages))}
+            for label, messages in zip(labels[order[starts]].tolist(), np.split(order, starts[1:]))
+        ]
 
-OUTBOX = "array<struct<shard bigint, payload binary>>"
+
+def deliver(
+    states: DataFrame, blocks: DataFrame, work: Callable[[int, list[dict], Inbox], Mapping[str, object]], ddl: str
+) -> DataFrame:
+    """Call `work` with each shard's number, its rows of `states` and its inbox. Each call makes a row with `shard`."""
+    schema = arrow_schema(f"shard bigint, {ddl}")
+
+    def run(key: tuple[pa.Scalar], state: pa.Table, received: pa.Table) -> pa.Table:
+        shard, inbox = key[0].as_py(), _opened(received)
+        for topic in inbox:
+            inbox[topic] = mail = _selected(inbox[topic], np.argsort(inbox[topic]["sender"]))
+            mail["sender"] = np.repeat(mail["sender"], mail["size"])
+        return pa.Table.from_pylist([{"shard": shard, **work(shard, state.to_pylist(), inbox)}], schema)
+
+    return states.groupBy("shard").cogroup(blocks.groupBy("shard")).applyInArrow(run, f"shard bigint, {ddl}")
+
+
+def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
+    """The shard that owns each 64-bit hash. Shards own equal ranges, in order."""
+    return ((hashes >> 32) * np.uint64(shards) >> 32).view(np.int64)
 
 
 def pack(**arrays: np.ndarray) -> bytes:
-    """Compress arrays of floats or of integers from 0 on. One named `keys` must be sorted, and is stored as steps."""
+    """Compress arrays of floats, of integers from 0 on, or of unsigned 64-bit hashes.
+
+    A list of hashes is stored as steps, which are small if it is sorted, and a table of them through a dictionary.
+    """
     layout, planes = [], []
     for name, values in arrays.items():
-        stored = np.diff(values, prepend=np.uint64(0)) if name == "keys" else values
-        if stored.dtype.kind in "iu":
-            stored = stored.astype(np.min_scalar_type(stored.max(initial=0)))
-        layout.append([name, values.shape, values.dtype.str, stored.dtype.str])
-        planes += [plane.tobytes() for plane in stored.ravel().view(np.uint8).reshape(-1, stored.itemsize).T]
+        parts = [values]
+        if values.dtype == np.uint64 and values.ndim > 1:
+            distinct, _, places = distinct_hashes(values.ravel())
+            parts = [distinct, places.reshape(values.shape)]
+        for part in parts:
+            stored = np.diff(part, prepend=np.uint64(0)) if part.dtype == np.uint64 else part
+            if stored.dtype.kind in "iu":
+                stored = stored.astype(np.min_scalar_type(stored.max(initial=0)), copy=False)
+            layout.append([name, part.shape, part.dtype.str, stored.dtype.str])
+            planes += [plane.copy() for plane in stored.ravel().view(np.uint8).reshape(-1, stored.itemsize).T]
     # The numbers' first bytes, second bytes and so on each get a block, because each has a distribution of its own.
     compressor = zstandard.ZstdCompressor(level=1).compressobj()
     blocks = [
@@ -51,45 +132,23 @@ def unpack(payload: bytes) -> Arrays:
         width = np.dtype(stored).itemsize
         planes = np.frombuffer(body, np.uint8, width * math.prod(shape), position).reshape(width, -1)
         values = np.stack(planes, axis=1).view(stored).reshape(shape).astype(kind, copy=False)
-        arrays[name] = np.cumsum(values) if name == "keys" else values
+        values = np.cumsum(values) if values.dtype == np.uint64 else values
+        arrays[name] = arrays[name][values] if name in arrays else values
         position += planes.size
     return arrays
 
 
-def key_ranges(keys: np.ndarray, shards: int) -> Iterator[tuple[int, slice]]:
-    """Which part of sorted 64-bit hashes each shard owns. Shards own equal ranges, in order."""
-    owners = (keys >> 32) * np.uint64(shards) >> 32
-    starts = run_starts(owners)
-    return zip(owners[starts].tolist(), map(slice, starts, [*starts[1:], len(keys)]))
-
+def _opened(blocks: pa.Table) -> dict[str, Arrays]:
+    """The messages of all blocks, by topic."""
+    topics: dict[str, list[Arrays]] = {}
+    for topic, payload in zip(blocks["topic"].to_pylist(), blocks["payload"]):
+        topics.setdefault(topic, []).append(unpack(payload.as_py()))
+    return {
+        topic: {name: np.concatenate([mail.pop(name) for mail in parts]) for name in list(parts[0])}
+        for topic, parts in topics.items()
+    }
 
-def scatter(shards: int, keys: np.ndarray, **columns: np.ndarray) -> list[dict]:
-    """An outbox that sends sorted keys, and the columns that go with them, to the keys' shards."""
-    return [
-        {"shard": shard, "payload": pack(keys=keys[part], **{name: values[part] for name, values in columns.items()})}
-        for shard, part in key_ranges(keys, shards)
-    ]
-
-
-def gathered(inbox: Inbox, name: str) -> np.ndarray:
-    """One column of all the messages that have it, in order of their senders."""
-    return np.concatenate([message[name] for _, message in inbox if name in message])
-
-
-def sent(senders: DataFrame, outbox: str = "outbox") -> DataFrame:
-    """The messages in an outbox column, as rows of `sender, shard, payload`."""
-    return senders.select(F.col("shard").alias("sender"), F.inline(outbox))
-
-
-def deliver(
-    states: DataFrame, messages: DataFrame, work: Callable[[int, list[dict], Inbox], Mapping[str, object]], ddl: str
-) -> DataFrame:
-    """Call `work` with each shard's number, its rows of `states` and its inbox. Each call makes a row with `shard`."""
-    schema = arrow_schema(f"shard bigint, {ddl}")
-
-    def run(key: tuple[pa.Scalar], state: pa.Table, received: pa.Table) -> pa.Table:
-        shard, senders = key[0].as_py(), received["sender"].to_numpy()
-        inbox = [(int(senders[row]), unpack(received["payload"][row].as_py())) for row in np.argsort(senders)]
-        return pa.Table.from_pylist([{"shard": shard, **work(shard, state.to_pylist(), inbox)}], schema)
 
-    return states.groupBy("shard").cogroup(messages.groupBy("shard")).applyInArrow(run, f"shard bigint, {ddl}")
+def _selected(mail: Arrays, messages: np.ndarray) -> Arrays:
+    entries = ranges(offsets_of(mail["size"])[messages], mail["size"][messages])
+    return {name: values.take(messages if name in _ENVELOPE else entries, axis=0) for name, values in mail.items()}

@@ -14,20 +14,22 @@ from __future__ import annotations
 
 import functools
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boxframe.llm import restaurants
 from boxframe.llm.frames import arrow_schema, map_slices, shuffle_partitions, text_column
-from boxframe.llm.messages import OUTBOX, deliver, sent
+from boxframe.llm.messages import OUTBOX, Route, deliver
 from boxframe.llm.restaurants import Hierarchy, Prior, Root
 from boxframe.llm.stored import StoredTable
 from boxframe.sources.tables import empty_table
 
-_MESSAGES = "sender bigint, shard bigint, payload binary"
+_MAIL = f"outbox {OUTBOX}"
 _PAIRS = f"singles binary, repeated binary, dishes binary, totals {OUTBOX}, outbox {OUTBOX}"
 _WORDS = "words binary, n_tokens bigint, n_words bigint"
 _ROOT = f"root binary, outbox {OUTBOX}, customers bigint, tables bigint, mass bigint"
@@ -55,16 +57,31 @@ class PitmanYorModel:
         """
         texts = docs.select(F.col("doc_id").cast("bigint"), text_column().alias("text"))
         encoded = map_slices(texts, restaurants.encode, "doc_id array<bigint>, payload binary", chunk_bytes)
-        chunks = StoredTable(encoded.withColumn("shard", F.monotonically_increasing_id()), "tokens").rows
-        ask = partial(restaurants.ask, shards=self.hierarchy.shards, schema=arrow_schema(_MESSAGES))
-        questions = chunks.select("shard", "payload").mapInArrow(ask, _MESSAGES)
-        replies = deliver(self.table.rows, questions, partial(restaurants.answer, len(self.roots)), f"outbox {OUTBOX}")
-        # Storing the answers frees the questions' shuffle before that of the chunks begins.
-        answers = StoredTable(replies, "answers").rows
-        scored = deliver(chunks, sent(answers), partial(self.hierarchy.score, self.roots), _SCORES).drop("shard")
-        rows = scored.select(F.inline(F.arrays_zip(*scored.columns)))
+        chunks = StoredTable(encoded.withColumn("shard", _row_number()), "tokens").rows
+        scored = deliver(chunks, self._look_up(chunks), partial(self.hierarchy.score, self.roots), _SCORES)
+        rows = scored.select(F.inline(F.arrays_zip(*scored.drop("shard").columns)))
         return rows.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
 
+    def _look_up(self, chunks: DataFrame) -> DataFrame:
+        """Blocks that tell each chunk what the model knows of its words and pairs."""
+        count, shards, fan_out = chunks.count(), self.hierarchy.route.targets, self.hierarchy.route.fan_out
+        # A corpus far larger than the model's own gets several copies of it, so no shard has too many questions.
+        model, copies = self.table.rows, max(1, round(count / shards / 1.5))
+        if copies > 1:
+            model = model.withColumn("shard", F.expr(f"explode(sequence(shard, {copies * shards - 1}, {shards}))"))
+        there, back = Route(count, copies * shards, fan_out), Route(copies * shards, count, fan_out)
+        schema = arrow_schema(_MAIL)
+
+        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for sender, payload in zip(*batch.columns):
+                    yield pa.record_batch([[restaurants.ask(there, shards, sender.as_py(), payload.as_py())]], schema)
+
+        questions = there.carry(chunks.select("shard", "payload").mapInArrow(ask, _MAIL))
+        answers = deliver(model, questions, partial(restaurants.answer, back, len(self.roots)), _MAIL)
+        # Storing the answers frees the questions' shuffle before that of the chunks begins.
+        return back.carry(StoredTable(answers, "answers").rows)
+
 
 def fit_pitman_yor(
     docs: DataFrame,
@@ -74,29 +91,32 @@ def fit_pitman_yor(
     samples: int = 3,
     seed: int = 42,
     shard_bytes: int = 8 << 20,
+    fan_out: int = 512,
 ) -> PitmanYorModel:
     """Learn from every token of every row: `burn_in` sweeps, then one for each of the `samples` seatings that are kept.
 
     A-Z are lower-cased; a text's tokens are its words, which end at ASCII white space, and one end token. A null text
     is empty, and a repeated row counts each time. The chain starts from one table per dish, which is Kneser-Ney
     smoothing and close to equilibrium, so a few sweeps suffice. There is a shard for every `shard_bytes` of text. The
-    result depends on `seed` and the number of shards, but not on the rows' order or partitioning.
+    result depends on `seed` and the number of shards, but not on the rows' order, their partitioning or the `fan_out`
+    of `messages.Route`.
     """
     if samples < 1 or burn_in < 0:
         raise ValueError("There must be at least one sample, and burn_in can't be negative")
     spark, texts = docs.sparkSession, docs.select(text_column().alias("text"))
     shards = max(1, math.ceil((texts.select(F.sum(F.octet_length("text"))).first()[0] or 0) / shard_bytes))
-    stateless = empty_table(spark, "shard bigint")
-    counted = map_slices(texts, partial(restaurants.count_pairs, shards), _MESSAGES, shard_bytes)
-    pairs = StoredTable(deliver(stateless, counted, partial(restaurants.merge_pairs, shards), _PAIRS), "pairs")
-    words = StoredTable(deliver(stateless, sent(pairs.rows, "totals"), restaurants.merge_words, _WORDS), "words")
-    hierarchy = Hierarchy(shards, *_totals(words, "n_tokens", "n_words"), context_prior, root_prior, seed)
+    route, stateless = Route(shards, shards, fan_out), empty_table(spark, "shard bigint")
+    senders = texts.withColumn("sender", _row_number())
+    counted = route.carry(map_slices(senders, partial(restaurants.count_pairs, route), _MAIL, shard_bytes))
+    pairs = StoredTable(deliver(stateless, counted, partial(restaurants.merge_pairs, route), _PAIRS), "pairs")
+    words = StoredTable(deliver(stateless, route.carry(pairs.rows, "totals"), restaurants.merge_words, _WORDS), "words")
+    hierarchy = Hierarchy(route, *_totals(words, "n_tokens", "n_words"), context_prior, root_prior, seed)
 
     parts = [_part(pairs, "singles"), _part(pairs, "repeated"), _part(words, "words")]
     written, kept, contexts, root = [pairs, words], [], pairs, Root(0, hierarchy.vocabulary_size, 0)
     for sweep in range(burn_in + samples + 1):
         seat = partial(hierarchy.seat_root, sweep, root)
-        parent = StoredTable(deliver(words.rows, sent(contexts.rows), seat, _ROOT), "seating")
+        parent = StoredTable(deliver(words.rows, route.carry(contexts.rows), seat, _ROOT), "seating")
         root = Root(*_totals(parent, *Root._fields))
         written.append(parent)
         if sweep > burn_in:
@@ -104,7 +124,7 @@ def fit_pitman_yor(
             kept.append(root)
         if len(kept) < samples:
             dishes, seat = pairs.rows.select("shard", "dishes"), partial(hierarchy.seat_contexts, sweep, root)
-            contexts = StoredTable(deliver(dishes, sent(parent.rows), seat, _CONTEXTS), "seating")
+            contexts = StoredTable(deliver(dishes, route.carry(parent.rows), seat, _CONTEXTS), "seating")
             written.append(contexts)
 
     assembled = functools.reduce(DataFrame.union, parts).repartition(shuffle_partitions(spark), "shard")
@@ -114,6 +134,11 @@ def fit_pitman_yor(
     return PitmanYorModel(table, hierarchy, tuple(kept))
 
 
+def _row_number() -> Column:
+    """A non-negative number for each row, spread evenly under any modulus."""
+    return F.shiftrightunsigned(F.xxhash64(F.monotonically_increasing_id()), 1)
+
+
 def _totals(table: StoredTable, *columns: str) -> list[int]:
     return [total or 0 for total in table.rows.select(*map(F.sum, columns)).first()]
 

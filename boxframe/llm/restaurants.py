@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -13,7 +13,7 @@ from numpy.random import default_rng
 
 from boxframe.llm.arrays import chain, distinct_hashes, offsets_of
 from boxframe.llm.frames import Columns, text_slices
-from boxframe.llm.messages import Arrays, Inbox, gathered, key_ranges, pack, scatter, unpack
+from boxframe.llm.messages import Arrays, Inbox, Route, pack, shard_of, unpack
 from boxframe.llm.seating import draw_openness, draw_tables
 from boxframe.llm.words import split_words
 
@@ -21,6 +21,7 @@ from boxframe.llm.words import split_words
 _END = np.uint64(0)
 # The parent's unnormalised probabilities are added up in these units, so that their order can't change the sum.
 _MASS_UNIT = 1e-3
+_NO_REPORTS = dict.fromkeys(("sender", "keys", "as_context", "as_dish"), np.empty(0, np.int64))
 
 
 @dataclass(frozen=True)
@@ -52,7 +53,7 @@ class Root(NamedTuple):
 class Hierarchy:
     """What every task knows of the model. Random numbers depend only on seed, sweep and shard, so retries agree."""
 
-    shards: int
+    route: Route
     train_tokens: int
     vocabulary_size: int
     context_prior: Prior
@@ -62,11 +63,11 @@ class Hierarchy:
     def seat_root(self, sweep: int, root: Root, shard: int, state: list[dict], inbox: Inbox) -> dict:
         """Given the contexts' tables, reseat a shard of the parent, and draw what the contexts need to be reseated."""
         words, random = unpack(state[0]["words"]), default_rng([self.seed, sweep, 1, shard])
-        places = [np.searchsorted(words["keys"], message["keys"]) for _, message in inbox]
-        context_tables, customers = words["as_context"], words["as_dish"]
-        for place, (_, message) in zip(places, inbox):
-            context_tables[place] += message["as_context"]
-            customers[place] += message["as_dish"]
+        reports = inbox.get("tables", _NO_REPORTS)
+        places, size = np.searchsorted(words["keys"], reports["keys"]), len(words["keys"])
+        context_tables, customers = (
+            words[name] + _sums(places, reports[name], size) for name in ("as_context", "as_dish")
+        )
 
         own, context = self.root_prior, self.context_prior
         openness = draw_openness(root.tables, own.discount, own.strength, default_rng([self.seed, sweep, 2]))
@@ -75,12 +76,10 @@ class Hierarchy:
         # Given its seating, the parent's distribution is a Dirichlet: gamma variates, divided by their sum.
         mass = random.gamma(customers - own.discount * tables).astype(np.float32)
         openness = draw_openness(context_tables, context.discount, context.strength, random).astype(np.float32)
+        drawn = {"openness": openness[places], "mass": mass[places]}
         return {
             "root": pack(context_tables=context_tables, customers=customers, tables=tables),
-            "outbox": [
-                {"shard": sender, "payload": pack(openness=openness[place], mass=mass[place])}
-                for place, (sender, _) in zip(places, inbox)
-            ],
+            "outbox": self.route.outbox("drawn", shard, reports["sender"], **drawn),
             "customers": int(customers.sum()),
             "tables": int(tables.sum()),
             "mass": math.ceil(mass.sum(dtype=float) / _MASS_UNIT),
@@ -93,36 +92,30 @@ class Hierarchy:
             return {"tables": pack(tables=dishes["counts"]), "outbox": []}
         # The mass of the parent's empty tables is taken at its mean, and spread evenly.
         unseated = self.root_prior.strength + self.root_prior.discount * root.tables
-        mass = gathered(inbox, "mass").astype(float) + unseated / (self.vocabulary_size + 1)
+        mass = inbox["drawn"]["mass"].astype(float) + unseated / (self.vocabulary_size + 1)
         parent = mass / (root.mass * _MASS_UNIT + unseated)
-        weights = gathered(inbox, "openness")[dishes["context"]] * parent[dishes["word"]]
+        weights = inbox["drawn"]["openness"][dishes["context"]] * parent[dishes["word"]]
         tables = draw_tables(dishes["counts"], weights, self.context_prior.discount, random)
-        return {"tables": pack(tables=tables), "outbox": scatter(self.shards, **_by_word(dishes, tables - 1))}
+        return {"tables": pack(tables=tables), "outbox": _report(self.route, shard, dishes, tables - 1)}
 
     def score(self, roots: Sequence[Root], shard: int, state: list[dict], inbox: Inbox) -> dict:
         """Score a chunk's texts, given the shards' answers about its words and pairs."""
         chunk = unpack(state[0]["payload"])
         word, context = chunk["places"], np.roll(chunk["places"], 1)
         pair = distinct_hashes(chain(chunk["keys"][context], chunk["keys"][word]))[2]
-        known, of_known, seen, of_repeated = (
-            gathered(inbox, name) for name in ("known", "of_known", "seen", "of_repeated")
-        )
-
-        def of_words(column: int) -> np.ndarray:
-            values = np.zeros(len(known))
-            values[known] = of_known[:, column]
-            return values
+        of_words, seen = inbox["words"]["values"].T, inbox["seen"]["times"]
 
         def of_pairs(column: int) -> np.ndarray:
             # A pair that was seen once has one customer at one table.
             values = seen.astype(float)
-            values[seen > 1] = of_repeated[:, column]
+            if "repeated" in inbox:
+                values[seen > 1] = inbox["repeated"]["values"][:, column]
             return values[pair]
 
         # Every token is followed by exactly one, so a word's count is also its restaurant's number of customers.
-        counts, pair_counts, probability = of_words(0), of_pairs(0), np.zeros(len(word))
+        counts, pair_counts, probability = of_words[0].copy(), of_pairs(0), np.zeros(len(word))
         for sample, root in enumerate(roots):
-            context_tables, customers, tables = (of_words(1 + 3 * sample + column) for column in range(3))
+            context_tables, customers, tables = of_words[1 + 3 * sample : 4 + 3 * sample].copy()
             parent = self.root_prior.predict((customers, tables), root, 1 / (self.vocabulary_size + 1))
             restaurant = counts[context], context_tables[context]
             probability += self.context_prior.predict((pair_counts, of_pairs(1 + sample)), restaurant, parent[word])
@@ -132,43 +125,39 @@ class Hierarchy:
         return {
             "doc_id": state[0]["doc_id"],
             "n_tokens": chunk["sizes"],
-            "n_known": np.add.reduceat(known[word], starts, dtype=np.int64),
+            "n_known": np.add.reduceat(counts[word] > 0, starts, dtype=np.int64),
             "base_score": np.add.reduceat(base[word], starts),
             "score": np.add.reduceat(np.log10(probability / len(roots)), starts),
         }
 
 
-def count_pairs(shards: int, docs: pa.RecordBatch) -> Columns:
-    """Messages that carry a chunk's distinct pairs, with their counts, to the pairs' shards."""
+def count_pairs(route: Route, docs: pa.RecordBatch) -> Columns:
+    """An outbox that takes a chunk's distinct pairs, with their counts, to the pairs' shards."""
     tokens, _ = _tokens(docs["text"])
     keys, example, places = distinct_hashes(chain(np.roll(tokens, 1), tokens))
-    contexts, words, counts = tokens[example - 1], tokens[example], np.bincount(places)
-    parts = dict(key_ranges(keys, shards))
-    payloads = [pack(**_dishes(contexts[part], words[part], counts[part])) for part in parts.values()]
-    return {"sender": [0] * len(parts), "shard": list(parts), "payload": payloads}
+    counted = {"pairs": np.column_stack([tokens[example - 1], tokens[example]]), "counts": np.bincount(places)}
+    return {"outbox": [route.outbox("counted", docs["sender"][0].as_py(), shard_of(keys, route.targets), **counted)]}
 
 
-def merge_pairs(shards: int, shard: int, state: list[dict], inbox: Inbox) -> dict:
+def merge_pairs(route: Route, shard: int, state: list[dict], inbox: Inbox) -> dict:
     """A shard's pairs with their counts, and what they tell the words' shards at one table per dish."""
-    contexts, words = (np.concatenate([each["keys"][each[side]] for _, each in inbox]) for side in ("context", "word"))
-    keys, example, places = distinct_hashes(chain(contexts, words))
-    contexts, words, counts = contexts[example], words[example], _sums(places, gathered(inbox, "counts"), len(keys))
-    every, again = _dishes(contexts, words, counts), counts > 1
-    repeated = _dishes(contexts[again], words[again], counts[again])
-    tokens = _sums(every["word"], counts, len(every["keys"]))
+    keys, example, places = distinct_hashes(chain(*inbox["counted"]["pairs"].T))
+    pairs, counts = inbox["counted"]["pairs"][example], _sums(places, inbox["counted"]["counts"], len(keys))
+    every, again = _dishes(pairs, counts), counts > 1
+    repeated, tokens = _dishes(pairs[again], counts[again]), _sums(every["word"], counts, len(every["keys"]))
     return {
         "singles": pack(keys=keys[~again]),
         "repeated": pack(keys=keys[again], counts=counts[again]),
         "dishes": pack(**repeated),
-        "totals": scatter(shards, **_by_word(every, np.ones_like(counts)), counts=tokens),
-        "outbox": scatter(shards, **_by_word(repeated, np.zeros_like(counts[again]))),
+        "totals": _report(route, shard, every, np.ones_like(counts), counts=tokens),
+        "outbox": _report(route, shard, repeated, np.zeros_like(counts[again])),
     }
 
 
 def merge_words(shard: int, state: list[dict], inbox: Inbox) -> dict:
     """A shard's words with their counts, and their numbers of distinct followers and contexts."""
-    keys, _, places = distinct_hashes(gathered(inbox, "keys"))
-    sums = {name: _sums(places, gathered(inbox, name), len(keys)) for name in ("counts", "as_context", "as_dish")}
+    keys, _, places = distinct_hashes(inbox["tables"]["keys"])
+    sums = {name: _sums(places, inbox["tables"][name], len(keys)) for name in ("counts", "as_context", "as_dish")}
     return {"words": pack(keys=keys, **sums), "n_tokens": int(sums["counts"].sum()), "n_words": len(keys)}
 
 
@@ -179,45 +168,46 @@ def encode(docs: pa.RecordBatch) -> Columns:
     return {"doc_id": [docs["doc_id"].to_pylist()], "payload": [pack(keys=keys, places=places, sizes=sizes)]}
 
 
-def ask(chunks: Iterator[pa.RecordBatch], shards: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """Ask the shards about each chunk's distinct words and pairs. A question about words carries the mark `words`."""
-    for batch in chunks:
-        for sender, payload in zip(batch["shard"].to_pylist(), batch["payload"]):
-            chunk = unpack(payload.as_py())
-            tokens = chunk["keys"][chunk["places"]]
-            pairs = distinct_hashes(chain(np.roll(tokens, 1), tokens))[0]
-            rows = [
-                {"sender": sender, "shard": shard, "payload": pack(keys=keys[part], **mark)}
-                for keys, mark in ((chunk["keys"], {"words": np.empty(0)}), (pairs, {}))
-                for shard, part in key_ranges(keys, shards)
-            ]
-            yield pa.RecordBatch.from_pylist(rows, schema)
+def ask(route: Route, shards: int, sender: int, payload: bytes) -> list[dict]:
+    """An outbox that asks about a chunk's distinct words and pairs. Chunks take turns with the model's copies."""
+    chunk, first = unpack(payload), sender % (route.targets // shards) * shards
+    tokens = chunk["keys"][chunk["places"]]
+    questions = {"words": chunk["keys"], "pairs": distinct_hashes(chain(np.roll(tokens, 1), tokens))[0]}
+    return [
+        block
+        for topic, keys in questions.items()
+        for block in route.outbox(topic, sender, first + shard_of(keys, shards), keys=keys)
+    ]
 
 
-def answer(samples: int, shard: int, state: list[dict], inbox: Inbox) -> dict:
+def answer(route: Route, samples: int, shard: int, state: list[dict], inbox: Inbox) -> dict:
     """Reply with each word's and each pair's count, followed by what the kept seatings say of it."""
-    parts = {(row["part"], row["sample"]): unpack(row["payload"]) for row in state}
+    parts, outbox = {(row["part"], row["sample"]): unpack(row["payload"]) for row in state}, []
 
-    def look_up(keys: np.ndarray, part: str, columns: list[tuple[str, int, str]]) -> tuple[np.ndarray, np.ndarray]:
+    def find(keys: np.ndarray, part: str) -> tuple[np.ndarray, np.ndarray]:
         known = parts[part, 0]["keys"] if (part, 0) in parts else keys[:0]
-        if not len(known):
-            return np.zeros(len(keys), dtype=bool), np.empty((0, len(columns)), np.int64)
-        places = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-        found = known[places] == keys
-        values = [parts[source, sample][name][places[found]] for source, sample, name in columns]
-        return found, np.array(values, np.int64).reshape(len(columns), np.count_nonzero(found)).T
-
-    of_word = [("root", n, name) for n in range(samples) for name in ("context_tables", "customers", "tables")]
-    of_pair = [("tables", n, "tables") for n in range(samples)]
-    outbox = []
-    for sender, question in inbox:
-        if "words" in question:
-            known, values = look_up(question["keys"], "words", [("words", 0, "counts"), *of_word])
-            payload = pack(known=known, of_known=values)
-        else:
-            repeated, values = look_up(question["keys"], "repeated", [("repeated", 0, "counts"), *of_pair])
-            payload = pack(seen=look_up(question["keys"], "singles", [])[0] + 2 * repeated, of_repeated=values)
-        outbox.append({"shard": sender, "payload": payload})
+        places = np.searchsorted(known, keys)
+        found = known.take(places, mode="clip") == keys if len(known) else np.zeros(len(keys), dtype=bool)
+        return found, places[found]
+
+    def facts(part: str, seating: str, *names: str) -> np.ndarray:
+        seated = (parts[seating, sample][name] for sample in range(samples) for name in names)
+        table = np.column_stack([parts[part, 0]["counts"], *seated])
+        return table.astype(np.uint32) if table.max() < 2**32 else table
+
+    if asked := inbox.get("words"):
+        found, places = find(asked["keys"], "words")
+        table = facts("words", "root", "context_tables", "customers", "tables") if found.any() else np.uint8([[0]])
+        values = np.zeros((len(found), 1 + 3 * samples), table.dtype)
+        values[found] = table[places]
+        outbox += route.outbox("words", shard, asked["sender"], values=values)
+    if asked := inbox.get("pairs"):
+        found, places = find(asked["keys"], "repeated")
+        times = find(asked["keys"], "singles")[0] + np.uint8(2) * found
+        outbox += route.outbox("seen", shard, asked["sender"], times=times)
+        if found.any():
+            values = facts("repeated", "tables", "tables")[places]
+            outbox += route.outbox("repeated", shard, asked["sender"][found], values=values)
     return {"outbox": outbox}
 
 
@@ -231,21 +221,19 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(tokens), np.concatenate(sizes)
 
 
-def _dishes(contexts: np.ndarray, words: np.ndarray, counts: np.ndarray) -> Arrays:
+def _dishes(pairs: np.ndarray, counts: np.ndarray) -> Arrays:
     """Counted pairs, with each of their words as a place in the sorted `keys`."""
-    keys, _, places = distinct_hashes(np.concatenate([contexts, words]))
-    return {"keys": keys, "context": places[: len(counts)], "word": places[len(counts) :], "counts": counts}
+    keys, _, places = distinct_hashes(pairs.ravel())
+    return {"keys": keys, "context": places[0::2], "word": places[1::2], "counts": counts}
 
 
 def _sums(places: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
     return np.bincount(places, values, size).astype(np.int64)
 
 
-def _by_word(dishes: Arrays, tables: np.ndarray) -> Arrays:
-    """Add up the pairs' tables for each word: those in its own restaurant, and those that serve it anywhere."""
-    size = len(dishes["keys"])
-    return {
-        "keys": dishes["keys"],
-        "as_context": _sums(dishes["context"], tables, size),
-        "as_dish": _sums(dishes["word"], tables, size),
-    }
+def _report(route: Route, shard: int, dishes: Arrays, tables: np.ndarray, **more: np.ndarray) -> list[dict]:
+    """Tell each word's shard of the tables in that word's own restaurant, and of those that serve it anywhere."""
+    keys = dishes["keys"]
+    as_context, as_dish = (_sums(dishes[side], tables, len(keys)) for side in ("context", "word"))
+    targets = shard_of(keys, route.targets)
+    return route.outbox("tables", shard, targets, keys=keys, as_context=as_context, as_dish=as_dish, **more)

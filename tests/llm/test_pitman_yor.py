@@ -110,11 +110,11 @@ def test_sharded_scores_are_the_mean_prediction_of_the_kept_seatings(spark):
     rows = [(n, " ".join(draw.choice(letters, draw.integers(4))) + " a b" * 9) for n in range(150)]
     context, root = Prior(0.8, 2), Prior(0.5, 3)
     model, again = (
-        fit_pitman_yor(documents(spark, rows[::step], 3 + step), context, root, burn_in=0, samples=2, shard_bytes=1_500)
-        for step in (1, -1)
+        fit_pitman_yor(documents(spark, rows[::step], 3 + step), context, root, 0, 2, shard_bytes=1_200, fan_out=fan)
+        for step, fan in ((1, 2), (-1, 512))
     )
     seatings = [stored_seating(model, sample) for sample in range(2)]
-    assert model.hierarchy.shards > 3 and seatings[0] != seatings[1] == stored_seating(again, 1)
+    assert model.hierarchy.route.targets > 4 and seatings[0] != seatings[1] == stored_seating(again, 1)
 
     pairs = Counter(pair for _, text in rows for pair in itertools.pairwise([None, *tokens(text)]))
     with_end = np.append(split_words(pa.array(letters)).hashes, np.uint64(0))
