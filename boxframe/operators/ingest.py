@@ -55,9 +55,9 @@ def paired_files(pairs: DataFrame) -> DataFrame:
     return pairs.selectExpr(
         "dataset",
         """stack(2,
-            'image', stem || '.png', 'images/' || stem || '.png', image_size,
-            'label', stem || '.txt', 'labels/' || stem || '.txt', label_size
-        ) AS (kind, file_name, object_key, size)""",
+            'images/' || stem || '.png', 'image', stem || '.png', image_size,
+            'labels/' || stem || '.txt', 'label', stem || '.txt', label_size
+        ) AS (object_key, kind, file_name, size)""",
     )
 
 
