@@ -47,18 +47,23 @@ class PitmanYorModel:
     hierarchy: Hierarchy
     roots: tuple[Root, ...]
 
-    def score(self, docs: DataFrame, chunk_bytes: int = 8 << 20) -> DataFrame:
+    def score(self, docs: DataFrame, chunk_bytes: int = 8 << 20, waves: int = 2) -> DataFrame:
         """Per row: `doc_id`, `n_tokens`, `n_known`, `base_score`, `score` and `perplexity`.
 
         `score` is the text's log10 probability, and `base_score` that under unigram counts with 0.5 added to each.
         `n_known` counts the tokens seen in training. A null text is empty and has just its end token. Every row is
         scored by itself, whether its id is null or repeated. A model of no documents knows only the unknown word, so
-        every score is 0.
+        every score is 0. The chunks are scored in `waves`, so that only one wave's shuffles are on disk at a time.
         """
         texts = docs.select(F.col("doc_id").cast("bigint"), text_column().alias("text"))
         encoded = map_slices(texts, restaurants.encode, "doc_id array<bigint>, payload binary", chunk_bytes)
-        chunks = StoredTable(encoded.withColumn("shard", _row_number()), "tokens").rows
-        scored = deliver(chunks, self._look_up(chunks), partial(self.hierarchy.score, self.roots), _SCORES)
+        chunks, scores = StoredTable(encoded.withColumn("shard", _row_number()), "tokens"), []
+        score = partial(self.hierarchy.score, self.roots)
+        for number in range(waves):
+            wave = chunks.rows.where(F.shiftright("shard", 32) % waves == number)
+            scores.append(StoredTable(deliver(wave, self._look_up(wave), score, _SCORES), "scores").rows)
+        chunks.discard()
+        scored = functools.reduce(DataFrame.union, scores)
         rows = scored.select(F.inline(F.arrays_zip(*scored.drop("shard").columns)))
         return rows.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
 
@@ -78,9 +83,7 @@ class PitmanYorModel:
                     yield pa.record_batch([[restaurants.ask(there, shards, sender.as_py(), payload.as_py())]], schema)
 
         questions = there.carry(chunks.select("shard", "payload").mapInArrow(ask, _MAIL))
-        answers = deliver(model, questions, partial(restaurants.answer, back, len(self.roots)), _MAIL)
-        # Storing the answers frees the questions' shuffle before that of the chunks begins.
-        return back.carry(StoredTable(answers, "answers").rows)
+        return back.carry(deliver(model, questions, partial(restaurants.answer, back, len(self.roots)), _MAIL))
 
 
 def fit_pitman_yor(
@@ -112,24 +115,28 @@ def fit_pitman_yor(
     words = StoredTable(deliver(stateless, route.carry(pairs.rows, "totals"), restaurants.merge_words, _WORDS), "words")
     hierarchy = Hierarchy(route, *_totals(words, "n_tokens", "n_words"), context_prior, root_prior, seed)
 
-    parts = [_part(pairs, "singles"), _part(pairs, "repeated"), _part(words, "words")]
-    written, kept, contexts, root = [pairs, words], [], pairs, Root(0, hierarchy.vocabulary_size, 0)
+    parts = [_part(pairs, "repeated"), _part(words, "words")]
+    seatings, kept, contexts, root = [], [], pairs, Root(0, hierarchy.vocabulary_size, 0)
     for sweep in range(burn_in + samples + 1):
         seat = partial(hierarchy.seat_root, sweep, root)
         parent = StoredTable(deliver(words.rows, route.carry(contexts.rows), seat, _ROOT), "seating")
         root = Root(*_totals(parent, *Root._fields))
-        written.append(parent)
         if sweep > burn_in:
             parts += [_part(contexts, "tables", len(kept)), _part(parent, "root", len(kept))]
             kept.append(root)
+        else:
+            while seatings:
+                seatings.pop().discard()
+        seatings.append(parent)
         if len(kept) < samples:
             dishes, seat = pairs.rows.select("shard", "dishes"), partial(hierarchy.seat_contexts, sweep, root)
             contexts = StoredTable(deliver(dishes, route.carry(parent.rows), seat, _CONTEXTS), "seating")
-            written.append(contexts)
+            seatings.append(contexts)
 
     assembled = functools.reduce(DataFrame.union, parts).repartition(shuffle_partitions(spark), "shard")
-    table = StoredTable(assembled, "language_model", ["shard"])
-    for step in written:
+    # The pairs seen once are most of the model, so they go to their buckets without a shuffle.
+    table = StoredTable(assembled.union(_part(pairs, "singles")), "language_model", ["shard"])
+    for step in (pairs, words, *seatings):
         step.discard()
     return PitmanYorModel(table, hierarchy, tuple(kept))
 
