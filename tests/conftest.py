@@ -24,6 +24,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            "spark.sql.codegen.cache.maxEntries": "1000",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # Results are defined in UTC. A zone with an odd offset and daylight saving shows where they aren't.
