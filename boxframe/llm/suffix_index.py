@@ -75,19 +75,13 @@ class SuffixIndex:
         self.levels.append(Level(new, new.rows.where("head").count()))
 
     def merge_levels(self) -> None:
-        """Merge the newest levels while the one before is of about their size, like the carry of a binary counter."""
-        merging = self.levels[-1:]
-        for level in reversed(self.levels[:-1]):
-            if level.size > _MERGE_RATIO * sum(each.size for each in merging):
-                break
-            merging.append(level)
-        if len(merging) > 1:
-            # The levels have the same buckets, so each task merges one bucket's sorted runs.
-            rows = _union(level.table.rows.where("head") for level in merging)
-            merged = StoredTable(_mark_equals(rows).where("head"), "suffixes", _ORDER, self._buckets)
-            self.levels[-len(merging) :] = [Level(merged, merged.rows.count())]
-            for level in merging:
-                level.table.discard()
+        """Merge the two newest levels while they are of about equal size, like the carry of a binary counter."""
+        while len(self.levels) > 1 and self.levels[-2].size <= _MERGE_RATIO * self.levels[-1].size:
+            older, newer = (level.table for level in self.levels[-2:])
+            merged = StoredTable(merge_arrays(newer.rows, older.rows), "suffixes", _ORDER, self._buckets)
+            self.levels[-2:] = [Level(merged, merged.rows.count())]
+            older.discard()
+            newer.discard()
 
     def remove_repeats(self, docs: DataFrame, corpus: DataFrame | None = None) -> DataFrame:
         """Cut the repeats out of indexed documents; `remove_repeated_passages` describes the result.
@@ -173,11 +167,22 @@ def remove_repeated_passages(docs: DataFrame, length: int = 100, batches: int =
 
 def merge_scan(new: DataFrame, level: DataFrame) -> DataFrame:
     """The places, in both suffix arrays, of the prefixes that they share. Each side has a prefix's `head` only once."""
+    return _side_by_side(new, level, "inner").select("prefix", F.inline(F.array("new", "old")))
+
+
+def merge_arrays(new: DataFrame, level: DataFrame) -> DataFrame:
+    """One suffix array of two. A shared prefix keeps one place, since `merge_scan` has noted both as matches."""
+    merged = _side_by_side(new, level, "full").withColumn("place", F.coalesce("old", "new"))
+    return merged.selectExpr(*_ORDER, "place.*", "true AS head")
+
+
+def _side_by_side(new: DataFrame, level: DataFrame, how: str) -> DataFrame:
+    """Walk down two suffix arrays together. They have the same sorted buckets, so Spark shuffles neither."""
     new, level = (
         suffixes.where("head").select(*_ORDER, F.struct(*_PLACE).alias(side))
         for side, suffixes in (("new", new), ("old", level))
     )
-    return new.hint("merge").join(level, _ORDER).select("prefix", F.inline(F.array("new", "old")))
+    return new.hint("merge").join(level, _ORDER, how)
 
 
 def _id_ranges(docs: DataFrame, batches: int) -> Iterator[DataFrame]:
