@@ -8,6 +8,7 @@ from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from boxframe import paths
 from boxframe.llm.frames import shuffle_partitions
 from boxframe.session import prepare, scratch_folder
 
@@ -30,33 +31,51 @@ _PARQUET_OPTIONS = {
 
 
 class StoredTable:
-    """Rows written to a new folder under the session's checkpoint folder, and read back as `rows`.
+    """Rows written to a new `folder`, under `root` or else the session's checkpoint folder, and read back as `rows`.
 
     With `bucket_by`, the table is also hash-partitioned and sorted by these columns, so that Spark joins and groups
     it without a shuffle. Spark keeps such a layout in its catalog, where the table has a random name until `discard`.
     """
 
-    def __init__(self, rows: DataFrame, purpose: str, bucket_by: Sequence[str] = (), buckets: int = 0) -> None:
+    def __init__(
+        self, rows: DataFrame, purpose: str, bucket_by: Sequence[str] = (), buckets: int = 0, root: str | None = None
+    ) -> None:
         self._spark = spark = prepare(rows.sparkSession)
-        self._folder = scratch_folder(spark, purpose)
+        self.folder = paths.join(root, f"{purpose}-{uuid.uuid4().hex}") if root else scratch_folder(spark, purpose)
         self._name = f"{purpose}_{uuid.uuid4().hex}" if bucket_by else None
         with _settings(spark, _WHILE_WRITING):
             if self._name:
                 buckets = buckets or shuffle_partitions(spark)
                 writer = rows.write.bucketBy(buckets, *bucket_by).sortBy(*bucket_by)
-                writer.saveAsTable(self._name, "parquet", path=self._folder, **_PARQUET_OPTIONS)
+                writer.saveAsTable(self._name, "parquet", path=self.folder, **_PARQUET_OPTIONS)
             else:
-                rows.write.save(self._folder, "parquet", **_PARQUET_OPTIONS)
-        self.rows = spark.table(self._name) if self._name else spark.read.schema(rows.schema).parquet(self._folder)
+                rows.write.save(self.folder, "parquet", **_PARQUET_OPTIONS)
+        self.rows = spark.table(self._name) if self._name else spark.read.schema(rows.schema).parquet(self.folder)
 
     def discard(self) -> None:
         """Remove the folder and the catalog entry that this object made."""
         if self._name:
             self._spark.sql(f"DROP TABLE IF EXISTS {self._name}")
-        folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
+        folder = self._spark._jvm.org.apache.hadoop.fs.Path(self.folder)
         folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
+class ReopenedTable:
+    """The `rows` of a `StoredTable` that an earlier run wrote, with the buckets that it was given then."""
+
+    def __init__(self, spark: SparkSession, folder: str, bucket_by: Sequence[str] = (), buckets: int = 0) -> None:
+        self.folder, self.rows = folder, prepare(spark).read.parquet(folder)
+        self._name = f"reopened_{uuid.uuid4().hex}"
+        if keys := ", ".join(bucket_by):
+            layout = f"USING parquet CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {buckets} BUCKETS"
+            spark.sql(f"CREATE TABLE {self._name} ({self.rows.schema.toDDL()}) {layout} LOCATION {{at}}", at=folder)
+            self.rows = spark.table(self._name)
+
+    def discard(self) -> None:
+        """Remove the catalog entry. The files aren't this run's own, so they stay."""
+        self.rows.sparkSession.sql(f"DROP TABLE IF EXISTS {self._name}")
+
+
 @contextlib.contextmanager
 def _settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
     """Apply settings for a while, except those for which the session has values of its own."""

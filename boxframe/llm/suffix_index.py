@@ -14,18 +14,21 @@ bytes; where these match, the windows around them are compared byte for byte.
 from __future__ import annotations
 
 import functools
+import json
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from boxframe import paths
 from boxframe.llm.frames import KEY, arrow_schema, identified, map_slices, shuffle_partitions, text_column
-from boxframe.llm.stored import StoredTable
+from boxframe.llm.stored import ReopenedTable, StoredTable
 from boxframe.llm.suffixes import COMMON, FIRST, REPEAT, cut_repeats, repeated_windows, sample_suffixes
 from boxframe.scale.joins import broadcast_if_small
 from boxframe.scale.tasks import map_whole_groups
 from boxframe.sources.tables import empty_table
+from boxframe.streaming.tables import AppendTable
 
 _ORDER = ["prefix", "salt"]
 # A suffix stands for `windows` consecutive windows, the first of which begins at byte `start` of its document.
@@ -44,42 +47,56 @@ _CUT_AT_ONCE = 2 << 20
 class Level:
     """One suffix array, and its number of distinct suffixes."""
 
-    table: StoredTable
+    table: StoredTable | ReopenedTable
     size: int
 
 
 class SuffixIndex:
-    """A growing corpus's suffix arrays, and the matches found among them so far. It lasts as long as the session.
+    """A growing corpus's suffix arrays, and the matches found among them so far.
 
+    With a `folder`, the index is kept there, and a later session goes on from the last batch that was completed.
     Size `buckets`, by default the session's shuffle partitions, for the corpus that the index will grow to. A prefix
     that over `common_windows` windows share is split by window and pre-aggregated, so no task gets all its copies.
     """
 
     def __init__(
-        self, spark: SparkSession, length: int = 100, depth: int = 32, buckets: int = 0, common_windows: int = 400_000
+        self,
+        spark: SparkSession,
+        length: int = 100,
+        depth: int = 32,
+        buckets: int = 0,
+        common_windows: int = 400_000,
+        folder: str | None = None,
     ) -> None:
         if not 8 <= depth <= length:
             raise ValueError("depth must be from 8 to length")
         self.length, self.depth, self.common_windows = length, depth, common_windows
         self.levels: list[Level] = []
         self._spark, self._buckets = spark, buckets or shuffle_partitions(spark)
-        self._matches: list[StoredTable] = []
+        self._matches: list[StoredTable | ReopenedTable] = []
+        self._folder = folder and paths.qualified(spark, folder)
+        self._versions = folder and AppendTable(paths.join(self._folder, "versions"), "contents string")
+        if folder and (saved := self._versions.batch_ids(spark)):
+            self._restore(json.loads(self._versions.read_batches(spark, saved[-1:]).first().contents))
 
     def add(self, docs: DataFrame) -> None:
         """Index a batch, and note its matches with itself and with all earlier batches. Due merges are done first."""
         self.merge_levels()
-        new = StoredTable(self._suffix_array(docs), "suffixes", _ORDER, self._buckets)
+        new = StoredTable(self._suffix_array(docs), "suffixes", _ORDER, self._buckets, self._folder)
         matches = [new.rows.where("repeated").select("prefix", *_PLACE)]
         matches += [merge_scan(new.rows, level.table.rows) for level in self.levels]
-        self._matches.append(StoredTable(_union(matches).withColumn("prefix", F.xxhash64("prefix")), "matches"))
+        found = _union(matches).withColumn("prefix", F.xxhash64("prefix"))
+        self._matches.append(StoredTable(found, "matches", root=self._folder))
         self.levels.append(Level(new, new.rows.where("head").count()))
+        self._save()
 
     def merge_levels(self) -> None:
         """Merge the two newest levels while they are of about equal size, like the carry of a binary counter."""
         while len(self.levels) > 1 and self.levels[-2].size <= _MERGE_RATIO * self.levels[-1].size:
             older, newer = (level.table for level in self.levels[-2:])
-            merged = StoredTable(merge_arrays(newer.rows, older.rows), "suffixes", _ORDER, self._buckets)
+            merged = StoredTable(merge_arrays(newer.rows, older.rows), "suffixes", _ORDER, self._buckets, self._folder)
             self.levels[-2:] = [Level(merged, merged.rows.count())]
+            self._save()
             older.discard()
             newer.discard()
 
@@ -102,10 +119,31 @@ class SuffixIndex:
         return map_slices(marked, functools.partial(cut_repeats, length=self.length), _RESULT, _CUT_AT_ONCE)
 
     def discard(self) -> None:
-        """Remove the tables that this index has written, which leaves it empty."""
-        for table in [*(level.table for level in self.levels), *self._matches]:
-            table.discard()
+        """Empty the index, and remove those of its tables that this object has written."""
+        tables = [*(level.table for level in self.levels), *self._matches]
         self.levels, self._matches = [], []
+        self._save()
+        for table in tables:
+            table.discard()
+
+    def _save(self) -> None:
+        """Write the next version of the table of contents. Tables count only once a complete version names them."""
+        if self._versions:
+            contents = {
+                "layout": [self.length, self.depth, self._buckets],
+                "levels": [[level.table.folder, level.size] for level in self.levels],
+                "matches": [table.folder for table in self._matches],
+            }
+            row = self._spark.sql("SELECT :contents AS contents", {"contents": json.dumps(contents)})
+            self._versions.append(row, len(self._versions.batch_ids(self._spark)))
+
+    def _restore(self, contents: dict) -> None:
+        length, depth, self._buckets = contents["layout"]
+        if (length, depth) != (self.length, self.depth):
+            raise ValueError(f"The index in {self._folder} was built with length {length} and depth {depth}")
+        for folder, size in contents["levels"]:
+            self.levels.append(Level(ReopenedTable(self._spark, folder, _ORDER, self._buckets), size))
+        self._matches = [ReopenedTable(self._spark, folder) for folder in contents["matches"]]
 
     def _suffix_array(self, docs: DataFrame) -> DataFrame:
         suffixes = map_slices(

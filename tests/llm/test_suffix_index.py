@@ -73,6 +73,19 @@ def test_levels_merge_like_a_binary_counter_and_batches_may_come_in_any_order(sp
     assert not spark.catalog.listTables(pattern="suffixes_*")
 
 
+def test_an_index_in_a_folder_is_picked_up_again(spark, tmp_path):
+    rows, folder = list(patchwork(60)), str(tmp_path / "it's an index")
+    SuffixIndex(spark, length=24, depth=8, buckets=2, folder=folder).add(documents(spark, rows[:30]))
+    with pytest.raises(ValueError, match="length 24"):
+        SuffixIndex(spark, folder=folder)
+    index = SuffixIndex(spark, length=24, depth=8, folder=folder)
+    index.add(documents(spark, rows[30:]))
+    index.merge_levels()
+    reopened = SuffixIndex(spark, length=24, depth=8, folder=folder)
+    assert len(reopened.levels) == 1
+    assert_same_rows(reopened.remove_repeats(documents(spark, rows)), brute_force(rows, 24))
+
+
 def test_odd_rows_and_boundaries(spark, odd_docs):
     passage = prose("passage", 40)[:100]
     more = [(20, passage), (21, f"<{passage[:99]}>"), (22, passage[:50]), (23, passage[50:]), (24, passage * 2)]
