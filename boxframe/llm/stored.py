@@ -21,6 +21,7 @@ _WHILE_WRITING = {
 
 _PARQUET_OPTIONS = {
     "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
     # Without dictionaries, version 2 stores sorted strings by their difference from the one before.
     "parquet.writer.version": "v2",
     "parquet.enable.dictionary": "false",

@@ -118,10 +118,14 @@ class SuffixIndex:
         marked = _texts(docs).join(verified.rows.hint("shuffle_hash"), KEY, "left").select("doc_id", "text", "runs")
         return map_slices(marked, functools.partial(cut_repeats, length=self.length), _RESULT, _CUT_AT_ONCE)
 
-    def discard(self) -> None:
-        """Empty the index, and remove those of its tables that this object has written."""
-        tables = [*(level.table for level in self.levels), *self._matches]
-        self.levels, self._matches = [], []
+    def discard(self, keep_matches: bool = False) -> None:
+        """Empty the index, and remove those of its tables that this object has written.
+
+        Once the last batch has been added, `remove_repeats` needs only the matches.
+        """
+        tables, self.levels = [level.table for level in self.levels], []
+        if not keep_matches:
+            tables, self._matches = tables + self._matches, []
         self._save()
         for table in tables:
             table.discard()
@@ -198,6 +202,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 100, batches: int =
     index = SuffixIndex(docs.sparkSession, length, **{"depth": min(32, length), **options})
     for batch in _id_ranges(docs, batches):
         index.add(batch)
+    index.discard(keep_matches=True)
     result = index.remove_repeats(docs)
     index.discard()
     return result
