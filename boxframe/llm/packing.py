@@ -5,8 +5,8 @@ each in the open sequence that it fills best, whatever that sequence's length. W
 cost per token is opened, and in the end each sequence shrinks to the cheapest length that holds its contents (Crainic
 et al., 2011).
 
-Pieces are packed in random shards of bounded size, which loses only a few sequences per shard. Planning shuffles
-nothing but token counts; `build_sequences` moves the tokens.
+Pieces are packed in random shards of bounded size, which loses only a few sequences per shard. Each text is tokenized
+once, where it is read, and the only shuffle moves its tokens, in the narrowest integers that hold the vocabulary.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ import functools
 import math
 import os
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from pathlib import Path
 
@@ -27,8 +27,18 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boxframe.llm.frames import KEY, identified, with_text_columns
-from boxframe.session import checkpoint
+from boxframe.llm.arrays import bounded_slices, bytes_of, lists_of, offsets_of, owners_of, ranges, strings_of
+from boxframe.llm.frames import (
+    KEY,
+    Columns,
+    arrow_schema,
+    batch_of,
+    identified,
+    shuffle_partitions,
+    text_column,
+    text_slices,
+)
+from boxframe.session import prepare
 
 CAPACITIES = (512, 1024, 2048, 4096)
 
@@ -39,6 +49,15 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 _RUN = 4_096
 _UNBROKEN = re.compile(rf"\s{{{_RUN}}}|\S{{{_RUN}}}")
 
+_PIECE_KEY = [*KEY, "token_start"]
+_PIECE = "doc_id bigint, digest bigint, token_start bigint, n_tokens int"
+_SEQUENCE = (
+    f"bin_id bigint, capacity int, n_tokens int, pieces array<struct<{_PIECE}, bin_offset int>>, tokens array<int>"
+)
+# What a piece takes in a task's memory beside its tokens, so that a shard of tiny texts is bounded too.
+_BYTES_PER_PIECE = 256
+_TOKENS_AT_ONCE = 1 << 19
+
 
 @dataclass(frozen=True)
 class Tokenizer:
@@ -52,6 +71,11 @@ class Tokenizer:
         """Read a file of base64 tokens and ranks; by default byte_bpe_50k.tiktoken in the folder TOKENIZER_DIR."""
         return cls(Path(path or Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")).read_bytes())
 
+    @property
+    def token_type(self) -> np.dtype:
+        """The narrowest integer type that holds every token, the end token included."""
+        return np.min_scalar_type(max(map(int, self.ranks.split()[1::2])) + 1)
+
     def encode(self, texts: pa.Array) -> list[list[int]]:
         """Each text's tokens and an end token, which is the first unused id. A null or empty text has none."""
         encoding = _encoding(self.ranks, self.pattern)
@@ -76,69 +100,49 @@ def training_costs(capacities: Sequence[int] = CAPACITIES, overhead: int = 32, w
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer: Tokenizer, costs: Mapping[int, float] | None = None, shard_size: int = 20_000
+    docs: DataFrame,
+    tokenizer: Tokenizer,
+    costs: Mapping[int, float] | None = None,
+    padding: int = -1,
+    shard_bytes: int = 8 << 20,
 ) -> DataFrame:
-    """Plan the sequences: one row for each piece of each document.
+    """One row per training sequence: `bin_id`, its length `capacity`, `n_tokens`, its `pieces` and its `tokens`.
 
-    `costs` maps each permitted length to its cost (by default `training_costs()`). A row says that `n_tokens` tokens of
-    the document `doc_id` with the text hash `digest`, from `token_start` on, lie at `bin_offset` in the sequence
-    `bin_id`, which has length `capacity` and holds `bin_tokens` in all.
+    `costs` maps each permitted length to its cost (by default `training_costs()`). `tokens` is filled up with `padding`
+    after its first `n_tokens`. A piece says that `n_tokens` tokens of the document `doc_id` with the text hash
+    `digest`, from `token_start` on, lie at `bin_offset`. A shard holds the pieces of about `shard_bytes` of text.
 
     A null or empty text has no tokens and no piece. Rows equal in id and text are packed once, and a null id gets the
-    stand-in of `frames.identified`. Pieces of equal length are placed in order of id, so the plan doesn't depend on the
-    input's order or partitioning.
+    stand-in of `frames.identified`. Pieces of equal length are placed in order of id, so the result doesn't depend on
+    the input's order or partitioning. Further columns are ignored.
     """
     costs = dict(costs or training_costs())
     if min(costs) < 1:
         raise ValueError("Every permitted length must be at least 1")
-    longest = max(costs)
-    counted = with_text_columns(
-        identified(docs, "text"), lambda texts: {"total": list(map(len, tokenizer.encode(texts)))}, "total bigint"
-    )
-    pieces = checkpoint(
-        counted.select(*KEY, "total")
-        .where("total > 0")
-        .distinct()
-        .withColumn("token_start", F.expr(f"explode(sequence(0L, total - 1, {longest}))"))
-        .selectExpr(*KEY, "token_start", f"int(least(total - token_start, {longest})) AS n_tokens")
-    )
-    shards = max(1, math.ceil(pieces.count() / shard_size))
-
-    def pack(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by([("n_tokens", "descending"), *((name, "ascending") for name in (*KEY, "token_start"))])
-        bins, offsets, loads, capacities = best_fit(shard["n_tokens"].to_pylist(), costs)
-        placed = {
-            "bin_id": np.array(bins) * shards + shard["shard"][0].as_py(),
-            "bin_offset": np.array(offsets, np.int32),
-            "capacity": np.array(capacities, np.int32)[bins],
-            "bin_tokens": np.array(loads, np.int32)[bins],
-        }
-        return pa.table({**{name: shard[name] for name in (*KEY, "token_start", "n_tokens")}, **placed})
+    spark, token_type = prepare(docs.sparkSession), tokenizer.token_type
+    piece_schema, sequence_schema = arrow_schema(f"{_PIECE}, tokens binary"), arrow_schema(_SEQUENCE)
+    docs = docs.where(text_column() != "")
+    volume = docs.select(F.sum(F.octet_length(text_column()).cast("bigint") + _BYTES_PER_PIECE)).first()[0]
+    shards = math.ceil((volume or 1) / shard_bytes)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _first_copies(batches, KEY):
+            for part in text_slices(batch["text"]):
+                yield batch_of(_pieces(batch[part], tokenizer, token_type, max(costs)), piece_schema)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard = pa.concat_batches(list(_first_copies(batches, _PIECE_KEY)))
+        for sequences in _sequences(shard, costs, token_type, padding):
+            bin_ids = sequences["bin"] * shards + shard["shard"][0].as_py()
+            yield batch_of({"bin_id": bin_ids, **sequences}, sequence_schema)
 
-    dealt = pieces.withColumn("shard", F.pmod(F.xxhash64(*KEY, "token_start"), F.lit(shards)))
-    return dealt.groupBy("shard").applyInArrow(
-        pack,
-        "doc_id bigint, digest bigint, token_start bigint, n_tokens int,"
-        " bin_id bigint, bin_offset int, capacity int, bin_tokens int",
-    )
-
-
-def build_sequences(docs: DataFrame, plan: DataFrame, tokenizer: Tokenizer, padding: int = -1) -> DataFrame:
-    """Carry out a plan: per sequence its `bin_id`, its `tokens` filled up with `padding`, and its `pieces` in order."""
-    places = F.collect_list(F.struct("token_start", "n_tokens", "bin_id", "bin_offset", "capacity")).alias("places")
-    planned = identified(docs, "text").dropDuplicates(KEY).join(plan.groupBy(*KEY).agg(places), KEY)
-    encoded = with_text_columns(planned, lambda texts: {"tokens": tokenizer.encode(texts)}, "tokens array<int>")
-    piece = "struct(bin_offset, doc_id, token_start, n_tokens, slice(tokens, token_start + 1, n_tokens) AS tokens)"
     return (
-        encoded.select("doc_id", "tokens", F.inline("places"))
-        .selectExpr("bin_id", "capacity", f"{piece} AS piece")
-        .groupBy("bin_id", "capacity")
-        .agg(F.sort_array(F.collect_list("piece")).alias("pieces"))
-        .select(
-            "bin_id",
-            F.expr(f"slice(flatten(pieces.tokens) || array_repeat({int(padding)}, capacity), 1, capacity) AS tokens"),
-            F.transform("pieces", lambda each: each.dropFields("tokens")).alias("pieces"),
-        )
+        identified(docs, F.make_valid_utf8(text_column()).alias("text"))
+        .mapInArrow(cut, f"{_PIECE}, tokens binary")
+        .withColumn("shard", F.pmod(F.xxhash64(*_PIECE_KEY), F.lit(shards)).cast("int"))
+        .repartitionById(min(shards, shuffle_partitions(spark)), "shard")
+        .groupBy("shard")
+        .applyInArrow(pack, _SEQUENCE)
     )
 
 
@@ -171,6 +175,49 @@ def best_fit(sizes: Sequence[int], costs: Mapping[int, float]) -> tuple[list[int
     return bins, offsets, loads, list(map(downsized, loads))
 
 
+def _first_copies(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """The first row of each key, so that a much-repeated row leaves each task once and is held once by its shard."""
+    seen = set()
+    for batch in batches:
+        new = {key: row for row, key in enumerate(zip(*batch.select(keys).to_pydict().values())) if key not in seen}
+        seen.update(new)
+        yield batch if len(new) == len(batch) else batch.take(pa.array(new.values(), pa.int64()))
+
+
+def _pieces(docs: pa.RecordBatch, tokenizer: Tokenizer, token_type: np.dtype, longest: int) -> Columns:
+    """The documents' tokens as bytes, cut after every `longest` of them."""
+    encoded = pa.array(tokenizer.encode(docs["text"]), pa.large_list(pa.from_numpy_dtype(token_type)))
+    totals = encoded.value_lengths().to_numpy()
+    counts = -(-totals // longest)
+    owners, starts = owners_of(counts), longest * ranges(np.zeros_like(counts), counts)
+    sizes = np.minimum(totals[owners] - starts, longest)
+    tokens = strings_of(encoded.values.to_numpy(), token_type.itemsize * offsets_of(sizes), pa.large_binary())
+    keys = {name: docs[name].take(owners) for name in KEY}
+    return {**keys, "token_start": starts, "n_tokens": sizes, "tokens": tokens}
+
+
+def _sequences(
+    shard: pa.RecordBatch, costs: Mapping[int, float], token_type: np.dtype, padding: int
+) -> Iterator[Columns]:
+    """Place a shard's pieces, and lay out its sequences, a bounded number of tokens at a time."""
+    shard = shard.sort_by([("n_tokens", "descending"), *((name, "ascending") for name in _PIECE_KEY)])
+    bins, offsets, loads, capacities = map(np.array, best_fit(shard["n_tokens"].to_pylist(), costs))
+    by_bin, bounds = np.argsort(bins, kind="stable"), offsets_of(np.bincount(bins))
+    for part in bounded_slices(capacities, _TOKENS_AT_ONCE):
+        rows = by_bin[bounds[part.start] : bounds[part.stop]]
+        pieces, numbers = shard.take(rows), np.arange(part.start, part.stop)
+        gaps = np.repeat(np.cumsum(loads[part]), capacities[part] - loads[part])
+        tokens = np.insert(bytes_of(pieces["tokens"])[0].view(token_type).astype(np.int32), gaps, padding)
+        fields = {name: pieces[name] for name in (*_PIECE_KEY, "n_tokens")}
+        yield {
+            "bin": numbers,
+            "capacity": capacities[part],
+            "n_tokens": loads[part],
+            "pieces": lists_of(bins[rows] - part.start, len(numbers), **fields, bin_offset=offsets[rows]),
+            "tokens": pa.LargeListArray.from_arrays(offsets_of(capacities[part]), tokens),
+        }
+
+
 @functools.lru_cache(maxsize=1)
 def _encoding(ranks: bytes, pattern: str) -> tiktoken.Encoding:
     merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}

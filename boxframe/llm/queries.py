@@ -135,7 +135,7 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where every piece of every document lies in sequences of 512 to 4,096 tokens."""
+    """All documents as training sequences of 512 to 4,096 tokens, each with the pieces that it is made of."""
     return pack_documents(load(spark, data_dir, "documents"), Tokenizer.load())
 
 

@@ -31,8 +31,11 @@ def test_planted_cases_go_and_clean_documents_stay(spark, tmp_path, benchmark):
     ]
     folder = write_corpus(tmp_path, documents=document_table(clean + planted), benchmark=benchmark)
     kept = {doc_id: text for doc_id, text, _ in clean} | {104: secret.replace(TOKEN, "[REDACTED]")}
-    expected = zip(kept, map(len, Tokenizer.load().encode(pa.array(kept.values()))))
-    assert values(corpus_pipeline.run(spark, folder).groupBy("doc_id").sum("n_tokens"), "*") == sorted(expected)
+    pieces = corpus_pipeline.run(spark, folder).selectExpr("inline(pieces)", "tokens")
+    rebuilt = {}
+    for piece in pieces.orderBy("token_start").collect():
+        rebuilt.setdefault(piece.doc_id, []).extend(piece.tokens[piece.bin_offset :][: piece.n_tokens])
+    assert rebuilt == dict(zip(kept, Tokenizer.load().encode(pa.array(kept.values()))))
 
 
 @pytest.mark.parametrize(
@@ -53,7 +56,7 @@ def test_a_stage_keeps_the_columns_of_odd_rows(spark, tmp_path, benchmark, name,
 
 
 def test_the_last_stage_packs_odd_rows(spark, odd_docs, tmp_path):
-    pieces = corpus_pipeline.pack_sequences(spark, odd_docs, str(tmp_path))
+    pieces = corpus_pipeline.pack_sequences(spark, odd_docs, str(tmp_path)).selectExpr("inline(pieces)")
     assert pieces.where("token_start = 0").count() == len({row for row in odd_rows() if row[1]})
 
 
