@@ -1,4 +1,4 @@
-"""From raw documents to a plan of packed training sequences, in five stages.
+"""From raw documents to packed training sequences, in five stages.
 
 Each stage takes `(spark, docs, sf_dir)`, works on all the documents that its predecessor kept, and is written as
 Parquet before the next one reads it. All but the last return the columns they were given. `sf_dir` holds
@@ -53,7 +53,10 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every token in a sequence of 512 to 4,096. Null and empty texts have none; a repeated row counts once."""
+    """One row per sequence of 512 to 4,096 `tokens`, whose `pieces` name the documents that it is made of.
+
+    Null and empty texts have no tokens, and a repeated row counts once.
+    """
     return pack_documents(docs, Tokenizer.load())
 
 
