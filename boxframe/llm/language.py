@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from boxframe.llm.arrays import owners_of
 from boxframe.llm.frames import Columns, text_column, whole_row, with_text_columns
-from boxframe.llm.learning import feature_table, hashed_counts, logistic, root_shares, sampled
+from boxframe.llm.learning import bounded_sample, feature_table, hashed_counts, logistic, root_shares
 from boxframe.llm.words import split_terms
 
 UNDETERMINED = "und"
@@ -114,19 +114,13 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from the rows of `examples` that have a `lang` and a `text` with a letter. Repeated rows count once.
 
-    Each language is learned from a sample of whole texts whose expected size is at most `examples_per_language`.
+    Each language is learned from at most `examples_per_language` distinct whole texts, chosen by their hashes.
     `families` lists each family's codes, separated by spaces; "pt-BR" belongs where "pt" does, and a language that
     isn't listed is a family of its own.
     """
     labelled = examples.select(F.col("lang").cast("string"), text_column().alias("text")).where("lang IS NOT NULL")
-    counts = dict(labelled.groupBy("lang").count().collect())
-    rates = [F.lit(part) for lang, rows in counts.items() for part in (lang, examples_per_language / rows)]
-    rate = F.create_map(*rates).cast("map<string, double>")[F.col("lang")]
-    table = feature_table(
-        labelled.where(sampled(rate) & F.col("text").rlike(r"\p{L}")),
-        partial(ngram_features, hash_bits=hash_bits),
-        sum(min(rows, examples_per_language) for rows in counts.values()),
-    )
+    sample, size = bounded_sample(labelled.where(F.col("text").rlike(r"\p{L}")), examples_per_language, by="lang")
+    table = feature_table(sample, partial(ngram_features, hash_bits=hash_bits), size)
     sizes = dict(table.groupBy("lang").count().collect())
 
     family_of = {code: family for family, codes in families.items() for code in codes.split()}

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -19,9 +19,20 @@ from boxframe.session import checkpoint, prepare
 _EXAMPLES_PER_TASK = 5_000
 
 
-def sampled(rate: Column | float) -> Column:
-    """True for this share of all distinct texts, whatever their order or partitioning."""
-    return F.shiftrightunsigned(text_digest(), 11) / 2.0**53 < rate
+def bounded_sample(examples: DataFrame, limit: int, by: str | None = None) -> tuple[DataFrame, int]:
+    """The rows of the `limit` distinct texts of least hash for each value of `by`, and the number of these texts.
+
+    `by` names a string column of a few values and no nulls, such as a label. Neither the rows' order nor any number of
+    copies affects which texts are chosen.
+    """
+    group, draw = F.col(by) if by else F.lit(""), F.shiftrightunsigned(text_digest(), 11) / 2.0**53
+    draws = checkpoint(examples.select(group.alias("group"), draw.alias("draw")).distinct())
+    counts = dict(draws.groupBy("group").count().collect())
+    # Only about twice as many draws as needed are sorted, however large the group.
+    generous = _value_of(F.col("group"), {name: (2 * limit + 100) / count for name, count in counts.items()})
+    highest = F.array_max(F.slice(F.sort_array(F.collect_list("draw")), 1, limit))
+    cuts = dict(draws.where(F.col("draw") < generous).groupBy("group").agg(highest).collect())
+    return examples.where(draw <= _value_of(group, cuts)), sum(min(count, limit) for count in counts.values())
 
 
 def hashed_counts(owners: np.ndarray, slots: np.ndarray, texts: int, dimensions: int) -> np.ndarray:
@@ -65,6 +76,10 @@ def fit_logistic(examples: DataFrame, penalty: float, iterations: int = 25) -> t
     return model.coefficients.toArray(), model.intercept
 
 
+def _value_of(key: Column, numbers: Mapping[str, float]) -> Column:
+    return F.create_map(*(F.lit(part) for entry in numbers.items() for part in entry)).cast("map<string, double>")[key]
+
+
 def _sparse_vectors(matrix: np.ndarray) -> pa.Array:
     """The rows of a matrix in the storage layout of MLlib's sparse vectors."""
     rows, columns = np.nonzero(matrix)

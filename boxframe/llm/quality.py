@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from boxframe.llm.arrays import chain, mix, number_values
 from boxframe.llm.frames import Columns, text_column, with_text_columns
-from boxframe.llm.learning import feature_table, fit_logistic, hashed_counts, logistic, root_shares, sampled
+from boxframe.llm.learning import bounded_sample, feature_table, fit_logistic, hashed_counts, logistic, root_shares
 from boxframe.llm.words import Words, split_words
 
 # Each heuristic is SQL over `text` and the columns of `with_statistics`: 1 for good, 0 for bad and null to abstain.
@@ -103,8 +103,8 @@ def fit_quality_model(
 ) -> QualityModel:
     """Estimate the label model from the votes on all rows that have a word, and train the scorer on its posteriors.
 
-    The scorer is fitted on a sample of whole, distinct texts whose expected size is at most `max_examples`. If there
-    are none, it gives 0.5 to every text that has a word.
+    The scorer is fitted on at most `max_examples` distinct whole texts, chosen by their hashes. If there are none, it
+    gives 0.5 to every text that has a word.
     """
     texts = docs.select(text_column().alias("text"))
     # There are at most 3^labellers patterns of votes, however large the corpus.
@@ -113,13 +113,10 @@ def fit_quality_model(
     counts = [count for _, count in tallies]
     labels = LabelModel(dict(labellers), *estimate_confusion(patterns, np.array(counts)))
 
-    sample = with_statistics(texts.where(sampled(max_examples / max(sum(counts), 1)))).where("n_words > 0")
+    sample, size = bounded_sample(texts.where(F.col("text").rlike(r"\S")), max_examples)
     # Targets stop short of 0 and 1, which keeps the fit finite when a corpus is all good or all bad.
-    examples = feature_table(
-        sample.select((0.001 + 0.998 * labels.posterior()).alias("target"), "text"),
-        partial(hashed_features, dimensions=dimensions),
-        min(sum(counts), max_examples),
-    )
+    labelled = with_statistics(sample).select((0.001 + 0.998 * labels.posterior()).alias("target"), "text")
+    examples = feature_table(labelled, partial(hashed_features, dimensions=dimensions), size)
     if examples.isEmpty():
         return QualityModel(labels, np.zeros(dimensions), 0.0)
     return QualityModel(labels, *fit_logistic(examples, penalty=1e-4))
