@@ -1,96 +1,210 @@
 """Toxicity by the votes of the nearest labelled examples, with these examples as evidence.
 
-Texts are compared by the exact cosine of their TF-IDF vectors. The vectors span the terms that the labels show to be
-far more common in toxic texts (Yang and Pedersen, 1997). Over all terms, a few insults in a long text would
-drown among its other words, and its neighbours would only share its topic.
+Texts are compared by the exact cosine of their TF-IDF vectors, which span every term of the examples. Each term is also
+weighted by its smoothed label log-odds. Without that, a few insults in a long text would drown among its other words,
+and its neighbours would only share its topic.
 
-The examples are held in a block-max inverted index (Ding and Suel, 2011), which goes to the tasks, so scoring needs no
-shuffle. Votes become probabilities by Platt scaling on the examples' own leave-one-out votes.
+The examples are held in a block-max inverted index (Ding and Suel, 2011), which the tasks open from the shared folder,
+so scoring needs no shuffle. Votes become probabilities by Platt scaling on the examples' own leave-one-out votes.
 """
 
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyarrow import fs
+from pyspark import Broadcast
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxframe.llm.arrays import lists_of, offsets_of, owners_of, ranges, run_starts
-from boxframe.llm.frames import KEY, Columns, identified, map_slices, text_column, with_text_columns
+from boxframe.llm.arrays import bounded_slices, lists_of, offsets_of, owners_of, ranges, run_starts
+from boxframe.llm.frames import (
+    KEY,
+    Columns,
+    arrow_schema,
+    batch_of,
+    identified,
+    map_slices,
+    text_column,
+    with_text_columns,
+)
 from boxframe.llm.learning import fit_logistic, logistic
-from boxframe.llm.words import split_terms
-from boxframe.session import checkpoint
+from boxframe.llm.stored import StoredTable
+from boxframe.llm.words import split_terms, split_words
+from boxframe.session import checkpoint, scratch_folder
 
 # A neighbour's weight is its cosine to this power. The base rate votes too, like one neighbour at cosine 0.63.
 _WEIGHT_POWER = 3
 _BASE_WEIGHT = 0.25
-# With enough examples any slight lean of a common word is significant, so a term must also raise the odds this much.
-_MIN_ODDS_RATIO = 4
+# Before any label is seen, this share of terms is taken to matter, each with a toxic rate from Beta(_LEAN, 1).
+_TELLING_SHARE = 1e-3
+_LEAN = 4
+# The other terms' log-odds vary by about this much too, with their texts' language and length. If they were taken to be
+# all the same, enough examples would make any slight lean of a common word look telling.
+_ORDINARY_SPREAD = 0.2
+# These two affect only a search's speed: how many postings it begins with, and which share of the k-th product it may
+# leave to be added from the candidates' own vectors.
+_FIRST_POSTINGS = 4_000
+_DEFERRED_SHARE = 0.25
+_ENTRIES_AT_ONCE = 1 << 18
 # Term counts are added up over this much text before they are shuffled.
 _COUNTED_AT_ONCE = 8 << 20
 _VOTES_PER_TASK = 100_000
 
 
 class BlockMaxIndex:
-    """Postings by term, cut at fixed ranges of example numbers, with the greatest weight of each such run."""
+    """Postings by term, cut at fixed ranges of example numbers, with the greatest weight of each such run.
+
+    The entries must come in order of their examples, and are kept in that order too.
+    """
 
     def __init__(self, examples: np.ndarray, terms: np.ndarray, weights: np.ndarray, block_size: int = 64) -> None:
-        order = np.lexsort((examples, terms))
         self.postings_read = 0
         self._block_size = block_size
-        self._places, self._weights = examples[order] % block_size, weights[order]
-        runs = run_starts(terms[order], examples[order] // block_size)
-        self._run_terms, self._run_blocks = terms[order][runs], examples[order][runs] // block_size
-        self._run_starts, self._run_sizes = runs, np.diff(runs, append=len(order))
-        self._run_maxima = np.maximum.reduceat(self._weights, runs)
+        self._own_terms, self._own_weights = terms, weights
+        self._own_offsets = np.searchsorted(examples, np.arange(examples.max(initial=0) + 2, dtype=examples.dtype))
+        self._term_sizes = np.zeros(terms.max(initial=0) + 1, np.int64)
+        self._term_maxima = np.zeros(len(self._term_sizes), weights.dtype)
+        np.add.at(self._term_sizes, terms, 1)
+        np.maximum.at(self._term_maxima, terms, weights)
+
+        # A range of terms is sorted at a time, which takes far less memory than the index itself.
+        self._places, self._weights = np.empty(len(terms), np.min_scalar_type(block_size)), np.empty_like(weights)
+        position, block = np.min_scalar_type(-len(terms) - 1), np.min_scalar_type(len(self._own_offsets) // block_size)
+        counts, starts, blocks, done = [], [], [], 0
+        for part in bounded_slices(self._term_sizes, max(_ENTRIES_AT_ONCE, len(terms) // 32)):
+            order = np.flatnonzero((terms >= int(part.start)) & (terms < int(part.stop)))
+            order = order[np.argsort(terms[order], kind="stable")]
+            runs, filled = run_starts(terms[order], examples[order] // block_size), slice(done, done + len(order))
+            self._places[filled], self._weights[filled] = examples[order] % block_size, weights[order]
+            counts.append(np.bincount(terms[order[runs]] - part.start, minlength=part.stop - part.start))
+            starts.append((done + runs).astype(position))
+            blocks.append((examples[order[runs]] // block_size).astype(block))
+            done = filled.stop
+        self._term_runs, self._run_blocks = offsets_of(np.concatenate(counts)), np.concatenate(blocks)
+        self._run_offsets = np.concatenate([*starts, np.array([done], position)])
+        self._run_maxima = np.maximum.reduceat(self._weights, self._run_offsets[:-1])
+
+    def save(self, uri: str) -> None:
+        """Write the index as an Arrow file of one row."""
+        columns = {
+            name: pa.LargeListArray.from_arrays([0, len(value)], value) if np.ndim(value) else [value]
+            for name, value in vars(self).items()
+            if name != "_query"
+        }
+        row, (system, path) = pa.record_batch(columns), fs.FileSystem.from_uri(uri)
+        with system.open_output_stream(path) as sink, pa.ipc.new_file(sink, row.schema) as writer:
+            writer.write_batch(row)
+
+    @classmethod
+    def open(cls, uri: str) -> BlockMaxIndex:
+        """Read a saved index. A mounted file is mapped, so that all tasks on a machine share one copy."""
+        system, path = fs.FileSystem.from_uri(uri)
+        with pa.memory_map(path) if isinstance(system, fs.LocalFileSystem) else system.open_input_file(path) as source:
+            row = pa.ipc.open_file(source).get_batch(0)
+        index = cls.__new__(cls)
+        for name, column in zip(row.schema.names, row.columns):
+            setattr(index, name, column.values.to_numpy() if pa.types.is_large_list(column.type) else column[0].as_py())
+        return index
+
+    @cached_property
+    def _query(self) -> np.ndarray:
+        """Room for a query's weight on every term, all 0 between searches."""
+        return np.zeros(len(self._term_sizes))
+
+    def entries(self, examples: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """These examples' vectors, as each entry's place in `examples`, its term and its weight."""
+        sizes = self._own_offsets[examples + 1] - self._own_offsets[examples]
+        own = ranges(self._own_offsets[examples], sizes)
+        return owners_of(sizes), self._own_terms[own], self._own_weights[own]
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The `k` examples of highest positive inner product, ties to the lower number, and these products.
 
-        Blocks are read in order of their upper bounds, until the next bound is below the k-th product.
+        Terms that together can't lift an example to the k-th product are deferred, as in MaxScore (Turtle and Flood,
+        1995): their postings aren't read, and their part is added only for the examples within reach of the top.
         """
-        best, products, kth, done = np.empty(0, np.int64), np.empty(0), np.finfo(float).tiny, 0
         if not len(terms):
-            return best, products
-        terms = terms.astype(self._run_terms.dtype)
-        firsts = np.searchsorted(self._run_terms, terms)
-        counts = np.searchsorted(self._run_terms, terms, "right") - firsts
-        runs, weights = ranges(firsts, counts), np.repeat(weights, counts)
-        bounds = np.bincount(self._run_blocks[runs], weights * self._run_maxima[runs])
-        blocks = np.argsort(-bounds, kind="stable")
-        turns = np.argsort(blocks)[self._run_blocks[runs]]
-
-        while (until := min(4 * done + 4, np.count_nonzero(bounds >= kth))) > done:
+            return np.empty(0, np.int64), np.empty(0)
+        bounds, sizes = weights * self._term_maxima[terms], self._term_sizes[terms]
+        order = np.argsort(-bounds / np.maximum(sizes, 1), kind="stable")
+        terms, weights, costs = terms[order], weights[order], np.cumsum(sizes[order])
+        deferred = np.append(np.cumsum(bounds[order][::-1])[::-1], 0)
+        taken = max(1, np.count_nonzero(costs <= _FIRST_POSTINGS))
+        while True:
+            found, products, kth = self._within_reach(terms[:taken], weights[:taken], k, deferred[taken])
+            if (needed := np.count_nonzero(deferred > _DEFERRED_SHARE * kth)) <= taken:
+                break
+            taken = min(needed, np.count_nonzero(costs <= 8 * costs[taken]))
+
+        if taken < len(terms):
+            owners, own_terms, own_weights = self.entries(found)
+            self._query[terms] = weights
+            products = np.bincount(owners, self._query.take(own_terms) * own_weights)
+            self._query[terms] = 0
+        top = np.lexsort((found, -products))[:k]
+        return found[top], products[top]
+
+    def _within_reach(
+        self, terms: np.ndarray, weights: np.ndarray, k: int, reach: float
+    ) -> tuple[np.ndarray, np.ndarray, float]:
+        """The examples at most `reach` below the k-th product, their products, and that product or else 0.
+
+        Blocks are read in order of their upper bounds, until the next bound is out of reach.
+        """
+        best, products, kth, least, done = np.empty(0, np.int64), np.empty(0), 0.0, np.finfo(float).tiny, 0
+        counts = self._term_runs[terms + 1] - self._term_runs[terms]
+        runs, weights = ranges(self._term_runs[terms], counts), np.repeat(weights, counts)
+        run_blocks = self._run_blocks[runs].astype(np.intp)
+        bounds = np.bincount(run_blocks, weights * self._run_maxima[runs])
+        blocks = np.argsort(-bounds)
+        turns = np.empty_like(blocks)
+        turns[blocks] = np.arange(len(blocks))
+        turns = turns[run_blocks]
+
+        while (until := min(4 * done + k, np.count_nonzero(bounds >= least))) > done:
             now = np.flatnonzero((turns >= done) & (turns < until))
-            sizes = self._run_sizes[runs[now]]
-            postings = ranges(self._run_starts[runs[now]], sizes)
+            starts = self._run_offsets[runs[now]].astype(np.intp)
+            sizes = self._run_offsets[runs[now] + 1] - starts
+            postings = ranges(starts, sizes)
             self.postings_read += len(postings)
             cells = np.repeat(turns[now] - done, sizes) * self._block_size + self._places[postings]
             sums = np.bincount(cells, np.repeat(weights[now], sizes) * self._weights[postings])
-            good = np.flatnonzero(sums >= kth)
+            good = np.flatnonzero(sums >= least)
             found = blocks[done + good // self._block_size] * self._block_size + good % self._block_size
-            best, products = np.concatenate([best, found]), np.concatenate([products, sums[good]])
-            top = np.lexsort((best, -products))[:k]
-            best, products, done = best[top], products[top], until
-            if len(best) == k:
-                kth = products[-1]
-        return best, products
+            best, products, done = np.concatenate([best, found]), np.concatenate([products, sums[good]]), until
+            if len(best) >= k:
+                kth = np.partition(products, -k)[-k]
+                least = max(least, kth - reach)
+                best, products = best[products >= least], products[products >= least]
+        return best, products, kth
+
+
+@dataclass(frozen=True)
+class Vocabulary:
+    """Terms in order of their 64-bit hashes, by which they are looked up."""
+
+    terms: pa.Array
+    hashes: np.ndarray
+
+    def __len__(self) -> int:
+        return len(self.hashes)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The indexed examples, and how their votes turn into a probability."""
+    """The examples, and how their votes turn into a probability. A term's scale is its IDF times its label weight."""
 
-    vocabulary: pa.Array
-    idf: np.ndarray
-    index: BlockMaxIndex
+    vocabulary: Vocabulary
+    scales: np.ndarray
+    index_uri: str | None
     example_ids: np.ndarray
     example_labels: np.ndarray
     neighbours: int
@@ -98,16 +212,24 @@ class ToxicityModel:
     slope: float = 1.0
     intercept: float = 0.0
 
+    @cached_property
+    def index(self) -> BlockMaxIndex:
+        """The examples' vectors, opened where they are searched. Without any term there is no file."""
+        if self.index_uri is None:
+            return BlockMaxIndex(np.empty(0, np.int32), np.empty(0, np.int32), np.empty(0))
+        return BlockMaxIndex.open(self.index_uri)
+
     def score(self, docs: DataFrame) -> DataFrame:
         """Add `score`, the probability that the text is toxic, and its evidence: `terms` and `neighbours`.
 
-        `terms` are the text's words in the vocabulary, and `neighbours` the nearest examples' `doc_id`, `cosine` and
-        `toxic`, nearest first; equally near ones are taken in the index's order, which the examples fix. A text that
-        shares no term with any example, such as a null or empty one, has no neighbours and gets the score of the base
-        rate. Only the text is read, so repeated rows get the same answer.
+        `terms` are the text's words that any example has, heaviest first, and `neighbours` the nearest examples'
+        `doc_id`, `cosine` and `toxic`, nearest first; equally near ones are taken in the index's order, which the
+        examples fix. A text that shares no term with any example, such as a null or empty one, has no neighbours and
+        gets the score of the base rate. Only the text is read, so repeated rows get the same answer.
         """
         evidence = "terms array<string>, neighbours array<struct<doc_id bigint, cosine double, toxic double>>"
-        return with_text_columns(docs, self._score, f"score double, {evidence}")
+        shared = docs.sparkSession.sparkContext.broadcast(replace(self))
+        return with_text_columns(docs, lambda texts: shared.value._score(texts), f"score double, {evidence}")
 
     def vote(self, examples: np.ndarray, cosines: np.ndarray) -> float:
         """The log-odds of the distance-weighted share of toxic neighbours."""
@@ -117,7 +239,9 @@ class ToxicityModel:
 
     def _score(self, texts: pa.Array) -> Columns:
         owners, terms, counts = term_counts(texts, self.vocabulary)
-        weights, offsets = tf_idf(owners, terms, counts, self.idf), np.searchsorted(owners, np.arange(len(texts) + 1))
+        weights = tf_idf(owners, terms, counts, self.scales)
+        offsets = np.searchsorted(owners, np.arange(len(texts) + 1))
+        heaviest_first = terms[np.lexsort((-weights, owners))]
         found = [
             self.index.nearest(terms[start:end], weights[start:end], self.neighbours)
             for start, end in zip(offsets, offsets[1:])
@@ -132,47 +256,77 @@ class ToxicityModel:
         )
         return {
             "score": logistic(self.slope * np.array([self.vote(*each) for each in found]) + self.intercept),
-            "terms": pa.LargeListArray.from_arrays(offsets, self.vocabulary.take(terms)),
+            "terms": pa.LargeListArray.from_arrays(offsets, self.vocabulary.terms.take(heaviest_first)),
             "neighbours": neighbours,
         }
 
 
 def fit_toxicity_model(
-    docs: DataFrame, labels: DataFrame, neighbours: int = 15, max_examples: int = 100_000, max_terms: int = 10_000
+    docs: DataFrame, labels: DataFrame, neighbours: int = 15, max_examples: int = 100_000
 ) -> ToxicityModel:
     """Index the documents that `labels` marks with `toxic` 0 or 1, and count document frequencies over all of `docs`.
 
-    The classifier is fitted on at most `max_examples` labelled documents, picked by a hash of their ids, and on their
-    `max_terms` most significant terms. Labels with a null are ignored. Copies of a text are one example with the mean
-    of their labels. Without examples every score is 0.5.
+    The classifier is fitted on at most `max_examples` labelled documents, picked by a hash of their ids, and on all
+    their terms. Labels with a null are ignored. Copies of a text are one example with the mean of their labels. Without
+    examples every score is 0.5.
     """
     texts = identified(docs, F.make_valid_utf8(text_column()).alias("text"))
     examples = _examples(texts, labels, max_examples)
     total, toxic = examples.selectExpr("count(*)", "coalesce(sum(toxic), 0D)").first()
     labelled = texts.join(F.broadcast(examples), KEY)
-    vocabulary = _select_terms(labelled, total, toxic, max_terms)
-    idf = _inverse_frequencies(texts, vocabulary)
-
-    counted = with_text_columns(labelled, partial(_term_lists, vocabulary), "terms array<struct<term int, count int>>")
-    vectors = checkpoint(counted.select(*KEY, "toxic", "terms").distinct())
-    held = vectors.where("size(terms) > 0").toArrow()
-    base_rate = (toxic - held["toxic"].to_numpy().sum() + 0.5) / (total - len(held) + 1)
-    model = _index(held, vocabulary, idf, neighbours, base_rate)
-    return _calibrate(model, vectors, total, toxic) if len(held) else model
+    base_rate = (toxic + 0.5) / (total + 1)
+    vocabulary, seen, hits = _count_labels(labelled)
+    if not len(vocabulary):
+        return ToxicityModel(vocabulary, np.empty(0), None, np.empty(0, np.int64), np.empty(0), neighbours, base_rate)
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    weights = label_weights(seen, hits, base_rate)
+    scales = _inverse_frequencies(texts, shared) * weights
+
+    vector = "terms array<int>, counts array<int>, top_term int, top_weight double"
+    counted = with_text_columns(labelled, lambda part: _term_lists(shared.value, scales, part), vector)
+    vectors = counted.drop("text", "copies").distinct()
+    model = ToxicityModel(vocabulary, scales, *_store_index(vectors, scales), neighbours, base_rate)
+    shared.destroy()
+    without = [label_weights(seen - 1, np.clip(hits - label, 0, seen - 1), base_rate) / weights for label in (0, 1)]
+    return _calibrate(docs.sparkSession, model, np.array(without, np.float32))
+
+
+def label_weights(seen: np.ndarray, hits: np.ndarray, rate: float) -> np.ndarray:
+    """A positive weight for each term that `seen` examples have, `hits` of them toxic.
+
+    It is how far the term's smoothed log-odds are from those of `rate`, as a root mean square, times the probability
+    that this is no accident. So it grows with the evidence, and there is no threshold for a term to pass.
+    """
+    cases, places = np.unique(hits + 1j * (seen - hits), return_inverse=True)
+    toxic, clean = cases.real + _LEAN, cases.imag + 1
+    ordinary = np.array([1 / (1 - rate), 1 / rate]) / _ORDINARY_SPREAD**2
+    if_telling = math.log(_TELLING_SHARE / (1 - _TELLING_SHARE)) + _log_beta(toxic, clean) - _log_beta(_LEAN, 1)
+    by_chance = _log_beta(cases.real + ordinary[0], cases.imag + ordinary[1]) - _log_beta(*ordinary)
+    distance = np.sqrt(np.log(toxic / clean * (1 - rate) / rate) ** 2 + 1 / toxic + 1 / clean)
+    return (distance * np.exp(if_telling - np.logaddexp(if_telling, by_chance)))[places]
 
 
-def term_counts(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def term_counts(texts: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each text and each term of the vocabulary in it: the text's number, the term's number and its count."""
     words = split_terms(texts)
-    distinct, codes = words.distinct()
-    terms = pc.index_in(distinct, vocabulary.cast(distinct.type)).fill_null(-1).to_numpy()[codes]
-    cells, counts = np.unique(words.owners[terms >= 0] << 32 | terms[terms >= 0], return_counts=True)
+    distinct, codes = np.unique(words.hashes, return_inverse=True)
+    places = np.searchsorted(vocabulary.hashes, distinct)
+    known = (np.searchsorted(vocabulary.hashes, distinct, "right") > places)[codes]
+    cells, counts = np.unique(words.owners[known] << 32 | places[codes[known]], return_counts=True)
     return cells >> 32, cells & 0xFFFFFFFF, counts
 
 
-def tf_idf(owners: np.ndarray, terms: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
-    """(1 + ln count) * idf, scaled so that each text's vector has length 1."""
-    weights = (1 + np.log(counts)) * idf[terms]
+def tf_idf(owners: np.ndarray, terms: np.ndarray, counts: np.ndarray, scales: np.ndarray) -> np.ndarray:
+    """(1 + ln count) times the term's scale, divided so that each text's vector has length 1."""
+    return _unit(owners, (1 + np.log(counts, dtype=float)) * scales[terms])
+
+
+def _log_beta(first: np.ndarray | float, second: np.ndarray | float) -> np.ndarray:
+    log_gamma = np.vectorize(math.lgamma, otypes=[float])
+    return log_gamma(first) + log_gamma(second) - log_gamma(first + second)
+
+
+def _unit(owners: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return weights / np.sqrt(np.bincount(owners, weights**2))[owners]
 
 
@@ -187,27 +341,25 @@ def _examples(texts: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     return checkpoint(merged.orderBy("digest").limit(limit))
 
 
-def _select_terms(labelled: DataFrame, total: int, toxic: float, limit: int) -> pa.Array:
-    """The terms that lean to toxic texts by a likelihood-ratio test, more than the best of so many would by chance."""
-    examples = labelled.select("text", "toxic", "copies")
-    partial_counts = map_slices(examples, _label_counts, "term string, n double, toxic double", _COUNTED_AT_ONCE)
-    n, hits, rate = F.col("n"), F.col("toxic"), toxic / max(total, 1)
+def _fetch(rows: DataFrame) -> pa.Table:
+    """Collect by way of a stored table, which frees the disk of the shuffles that led to the rows."""
+    stored = StoredTable(rows, "toxicity")
+    table = stored.rows.toArrow()
+    stored.discard()
+    return table
 
-    def surprise(seen: Column, expected: Column) -> Column:
-        return F.when(seen > 1e-6, 2 * seen * F.log(F.try_divide(seen, expected))).otherwise(0)
 
-    statistic = (
-        surprise(hits, n * rate)
-        + surprise(n - hits, n * (1 - rate))
-        + surprise(toxic - hits, (total - n) * rate)
-        + surprise(total - n - toxic + hits, (total - n) * (1 - rate))
-    )
-    counts = partial_counts.groupBy("term").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
-    leans = hits * (1 - rate) > _MIN_ODDS_RATIO * (n - hits) * rate
-    tested = checkpoint(counts.where(n > 1.5).select("term", F.when(leans, F.round(statistic, 6)).alias("g")))
-    significant = tested.where(F.col("g") > 2 * math.log(tested.count() + 1))
-    chosen = significant.orderBy(F.desc("g"), "term").limit(limit).collect()
-    return pa.array(sorted(row.term for row in chosen), pa.string())
+def _count_labels(labelled: DataFrame) -> tuple[Vocabulary, np.ndarray, np.ndarray]:
+    """All terms of the examples, the number of examples that have each, and how many of these are toxic."""
+    examples = labelled.select("text", "toxic", "copies")
+    partial_counts = map_slices(examples, _label_counts, "term string, n double, toxic double", _COUNTED_AT_ONCE)
+    counts = _fetch(partial_counts.groupBy("term").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic")))
+    terms = counts["term"].combine_chunks()
+    firsts = range(0, max(len(terms), 1), _ENTRIES_AT_ONCE)
+    hashes = np.concatenate([split_words(terms.slice(first, _ENTRIES_AT_ONCE)).hashes for first in firsts])
+    order = np.argsort(hashes)
+    seen, hits = (column.to_numpy()[order].round(6) for column in counts.columns[1:])
+    return Vocabulary(terms.take(order), hashes[order]), seen, hits
 
 
 def _label_counts(examples: pa.RecordBatch) -> Columns:
@@ -220,55 +372,99 @@ def _label_counts(examples: pa.RecordBatch) -> Columns:
     return {"term": distinct, "n": np.bincount(terms, shares[owners]), "toxic": np.bincount(terms, toxic[owners])}
 
 
-def _inverse_frequencies(texts: DataFrame, vocabulary: pa.Array) -> np.ndarray:
+def _inverse_frequencies(texts: DataFrame, vocabulary: Broadcast[Vocabulary]) -> np.ndarray:
     """1 + ln((1 + documents) / (1 + documents with the term)). The documents are counted as one more term."""
 
     def count(docs: pa.RecordBatch) -> Columns:
-        terms, counts = np.unique(term_counts(docs["text"], vocabulary)[1], return_counts=True)
-        return {"term": np.append(terms, len(vocabulary)), "n": np.append(counts, len(docs))}
+        terms, counts = np.unique(term_counts(docs["text"], vocabulary.value)[1], return_counts=True)
+        return {"term": np.append(terms, len(vocabulary.value)), "n": np.append(counts, len(docs))}
 
-    totals = map_slices(texts.select("text"), count, "term int, n bigint", 1 << 20).groupBy("term").sum("n").toArrow()
-    counts = np.zeros(len(vocabulary) + 1)
+    partial_counts = map_slices(texts.select("text"), count, "term int, n bigint", _COUNTED_AT_ONCE)
+    totals = _fetch(partial_counts.groupBy("term").agg(F.sum("n").alias("n")))
+    counts = np.zeros(len(vocabulary.value) + 1)
     counts[totals[0].to_numpy()] = totals[1].to_numpy()
     return 1 + np.log((1 + counts[-1]) / (1 + counts[:-1]))
 
 
-def _term_lists(vocabulary: pa.Array, texts: pa.Array) -> Columns:
+def _term_lists(vocabulary: Vocabulary, scales: np.ndarray, texts: pa.Array) -> Columns:
     owners, terms, counts = term_counts(texts, vocabulary)
-    return {"terms": lists_of(owners, len(texts), term=terms, count=counts)}
-
-
-def _weighted(lists: pa.Array, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Lists of term counts as the owner, term and TF-IDF weight of each entry."""
-    owners = owners_of(lists.value_lengths().to_numpy())
-    terms, counts = (column.to_numpy() for column in lists.flatten().flatten())
-    return owners, terms, tf_idf(owners, terms, counts, idf)
-
-
-def _index(held: pa.Table, vocabulary: pa.Array, idf: np.ndarray, neighbours: int, base_rate: float) -> ToxicityModel:
-    """Number the examples by their heaviest term, so that a block holds similar ones and its bounds are tight."""
-    owners, terms, weights = _weighted(held["terms"].combine_chunks(), idf)
-    heaviest = np.lexsort((-weights, owners))[run_starts(owners)]
-    ids, labels = held["doc_id"].to_numpy(), held["toxic"].to_numpy()
-    order = np.lexsort((held["digest"].to_numpy(), weights[heaviest], terms[heaviest]))
-    index = BlockMaxIndex(np.argsort(order)[owners], terms, weights)
-    return ToxicityModel(vocabulary, idf, index, ids[order], labels[order], neighbours, base_rate)
+    weights, offsets = tf_idf(owners, terms, counts, scales), np.searchsorted(owners, np.arange(len(texts) + 1))
+    top_terms, top_weights = np.zeros(len(texts), np.int64), np.zeros(len(texts))
+    np.maximum.at(top_weights, owners, weights)
+    np.maximum.at(top_terms, owners, terms * (weights == top_weights[owners]))
+    return {
+        "terms": pa.LargeListArray.from_arrays(offsets, terms),
+        "counts": pa.LargeListArray.from_arrays(offsets, counts),
+        "top_term": top_terms,
+        "top_weight": top_weights,
+    }
+
+
+def _store_index(vectors: DataFrame, scales: np.ndarray) -> tuple[str, np.ndarray, np.ndarray]:
+    """Index the examples on an executor, and return the index's URI and their ids and labels in its order.
+
+    They are numbered by their heaviest term, so that a block holds similar ones and its bounds are tight.
+    """
+    spark = vectors.sparkSession
+    prefix, shared = scratch_folder(spark, "toxicity"), spark.sparkContext.broadcast(scales)
 
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, labels, sizes, terms, weights = [], [], [], [np.empty(0, np.int32)], [np.empty(0, np.float32)]
+        for batch in batches:
+            lengths = batch["terms"].value_lengths().to_numpy()
+            ids += batch["doc_id"].to_pylist()
+            labels += batch["toxic"].to_pylist()
+            sizes += lengths.tolist()
+            terms.append(batch["terms"].flatten().to_numpy().copy())
+            counts = batch["counts"].flatten().to_numpy()
+            weights.append(tf_idf(owners_of(lengths), terms[-1], counts, shared.value).astype(np.float32))
+        terms = np.concatenate(terms)
+        weights = np.concatenate(weights)
+        # Every attempt at the task writes a file of its own.
+        uri = f"{prefix}-{uuid.uuid4().hex}.arrow"
+        BlockMaxIndex(np.repeat(np.arange(len(sizes), dtype=np.int32), sizes), terms, weights).save(uri)
+        yield batch_of({"uri": [uri], "ids": [ids], "labels": [labels]}, schema)
+
+    ddl = "uri string, ids array<bigint>, labels array<double>"
+    schema, ordered = arrow_schema(ddl), vectors.coalesce(1).sortWithinPartitions("top_term", "top_weight", "digest")
+    (built,) = _fetch(ordered.mapInArrow(build, ddl)).to_pylist()
+    shared.destroy()
+    return built["uri"], np.array(built["ids"], np.int64), np.array(built["labels"], float)
+
+
+def _vote_without(model: ToxicityModel, changes: np.ndarray, example: int) -> float:
+    """The vote on an example, with its own label taken out of the terms' weights as well as out of the neighbours."""
+    owners, terms, weights = model.index.entries(np.array([example]))
+    label = model.example_labels[example]
+    factors = changes[0, terms] ** (1 - label) * changes[1, terms] ** label
+    weights = _unit(owners, weights * factors)
+    found, _ = model.index.nearest(terms, weights, model.neighbours + 1)
+    others = found[found != example][: model.neighbours]
+    owners, their_terms, their_weights = model.index.entries(others)
+    places = np.searchsorted(terms, their_terms) % len(terms)
+    common = terms[places] == their_terms
+    their_weights = _unit(owners, their_weights * np.where(common, factors[places], 1))
+    return model.vote(others, np.bincount(owners, their_weights * weights[places] * common))
+
+
+def _calibrate(spark: SparkSession, model: ToxicityModel, changes: np.ndarray) -> ToxicityModel:
+    """`changes` has the factor on each term's weight without one clean example, and that without one toxic example."""
+    total, toxic = len(model.example_labels), float(model.example_labels.sum())
+    # The examples' vectors are in the index, so these tasks need no vocabulary.
+    no_terms = Vocabulary(pa.array([], pa.string()), np.empty(0, np.uint64))
+    shared = spark.sparkContext.broadcast((replace(model, vocabulary=no_terms, scales=np.empty(0)), changes))
 
-def _calibrate(model: ToxicityModel, vectors: DataFrame, total: int, toxic: float) -> ToxicityModel:
     def vote_without_self(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fitted, factors = shared.value
         for batch in batches:
-            _, terms, weights = _weighted(batch["terms"], model.idf)
-            offsets, votes = offsets_of(batch["terms"].value_lengths().to_numpy()), []
-            for doc_id, start, end in zip(batch["doc_id"].to_pylist(), offsets, offsets[1:]):
-                examples, cosines = model.index.nearest(terms[start:end], weights[start:end], model.neighbours + 1)
-                others = np.flatnonzero(model.example_ids[examples] != doc_id)[: model.neighbours]
-                votes.append(model.vote(examples[others], cosines[others]))
-            yield pa.record_batch({"vote": pa.array(votes, pa.float64()), "toxic": batch["toxic"]})
-
-    tasks = min(vectors.sparkSession.sparkContext.defaultParallelism, math.ceil(total / 1_000))
-    votes = vectors.repartition(tasks).mapInArrow(vote_without_self, "vote double, toxic double")
+            examples = batch["id"].to_numpy()
+            votes = [_vote_without(fitted, factors, example) for example in examples]
+            yield pa.record_batch({"vote": pa.array(votes, pa.float64()), "toxic": fitted.example_labels[examples]})
+
+    tasks = min(spark.sparkContext.defaultParallelism, math.ceil(total / 1_000))
+    votes = spark.range(total, numPartitions=tasks).mapInArrow(vote_without_self, "vote double, toxic double")
     ordered = checkpoint(votes.repartition(math.ceil(total / _VOTES_PER_TASK)).sortWithinPartitions("vote", "toxic"))
+    shared.unpersist()
     # Platt's targets stop short of 0 and 1, which keeps the fit finite when the votes separate the labels.
     low, high = 1 / (total - toxic + 2), (toxic + 1) / (toxic + 2)
     rows = ordered.withColumns(

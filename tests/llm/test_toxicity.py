@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from boxframe.llm import queries
-from boxframe.llm.toxicity import BlockMaxIndex, fit_toxicity_model
+from boxframe.llm.toxicity import BlockMaxIndex, fit_toxicity_model, label_weights
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
 from tests.support import rows_of, values
 
@@ -51,15 +51,53 @@ def test_the_index_equals_brute_force_and_skips_blocks(levels):
     assert index.postings_read < postings / 2
 
 
+def test_deferring_light_terms_changes_no_neighbour():
+    draw = np.random.default_rng(0)
+    shares, scales = np.geomspace(0.001, 0.9, 200), np.geomspace(1, 1e-3, 200)
+    matrix = draw.random((3_000, 200)) * (draw.random((3_000, 200)) < shares) * scales
+    index, postings = BlockMaxIndex(*np.nonzero(matrix), matrix[matrix > 0]), 0
+    for query in matrix[:200]:
+        terms, products = np.flatnonzero(query), matrix @ query
+        examples, found = index.nearest(terms, query[terms], 15)
+        assert examples.tolist() == np.argsort(-products)[:15].tolist() and found == pytest.approx(products[examples])
+        postings += np.count_nonzero(matrix[:, terms])
+    assert index.postings_read < postings / 2
+
+
+def test_held_out_recall_in_languages_with_few_toxic_examples(spark):
+    # Made up for the test. Each of the small languages has only three toxic examples.
+    insults = {"en": "blorp gnarf", "de": "zöink wurgl", "fr": "quux zibb", "es": "fneep vrok"}
+
+    def row(number, lang):
+        return number, f"{prose(number, 60, lang)} {insults[lang] if number % 4 == 0 else ''}", lang
+
+    known = [row(n, lang) for n, lang in enumerate(["en"] * 200 + ["de"] * 12 + ["fr"] * 12 + ["es"] * 12)]
+    unseen = [row(n, lang) for n, lang in enumerate(sorted([*insults] * 20), 1_000)]
+    labels = spark.createDataFrame([(n, int(n % 4 == 0)) for n in range(len(known))], LABELS)
+    scored = fit_toxicity_model(documents(spark, known), labels).score(documents(spark, unseen))
+    flagged = set(values(scored.where("score >= 0.5"), "doc_id", "lang"))
+    assert flagged == {(n, lang) for n, _, lang in unseen if n % 4 == 0}
+    assert scored.where("size(neighbours) = 0").isEmpty()
+
+
+def test_a_term_weighs_more_with_more_evidence_and_never_nothing():
+    weights = label_weights(np.array([90_000.0, 1, 1, 2, 3, 50]), np.array([9_000.0, 0, 1, 2, 3, 50]), 0.1)
+    assert weights[0] > 0 and (np.diff(weights) > 0).all()
+    assert label_weights(np.array([20_000.0]), np.array([2_400.0]), 0.1)[0] < weights[2]
+
+
 def test_evidence_is_the_nearest_examples_by_tf_idf_cosine(spark, model):
-    vocabulary = model.vocabulary.to_pylist()
-    assert set(INSULTS) <= set(vocabulary) and len(vocabulary) < 10
-    corpus = [text_of(n).split() for n in [*range(100, 400), *[100] * 50]]
+    seen, hits = (Counter(term for n in range(100, 300, step) for term in set(text_of(n).split())) for step in (1, 4))
+    vocabulary = sorted(seen)
+    assert sorted(model.vocabulary.terms.to_pylist()) == vocabulary
+    corpus = [set(text_of(n).split()) for n in [*range(100, 400), *[100] * 50]]
     idf = {term: 1 + math.log((1 + len(corpus)) / (1 + sum(term in doc for doc in corpus))) for term in vocabulary}
+    leans = label_weights(*(np.array([each[term] for term in vocabulary]) for each in (seen, hits)), 50.5 / 201)
+    assert {vocabulary[place] for place in np.argsort(-leans)[:4]} == set(INSULTS)
 
     def vector(number):
         counts = Counter(text_of(number).split())
-        weights = np.array([(1 + math.log(counts[term])) * idf[term] if counts[term] else 0 for term in vocabulary])
+        weights = leans * [(1 + math.log(counts[term])) * idf[term] if counts[term] else 0 for term in vocabulary]
         return weights / (np.linalg.norm(weights) or 1)
 
     examples = {n: vector(n) for n in range(100, 300)}
