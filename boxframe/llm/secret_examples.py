@@ -19,8 +19,13 @@ _CHOICES = {
     "word": DICTIONARY,
     "prefix": KEY_PREFIXES,
     "secret_name": "password PASSWORD passwd db_pwd secret client_secret token TOKEN auth_token api_key apiKey".split(),
+    "key_name": "key access_key SECRET_KEY private_key auth credentials password_prod token2".split(),
     "harmless_name": "id request_id uuid commit sha256 md5 checksum etag digest revision integrity public_key".split(),
-    "is": ["=", "=", " = ", ": ", ' = "', '="', '": "', " = '"],
+    "is": ["=", "=", " = ", ": ", ' = "', '="', '": "', " = '", "' => '", ":\t", "  =  "],
+    "is_quoted": ['="', ' = "', '": "', ' => "'],
+    "similar_name": "author authors keyword keywords keyboard key sort_key max_tokens tokenizer token_type".split(),
+    "literal": "null None nil true false True False str string int yes no 0 1 ... *** TODO $1 %s {} [] ?".split(),
+    "separator": [";", ",", "&", " ", ", "],
     "placeholder": (
         "changeme your_api_key_here <your-token> ${API_TOKEN} $DB_PASSWORD xxxxxxxxxxxxxxxx ******** [REDACTED]"
         " os.environ.get( {{secret_value}} 0000000000000000 placeholder REPLACE_WITH_YOUR_KEY undefined required"
@@ -40,6 +45,17 @@ _TEMPLATES = (
     (True, "any_path", "{secret_name}{is}{base64}"),
     (True, "any_path", "{secret_name}{is}{uuid}"),
     (True, "any_path", "{secret_name}{is}{short}{mark}{number}"),
+    (True, "any_path", "{secret_name}{is}{tiny}{mark}"),
+    (True, "any_path", "{secret_name}{is}{name}{digit}{mark}"),
+    (True, "any_path", "{secret_name}{is}{pin}"),
+    (True, "any_path", '{secret_name}{is_quoted}{short}{separator}{tiny}"'),
+    (True, "any_path", '{secret_name}{is_quoted}{name} {name} {name} {name}"'),
+    (True, "any_path", '{secret_name}{is_quoted}{Word} {word} {alnum}"'),
+    (True, "any_path", '{similar_name}{is_quoted}{word} {prefix}{alnum}"'),
+    (True, "any_path", 'auth{is_quoted}Bearer {alnum}"'),
+    (True, "any_path", "{key_name}{is}{hex}"),
+    (True, "any_path", "{key_name}{is}{base64}"),
+    (True, "any_path", "{key_name}{is}{short}{mark}{number}"),
     (True, "any_path", "Bearer {alnum}"),
     (True, "any_path", "{word} {prefix}{alnum}"),
     (True, "any_path", "{word} {prefix}{ALNUM}"),
@@ -51,6 +67,13 @@ _TEMPLATES = (
     (False, "any_path", "{secret_name}{is}{placeholder}"),
     (False, "any_path", "{word}_{secret_name}{is}{placeholder}"),
     (False, "any_path", "{secret_name}{is}{word}.{word}_{word}"),
+    (False, "any_path", "{secret_name}{is}{literal}"),
+    (False, "any_path", "{secret_name}{is}{word}"),
+    (False, "any_path", '{secret_name}{is_quoted}{Word} {word} {word}"'),
+    (False, "any_path", "{similar_name}{is}{number}"),
+    (False, "any_path", "{similar_name}{is}{name}"),
+    (False, "any_path", "{similar_name}{is}{Name}"),
+    (False, "any_path", '{similar_name}{is_quoted}{Name}{separator}{Name}"'),
     (False, "any_path", "postgres://{word}:password@db.invalid:5432"),
     (False, "any_path", "{harmless_name}{is}{hex}"),
     (False, "any_path", "{harmless_name}{is}{base64}"),
@@ -95,6 +118,10 @@ def _field(name: str, salt: int) -> str:
         "alnum": f"left(translate({base64}, '+/', 'x7'), {length})",
         "letters": f"left(translate({digest}, '0123456789', 'inorstuhle'), int(16 + pmod({draw}, 8)))",
         "short": f"left(translate({base64}, '+/', 'x7'), int(8 + pmod({draw}, 6)))",
+        "tiny": f"left(translate({base64}, '+/', 'x7'), int(4 + pmod({draw}, 4)))",
+        "name": f"left(translate({digest}, '0123456789', 'inorstuhle'), int(3 + pmod({draw}, 6)))",
+        "pin": f"left(translate({digest}, 'abcdef', '135790'), int(4 + pmod({draw}, 5)))",
+        "digit": f"string(pmod({draw}, 10))",
         "digits": f"left(translate({digest}, 'abcdef', '135790'), int(16 + pmod({draw}, 8)))",
         "number": f"string(pmod({draw}, 2030))",
         "uuid": f"regexp_replace({digest}, '^(.{{8}})(.{{4}})(.{{4}})(.{{4}})(.{{12}}).*', '$1-$2-$3-$4-$5')",

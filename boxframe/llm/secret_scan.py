@@ -22,18 +22,34 @@ from boxframe.session import checkpoint
 
 MASK = "[REDACTED]"
 
-# The first look-behind rejects most positions of a text in one step.
+_SECRET_NAMES = "auth|bearer|credential|key|passphrase|passw|pwd|secret|token"
+_AFTER_SECRET_NAME = rf"(?<=(?i:{_SECRET_NAMES})\w{{0,8}})"
+_ASSIGNS = r"[\"']?\]?\h*+(?>=>|:=|={1,3}|:)\h*+"
+# A bare value is not the rest of a URL, nor the name in another assignment.
+_NO_NAME = rf"(?![/=]/|[\w.-]{{1,40}}=[^=\s\"']|[$\w.-]++(?={_ASSIGNS}){_AFTER_SECRET_NAME})"
+_KEY_BEGINS = r"-----BEGIN [A-Z ]{0,24}PRIVATE KEY(?: BLOCK)?-----"
+# Only a value that begins like one may span lines: the quote could also be the end of a prompt such as "password: ".
+_QUOTED = "|".join(
+    rf"(?<={q})(?:(?=[\w+/])(?:[^{q}\\]++|\\[\s\S]|{q}{q})++|(?:[^{q}\\\r\n]++|\\.|{q}{q})++)(?={q}(?!\w))"
+    for q in "\"'`"
+)
+
+# Group 1 is the assignment that leads up to a candidate, and no part of it: a look-behind can't span unlimited blanks.
+# Both main branches begin with a test that rejects most positions of a text in one step.
 CANDIDATE = (
-    r"(?<![A-Za-z0-9+/_])(?:"
+    rf"((?=[\"'\]\h=:])(?<=\w)(?={_ASSIGNS}){_AFTER_SECRET_NAME}{_ASSIGNS}[\"'`]?+)"
+    # After a secret-like name, a value of any length.
+    rf"(?!{_KEY_BEGINS})(?:{_QUOTED}|(?!:){_NO_NAME}[^\s\"'`,;&]++)"
+    r"|(?<![A-Za-z0-9+/_])(?:"
     # A private key, with its end line or without.
-    r"-----BEGIN [A-Z ]{0,24}PRIVATE KEY(?: BLOCK)?-----"
+    rf"{_KEY_BEGINS}"
     r"(?:[^-]*+(?:-(?!----)[^-]*+){0,16}-----END [A-Z ]{1,48}-----|\s*+[A-Za-z0-9+/=\r\n]*+)"
-    # The password in a URL, or a value that is assigned.
+    # The password in a URL, or a value that is assigned to any other name.
     r"|(?<=[=:\"']|[=:] )(?:(?<=:)[^\s\"'/:@]{4,}+(?=@[\w.-]+[:/])"
-    r"|(?<=[=:] ?[\"']?)(?![/=]/|[\w.-]{1,40}=[^=\s\"'])[^\s\"'`,;&]{8,}+)"
+    rf"|(?<=[=:] ?[\"']?){_NO_NAME}[^\s\"'`,;&]{{8,}}+)"
     # A long token of the base64 alphabets that has a digit, or a capital after its first character.
     r"|(?<!-)(?=[\w+/-]{16})(?=[A-Za-z+/_-]*+\d|[\w+/-][a-z+/_-]*+[A-Z])"
-    r"(?:eyJ[\w-]++\.[\w-]++\.[\w-]++|[\w+/-]++(?:={1,2}+(?![\w\"']))?)"
+    rf"(?:eyJ[\w-]++\.[\w-]++\.[\w-]++|[\w+/-]++(?:(?!{_AFTER_SECRET_NAME})={{1,2}}+(?![\w\"']))?)"
     r")"
 )
 
@@ -53,7 +69,7 @@ DICTIONARY = """
 # How the keys of widely used services begin.
 KEY_PREFIXES = ("AIza", "AKIA", "ASIA", "eyJ", "gho_", "ghp_", "glpat-", "hf_", "npm_", "sk-", "sk_live_", "xoxb-")
 
-_SECRET_NAMES = "auth|bearer|credential|key|passphrase|passw|pwd|secret|token"
+_CREDENTIAL_NAMES = "api_?key|passphrase|passw(?:or)?d|pwd|secret|token"
 _HARMLESS_NAMES = r"checksum|commit|digest|etag|hash|(?<![a-z])id\b|integrity|md5|public|revision|sha\d|uuid|version"
 _FINDING = ("value", "before", "after", "path")
 _CONTEXT = 48
@@ -147,14 +163,16 @@ def finding_features(finding: Column, dictionary: Sequence[str]) -> Column:
         share("[A-Z]"),
         share("[g-zG-Z]"),
         share(r"[/._-]"),
+        share(r"\s"),
         # What the dictionary covers, and forms that speak for themselves.
         1 - F.length(F.regexp_replace(value, f"(?i){words}", "")) / length,
-        value.rlike(f"^(?:{'|'.join(KEY_PREFIXES)}|-----BEGIN)"),
+        value.rlike(rf"(?<!\S)(?:{'|'.join(KEY_PREFIXES)}|-----BEGIN)"),
         value.rlike(r"^[$<{%\[]|[(\[]"),
         # The neighbouring words.
-        before.rlike(rf"(?:{_SECRET_NAMES})\w{{0,8}}[\"']? ?[=: ] ?[\"']?\z"),
+        before.rlike(rf"(?:{_SECRET_NAMES})\w{{0,8}}(?:{_ASSIGNS}|[\"']? {{1,3}})[\"'`]?\z"),
+        before.rlike(rf"(?:{_CREDENTIAL_NAMES}){_ASSIGNS}[\"'`]?\z"),
         before.rlike(rf"(?:{_HARMLESS_NAMES})\w{{0,8}}\W{{1,5}}\z"),
-        before.rlike(r"[=:] ?[\"']?\z"),
+        before.rlike(rf"{_ASSIGNS}[\"'`]?\z"),
         before.rlike(r"://[^\s/]*:\z"),
         around.rlike(r"(?<![.@\w])(?:dummy|example|fake|mock|sample)"),
         # The path.
@@ -192,21 +210,25 @@ def _candidates(path: str | None) -> Column:
     """Each candidate's `value`, the whole `lead` since the candidate before, its context and its path."""
     text = _string("text")
 
-    def describe(values: Column, gaps: Column) -> Column:
-        return F.transform(
-            values,
-            lambda value, place: F.struct(
-                gaps[place].alias("lead"),
-                value.alias("value"),
-                F.right(F.concat_ws("", F.get(values, place - 1), gaps[place]), F.lit(_CONTEXT)).alias("before"),
+    def describe(matches: Column, assignments: Column, gaps: Column) -> Column:
+        def candidate(match: Column, place: Column) -> Column:
+            # Runs of blanks are shortened, so that the name stays within the context.
+            assignment = F.regexp_replace(assignments[place], r"\h+", " ")
+            before = F.concat_ws("", F.get(matches, place - 1), gaps[place], assignment)
+            return F.struct(
+                F.concat(gaps[place], assignments[place]).alias("lead"),
+                F.substr(match, F.length(assignments[place]) + 1).alias("value"),
+                F.right(before, F.lit(_CONTEXT)).alias("before"),
                 F.left(gaps[place + 1], F.lit(_CONTEXT)).alias("after"),
                 _string(path).alias("path"),
-            ),
-        )
+            )
+
+        return F.transform(matches, candidate)
 
+    others = F.array(F.regexp_extract_all(text, F.lit(CANDIDATE), 1), F.split(text, CANDIDATE))
     return _let(
         F.regexp_extract_all(text, F.lit(CANDIDATE), 0),
-        lambda values: _let(F.when(F.size(values) > 0, F.split(text, CANDIDATE)), lambda gaps: describe(values, gaps)),
+        lambda matches: _let(F.when(F.size(matches) > 0, others), lambda parts: describe(matches, parts[0], parts[1])),
     )
 
 
