@@ -11,20 +11,28 @@ so scoring needs no shuffle. Votes become probabilities by Platt scaling on the
 from __future__ import annotations
 
 import math
-import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
-from pyspark import Broadcast
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxframe.llm.arrays import bounded_slices, lists_of, offsets_of, owners_of, ranges, run_starts
+from boxframe.llm.arrays import (
+    bounded_slices,
+    bytes_of,
+    distinct_hashes,
+    lists_of,
+    offsets_of,
+    owners_of,
+    ranges,
+    run_starts,
+    strings_of,
+)
 from boxframe.llm.frames import (
     KEY,
     Columns,
@@ -36,6 +44,7 @@ from boxframe.llm.frames import (
     with_text_columns,
 )
 from boxframe.llm.learning import fit_logistic, logistic
+from boxframe.llm.shared_arrays import Arrays, SharedArrays
 from boxframe.llm.stored import StoredTable
 from boxframe.llm.words import split_terms, split_words
 from boxframe.session import checkpoint, scratch_folder
@@ -54,145 +63,272 @@ _ORDINARY_SPREAD = 0.2
 _FIRST_POSTINGS = 4_000
 _DEFERRED_SHARE = 0.25
 _ENTRIES_AT_ONCE = 1 << 18
+# Searches advance together, so that they share the cost of each step, up to this many of them or of their postings.
+_SEARCHES_AT_ONCE = 32
+_POSTINGS_AT_ONCE = 1 << 21
+_LEAST_PRODUCT = np.finfo(float).tiny
+# Keeps a bound above the products that it stands for, in whatever order their parts are added.
+_ROUNDED_UP = 1 + 1e-9
 # Term counts are added up over this much text before they are shuffled.
 _COUNTED_AT_ONCE = 8 << 20
 _VOTES_PER_TASK = 100_000
 
+# Terms with their weights, or examples with their products.
+Weighted = tuple[np.ndarray, np.ndarray]
+
+
+class _Search:
+    """A query's terms, most promising first, of which `taken` have been searched, and what these have `found`.
+
+    `costs` adds up the terms' postings, and `deferred` says what all terms from each one on can add to a product.
+    """
+
+    def __init__(self, terms: np.ndarray, weights: np.ndarray, maxima: np.ndarray, sizes: np.ndarray) -> None:
+        bounds = weights * maxima
+        order = (-bounds / np.maximum(sizes, 1)).argsort(kind="stable")
+        self.terms, self.weights, self.costs = terms[order], weights[order], sizes[order].cumsum()
+        self.deferred = np.zeros(len(terms) + 1)
+        bounds[order[::-1]].cumsum(out=self.deferred[:-1][::-1])
+        self.taken = max(1, int(self.costs.searchsorted(_FIRST_POSTINGS, "right")))
+        self.found, self.products, self.kth = np.empty(0, np.int64), np.empty(0), 0.0
+
+    def widen(self) -> bool:
+        """Take more terms if the deferred ones could add too much, and say so."""
+        if (needed := np.count_nonzero(self.deferred > _DEFERRED_SHARE * self.kth)) <= self.taken:
+            return False
+        self.taken = int(min(needed, self.costs.searchsorted(8 * self.costs[self.taken], "right")))
+        return True
+
 
 class BlockMaxIndex:
     """Postings by term, cut at fixed ranges of example numbers, with the greatest weight of each such run.
 
-    The entries must come in order of their examples, and are kept in that order too.
+    A term that most blocks have gets a run in every block, if only an empty one, so that a search can go straight to
+    the runs it wants. The entries must come in order of their examples, and are kept in that order too.
     """
 
     def __init__(self, examples: np.ndarray, terms: np.ndarray, weights: np.ndarray, block_size: int = 64) -> None:
-        self.postings_read = 0
-        self._block_size = block_size
-        self._own_terms, self._own_weights = terms, weights
-        self._own_offsets = np.searchsorted(examples, np.arange(examples.max(initial=0) + 2, dtype=examples.dtype))
-        self._term_sizes = np.zeros(terms.max(initial=0) + 1, np.int64)
-        self._term_maxima = np.zeros(len(self._term_sizes), weights.dtype)
-        np.add.at(self._term_sizes, terms, 1)
-        np.maximum.at(self._term_maxima, terms, weights)
-
-        # A range of terms is sorted at a time, which takes far less memory than the index itself.
-        self._places, self._weights = np.empty(len(terms), np.min_scalar_type(block_size)), np.empty_like(weights)
-        position, block = np.min_scalar_type(-len(terms) - 1), np.min_scalar_type(len(self._own_offsets) // block_size)
-        counts, starts, blocks, done = [], [], [], 0
-        for part in bounded_slices(self._term_sizes, max(_ENTRIES_AT_ONCE, len(terms) // 32)):
-            order = np.flatnonzero((terms >= int(part.start)) & (terms < int(part.stop)))
-            order = order[np.argsort(terms[order], kind="stable")]
-            runs, filled = run_starts(terms[order], examples[order] // block_size), slice(done, done + len(order))
-            self._places[filled], self._weights[filled] = examples[order] % block_size, weights[order]
-            counts.append(np.bincount(terms[order[runs]] - part.start, minlength=part.stop - part.start))
-            starts.append((done + runs).astype(position))
-            blocks.append((examples[order[runs]] // block_size).astype(block))
-            done = filled.stop
-        self._term_runs, self._run_blocks = offsets_of(np.concatenate(counts)), np.concatenate(blocks)
-        self._run_offsets = np.concatenate([*starts, np.array([done], position)])
-        self._run_maxima = np.maximum.reduceat(self._weights, self._run_offsets[:-1])
-
-    def save(self, uri: str) -> None:
-        """Write the index as an Arrow file of one row."""
-        columns = {
-            name: pa.LargeListArray.from_arrays([0, len(value)], value) if np.ndim(value) else [value]
-            for name, value in vars(self).items()
-            if name != "_query"
-        }
-        row, (system, path) = pa.record_batch(columns), fs.FileSystem.from_uri(uri)
-        with system.open_output_stream(path) as sink, pa.ipc.new_file(sink, row.schema) as writer:
-            writer.write_batch(row)
+        offsets = np.searchsorted(examples, np.arange(examples.max(initial=0) + 2, dtype=examples.dtype))
+        pieces = list(_postings(offsets, terms, weights, block_size))
+        inverted = {name: np.concatenate([piece[name] for piece in pieces if name in piece]) for name in pieces[-1]}
+        self._hold({"own_offsets": offsets, "own_terms": terms, "own_weights": weights, **inverted}, block_size)
+
+    @staticmethod
+    def write(prefix: str, vectors: Iterable[tuple[np.ndarray, ...]], block_size: int = 64) -> SharedArrays:
+        """Index batches of examples, each given as their numbers of entries, the entries' terms and their weights.
+
+        Every piece goes to its file as soon as it is made, so the index is never assembled in memory.
+        """
+
+        def by_example() -> Iterator[Arrays]:
+            done, no_entries = 0, {"own_terms": np.empty(0, np.int32), "own_weights": np.empty(0, np.float32)}
+            yield {"block_size": np.array([block_size]), "own_offsets": np.zeros(1, np.int64), **no_entries}
+            for sizes, terms, weights in vectors:
+                yield {"own_offsets": done + offsets_of(sizes)[1:], "own_terms": terms, "own_weights": weights}
+                done += len(terms)
+
+        own = SharedArrays.write(prefix, by_example())
+        by_term = _postings(own["own_offsets"], own["own_terms"], own["own_weights"], block_size)
+        return own | SharedArrays.write(prefix, by_term)
 
     @classmethod
-    def open(cls, uri: str) -> BlockMaxIndex:
-        """Read a saved index. A mounted file is mapped, so that all tasks on a machine share one copy."""
-        system, path = fs.FileSystem.from_uri(uri)
-        with pa.memory_map(path) if isinstance(system, fs.LocalFileSystem) else system.open_input_file(path) as source:
-            row = pa.ipc.open_file(source).get_batch(0)
+    def open(cls, written: SharedArrays) -> BlockMaxIndex:
+        """The index that `write` made."""
         index = cls.__new__(cls)
-        for name, column in zip(row.schema.names, row.columns):
-            setattr(index, name, column.values.to_numpy() if pa.types.is_large_list(column.type) else column[0].as_py())
+        index._hold(written, int(written["block_size"][0]))
         return index
 
+    def _hold(self, arrays: Arrays | SharedArrays, block_size: int) -> None:
+        self.postings_read, self._block_size = 0, block_size
+        self._own_offsets = arrays["own_offsets"]
+        self._own_terms, self._own_weights = arrays["own_terms"], arrays["own_weights"]
+        self._term_sizes, self._term_maxima = arrays["term_sizes"], arrays["term_maxima"]
+        self._term_runs, self._run_offsets = arrays["term_runs"], arrays["run_offsets"]
+        self._run_blocks, self._run_maxima = arrays["run_blocks"], arrays["run_maxima"]
+        self._places, self._weights = arrays["places"], arrays["weights"]
+        self._n_blocks = math.ceil((len(self._own_offsets) - 1) / block_size)
+
     @cached_property
-    def _query(self) -> np.ndarray:
-        """Room for a query's weight on every term, all 0 between searches."""
-        return np.zeros(len(self._term_sizes))
+    def _block_maxima(self) -> np.ndarray:
+        """At the first run of a term that has one in every block, the maxima of all these runs."""
+        return np.lib.stride_tricks.sliding_window_view(self._run_maxima, self._n_blocks)
+
+    @cached_property
+    def _query(self) -> tuple[np.ndarray, np.ndarray]:
+        """Room for a mark on each term of a query, none between searches, and for the marked terms' weights."""
+        return np.zeros(len(self._term_sizes), bool), np.zeros(len(self._term_sizes))
 
     def entries(self, examples: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """These examples' vectors, as each entry's place in `examples`, its term and its weight."""
         sizes = self._own_offsets[examples + 1] - self._own_offsets[examples]
         own = ranges(self._own_offsets[examples], sizes)
-        return owners_of(sizes), self._own_terms[own], self._own_weights[own]
+        return owners_of(sizes), self._own_terms.take(own), self._own_weights.take(own)
 
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The `k` examples of highest positive inner product, ties to the lower number, and these products.
+    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> Weighted:
+        """The `k` examples of highest positive inner product, ties to the lower number, and these products."""
+        return next(self.search([(terms, weights)], k))
+
+    def search(self, queries: Iterable[Weighted], k: int) -> Iterator[Weighted]:
+        """The `nearest` examples of each query.
 
         Terms that together can't lift an example to the k-th product are deferred, as in MaxScore (Turtle and Flood,
         1995): their postings aren't read, and their part is added only for the examples within reach of the top.
         """
-        if not len(terms):
-            return np.empty(0, np.int64), np.empty(0)
-        bounds, sizes = weights * self._term_maxima[terms], self._term_sizes[terms]
-        order = np.argsort(-bounds / np.maximum(sizes, 1), kind="stable")
-        terms, weights, costs = terms[order], weights[order], np.cumsum(sizes[order])
-        deferred = np.append(np.cumsum(bounds[order][::-1])[::-1], 0)
-        taken = max(1, np.count_nonzero(costs <= _FIRST_POSTINGS))
-        while True:
-            found, products, kth = self._within_reach(terms[:taken], weights[:taken], k, deferred[taken])
-            if (needed := np.count_nonzero(deferred > _DEFERRED_SHARE * kth)) <= taken:
-                break
-            taken = min(needed, np.count_nonzero(costs <= 8 * costs[taken]))
-
-        if taken < len(terms):
-            owners, own_terms, own_weights = self.entries(found)
-            self._query[terms] = weights
-            products = np.bincount(owners, self._query.take(own_terms) * own_weights)
-            self._query[terms] = 0
-        top = np.lexsort((found, -products))[:k]
-        return found[top], products[top]
-
-    def _within_reach(
-        self, terms: np.ndarray, weights: np.ndarray, k: int, reach: float
-    ) -> tuple[np.ndarray, np.ndarray, float]:
-        """The examples at most `reach` below the k-th product, their products, and that product or else 0.
-
-        Blocks are read in order of their upper bounds, until the next bound is out of reach.
+        for group in batched(queries, _SEARCHES_AT_ONCE):
+            searches = [_Search(own, weights, self._term_maxima[own], self._term_sizes[own]) for own, weights in group]
+            pending = [search for search in searches if len(search.terms)]
+            while pending:
+                for part in bounded_slices([search.costs[search.taken - 1] for search in pending], _POSTINGS_AT_ONCE):
+                    self._find_within_reach(pending[part], k)
+                pending = [search for search in pending if search.widen()]
+            for search in searches:
+                found, products = search.found, search.products
+                if search.taken < len(search.terms) and len(found):
+                    products = self._products(found, search.terms, search.weights)
+                top = (-products).argsort(kind="stable")[:k]
+                yield found[top], products[top]
+
+    def _products(self, examples: np.ndarray, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """A query's whole inner products with these examples, from a bounded number of their entries at a time."""
+        (marked, query), products = self._query, np.empty(len(examples))
+        marked[terms], query[terms] = True, weights
+        starts, ends = self._own_offsets[examples], self._own_offsets[1:][examples]
+        sizes, spans = ends - starts, list(map(slice, starts.tolist(), ends.tolist()))
+        step = 1 + _ENTRIES_AT_ONCE // max(sizes.tolist())
+        for first in range(0, len(examples), step):
+            part = slice(first, first + step)
+            own_terms = np.concatenate([self._own_terms[span] for span in spans[part]])
+            own_weights = np.concatenate([self._own_weights[span] for span in spans[part]])
+            (common,) = marked.take(own_terms).nonzero()
+            owners = np.arange(len(sizes[part])).repeat(sizes[part]).take(common)
+            products[part] = np.bincount(owners, query.take(own_terms.take(common)) * own_weights.take(common))
+        marked[terms] = False
+        return products
+
+    def _find_within_reach(self, searches: Sequence[_Search], k: int) -> None:
+        """Give each search the k-th product of its taken terms, and in order the examples that the rest may lift to it.
+
+        Blocks are read in rounds, by falling upper bound, until the next bound is out of reach. No more counts as in
+        reach than may be deferred, since the search otherwise takes more terms. A pair is a search and a block.
         """
-        best, products, kth, least, done = np.empty(0, np.int64), np.empty(0), 0.0, np.finfo(float).tiny, 0
-        counts = self._term_runs[terms + 1] - self._term_runs[terms]
-        runs, weights = ranges(self._term_runs[terms], counts), np.repeat(weights, counts)
-        run_blocks = self._run_blocks[runs].astype(np.intp)
-        bounds = np.bincount(run_blocks, weights * self._run_maxima[runs])
-        blocks = np.argsort(-bounds)
-        turns = np.empty_like(blocks)
-        turns[blocks] = np.arange(len(blocks))
-        turns = turns[run_blocks]
-
-        while (until := min(4 * done + k, np.count_nonzero(bounds >= least))) > done:
-            now = np.flatnonzero((turns >= done) & (turns < until))
-            starts = self._run_offsets[runs[now]].astype(np.intp)
-            sizes = self._run_offsets[runs[now] + 1] - starts
-            postings = ranges(starts, sizes)
-            self.postings_read += len(postings)
-            cells = np.repeat(turns[now] - done, sizes) * self._block_size + self._places[postings]
-            sums = np.bincount(cells, np.repeat(weights[now], sizes) * self._weights[postings])
-            good = np.flatnonzero(sums >= least)
-            found = blocks[done + good // self._block_size] * self._block_size + good % self._block_size
-            best, products, done = np.concatenate([best, found]), np.concatenate([products, sums[good]]), until
-            if len(best) >= k:
-                kth = np.partition(products, -k)[-k]
-                least = max(least, kth - reach)
-                best, products = best[products >= least], products[products >= least]
-        return best, products, kth
+        width, size, numbers = self._n_blocks, self._block_size, np.arange(len(searches) + 1)
+        askers = owners_of([search.taken for search in searches])
+        terms = np.concatenate([search.terms[: search.taken] for search in searches])
+        weights = np.concatenate([search.weights[: search.taken] for search in searches])
+        reach, kth = np.array([(search.deferred[search.taken], search.kth) for search in searches]).T
+        firsts = self._term_runs[terms]
+        counts = self._term_runs[terms + 1] - firsts
+        full = np.flatnonzero(counts == width)
+        full_offsets, counts[full] = askers[full].searchsorted(numbers), 0
+        runs, run_weights = ranges(firsts, counts), weights.repeat(counts)
+        run_pairs = (askers * width).repeat(counts) + self._run_blocks.take(runs)
+        bounds = _ROUNDED_UP * np.bincount(run_pairs, run_weights * self._run_maxima.take(runs), len(searches) * width)
+        bounds = bounds.reshape(-1, width)
+        for asker in np.flatnonzero(np.diff(full_offsets)):
+            own = full[full_offsets[asker] : full_offsets[asker + 1]]
+            bounds[asker] += _ROUNDED_UP * weights[own] @ self._block_maxima[firsts[own]].astype(float)
+
+        def least() -> np.ndarray:
+            return np.maximum(kth - np.minimum(reach, _DEFERRED_SHARE * kth), _LEAST_PRODUCT)
+
+        best, products, ranked, wanted = np.empty(0, np.int64), np.empty(0), np.sort(bounds), k
+        while (bounds.max(axis=1) >= least()).any():
+            due = bounds >= np.maximum(least(), ranked[:, -min(wanted, width)])[:, None]
+            pairs, now = np.flatnonzero(due), np.flatnonzero(due.take(run_pairs))
+            (owners, blocks), rows = np.divmod(pairs, width), np.empty(bounds.size, np.intp)
+            rows[pairs], bounds[owners, blocks], wanted = np.arange(len(pairs)), 0, 8 * wanted + k
+            full_counts = np.diff(full_offsets)[owners]
+            full_terms = full.take(ranges(full_offsets[owners], full_counts))
+            sums = self._add_up(
+                np.concatenate([runs.take(now), firsts.take(full_terms) + blocks.repeat(full_counts)]),
+                np.concatenate([run_weights.take(now), weights.take(full_terms)]),
+                np.concatenate([rows.take(run_pairs.take(now)), owners_of(full_counts)]),
+            )
+            good = np.flatnonzero(sums >= least()[owners, None])
+            best = np.concatenate([best, good + (size * (pairs - rows[pairs])).take(good // size)])
+            order = best.argsort(kind="stable")
+            best, products = best.take(order), np.concatenate([products, sums.take(good)]).take(order)
+            offsets = best.searchsorted(numbers * width * size)
+            for asker in set(owners.tolist()):
+                if len(own := products[offsets[asker] : offsets[asker + 1]]) >= k:
+                    kth[asker] = max(kth[asker], np.partition(own, -k)[-k])
+            kept = np.flatnonzero(products >= least().repeat(np.diff(offsets)))
+            best, products = best.take(kept), products.take(kept)
+
+        found, spans = best % (width * size), pairwise(best.searchsorted(numbers * width * size).tolist())
+        for search, reached, (start, end) in zip(searches, kth.tolist(), spans):
+            search.found, search.products, search.kth = found[start:end], products[start:end], reached
+
+    def _add_up(self, runs: np.ndarray, weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Add each run's weighted postings to its row of a table that has a column for each place in a block."""
+        starts = self._run_offsets.take(runs).astype(np.intp)
+        sizes = self._run_offsets[1:].take(runs) - starts
+        owners, cells = owners_of(sizes), rows * self._block_size
+        postings = (starts + sizes - sizes.cumsum()).take(owners) + np.arange(len(owners))
+        self.postings_read += len(postings)
+        shares = weights.take(owners) * self._weights.take(postings)
+        sums = np.bincount(cells.take(owners) + self._places.take(postings), shares, cells.max() + self._block_size)
+        return sums.reshape(-1, self._block_size)
+
+
+def _postings(offsets: np.ndarray, terms: np.ndarray, weights: np.ndarray, block_size: int) -> Iterator[Arrays]:
+    """Invert the examples' entries, a range of terms at a time, into consecutive pieces of the index's arrays."""
+    chunks = {first: terms[first : first + _ENTRIES_AT_ONCE] for first in range(0, len(terms) + 1, _ENTRIES_AT_ONCE)}
+    term_sizes = np.zeros(terms.max(initial=0) + 1, np.int64)
+    for chunk in chunks.values():
+        np.add.at(term_sizes, chunk, 1)
+    done, n_blocks = 0, math.ceil((len(offsets) - 1) / block_size)
+    yield {"term_runs": np.zeros(1, np.int64), "run_offsets": np.zeros(1, np.min_scalar_type(-len(terms) - 1))}
+    term_offsets = offsets_of(term_sizes)
+    for part in bounded_slices(term_sizes, max(_ENTRIES_AT_ONCE, len(terms) // 32)):
+        low, high = int(part.start), int(part.stop)
+        chosen = np.concatenate([first + np.flatnonzero((of >= low) & (of < high)) for first, of in chunks.items()])
+        ordered, order = np.divmod(np.sort((terms[chosen] - low).astype(int) << 32 | np.arange(len(chosen))), 1 << 32)
+        blocks, places = np.divmod(owners_of(np.diff(chosen.searchsorted(offsets)))[order], block_size)
+        runs, by_term = run_starts(ordered, blocks), weights[chosen][order]
+        filled = np.bincount(ordered[runs], minlength=high - low)
+        counts = np.where(2 * filled > n_blocks, n_blocks, filled)
+        term_runs, term_maxima = offsets_of(counts), np.zeros(high - low, weights.dtype)
+        within = np.where((counts == n_blocks).repeat(filled), blocks[runs], ranges(np.zeros_like(filled), filled))
+        slots, run_blocks = term_runs[:-1].repeat(filled) + within, ranges(np.zeros_like(counts), counts)
+        run_sizes, run_maxima = np.zeros_like(run_blocks), np.zeros(len(run_blocks), weights.dtype)
+        run_blocks[slots], run_sizes[slots] = blocks[runs], np.diff(runs, append=len(chosen))
+        run_maxima[slots] = np.maximum.reduceat(by_term, runs)
+        np.maximum.at(term_maxima, ordered[runs], run_maxima[slots])
+        yield {
+            "term_sizes": term_sizes[part],
+            "term_maxima": term_maxima,
+            "term_runs": done + term_runs[1:],
+            "run_offsets": term_offsets[low] + run_sizes.cumsum(),
+            "run_blocks": run_blocks.astype(np.min_scalar_type(n_blocks)),
+            "run_maxima": run_maxima,
+            "places": places.astype(np.min_scalar_type(block_size)),
+            "weights": by_term,
+        }
+        done += len(run_blocks)
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """Terms in order of their 64-bit hashes, by which they are looked up."""
 
-    terms: pa.Array
-    hashes: np.ndarray
+    arrays: SharedArrays
+
+    @classmethod
+    def write(cls, prefix: str, terms: pa.Array, hashes: np.ndarray) -> Vocabulary:
+        """Keep terms that are in order already where every task can open them."""
+        data, offsets = bytes_of(terms)
+        return cls(SharedArrays.write(prefix, [{"data": data, "offsets": offsets, "hashes": hashes}]))
+
+    @property
+    def terms(self) -> pa.Array:
+        """The terms as strings."""
+        return strings_of(self.arrays["data"], self.arrays["offsets"])
+
+    @property
+    def hashes(self) -> np.ndarray:
+        """The terms' hashes, rising."""
+        return self.arrays["hashes"]
 
     def __len__(self) -> int:
         return len(self.hashes)
@@ -203,8 +339,7 @@ class ToxicityModel:
     """The examples, and how their votes turn into a probability. A term's scale is its IDF times its label weight."""
 
     vocabulary: Vocabulary
-    scales: np.ndarray
-    index_uri: str | None
+    arrays: SharedArrays
     example_ids: np.ndarray
     example_labels: np.ndarray
     neighbours: int
@@ -212,12 +347,15 @@ class ToxicityModel:
     slope: float = 1.0
     intercept: float = 0.0
 
+    @property
+    def scales(self) -> np.ndarray:
+        """Each term's scale."""
+        return self.arrays["scales"]
+
     @cached_property
     def index(self) -> BlockMaxIndex:
-        """The examples' vectors, opened where they are searched. Without any term there is no file."""
-        if self.index_uri is None:
-            return BlockMaxIndex(np.empty(0, np.int32), np.empty(0, np.int32), np.empty(0))
-        return BlockMaxIndex.open(self.index_uri)
+        """The examples' vectors, opened where they are searched."""
+        return BlockMaxIndex.open(self.arrays)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add `score`, the probability that the text is toxic, and its evidence: `terms` and `neighbours`.
@@ -241,11 +379,9 @@ class ToxicityModel:
         owners, terms, counts = term_counts(texts, self.vocabulary)
         weights = tf_idf(owners, terms, counts, self.scales)
         offsets = np.searchsorted(owners, np.arange(len(texts) + 1))
-        heaviest_first = terms[np.lexsort((-weights, owners))]
-        found = [
-            self.index.nearest(terms[start:end], weights[start:end], self.neighbours)
-            for start, end in zip(offsets, offsets[1:])
-        ]
+        vectors = [(terms[start:end], weights[start:end]) for start, end in zip(offsets, offsets[1:])]
+        heaviest_first = np.concatenate([own[(-weight).argsort(kind="stable")] for own, weight in vectors])
+        found = list(self.index.search(vectors, self.neighbours))
         examples, cosines = map(np.concatenate, zip(*found))
         neighbours = lists_of(
             owners_of([len(each) for each, _ in found]),
@@ -275,20 +411,21 @@ def fit_toxicity_model(
     total, toxic = examples.selectExpr("count(*)", "coalesce(sum(toxic), 0D)").first()
     labelled = texts.join(F.broadcast(examples), KEY)
     base_rate = (toxic + 0.5) / (total + 1)
-    vocabulary, seen, hits = _count_labels(labelled)
+    prefix = scratch_folder(docs.sparkSession, "toxicity")
+    vocabulary, seen, hits = _count_labels(labelled, prefix)
     if not len(vocabulary):
-        return ToxicityModel(vocabulary, np.empty(0), None, np.empty(0, np.int64), np.empty(0), neighbours, base_rate)
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+        empty = SharedArrays.write(prefix, [{"scales": np.empty(0)}]) | BlockMaxIndex.write(prefix, [])
+        return ToxicityModel(vocabulary, empty, np.empty(0, np.int64), np.empty(0), neighbours, base_rate)
     weights = label_weights(seen, hits, base_rate)
-    scales = _inverse_frequencies(texts, shared) * weights
+    shared = SharedArrays.write(prefix, [{"scales": _inverse_frequencies(texts, vocabulary) * weights}])
 
     vector = "terms array<int>, counts array<int>, top_term int, top_weight double"
-    counted = with_text_columns(labelled, lambda part: _term_lists(shared.value, scales, part), vector)
-    vectors = counted.drop("text", "copies").distinct()
-    model = ToxicityModel(vocabulary, scales, *_store_index(vectors, scales), neighbours, base_rate)
-    shared.destroy()
+    counted = with_text_columns(labelled, lambda part: _term_lists(vocabulary, shared["scales"], part), vector)
+    index, ids, marks = _store_index(counted.drop("text", "copies").distinct(), shared, prefix)
+    model = ToxicityModel(vocabulary, shared | index, ids, marks, neighbours, base_rate)
     without = [label_weights(seen - 1, np.clip(hits - label, 0, seen - 1), base_rate) / weights for label in (0, 1)]
-    return _calibrate(docs.sparkSession, model, np.array(without, np.float32))
+    changes = SharedArrays.write(prefix, [{"factors": np.concatenate(without, dtype=np.float32)}])
+    return _calibrate(docs.sparkSession, model, changes)
 
 
 def label_weights(seen: np.ndarray, hits: np.ndarray, rate: float) -> np.ndarray:
@@ -309,10 +446,11 @@ def label_weights(seen: np.ndarray, hits: np.ndarray, rate: float) -> np.ndarray
 def term_counts(texts: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each text and each term of the vocabulary in it: the text's number, the term's number and its count."""
     words = split_terms(texts)
-    distinct, codes = np.unique(words.hashes, return_inverse=True)
+    distinct, _, codes = distinct_hashes(words.hashes)
     places = np.searchsorted(vocabulary.hashes, distinct)
-    known = (np.searchsorted(vocabulary.hashes, distinct, "right") > places)[codes]
-    cells, counts = np.unique(words.owners[known] << 32 | places[codes[known]], return_counts=True)
+    known = places < len(vocabulary)
+    known[known] = vocabulary.hashes[places[known]] == distinct[known]
+    cells, counts = np.unique((words.owners << 32 | places.take(codes))[known.take(codes)], return_counts=True)
     return cells >> 32, cells & 0xFFFFFFFF, counts
 
 
@@ -349,7 +487,7 @@ def _fetch(rows: DataFrame) -> pa.Table:
     return table
 
 
-def _count_labels(labelled: DataFrame) -> tuple[Vocabulary, np.ndarray, np.ndarray]:
+def _count_labels(labelled: DataFrame, prefix: str) -> tuple[Vocabulary, np.ndarray, np.ndarray]:
     """All terms of the examples, the number of examples that have each, and how many of these are toxic."""
     examples = labelled.select("text", "toxic", "copies")
     partial_counts = map_slices(examples, _label_counts, "term string, n double, toxic double", _COUNTED_AT_ONCE)
@@ -359,7 +497,7 @@ def _count_labels(labelled: DataFrame) -> tuple[Vocabulary, np.ndarray, np.ndarr
     hashes = np.concatenate([split_words(terms.slice(first, _ENTRIES_AT_ONCE)).hashes for first in firsts])
     order = np.argsort(hashes)
     seen, hits = (column.to_numpy()[order].round(6) for column in counts.columns[1:])
-    return Vocabulary(terms.take(order), hashes[order]), seen, hits
+    return Vocabulary.write(prefix, terms.take(order), hashes[order]), seen, hits
 
 
 def _label_counts(examples: pa.RecordBatch) -> Columns:
@@ -372,16 +510,16 @@ def _label_counts(examples: pa.RecordBatch) -> Columns:
     return {"term": distinct, "n": np.bincount(terms, shares[owners]), "toxic": np.bincount(terms, toxic[owners])}
 
 
-def _inverse_frequencies(texts: DataFrame, vocabulary: Broadcast[Vocabulary]) -> np.ndarray:
+def _inverse_frequencies(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
     """1 + ln((1 + documents) / (1 + documents with the term)). The documents are counted as one more term."""
 
     def count(docs: pa.RecordBatch) -> Columns:
-        terms, counts = np.unique(term_counts(docs["text"], vocabulary.value)[1], return_counts=True)
-        return {"term": np.append(terms, len(vocabulary.value)), "n": np.append(counts, len(docs))}
+        terms, counts = np.unique(term_counts(docs["text"], vocabulary)[1], return_counts=True)
+        return {"term": np.append(terms, len(vocabulary)), "n": np.append(counts, len(docs))}
 
     partial_counts = map_slices(texts.select("text"), count, "term int, n bigint", _COUNTED_AT_ONCE)
     totals = _fetch(partial_counts.groupBy("term").agg(F.sum("n").alias("n")))
-    counts = np.zeros(len(vocabulary.value) + 1)
+    counts = np.zeros(len(vocabulary) + 1)
     counts[totals[0].to_numpy()] = totals[1].to_numpy()
     return 1 + np.log((1 + counts[-1]) / (1 + counts[:-1]))
 
@@ -400,65 +538,70 @@ def _term_lists(vocabulary: Vocabulary, scales: np.ndarray, texts: pa.Array) ->
     }
 
 
-def _store_index(vectors: DataFrame, scales: np.ndarray) -> tuple[str, np.ndarray, np.ndarray]:
-    """Index the examples on an executor, and return the index's URI and their ids and labels in its order.
+def _store_index(vectors: DataFrame, shared: SharedArrays, prefix: str) -> tuple[SharedArrays, np.ndarray, np.ndarray]:
+    """Index the examples on an executor, and return the index's arrays and their ids and labels in its order.
 
     They are numbered by their heaviest term, so that a block holds similar ones and its bounds are tight.
     """
-    spark = vectors.sparkSession
-    prefix, shared = scratch_folder(spark, "toxicity"), spark.sparkContext.broadcast(scales)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, labels, sizes, terms, weights = [], [], [], [np.empty(0, np.int32)], [np.empty(0, np.float32)]
-        for batch in batches:
-            lengths = batch["terms"].value_lengths().to_numpy()
-            ids += batch["doc_id"].to_pylist()
-            labels += batch["toxic"].to_pylist()
-            sizes += lengths.tolist()
-            terms.append(batch["terms"].flatten().to_numpy().copy())
-            counts = batch["counts"].flatten().to_numpy()
-            weights.append(tf_idf(owners_of(lengths), terms[-1], counts, shared.value).astype(np.float32))
-        terms = np.concatenate(terms)
-        weights = np.concatenate(weights)
-        # Every attempt at the task writes a file of its own.
-        uri = f"{prefix}-{uuid.uuid4().hex}.arrow"
-        BlockMaxIndex(np.repeat(np.arange(len(sizes), dtype=np.int32), sizes), terms, weights).save(uri)
-        yield batch_of({"uri": [uri], "ids": [ids], "labels": [labels]}, schema)
-
-    ddl = "uri string, ids array<bigint>, labels array<double>"
+        ids, labels = [], []
+
+        def weigh(examples: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+            ids.extend(examples["doc_id"].to_pylist())
+            labels.extend(examples["toxic"].to_pylist())
+            terms, counts = (examples[name].flatten().to_numpy() for name in ("terms", "counts"))
+            return sizes(examples), terms, tf_idf(owners_of(sizes(examples)), terms, counts, shared["scales"])
+
+        def sizes(examples: pa.RecordBatch) -> np.ndarray:
+            return examples["terms"].value_lengths().to_numpy()
+
+        parts = (batch[part] for batch in batches for part in bounded_slices(sizes(batch), _ENTRIES_AT_ONCE))
+        written = BlockMaxIndex.write(prefix, map(weigh, parts))
+        files = [[name, uri, dtype.str] for name, (uri, dtype) in written.files.items()]
+        yield batch_of({"files": [files], "ids": [ids], "labels": [labels]}, schema)
+
+    ddl = "files array<array<string>>, ids array<bigint>, labels array<double>"
     schema, ordered = arrow_schema(ddl), vectors.coalesce(1).sortWithinPartitions("top_term", "top_weight", "digest")
     (built,) = _fetch(ordered.mapInArrow(build, ddl)).to_pylist()
-    shared.destroy()
-    return built["uri"], np.array(built["ids"], np.int64), np.array(built["labels"], float)
-
-
-def _vote_without(model: ToxicityModel, changes: np.ndarray, example: int) -> float:
-    """The vote on an example, with its own label taken out of the terms' weights as well as out of the neighbours."""
-    owners, terms, weights = model.index.entries(np.array([example]))
-    label = model.example_labels[example]
-    factors = changes[0, terms] ** (1 - label) * changes[1, terms] ** label
-    weights = _unit(owners, weights * factors)
-    found, _ = model.index.nearest(terms, weights, model.neighbours + 1)
-    others = found[found != example][: model.neighbours]
-    owners, their_terms, their_weights = model.index.entries(others)
-    places = np.searchsorted(terms, their_terms) % len(terms)
-    common = terms[places] == their_terms
-    their_weights = _unit(owners, their_weights * np.where(common, factors[places], 1))
-    return model.vote(others, np.bincount(owners, their_weights * weights[places] * common))
-
-
-def _calibrate(spark: SparkSession, model: ToxicityModel, changes: np.ndarray) -> ToxicityModel:
+    index = SharedArrays({name: (uri, np.dtype(kind)) for name, uri, kind in built["files"]})
+    return index, np.array(built["ids"], np.int64), np.array(built["labels"], float)
+
+
+def _votes_without(model: ToxicityModel, changes: np.ndarray, examples: Sequence[int]) -> Iterator[float]:
+    """The vote on each example, with its own label taken out of the terms' weights as well as out of the neighbours."""
+
+    def vector(example: int) -> tuple[Weighted, np.ndarray]:
+        owners, terms, weights = model.index.entries(np.array([example]))
+        label = model.example_labels[example]
+        factors = changes[0].take(terms) ** (1 - label) * changes[1].take(terms) ** label
+        return (terms, _unit(owners, weights * factors)), factors
+
+    queries, all_factors = zip(*map(vector, examples))
+    nearest = [found for found, _ in model.index.search(queries, model.neighbours + 1)]
+    marked = np.zeros(changes.shape[1], bool)
+    for example, (terms, weights), factors, found in zip(examples, queries, all_factors, nearest):
+        others = found[found != example][: model.neighbours]
+        owners, their_terms, their_weights = model.index.entries(others)
+        marked[terms] = True
+        common, marked[terms] = np.flatnonzero(marked.take(their_terms)), False
+        places, their_weights = terms.searchsorted(their_terms[common]), their_weights.astype(float)
+        their_weights[common] *= factors[places]
+        lengths = np.sqrt(np.bincount(owners, their_weights**2))[owners[common]]
+        yield model.vote(others, np.bincount(owners[common], their_weights[common] / lengths * weights[places]))
+
+
+def _calibrate(spark: SparkSession, model: ToxicityModel, changes: SharedArrays) -> ToxicityModel:
     """`changes` has the factor on each term's weight without one clean example, and that without one toxic example."""
     total, toxic = len(model.example_labels), float(model.example_labels.sum())
-    # The examples' vectors are in the index, so these tasks need no vocabulary.
-    no_terms = Vocabulary(pa.array([], pa.string()), np.empty(0, np.uint64))
-    shared = spark.sparkContext.broadcast((replace(model, vocabulary=no_terms, scales=np.empty(0)), changes))
+    shared = spark.sparkContext.broadcast(replace(model))
 
     def vote_without_self(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fitted, factors = shared.value
+        fitted, factors = shared.value, changes["factors"].reshape(2, -1)
         for batch in batches:
             examples = batch["id"].to_numpy()
-            votes = [_vote_without(fitted, factors, example) for example in examples]
+            groups = batched(examples, _SEARCHES_AT_ONCE)
+            votes = [vote for group in groups for vote in _votes_without(fitted, factors, group)]
             yield pa.record_batch({"vote": pa.array(votes, pa.float64()), "toxic": fitted.example_labels[examples]})
 
     tasks = min(spark.sparkContext.defaultParallelism, math.ceil(total / 1_000))

@@ -1,7 +1,9 @@
 """The index finds the exact neighbours, and their votes are right on held-out texts."""
 
 import math
+import pickle
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -64,6 +66,44 @@ def test_deferring_light_terms_changes_no_neighbour():
     assert index.postings_read < postings / 2
 
 
+def test_an_index_is_written_in_far_less_memory_than_it_takes(tmp_path):
+    draw = np.random.default_rng(0)
+
+    def vectors():
+        for _ in range(100):
+            terms = 500 * np.arange(200) + draw.integers(500, size=(300, 200))
+            yield np.full(300, 200), terms.ravel(), draw.random(terms.size)
+
+    tracemalloc.start()
+    try:
+        written = BlockMaxIndex.write(str(tmp_path / "index"), vectors())
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < sum(file.stat().st_size for file in tmp_path.iterdir()) / 2
+    index = BlockMaxIndex.open(written)
+    _, terms, weights = index.entries(np.array([29_999]))
+    assert index.nearest(terms, weights.astype(float), 1)[0].tolist() == [29_999]
+
+
+def test_searches_that_advance_together_equal_brute_force(tmp_path):
+    draw = np.random.default_rng(1)
+    shares, scales = np.geomspace(0.0002, 0.9, 120), np.geomspace(300, 1, 120).round()
+    matrix = draw.integers(1, 4, (4_000, 120)) * (draw.random((4_000, 120)) < shares) * scales
+    matrix[[5, 40, -1]] = 0
+    parts = [(np.count_nonzero(part, axis=1), np.nonzero(part)[1], part[part > 0]) for part in np.split(matrix, 8)]
+    index = BlockMaxIndex.open(BlockMaxIndex.write(str(tmp_path / "index"), parts))
+    results = index.search([(np.flatnonzero(query), query[query > 0]) for query in matrix[:150]], 9)
+    for products, (examples, found) in zip(matrix[:150] @ matrix.T, results, strict=True):
+        best = [n for n in np.argsort(-products, kind="stable")[:9] if products[n] > 0]
+        assert examples.tolist() == best and found.tolist() == products[best].tolist()
+
+
+def test_tasks_get_no_copy_of_the_vocabulary(model):
+    terms, sent = model.vocabulary.terms, pickle.dumps(model.vocabulary)
+    assert model.vocabulary.hashes.tobytes() not in sent and pickle.loads(sent).terms == terms
+
+
 def test_held_out_recall_in_languages_with_few_toxic_examples(spark):
     # Made up for the test. Each of the small languages has only three toxic examples.
     insults = {"en": "blorp gnarf", "de": "zöink wurgl", "fr": "quux zibb", "es": "fneep vrok"}
