evaluate_detector: stop reshuffling the curves at every step

Symptom: evaluate_detector wrote 127 MB of shuffle and read 146 MB for 25 MB of input.
Evidence: Matching boxes by image took 52 MB. Another 73 MB went to five shuffles of the precision-recall curves: merging ties, range slicing, running totals, recall levels and their window.
Fix: A curve of at most one partition's share stays whole and is shuffled once; longer ones are still merged and sliced. Each shrinks to its recall levels in the task that holds it, with one row for all thresholds. The only new broadcast lists the long curves, which are fewer than the partitions.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 625 -> 515 s, shuffle 1.38 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 352 -> 269 MB; at 6 GB of input CPU 2176 -> 1872 s, shuffle 8.39 -> 4.85 GB, spill 0.42 -> 0.00 GB, read 4.90 -> 4.90 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 1478 -> 705 MB; with hot keys, at 1 GB of input CPU 707 -> 633 s, shuffle 1.33 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.82 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 352 -> 269 MB.

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boxframe.scale.joins import broadcast_if_small
+from boxframe.scale.volume import measure
 from boxframe.session import checkpoint
 
 SLICE = "_slice"
@@ -59,19 +60,45 @@ def first_rows(rows: DataFrame, order: Order, n: int) -> DataFrame:
     return rows.orderBy(*order).limit(n).withColumn("place", place)
 
 
-def running_totals(rows: DataFrame, keys: Sequence[str], order: Order, values: Sequence[str]) -> DataFrame:
-    """For each of the `values` columns, add `total_{name}`: its sum over the group up to and including the row."""
-    sliced = _with_group(ordered_slices(rows, [*keys, *order]), keys)
-    earlier_slices = f"PARTITION BY _group ORDER BY {SLICE} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    this_slice = f"PARTITION BY {SLICE}, _group ORDER BY {SLOT} ROWS UNBOUNDED PRECEDING"
+def running_totals(
+    rows: DataFrame, keys: Sequence[str], order: Order, values: Sequence[str], groups: int = 0, keep_slice: bool = False
+) -> DataFrame:
+    """For each of the `values` columns, add `total_{name}`: its sum over the group up to and including the row.
+
+    Rows that differ in nothing but their `values` enter together. Where a group is sliced, they come back added up to
+    one row, so they can't crowd a task. If there are known to be many `groups`, those no larger than a slice stay whole
+    and are shuffled only once. `keep_slice` adds `SLICE`; grouping by it and the keys needs no further shuffle.
+    """
+    small, large = _set_small_groups_apart(rows, keys, groups)
+    merged = large.groupBy(*rows.drop(*values).columns).agg(*[F.sum(name).alias(name) for name in values])
+    sliced = ordered_slices(merged, [*keys, *order]).drop(SLOT)
+    earlier_slices = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    # What a group has gathered in earlier slices leads each slice as one extra row.
     carried = (
-        sliced.groupBy(SLICE, "_group")
-        .agg(*[F.expr(f"sum(sum({name})) OVER ({earlier_slices}) AS _carried_{name}") for name in values])
-        .dropna(how="all", subset=[f"_carried_{name}" for name in values])
+        sliced.groupBy(SLICE, *keys)
+        .agg(*[F.sum(F.sum(name)).over(earlier_slices).alias(name) for name in values])
+        .withColumn("_carried", F.lit(True))
     )
-    totals = [f"sum({name}) OVER ({this_slice}) + coalesce(_carried_{name}, 0) AS total_{name}" for name in values]
-    # Only a slice's first group can continue from an earlier slice: at most one row per partition.
-    return sliced.join(F.broadcast(carried), [SLICE, "_group"], "left").selectExpr(*rows.columns, *totals)
+    this_slice = Window.partitionBy(SLICE, *keys).orderBy(F.desc_nulls_last("_carried"), *order)
+    totals = {f"total_{name}": F.sum(name).over(this_slice) for name in values}
+    summed = small.unionByName(sliced).unionByName(carried, allowMissingColumns=True).withColumns(totals)
+    kept = [*rows.columns, SLICE] if keep_slice else rows.columns
+    return summed.where("_carried IS NULL").select(*kept, *totals)
+
+
+def _set_small_groups_apart(rows: DataFrame, keys: Sequence[str], groups: int) -> tuple[DataFrame, DataFrame]:
+    """Split rows into those of groups up to one partition's share, each as its own `SLICE` 0, and the rest.
+
+    With fewer `groups` than partitions most rows lie in larger groups, and storing and counting them wouldn't pay.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if groups < partitions:
+        return rows.limit(0).withColumn(SLICE, F.lit(0)), rows
+    stored = measure(rows)
+    grouped = _with_group(stored.rows.withColumn(SLICE, F.lit(0)), keys)
+    # However many rows there are, fewer groups than partitions can exceed that share.
+    large = checkpoint(grouped.groupBy("_group").count().where(F.col("count") > stored.count // partitions))
+    return tuple(grouped.join(F.broadcast(large), "_group", side).drop("_group") for side in ("left_anti", "left_semi"))
 
 
 def _with_group(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

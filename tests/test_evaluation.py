@@ -3,6 +3,7 @@
 import functools
 import math
 import random
+import re
 from collections import Counter
 from statistics import mean
 from types import SimpleNamespace
@@ -14,6 +15,7 @@ from boxframe.jobs import evaluation as evaluation_jobs
 from boxframe.jobs import export
 from boxframe.jobs import scoring as scoring_jobs
 from boxframe.operators import calibration, matching, suppression
+from boxframe.operators.evaluation import Evaluation
 from boxframe.operators.suppression import Suppression
 from boxframe.plans import evaluation, training_sets
 from boxframe.plans.inputs import curated_folder, curated_rows
@@ -28,6 +30,7 @@ from tests.support import (
     json_lines,
     label_file,
     label_line,
+    physical_plan,
     rows_of,
     spark_jobs,
     sql_rows,
@@ -224,6 +227,37 @@ def test_evaluate_detector(spark, data_dir):
     assert_same_rows(evaluation.evaluate_detector(spark, data_dir), expected)
 
 
+def test_recall_levels_are_shuffled_once(spark, odd_dir):
+    truth = matching.truth_boxes(curated_rows(spark, odd_dir))
+    plan = physical_plan(Evaluation(load(spark, odd_dir, "candidate_boxes"), truth).scores())
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    assert sum("level#" in columns or "iou_pct#" in columns for columns in shuffled) == 1
+
+
+def test_short_and_sliced_curves_agree_on_ties_repeats_and_nulls(spark, tables, as_if_large):
+    first, second, elsewhere = (0, 0, 10, 10), (50, 50, 60, 60), (20, 20, 30, 30)
+    found = [candidate(0, first, 0.9), candidate(1, second, 0.7), candidate(2, elsewhere, 0.7)]
+    ignored = [candidate(3, elsewhere) | {name: None} for name in ("class_id", "confidence", "x1")]
+    short = [f"short {number}" for number in range(8)]
+    images = [*[(dataset, "000000") for dataset in short], *[("long", f"{number:06}") for number in range(40)]]
+    lines = f"{label_line(box=first)}\n{label_line(box=second)}"
+    folder = tables(
+        label_files=[label_file(f"{name}.txt", lines, dataset) for dataset, name in [*images, ("town", "000001")]],
+        candidate_boxes=[
+            *(box | {"dataset": dataset, "image_id": name} for dataset, name in images for box in 2 * found),
+            *ignored,
+        ],
+    )
+    area = (51 + 50 * 2 / 3) / 101
+    alike = {"model": "small", "precision": 2 / 3, "recall": 1.0, "map50": area, "map50_95": area}
+    expected = [
+        *[{"dataset": dataset, "n_truth": 2, "n_detections": 3, **alike} for dataset in short],
+        {"dataset": "long", "n_truth": 80, "n_detections": 120, **alike},
+        {"dataset": "town", "n_truth": 2, "n_detections": 0, **dict.fromkeys(alike, 0.0), "model": "small"},
+    ]
+    assert_same_rows(evaluation.evaluate_detector(spark, folder), expected)
+
+
 def test_hit_miss_hit_on_two_boxes(spark, tables, tmp_path):
     first, second = (0, 0, 10, 10), (50, 50, 60, 60)
     folder = tables(

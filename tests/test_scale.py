@@ -36,6 +36,32 @@ def test_running_totals(skewed):
     assert_same_rows(ordering.running_totals(skewed, ["key"], ["id"], ["value", "weight"]), rows_of(expected))
 
 
+@pytest.mark.parametrize(("keys", "groups"), [(["key"], 37), (["key"], 0), ([], 1)])
+@pytest.mark.parametrize("key", ["key", "nullif(key, 0)"], ids=["rare null", "common null"])
+def test_tied_rows_enter_running_totals_together(skewed, keys, groups, key):
+    rows = skewed.withColumn("key", F.expr(key)).select(*keys, "value", "weight")
+    expected = rows.withColumn("total_weight", F.sum("weight").over(Window.partitionBy(*keys).orderBy("value")))
+    totals = ordering.running_totals(rows, keys, ["value"], ["weight"], groups)
+    assert_same_rows(totals.drop("weight").distinct(), rows_of(expected.drop("weight").distinct()))
+
+
+def test_running_totals_slice_only_large_groups_and_merge_their_ties_first(skewed, monkeypatch):
+    sliced, ordered_slices = [], ordering.ordered_slices
+
+    def recording(rows, order):
+        sliced.extend(values(rows, "key", "weight"))
+        return ordered_slices(rows, order)
+
+    monkeypatch.setattr(ordering, "ordered_slices", recording)
+    totals = ordering.running_totals(skewed.drop("id"), ["key"], ["weight"], ["value"], groups=37)
+    assert sliced == values(totals.where("key = 0"), "key", "weight") == [(0, 0), (0, 1), (0, 2)]
+
+
+def test_running_totals_spread_a_hot_key(skewed):
+    totals = ordering.running_totals(skewed, ["key"], ["id"], ["value"], groups=37, keep_slice=True)
+    assert max(values(totals.groupBy(ordering.SLICE, "key").count(), "count"))[0] <= 4000 / 8
+
+
 @pytest.mark.parametrize("order", [["key", "id"], ["key"]], ids=["distinct rows", "copies"])
 def test_no_slice_holds_a_hot_key_whole(skewed, order):
     sizes = values(ordering.ordered_slices(skewed, order).groupBy(ordering.SLICE).count(), "count")
