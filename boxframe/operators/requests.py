deploy_and_serve_stream: drop unused fields before the shuffles

Symptom: deploy_and_serve_stream wrote and read 27 MB of shuffle for 16 MB of input.
Evidence: A checkpoint and the Python steps keep Spark from pruning columns, so box corners, request times, sources, object URIs and detections below the threshold were shuffled although no result uses them.
Fix: Requests and stored objects keep only what the status and the summary need. Jobs that return boxes or write a log still get those fields.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1442 -> 1576 s, shuffle 1.13 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.17 GB, longest task 30 -> 37 s, peak JVM execution memory of a task 143 -> 109 MB; at 6 GB of input CPU 7286 -> 6913 s, shuffle 6.81 -> 3.29 GB, spill 0.00 -> 0.00 GB, read 1.41 -> 1.26 GB, longest task 118 -> 120 s, peak JVM execution memory of a task 283 -> 226 MB; with hot keys, at 1 GB of input CPU 1634 -> 1503 s, shuffle 1.13 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.17 GB, longest task 36 -> 34 s, peak JVM execution memory of a task 143 -> 109 MB.

@@ -42,6 +42,8 @@ INVALID_BASE64 = "Invalid base64 image data"
 TOO_LARGE = "Image is too large: %d bytes. Max is %d bytes."
 PREDICTION_FAILED = "Prediction failed"
 
+_CONFIDENT_DETECTIONS = "filter(detections, found -> found.confidence >= threshold)"
+
 
 @dataclass(frozen=True)
 class RequestPolicy:
@@ -107,25 +109,36 @@ def answer_requests(
 
 
 def score_inline(
-    requests: DataFrame, scorer: scoring.Scorer, policy: RequestPolicy, carry: Sequence[str] = ()
+    requests: DataFrame, scorer: scoring.Scorer, policy: RequestPolicy, carry: Sequence[str] = (), brief: bool = False
 ) -> DataFrame:
     """The first half of an answer, without a shuffle: each delivery's body is reduced to its fields and detections.
 
     `carry` names further columns to keep. With `scoring.WEIGHTS` among them, each request gets the model it names.
+    `brief` keeps only what the status and the summary need: no `ts`, no `source` and no boxes.
     """
     content = "unbase64(if(rejection IS NULL, image_base64, NULL)) AS content"
     kept = *PARSED_COLUMNS, *carry, "ts", "rejection", content
-    return scoring.score_contents(_checked_payloads(requests, policy, carry).selectExpr(*kept), scorer).drop("error")
+    scored = scoring.score_contents(_checked_payloads(requests, policy, carry).selectExpr(*kept), scorer)
+    calls = scored.drop("error").withColumn("detections", F.expr(_CONFIDENT_DETECTIONS))
+    return scoring.drop_boxes(calls).drop("ts", "source") if brief else calls
 
 
 def finish_answers(
-    calls: DataFrame, objects: DataFrame, scorer: scoring.Scorer, policy: RequestPolicy, carry: Sequence[str] = ()
+    calls: DataFrame,
+    objects: DataFrame,
+    scorer: scoring.Scorer,
+    policy: RequestPolicy,
+    carry: Sequence[str] = (),
+    brief: bool = False,
 ) -> DataFrame:
-    """The second half, for distinct rows of `score_inline`: score the stored images, and settle status and summary."""
+    """The second half, for distinct rows of `score_inline`: score the stored images, and settle status and summary.
+
+    `brief` must be as it was there. Such answers have neither boxes nor the facts about the request that a log needs.
+    """
     # A request without a model must still find its object's size, so its null can't stay one in the join.
     model = [name for name in carry if name == scoring.WEIGHTS]
     calls, keys = checkpoint(calls).fillna("", model), [*OBJECT_KEY, *model]
-    stored = _score_stored(objects, calls.where("rejection IS NULL"), keys, scorer, policy)
+    stored = _score_stored(objects, calls.where("rejection IS NULL"), keys, scorer, policy, brief)
     located = look_up(calls, stored, keys, "request_id").withColumns(
         {
             "content_type": scoring.image_type(F.coalesce("content_type", "stored_type")),
@@ -134,11 +147,12 @@ def finish_answers(
         }
     )
     scored = F.col("detections").isNotNull() & scoring.is_decodable(F.col("content_type"))
-    kept = F.expr("if(status = 200, filter(detections, found -> found.confidence >= threshold), NULL)")
+    kept = F.expr(f"if(status = 200, {_CONFIDENT_DETECTIONS}, NULL)")
     answers = _with_status(located, policy, succeeded=scored).withColumn(
-        "detections", scoring.response_records(kept, scorer.classes)
+        "detections", scoring.response_records(kept, scorer.classes, boxes=not brief)
     )
-    request_facts = ("request_id", "ts", "source", "content_type", "image_bytes", *carry)
+    logged = () if brief else ("ts", "source", "content_type", "image_bytes")
+    request_facts = ("request_id", *logged, *carry)
     return with_summary(answers).select(*request_facts, "status", "error", "n_detections", "detections", "summary")
 
 
@@ -247,15 +261,22 @@ def _requested_objects(
     objects: DataFrame, requests: DataFrame, policy: RequestPolicy, keys: Sequence[str] = OBJECT_KEY
 ) -> DataFrame:
     wanted = requests.where("bucket IS NOT NULL").select(*keys).distinct()
-    requested = pick_files(objects.where(policy.allows_bucket()), wanted, OBJECT_KEY)
+    # Spark can't prune columns across the Python step that fetches the content, and would shuffle them all.
+    requested = pick_files(objects.where(policy.allows_bucket()).drop("uri", "created_at"), wanted, OBJECT_KEY)
     facts = requested.withColumnsRenamed({"content_type": "stored_type", "size": "stored_bytes"})
     return facts.select(*keys, "stored_type", "stored_bytes", bytes_column(objects))
 
 
 def _score_stored(
-    objects: DataFrame, requests: DataFrame, keys: Sequence[str], scorer: scoring.Scorer, policy: RequestPolicy
+    objects: DataFrame,
+    requests: DataFrame,
+    keys: Sequence[str],
+    scorer: scoring.Scorer,
+    policy: RequestPolicy,
+    brief: bool,
 ) -> DataFrame:
     """The requested objects with their `stored_detections`. One above the size limit isn't even read."""
     requested = _requested_objects(objects, requests, policy, keys)
     fetched = with_content(requested, only_if=F.col("stored_bytes") <= policy.max_image_bytes)
-    return scoring.score_contents(fetched, scorer).withColumnRenamed("detections", "stored_detections").drop("error")
+    scored = scoring.score_contents(fetched, scorer).drop("error")
+    return (scoring.drop_boxes(scored) if brief else scored).withColumnRenamed("detections", "stored_detections")

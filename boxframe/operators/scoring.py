@@ -139,17 +139,25 @@ def round_corner(corner: Column) -> Column:
     return F.rint(corner.cast("double") * 100) / 100
 
 
-def response_records(detections: Column, classes: tuple[str, ...] = CLASS_NAMES) -> Column:
-    """Detections as a detector answers with them: class_id, class_name, confidence and a rounded bbox."""
-    return F.transform(
-        detections,
-        lambda found: F.struct(
+def drop_boxes(scored: DataFrame) -> DataFrame:
+    """Keep only the class and confidence of the `detections`, which is all that counts and summaries need."""
+    return scored.withColumn("detections", F.transform("detections", lambda found: found.dropFields(*CORNERS)))
+
+
+def response_records(detections: Column, classes: tuple[str, ...] = CLASS_NAMES, boxes: bool = True) -> Column:
+    """Detections as a detector answers with them: class_id, class_name, confidence and, for `boxes`, a rounded bbox."""
+
+    def record(found: Column) -> Column:
+        fields = [
             found["class_id"].alias("class_id"),
             decode_class(found["class_id"], classes).alias("class_name"),
             found["confidence"].alias("confidence"),
-            F.array(*[round_corner(found[corner]) for corner in CORNERS]).alias("bbox"),
-        ),
-    )
+        ]
+        if boxes:
+            fields.append(F.array(*[round_corner(found[corner]) for corner in CORNERS]).alias("bbox"))
+        return F.struct(*fields)
+
+    return F.transform(detections, record)
 
 
 def _if_supported(images: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:

@@ -138,11 +138,12 @@ class DeployedAnswering:
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         spark, carry = batch.sparkSession, ["run_id", WEIGHTS]
         requests = with_deployment(spread(batch, "request_id"), self.endpoint.deployments())
-        calls = request_ops.score_inline(requests, self.scorer, self.policy, carry).dropDuplicates(["request_id"])
+        deliveries = request_ops.score_inline(requests, self.scorer, self.policy, carry, brief=True)
+        calls = deliveries.dropDuplicates(["request_id"])
         if batch_id:
             calls = checkpoint(calls)
             calls = calls.join(self._answered.changes(spark, before=batch_id, only=calls), "request_id", "left_anti")
         objects = files.stored_objects(spark, self.images)
-        answers = request_ops.finish_answers(calls, objects, self.scorer, self.policy, carry)
+        answers = request_ops.finish_answers(calls, objects, self.scorer, self.policy, carry, brief=True)
         results = answers.select("request_id", *carry, "status", "error", "n_detections", "summary")
         self._answered.merge(self.results.append(results, batch_id).select("request_id"), batch_id)
