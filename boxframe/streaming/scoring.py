@@ -15,6 +15,7 @@ from boxframe.operators.deployments import with_deployment
 from boxframe.operators.requests import DEFAULT_POLICY, RequestPolicy
 from boxframe.operators.responses import DEFAULT_THRESHOLD, with_summary
 from boxframe.operators.scoring import WEIGHTS, Detector, Scorer, response_records, score_contents
+from boxframe.scale.repeats import drop_repeats
 from boxframe.scale.tasks import deal_out, spread, thin_out_copies
 from boxframe.scale.volume import measure
 from boxframe.session import checkpoint
@@ -102,7 +103,8 @@ class RequestAnswering:
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         objects = files.stored_objects(batch.sparkSession, self.images)
-        results = self.results.append(request_ops.finish_answers(batch, objects, self.scorer, self.policy), batch_id)
+        answers = request_ops.finish_answers(checkpoint(batch), objects, self.scorer, self.policy)
+        results = self.results.append(answers, batch_id)
         self.log.append(request_ops.prediction_log(results), batch_id)
 
 
@@ -139,10 +141,10 @@ class DeployedAnswering:
         spark, carry = batch.sparkSession, ["run_id", WEIGHTS]
         requests = with_deployment(spread(batch, "request_id"), self.endpoint.deployments())
         deliveries = request_ops.score_inline(requests, self.scorer, self.policy, carry, brief=True)
-        calls = deliveries.dropDuplicates(["request_id"])
+        calls = drop_repeats(deliveries, "request_id")
         if batch_id:
-            calls = checkpoint(calls)
-            calls = calls.join(self._answered.changes(spark, before=batch_id, only=calls), "request_id", "left_anti")
+            answered = self._answered.changes(spark, before=batch_id, only=calls)
+            calls = checkpoint(calls.join(answered, "request_id", "left_anti"))
         objects = files.stored_objects(spark, self.images)
         answers = request_ops.finish_answers(calls, objects, self.scorer, self.policy, carry, brief=True)
         results = answers.select("request_id", *carry, "status", "error", "n_detections", "summary")

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from boxframe.scale import ordering
+from boxframe.scale import ordering, repeats
 from boxframe.scale.joins import broadcast_if_small, look_up, without_keys
 from boxframe.scale.median import exact_median
 from boxframe.scale.tasks import thin_out_copies
@@ -104,6 +104,21 @@ def test_copies_are_thinned_out_before_a_shuffle(spark):
     assert values(thin_out_copies(rows, "key").groupBy("key").count(), "*") == expected
 
 
+@pytest.mark.parametrize("buckets", [1, 50, repeats._BUCKETS])
+def test_drop_repeats_keeps_the_first_row_of_each_key(spark, monkeypatch, buckets):
+    monkeypatch.setattr(repeats, "_BUCKETS", buckets)
+    key = "CASE WHEN id % 5 = 0 THEN 0 WHEN id % 7 = 0 THEN NULL ELSE id % 190 END AS key"
+    rows = spark.range(200, numPartitions=1).selectExpr("id", key)
+    assert_same_rows(repeats.drop_repeats(rows, "key"), rows_of(rows.dropDuplicates(["key"])))
+    assert repeats.drop_repeats(rows.limit(0), "key").isEmpty()
+
+
+def test_rows_without_repeats_stay_in_their_partition(spark, as_if_large):
+    rows = spark.range(4000, numPartitions=5).selectExpr("id % 3990 AS key", "spark_partition_id() AS origin")
+    places = values(repeats.drop_repeats(rows, "key").withColumn("now", F.spark_partition_id()), "origin", "now")
+    assert len(places) == 3990 and sum(origin != now for origin, now in places) < 20
+
+
 def test_without_keys_treats_null_as_a_key(spark):
     rows = spark.sql("VALUES (1, NULL), (1, 'a'), (2, NULL) AS rows(a, b)")
     assert values(without_keys(rows, rows.where("a = 1 AND b IS NULL"), ["a", "b"]), "a", "b") == [(1, "a"), (2, None)]
