deploy_and_serve_stream: salt only the hot keys of a large lookup

Symptom: Once the stored images' detections are too large to broadcast, deploy_and_serve_stream wrote and read 62 MB of shuffle for 16 MB of input.
Evidence: 46 MB came from joining the detections back to the requests. Every key was salted, which shuffled the requests once, their keys twice and the detections twice.
Fix: look_up counts rows by key hash and salts only the hot keys, so each side is shuffled once. The broadcast list of hot keys has under 32 entries per partition at any data size.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1442 -> 1576 s, shuffle 1.13 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.17 GB, longest task 30 -> 37 s, peak JVM execution memory of a task 143 -> 109 MB; at 6 GB of input CPU 7286 -> 6913 s, shuffle 6.81 -> 3.29 GB, spill 0.00 -> 0.00 GB, read 1.41 -> 1.26 GB, longest task 118 -> 120 s, peak JVM execution memory of a task 283 -> 226 MB; with hot keys, at 1 GB of input CPU 1634 -> 1503 s, shuffle 1.13 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.17 GB, longest task 36 -> 34 s, peak JVM execution memory of a task 143 -> 109 MB.

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxframe.scale.volume import measure
+from boxframe.session import checkpoint
 
-_SALTS_PER_PARTITION = 8
+# A hot key is cut into pieces so small that this many make one partition's share. Hashing then spreads them evenly.
+_PIECES_PER_PARTITION = 32
 
 
 def broadcast_if_small(side: DataFrame) -> DataFrame:
@@ -25,16 +28,30 @@ def broadcast_if_small(side: DataFrame) -> DataFrame:
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
     """Left-join stored `rows`, many of which may share one key or have none, with a table that has each key once.
 
-    A table too large to broadcast is joined on a salt of `row_id` as well. Each entry is copied only to the salts that
-    ask for it, so rare keys cost nothing extra. This needs no adaptive execution, which stateful streams lack.
+    If the table is too large to broadcast, each side is shuffled once. The rows of a hot key are spread by a salt of
+    `row_id`, and its entry is copied to each salt. This needs no adaptive execution, which stateful streams lack.
     """
-    stored, salted_keys = measure(table), [*keys, "_salt"]
+    stored = measure(table)
     if stored.fits_broadcast:
         return rows.join(stored.join_side, list(keys), "left")
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(row_id), F.lit(_SALTS_PER_PARTITION * partitions)))
-    copies = salted.select(*salted_keys).distinct().join(stored.rows.hint("merge"), list(keys))
-    return salted.join(copies, salted_keys, "left").drop("_salt")
+    # Equal keys hash alike only if they have the same type on both sides.
+    key_hash = F.hash(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys]).alias("_key_hash")
+    hot = F.broadcast(_hot_keys(rows.select(key_hash)))
+
+    def with_salts(side: DataFrame) -> DataFrame:
+        return side.select("*", key_hash).join(hot, "_key_hash", "left").drop("_key_hash").fillna(1, ["_salts"])
+
+    salted = with_salts(rows).withColumn("_salt", F.pmod(F.xxhash64(row_id), "_salts")).drop("_salts")
+    copies = with_salts(stored.rows).withColumn("_salt", F.expr("explode(sequence(0L, _salts - 1))")).drop("_salts")
+    return salted.join(copies.hint("merge"), [*keys, "_salt"], "left").drop("_salt")
+
+
+def _hot_keys(hashes: DataFrame) -> DataFrame:
+    """Each `_key_hash` with more rows than one piece, and its number of `_salts`. There are fewer such than pieces."""
+    counts = checkpoint(hashes.groupBy("_key_hash").count())
+    pieces = _PIECES_PER_PARTITION * int(hashes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    piece = math.ceil((counts.select(F.sum("count")).first()[0] or 1) / pieces)
+    return counts.where(F.col("count") > piece).select("_key_hash", F.ceil(F.col("count") / piece).alias("_salts"))
 
 
 def restrict(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:

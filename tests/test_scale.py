@@ -1,5 +1,7 @@
 """The patterns for hot keys give what a plain window gives, and really spread the work."""
 
+import re
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -98,6 +100,21 @@ def test_a_salted_lookup_spreads_a_hot_key_without_adaptive_execution(spark, ske
         assert max(values(joined.groupBy(F.spark_partition_id()).count(), "count"))[0] <= 4000 / 4
 
 
+def test_a_salted_lookup_shuffles_each_side_once(spark, skewed):
+    names = spark.range(30).selectExpr("id AS key", "'key ' || id AS name")
+    assert len(re.findall(r"\) Exchange\n", physical_plan(look_up(skewed, names, ["key"], "id")))) == 2
+
+
+@pytest.mark.parametrize("key", ["key", "int(key)", "nullif(key, 0)", "if(key = 0, 0, id)"])
+def test_a_salted_lookup_equals_a_left_join_on_odd_rows(spark, skewed, key):
+    rows = skewed.selectExpr(f"{key} AS key", "nullif(id % 1000, 8) AS id")
+    names = spark.range(30).selectExpr("nullif(id, 7) AS key", "'key ' || id AS name")
+    for left, right in ((rows, names), (rows.limit(0), names), (rows, names.limit(0))):
+        joined, expected = look_up(left, right, ["key"], "id"), left.join(right, "key", "left")
+        assert joined.dtypes == expected.dtypes
+        assert_same_rows(joined, rows_of(expected))
+
+
 def test_copies_are_thinned_out_before_a_shuffle(spark):
     rows = spark.range(9000, numPartitions=3).selectExpr("if(id % 3 = 0, 0, id) AS key")
     expected = [(0, 3), *[(key, 1) for key in range(9000) if key % 3]]
